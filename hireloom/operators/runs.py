@@ -1,0 +1,17 @@
+"""Runs of days that follow each other closely."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_run_start(days: DataFrame, keys: Sequence[str], day: str, max_pause: int, name: str) -> DataFrame:
+    """Add the first day of each row's run. A pause of more than ``max_pause`` days starts a new run.
+
+    ``days`` should have one row per key and day, so that the calendar bounds each window.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(day)
+    continues = F.datediff(day, F.lag(day).over(in_order)) <= max_pause
+    starts = days.withColumn(name, F.when(continues, None).otherwise(F.col(day)))
+    return starts.withColumn(name, F.max(name).over(in_order))
