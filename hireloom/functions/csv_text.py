@@ -44,6 +44,11 @@ def split_records(text: Column, delimiter: str = ",") -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}(?![ \t]*+\z)({record})"), 1)
 
 
+def first_record_length(text: Column) -> Column:
+    """The number of characters in the text's first record; null if its quote is never closed."""
+    return F.length(F.regexp_substr(text, F.lit(rf"\A{_record(',')}(?![^\r\n])")))
+
+
 def split_fields(record: Column, delimiter: str = ",") -> Column:
     """The fields of one record, still in their quotes."""
     each_field = F.lit(f"\\G[{delimiter}]({_field(delimiter)})")

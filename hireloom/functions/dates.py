@@ -7,7 +7,7 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _ISO_LAYOUT = rf"^ *{_DATE}(?:{_CLOCK}{_ZONE}?)? *\z"
-_WALL_CLOCK = rf"^ *(?!0000)({_DATE}(?:{_CLOCK}(?={_ZONE}? *\z)|(?= *\z)))"
+_WALL_CLOCK = rf"^(?!0000){_DATE}(?:{_CLOCK}(?={_ZONE}? *\z)|(?= *\z))"
 _NUMERIC_ZONE = r"([+-])(\d\d):(\d\d) *\z"
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -18,17 +18,9 @@ _END_OF_DAY = rf"^({_DATE})[T ]24:00:00\z"
 _EPOCH = r"(?i)^epoch\z"
 
 
-def hire_time(text: Column, strict: bool = False) -> Column:
-    """An ISO date or date and time as ``timestamp_ntz``, its zone ignored.
-
-    Other text gives null, or fails the job if ``strict`` is set. Null stays null either way.
-    """
-    wall_clock = F.nullif(F.regexp_extract(text, _WALL_CLOCK, 1), F.lit(""))
-    parsed = wall_clock.try_cast("timestamp_ntz")
-    if not strict:
-        return parsed
-    complaint = F.raise_error(F.concat(F.lit("unreadable hire date: "), text))
-    return F.coalesce(parsed, F.when(text.isNotNull(), complaint))
+def hire_time(text: Column) -> Column:
+    """An ISO date, or date and time, as ``timestamp_ntz`` with its zone ignored. Any other text gives null."""
+    return F.regexp_substr(F.ltrim(text), F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
 
 
 def has_iso_layout(text: Column) -> Column:

@@ -15,9 +15,24 @@ QUARTER_COLUMNS = tuple(f"q{quarter}" for quarter in QUARTERS)
 DROP_REASONS = ("no_date", "unreadable_date", "no_department", "unknown_department", "no_job", "unknown_job")
 
 
-def with_hire_time(hires: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``hire_time``, null where ``datetime`` gives none. If ``strict``, unreadable text fails the job instead."""
-    return evaluate_once(hires.withColumn("hire_time", hire_time(F.col("datetime"), strict)), "hire_time")
+class UnreadableDateError(ValueError):
+    """A hire has date text that gives no hire time."""
+
+
+def with_hire_time(hires: DataFrame) -> DataFrame:
+    """Add ``hire_time``, null where ``datetime`` gives none."""
+    return evaluate_once(hires.withColumn("hire_time", hire_time(F.col("datetime"))), "hire_time")
+
+
+def with_unreadable_date(hires: DataFrame) -> DataFrame:
+    """The hires that have date text but no hire time."""
+    return hires.where(F.col("datetime").isNotNull() & hire_time(F.col("datetime")).isNull())
+
+
+def require_readable_dates(hires: DataFrame) -> None:
+    """Raise if any hire has unreadable date text, also one that no report would count."""
+    if found := with_unreadable_date(hires).select("id", "datetime").first():
+        raise UnreadableDateError(f"hire {found.id} has an unreadable hire date: {found.datetime}")
 
 
 def dated(hires: DataFrame) -> DataFrame:
@@ -28,11 +43,12 @@ def dated(hires: DataFrame) -> DataFrame:
 def hired_in(hires: DataFrame, year: int, strict: bool = False) -> DataFrame:
     """The hires of one calendar year, with the columns that :func:`dated` adds.
 
-    A plain text test, which reaches the Parquet scan, spares most other years the parse. ``strict`` has to parse every
-    row, since unreadable text anywhere in the table is an error.
+    A plain text test, which reaches the Parquet scan, spares other years the parse. With ``strict``, unreadable text
+    anywhere in the table is an error.
     """
-    candidates = hires if strict else hires.where(F.col("datetime").contains(f"{year:04d}-"))
-    return _with_calendar(with_hire_time(candidates, strict)).where(F.col("hire_year") == year)
+    if strict:
+        require_readable_dates(hires)
+    return dated(hires.where(F.col("datetime").contains(f"{year:04d}-"))).where(F.col("hire_year") == year)
 
 
 def _with_calendar(hires: DataFrame) -> DataFrame:

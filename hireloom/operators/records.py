@@ -13,12 +13,13 @@ from hireloom.schema import BATCH_SIZE, BIGINT, HIRING_TABLES, TableSpec, merged
 
 LOAD_ORDER = ("object_key", "record_no")
 
-# Why a whole file gives no records.
+# Why a whole file gives no records. If several apply, the first one here is reported.
 UNKNOWN_TABLE = "unknown_table"
 CANNOT_OPEN = "cannot_open"
 INVALID_UTF8 = "invalid_utf8"
 UNCLOSED_QUOTE = "unclosed_quote"
 TOO_MANY_FIELDS = "too_many_fields"
+FILE_FAULTS = (UNKNOWN_TABLE, CANNOT_OPEN, INVALID_UTF8, UNCLOSED_QUOTE, TOO_MANY_FIELDS)
 
 # Why a record is not well-typed.
 MALFORMED = "malformed"
@@ -43,11 +44,18 @@ def route_objects(objects: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES
     return named.withColumn("table_name", F.when(F.col("stem").isin([spec.name for spec in specs]), F.col("stem")))
 
 
+def as_whole_files(files: DataFrame) -> DataFrame:
+    """Mark rows as entire files, as opposed to the parts that :mod:`hireloom.sources.large_files` cuts."""
+    nothing = F.lit(0).cast("bigint")
+    return files.withColumns({"start": nothing, "records_before": nothing, "file_fault": F.lit(None).cast("string")})
+
+
 def inspect_files(files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
-    """Add each routed file's ``text`` and its ``file_fault``, which is null if the file can be parsed."""
+    """Add each routed file's ``text``, and set its ``file_fault`` if it has none yet but cannot be parsed."""
     undecoded, text = F.col("content").cast("string"), F.col("text")
     fault = (
-        F.when(F.col("table_name").isNull(), UNKNOWN_TABLE)
+        F.when(F.col("file_fault").isNotNull(), F.col("file_fault"))
+        .when(F.col("table_name").isNull(), UNKNOWN_TABLE)
         .when(F.col("content").isNull(), CANNOT_OPEN)
         .when(~F.is_valid_utf8(undecoded), INVALID_UTF8)
         .when(by_table(specs, lambda spec: is_well_formed(text, len(spec.columns))), None)
@@ -63,13 +71,13 @@ def number_records(
 ) -> DataFrame:
     """One row per record of the routed files, with its ``record_no``, ``batch_no`` and its ``fields`` as written.
 
-    A file that is empty or has a ``file_fault`` leaves one row with a null ``record_no``, so that one pass over the
+    A file that is empty or has a ``file_fault`` leaves a row with a null ``record_no``, so that one pass over the
     delivery accounts for every file.
     """
     records = F.when(F.col("file_fault").isNull(), split_records(F.col("text")))
     origin = ["object_key", "last_modified", "table_name", "file_fault"]
-    exploded = inspect_files(files, specs).select(*origin, F.posexplode_outer(records).alias("index", "record"))
-    index = F.col("index").cast("bigint")
+    exploded = inspect_files(files, specs).select("*", F.posexplode_outer(records).alias("index", "record"))
+    index = F.col("records_before") + F.col("index")
     return exploded.select(
         *origin,
         (index + 1).alias("record_no"),

@@ -35,8 +35,10 @@ def starts_like_data(text: Column) -> Column:
     return text.rlike(rf"\A\s*+(?:\z|{_LEADING_ID}(?![^,\r\n]))")
 
 
-def _decode(content: bytes) -> tuple[str, str]:
+def _decode(content: bytes | None) -> tuple[str | None, str]:
     """The likeliest encoding of some bytes, and their text. A character that is cut off at the end is left out."""
+    if content is None:
+        return None, ""
     if content[:2] == codecs.BOM_UTF16_LE or content[1:2] == b"\0":
         candidates = ["utf-16-le"]
     elif content[:2] == codecs.BOM_UTF16_BE or content[:1] == b"\0":

@@ -41,15 +41,17 @@ def bucket_manifest(spark: SparkSession, source: str) -> DataFrame:
     """
     loads, size = F.col("table_name").isNotNull(), F.col("size_bytes")
     handling = F.when(loads, "load").when(F.col("stem").isNotNull(), "unknown_table").otherwise("ignored")
-    described = ["object_key", "stem", "table_name", handling.alias("handling"), "size_bytes"]
-    digest = F.when(loads & (size > 0), F.sha2("content", 256)).alias("digest")
-    objects = stage(read_objects(spark, source).select(*described, digest), "objects")
+    part_digest = F.when(loads & (size > 0), F.concat(F.col("start").cast("string"), F.sha2("content", 256)))
+    digest = F.when(F.count("digest") > 0, F.sha2(F.array_join(F.sort_array(F.collect_list("digest")), ","), 256))
+    parts = read_objects(spark, source).withColumns({"handling": handling, "digest": part_digest})
+    described = parts.groupBy("object_key", "stem", "table_name", "handling", "size_bytes")
+    objects = stage(described.agg(digest.alias("digest")), "objects")
 
     original = F.min("object_key").alias("original")
     files = with_group_summary(
         objects.where(loads), ["table_name", "digest"], original, spread_by=["object_key"], min_size=2, how="left"
     )
-    copy_of = F.when((size > 0) & (F.col("original") != F.col("object_key")), F.col("original"))
+    copy_of = F.when(F.col("digest").isNotNull() & (F.col("original") != F.col("object_key")), F.col("original"))
     placed = with_position(files, ["object_key"], "load_position").withColumn("copy_of", copy_of)
     return stack([placed, objects.where(~loads)]).drop("digest", "original", GROUP_SIZE)
 
@@ -76,13 +78,12 @@ def unreadable_files(spark: SparkSession, source: str) -> DataFrame:
     """Name the data files that cannot be parsed, and why. Records with too many fields are counted and located."""
     faulty = inspect_files(read_data_files(spark, source)).where(F.col("file_fault").isNotNull())
     too_wide = F.col("file_fault") == TOO_MANY_FIELDS
-    described = ["object_key", "table_name", "file_fault"]
-    records = faulty.select(*described, F.posexplode_outer(F.when(too_wide, split_records(F.col("text")))))
+    records = faulty.select("*", F.posexplode_outer(F.when(too_wide, split_records(F.col("text")))))
 
     wide = F.size(split_fields(F.col("col"))) > by_table(HIRING_TABLES, lambda spec: len(spec.columns))
-    counted = records.groupBy(*described).agg(
+    counted = records.groupBy("object_key", "table_name", "file_fault").agg(
         F.sum(F.when(wide, 1)).alias("wide_records"),
-        F.min(F.when(wide, F.col("pos").cast("bigint") + 1)).alias("first_wide_record"),
+        F.min(F.when(wide, F.col("records_before") + F.col("pos") + 1)).alias("first_wide_record"),
     )
     return counted.withColumnRenamed("file_fault", "reason")
 
@@ -172,7 +173,7 @@ def file_conflict_groups(spark: SparkSession, source: str) -> DataFrame:
     components = connected_components(shared.select("first_file", "object_key").toDF("a", "b"))
     groups = with_group_summary(components, ["component"], F.min("node").alias("group_key"), spread_by=["node"])
 
-    files = records.where(F.col("file_fault").isNull() & (F.coalesce("record_no", F.lit(1)) == 1))
+    files = records.where(F.col("file_fault").isNull()).select("object_key", "table_name").distinct()
     return files.join(groups, F.col("object_key") == F.col("node"), "left").select(
         "object_key",
         "table_name",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import quarter_index
 from hireloom.operators.hires import count_hires, flag_known, known, with_hire_time
-from hireloom.operators.ordering import with_position
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe
 from hireloom.scratch import stage
@@ -64,7 +63,8 @@ def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
         F.min_by("department_id", F.struct(-F.col("score"), "department_id")).alias("predicted_department_id"),
         (F.max("score").cast("double") / (F.sum("score").cast("double") + 1)).alias("confidence"),
     )
-    return join_groups(cases, stage(answers, "answers"), question, ["id"], "left").drop(GROUP_SIZE)
+    answered = join_groups(cases, stage(answers, "answers"), question, ["id"], "left")
+    return answered.drop(GROUP_SIZE).fillna({"confidence": 0.0})
 
 
 def predict_missing_departments(spark: SparkSession, tables: str, hold_out_every: int = 5) -> DataFrame:
@@ -95,8 +95,8 @@ def _commonest(posts: DataFrame, given: str, column: str) -> DataFrame:
     return posts.groupBy(given).agg(F.min_by(column, F.struct(-F.col("hires"), column)).alias(f"usual_{column}"))
 
 
-def flag_miscoded_hires(spark: SparkSession, tables: str, min_surprise: float = 0.5) -> DataFrame:
-    """Rank the hires whose department, job and date do not go together, and so were likely entered with a wrong code.
+def flag_miscoded_hires(spark: SparkSession, tables: str, top: int = 1000) -> DataFrame:
+    """Rank the ``top`` hires whose department, job and date go together least, and so likely have a wrong code.
 
     Each pair of the three is compared with how often chance would bring it about. ``surprise`` adds up the bits by which
     the pairs fall short, so a job that is merely rare is not suspect. ``least_usual`` names the worst pair; the job's
@@ -113,15 +113,20 @@ def flag_miscoded_hires(spark: SparkSession, tables: str, min_surprise: float =
 
     posts = _margin(cells, "department_id", "job_id", name="hires")
     worst = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("pair")) for name in _PAIRS))
+    order = [F.desc("surprise"), *_CELL]
+    # Every cell holds a hire, so the top hires are all in the top cells.
     suspect_cells = (
         reduce(with_surprise, _PAIRS, cells)
         .withColumn("surprise", sum(F.greatest(name, F.lit(0.0)) for name in _PAIRS))
-        .where(F.col("surprise") >= min_surprise)
+        .where(F.col("surprise") > 0)
         .withColumn("least_usual", worst.getField("pair"))
         .join(_commonest(posts, "job_id", "department_id"), "job_id")
         .join(_commonest(posts, "department_id", "job_id"), "department_id")
+        .orderBy(*order)
+        .limit(top)
     )
-    suspects = join_groups(hires, stage(suspect_cells, "suspect_cells"), _CELL, ["id"]).select(
-        "id", "department_id", "job_id", "surprise", "least_usual", "usual_department_id", "usual_job_id"
+    suspects = join_null_safe(hires, F.broadcast(suspect_cells), _CELL).orderBy(*order, "id").limit(top)
+    return suspects.select(
+        F.row_number().over(Window.orderBy(*order, "id")).alias("suspect_rank"),
+        *("id", "department_id", "job_id", "surprise", "least_usual", "usual_department_id", "usual_job_id"),
     )
-    return with_position(suspects, [F.desc("surprise"), "id"], "suspect_rank")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.operators.hires import QUARTERS, count_hires, dated, hired_in, known
 from hireloom.operators.membership import BloomFilter
 from hireloom.schema import REPORT_YEAR
+from hireloom.scratch import checkpoint
 from hireloom.sinks.warehouse import Replace, Warehouse, open_target
 from hireloom.sources.tables import StoredTables
 
@@ -15,8 +16,8 @@ ID_FILTER = "hire_id_filter"
 _HLL_LOG_SIZE = 14
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-# Sketches of the scan's tasks are merged in this many groups first, so that no task has to merge them all.
-_MERGE_GROUPS = 256
+# The sketches of the scan's tasks are merged in this many groups, so that no task has to merge them all.
+_SKETCH_GROUPS = 256
 _ID_FILTER_WORDS = "hire_id_filter_words"
 
 
@@ -44,19 +45,19 @@ def approx_distinct_names(spark: SparkSession, tables: str) -> DataFrame:
 def approx_frequent_names(spark: SparkSession, tables: str, one_in: int = 1000) -> DataFrame:
     """Spot placeholder names: all that at least one in ``one_in`` named hires have, and none that half as many have.
 
-    A frequent-items sketch of this size is off by less than a quarter of that share, whatever the data.
+    Each group of scan tasks fills one frequent-items sketch and passes on its leading names. At these sizes the summed
+    estimates are off by less than a quarter of that share, whatever the data.
     """
-    tracked = 16 * one_in
     named = StoredTables(spark, tables).hires.where(F.col("name").isNotNull())
-    partial = (
-        named.select("name", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("hires"), F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"))
+    leaders = F.call_function("approx_top_k", F.col("name"), F.lit(8 * one_in), F.lit(24 * one_in))
+    sketched = checkpoint(
+        named.select("name", (F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group"))
+        .groupBy("sketch_group")
+        .agg(F.count("*").alias("hires"), leaders.alias("leaders"))
     )
-    merged = partial.agg(F.sum("hires").alias("hires"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-    candidates = merged.select("hires", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
-    frequent = candidates.where(F.col("count") >= F.col("hires") * (0.75 / one_in))
-    return frequent.select(F.col("item").alias("name"), F.col("count").alias("estimated_hires"))
+    candidates = sketched.select(F.inline("leaders").alias("name", "estimate"))
+    estimates = candidates.groupBy("name").agg(F.sum("estimate").alias("estimated_hires"))
+    return estimates.where(F.col("estimated_hires") >= sketched.agg(F.sum("hires")).scalar() * (0.75 / one_in))
 
 
 def approx_reporting_delay(spark: SparkSession, tables: str) -> DataFrame:

@@ -127,12 +127,12 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     judged = judge_records(records)
     loaded = F.col("verdict") == LOADED
     origin = ["object_key", "record_no", "table_name"]
-    unreadable = records.where(F.col("file_fault").isNotNull())
+    unreadable = records.select("object_key", "table_name", F.col("file_fault").alias("reason")).dropna().distinct()
     open_target(spark, target).replace(
         {
             **split_by_table(judged.where(loaded)),
             QUARANTINE: judged.where(~loaded).select(*origin, *map(text_of, merged_columns(HIRING_TABLES)), "verdict"),
-            UNREADABLE_FILES: unreadable.select("object_key", "table_name", F.col("file_fault").alias("reason")),
+            UNREADABLE_FILES: unreadable,
         }
     )
     return judged.select(*origin, "id", "verdict")

@@ -23,22 +23,22 @@ from hireloom.operators.records import (
     unique_label,
 )
 from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, merged_columns
-from hireloom.sources.delivery import read_csv_files, read_data_files, read_objects
+from hireloom.sources.delivery import csv_only, list_objects, read_csv_files, read_data_files
 
 
 def object_stems(spark: SparkSession, source: str) -> DataFrame:
     """Show for every object whether it counts as a CSV file, and the stem of its name if it does."""
-    return read_objects(spark, source).select("object_key", is_csv(F.col("object_key")).alias("is_csv"), "stem")
+    return list_objects(spark, source).select("object_key", is_csv(F.col("object_key")).alias("is_csv"), "stem")
 
 
 def list_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """List the CSV files of a delivery at any depth, with their upload times and sizes."""
-    return read_csv_files(spark, source).select("object_key", "last_modified", "size_bytes")
+    return csv_only(list_objects(spark, source)).select("object_key", "last_modified", "size_bytes")
 
 
 def route_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Show the table that each CSV file would load into; null if its name matches none."""
-    return read_csv_files(spark, source).select("object_key", "table_name")
+    return csv_only(list_objects(spark, source)).select("object_key", "table_name")
 
 
 def file_readability(spark: SparkSession, source: str) -> DataFrame:

@@ -1,78 +1,34 @@
 """Peer groups of departments, for fairer comparisons than one company-wide mean."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hireloom.operators.kmeans import k_means
 from hireloom.operators.ordering import with_position
 from hireloom.plans.breakdowns import job_mix
-from hireloom.schema import columns_of
 from hireloom.scratch import checkpoint
 from hireloom.sources.tables import StoredTables
 
-_MAX_ITERATIONS = 1000
-_MAX_SEEDS = 50
-_VECTOR_PARTITIONS = 8
 
-
-def cluster_departments_by_job_mix(spark: SparkSession, tables: str, clusters: int = 8, seed: int = 0) -> DataFrame:
+def cluster_departments_by_job_mix(spark: SparkSession, tables: str, clusters: int = 8) -> DataFrame:
     """Sort departments into groups that hire for similar jobs, by k-means on each job's share of their hires.
 
-    A group is named after its smallest department id. ``centre_distance`` is the Euclidean distance from a department
-    to the mean of its group; no other group's mean is nearer.
+    The search starts from large departments, whose shares are the least noisy. A group is named after its smallest
+    department id, and ``centre_distance`` is the Euclidean distance from a department to the mean of its group.
     """
     stored = StoredTables(spark, tables)
-    total = F.sum("hires").over(Window.partitionBy("department_id"))
-    shares = checkpoint(job_mix(stored).withColumns({"share": F.col("hires") / total, "hires": total}))
-    groups = _k_means(_share_vectors(shares, stored.jobs), clusters, seed)
-
-    peers = Window.partitionBy("group")
-    members = groups.select(
-        "department_id", F.min("department_id").over(peers).alias("cluster_id"), F.count("*").over(peers).alias("peers")
-    )
-    return _with_centre_distance(shares.join(members, "department_id"))
-
-
-def _share_vectors(shares: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One sparse vector per department, in partitions and an order that depend on the data alone."""
-    slots = with_position(jobs.select(F.col("id").alias("job_id")), ["job_id"], "slot")
-    entries = F.sort_array(F.collect_list(F.struct("slot", "share")))
-    # Spark has no SQL constructor for sparse vectors, but it reads one from the JSON of its fields.
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(slots.count() + 1).alias("size"),
-        entries.getField("slot").alias("indices"),
-        entries.getField("share").alias("values"),
+    slots = with_position(stored.jobs.select(F.col("id").alias("job_id")), ["job_id"], "slot")
+    share = F.col("hires") / F.sum("hires").over(Window.partitionBy("department_id"))
+    vectors = (
+        job_mix(stored)
+        .join(slots, "job_id")
+        .withColumn("value", share)
+        .groupBy("department_id")
+        .agg(F.sum("hires").alias("hires"), F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries"))
     )
-    mixes = shares.join(slots, "job_id").groupBy("department_id").agg(F.to_json(F.struct(fields.alias("v"))).alias("mix"))
-    vectors = mixes.withColumn("features", F.from_json("mix", columns_of(v=VectorUDT())).getField("v"))
-    return checkpoint(vectors.repartition(_VECTOR_PARTITIONS, "department_id").sortWithinPartitions("department_id"))
-
-
-def _k_means(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Each department's ``group``. A start that leaves a group empty is given up for the next seed."""
-    if clusters == 1:
-        return vectors.select("department_id", F.lit(0).alias("group"))
-    if vectors.select("mix").distinct().count() <= clusters:
-        return vectors.select("department_id", F.col("mix").alias("group"))
-    for attempt in range(_MAX_SEEDS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="group")
-        model = k_means.fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(vectors).select("department_id", "group")
-    raise RuntimeError(f"found no {clusters} non-empty clusters from {_MAX_SEEDS} starts")
-
-
-def _with_centre_distance(shares: DataFrame) -> DataFrame:
-    """Distances from sparse rows: a department's own jobs, plus the part of the centre that lies on all other jobs."""
-    same_job = Window.partitionBy("cluster_id", "job_id")
-    centre, share = F.col("centre"), F.col("share")
-    centred = (
-        shares.withColumn("centre", F.sum(share).over(same_job) / F.col("peers"))
-        .withColumn("centre_part", centre * centre / F.count("*").over(same_job))
-        .withColumn("centre_norm", F.sum("centre_part").over(Window.partitionBy("cluster_id")))
+    return k_means(checkpoint(vectors), slots.count() + 1, clusters, weight="hires").select(
+        "department_id",
+        "hires",
+        F.min("department_id").over(Window.partitionBy("cluster")).alias("cluster_id"),
+        F.col("distance").alias("centre_distance"),
     )
-    elsewhere = F.round(F.max("centre_norm") - F.sum(centre * centre), 15)
-    squared = F.sum((share - centre) ** 2) + F.greatest(elsewhere, F.lit(0.0))
-    return centred.groupBy("department_id", "hires", "cluster_id").agg(F.sqrt(squared).alias("centre_distance"))

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import has_iso_layout, quarter_index, zone_minutes
 from hireloom.functions.text import folded
 from hireloom.operators.gaps import integer_gaps
-from hireloom.operators.hires import DROP_REASONS, count_hires, dated, drop_reason, flag_known, with_hire_time
+from hireloom.operators.hires import (
+    DROP_REASONS,
+    count_hires,
+    dated,
+    drop_reason,
+    flag_known,
+    with_hire_time,
+    with_unreadable_date,
+)
 from hireloom.operators.shaping import stack
 from hireloom.schema import LOOKUP_OF, REPORT_YEAR
 from hireloom.sources.tables import StoredTables
@@ -31,9 +39,9 @@ def _lookup_rows(stored: StoredTables) -> DataFrame:
 
 def unreadable_hire_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Find the hires whose date text would fail a strict report, and tell impossible dates from wrong layouts."""
-    hires = with_hire_time(StoredTables(spark, tables).hires.where(F.col("datetime").isNotNull()))
+    hires = with_unreadable_date(StoredTables(spark, tables).hires)
     problem = F.when(has_iso_layout(F.col("datetime")), "impossible_value").otherwise("wrong_layout")
-    return hires.where(F.col("hire_time").isNull()).select("id", "datetime", problem.alias("problem"))
+    return hires.select("id", "datetime", problem.alias("problem"))
 
 
 def orphan_references(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:

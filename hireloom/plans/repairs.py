@@ -52,7 +52,7 @@ def repair_failed_files(
     keeps the original text of every record that was mended or set aside. The new files keep their keys below ``output``.
     """
     folder = output_path(spark, output, "repaired")
-    files = inspect_files(read_data_files(spark, source).where(F.col("content").isNotNull()))
+    files = inspect_files(read_data_files(spark, source, part_bytes=None))
     failed = files.where(F.col("file_fault").isNotNull() | ~starts_like_data(F.col("text")))
     salvaged = stage(type_records(bind_fields(salvage_records(failed))), "salvaged")
     records = stage(stack([judge_records(salvaged, within="object_key"), salvaged.where(~is_record())]), "judged")

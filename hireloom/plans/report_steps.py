@@ -30,9 +30,9 @@ def renamed_hires(spark: SparkSession, tables: str) -> DataFrame:
     return StoredTables(spark, tables).hires.select("id", "name", "datetime").toDF("hire_id", "employee", "hired_at")
 
 
-def hire_times(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+def hire_times(spark: SparkSession, tables: str) -> DataFrame:
     """Show the wall-clock time that the reports read from each hire's date text."""
-    return with_hire_time(StoredTables(spark, tables).hires, strict).select("id", "datetime", "hire_time")
+    return with_hire_time(StoredTables(spark, tables).hires).select("id", "datetime", "hire_time")
 
 
 def hire_years(spark: SparkSession, tables: str) -> DataFrame:

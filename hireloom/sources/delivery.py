@@ -1,4 +1,8 @@
-"""A delivery: the files that an import reads."""
+"""A delivery: the files that an import reads.
+
+A delivery is a folder of files. If the folder holds a table ``bucket_objects.parquet`` with one row per file, that is
+read instead: many small files are far cheaper to scan when they are packed like this.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,47 +11,81 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.paths import is_csv
 from hireloom.locations import Location
-from hireloom.operators.records import route_objects
+from hireloom.operators.records import as_whole_files, route_objects
 from hireloom.operators.shaping import stack, use_all_cores
 from hireloom.schema import HIRING_TABLES, OBJECTS_SCHEMA, OBJECTS_TABLE, TableSpec
 from hireloom.sources.files import list_files, with_content
+from hireloom.sources.large_files import cut_into_parts
 from hireloom.sources.tables import table_path
 
 Selection = Callable[[DataFrame], DataFrame]
 
+PART_BYTES = 32 << 20
+MAX_WHOLE_FILE_BYTES = 1 << 30
+
 
-def _everything(objects: DataFrame) -> DataFrame:
+def everything(objects: DataFrame) -> DataFrame:
+    """The selection that keeps all objects."""
     return objects
 
 
+def csv_only(objects: DataFrame) -> DataFrame:
+    """The objects whose key ends in ``.csv``, whether or not they name a table."""
+    return objects.where(is_csv(F.col("object_key")))
+
+
+def is_packed(spark: SparkSession, source: str) -> bool:
+    """Whether a delivery is a table of files and not a folder of them."""
+    return Location(spark, table_path(source, OBJECTS_TABLE)).exists()
+
+
+def _packed_objects(spark: SparkSession, source: str) -> DataFrame:
+    objects = spark.read.schema(OBJECTS_SCHEMA).parquet(table_path(source, OBJECTS_TABLE))
+    return objects.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+
+
+def list_objects(spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
+    """One row per object: ``object_key``, ``last_modified``, ``size_bytes``, ``stem`` and ``table_name``."""
+    objects = _packed_objects(spark, source).drop("content") if is_packed(spark, source) else list_files(spark, source)
+    return route_objects(objects, specs)
+
+
 def read_objects(
-    spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, select: Selection = _everything
+    spark: SparkSession,
+    source: str,
+    specs: Sequence[TableSpec] = HIRING_TABLES,
+    select: Selection = everything,
+    part_bytes: int | None = PART_BYTES,
 ) -> DataFrame:
-    """The objects of a delivery, routed to their tables.
+    """The rows of :func:`list_objects` that ``select`` keeps, with their ``content``, ready to be parsed.
 
-    ``source`` is a folder of files. If it holds a table ``bucket_objects.parquet`` instead, with one row per file, that
-    is read: many small files are far cheaper to scan when packed like this. Either way the result has the columns
-    ``object_key``, ``last_modified``, ``size_bytes``, ``stem``, ``table_name`` and ``content``. ``select`` narrows the
-    objects down by anything but content, before any file is opened. Files without a table are never opened.
+    Only selected files with a table are opened. One larger than ``part_bytes`` comes as several rows, each with whole
+    records. With ``part_bytes=None`` no file is cut, and one too large for a single value has no content.
     """
-    packed = table_path(source, OBJECTS_TABLE)
-    if Location(spark, packed).exists():
-        objects = spark.read.schema(OBJECTS_SCHEMA).parquet(packed)
-        sized = objects.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-        return select(route_objects(use_all_cores(sized, "object_key"), specs))
+    if is_packed(spark, source):
+        objects = use_all_cores(_packed_objects(spark, source), "object_key")
+        return as_whole_files(select(route_objects(objects, specs)))
 
-    listed = select(route_objects(list_files(spark, source), specs))
-    has_table = F.col("table_name").isNotNull()
-    return stack([with_content(listed.where(has_table), source), listed.where(~has_table)])
+    listed = select(list_objects(spark, source, specs))
+    has_table, fits = F.col("table_name").isNotNull(), F.col("size_bytes") <= (part_bytes or MAX_WHOLE_FILE_BYTES)
+    opened = has_table if part_bytes else has_table & fits
+    ranges = as_whole_files(listed.where(opened & fits)).withColumn("end", F.col("size_bytes"))
+    if not (large := listed.where(opened & ~fits)).isEmpty():
+        ranges = stack([ranges, cut_into_parts(large, source, specs, part_bytes)])
+    return stack([with_content(ranges, source).drop("end"), as_whole_files(listed.where(~opened))])
 
 
 def read_csv_files(spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
-    """The objects whose key ends in ``.csv``, whether or not they name a table."""
-    return read_objects(spark, source, specs, lambda objects: objects.where(is_csv(F.col("object_key"))))
+    """The CSV files of a delivery, whether or not they name a table."""
+    return read_objects(spark, source, specs, csv_only)
 
 
 def read_data_files(
-    spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, select: Selection = _everything
+    spark: SparkSession,
+    source: str,
+    specs: Sequence[TableSpec] = HIRING_TABLES,
+    select: Selection = everything,
+    part_bytes: int | None = PART_BYTES,
 ) -> DataFrame:
-    """The CSV files that name one of the given tables."""
-    return read_objects(spark, source, specs, lambda objects: select(objects.where(F.col("table_name").isNotNull())))
+    """The CSV files of a delivery that name one of the given tables."""
+    return read_objects(spark, source, specs, lambda objects: select(objects.dropna(subset="table_name")), part_bytes)

@@ -30,6 +30,8 @@ _LISTING = pa.schema(
 )
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
+_PROBE_BYTES = 64 << 10
+_LINE_BREAK = re.compile(rb"[\r\n]")
 _URI = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -83,29 +85,45 @@ def _walk(uri: str, budget: int, folders: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=_LISTING)
 
 
-def with_content(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of listed files; null for a file that has gone or may not be read."""
-    spark = files.sparkSession
-    schema = StructType([*files.schema, StructField("content", BinaryType())])
-    spread = files.repartition(shuffle_width(spark), "object_key")
+def with_content(ranges: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each row's file from byte ``start`` up to ``end``; null if the file has gone or is locked.
+
+    Ends that lie inside the file move forward to the next line break, and ``start`` is updated to match. Ranges that
+    tile a file therefore still do, and none cuts a line or a character in two.
+    """
+    spark = ranges.sparkSession
+    schema = StructType([*ranges.schema, StructField("content", BinaryType())])
+    spread = ranges.repartition(shuffle_width(spark), "object_key", "start")
     return spread.mapInArrow(partial(_fetch, Location(spark, folder).uri), schema)
 
 
-def _fetch(uri: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(uri: str, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
-
-    def read(key: str) -> bytes | None:
-        try:
-            with filesystem.open_input_file(root + key) as file:
-                return file.read()
-        except (FileNotFoundError, PermissionError):
-            return None
-
-    for batch in files:
-        contents, held = [], 0
-        for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
-            contents.append(read(key))
-            held += len(contents[-1] or b"")
+    for batch in ranges:
+        starts, contents, held = [], [], 0
+        for done, row in enumerate(batch.select(["object_key", "start", "end"]).to_pylist(), start=1):
+            start, content = _read_lines(filesystem, root + row["object_key"], row["start"], row["end"])
+            starts.append(start)
+            contents.append(content)
+            held += len(content or b"")
             if held >= _BYTES_PER_BATCH or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+                rows = batch[done - len(starts) : done].append_column("content", pa.array(contents, pa.binary()))
+                yield rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
+                starts, contents, held = [], [], 0
+
+
+def _read_lines(filesystem: FileSystem, path: str, start: int, end: int) -> tuple[int, bytes | None]:
+    try:
+        with filesystem.open_input_file(path) as file:
+            first = _next_line_break(file, start) if start else 0
+            return first, file.read_at(_next_line_break(file, end) - first, first)
+    except (FileNotFoundError, PermissionError):
+        return start, None
+
+
+def _next_line_break(file: pa.NativeFile, offset: int) -> int:
+    size = file.size()
+    for probe in range(offset, size, _PROBE_BYTES):
+        if found := _LINE_BREAK.search(file.read_at(min(_PROBE_BYTES, size - probe), probe)):
+            return probe + found.start()
+    return size

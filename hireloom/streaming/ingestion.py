@@ -6,14 +6,14 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
-from hireloom.operators.records import route_objects
+from hireloom.operators.records import as_whole_files, route_objects
 from hireloom.operators.shaping import stack, use_all_cores
 from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups
-from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, OBJECTS_TABLE, TEXT, TIMESTAMP, columns_of
+from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, read_stream, run_stream
+from hireloom.streaming.runner import keep_current, read_stream, run_stream, stream_objects
 
 CURRENT_HIRES = "current_hires"
 ACCEPTED_HIRES = "accepted_hires"
@@ -92,7 +92,7 @@ def stream_enforce_hire_key(
 def stream_import_hire_files(
     spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load hire files into ``imported_hires`` as they land in the packed table ``bucket_objects``.
+    """Load hire files into ``imported_hires`` as they land in a delivery.
 
     Each file is held to the batch rule on its own. Across files an id goes to the earliest upload, and such a clash
     costs no other record. Files that fail wholly or partly are listed in ``failed_files``.
@@ -107,7 +107,7 @@ def stream_import_hire_files(
             FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),
         }
 
-    objects = route_objects(read_stream(spark, source, OBJECTS_TABLE), [HIRES])
+    objects = route_objects(as_whole_files(stream_objects(spark, source)), [HIRES])
     hire_files = objects.where(F.col("table_name").isNotNull())
     finished = run_stream(hire_files, open_target(spark, target), IMPORTED_HIRES, apply, interval)
     return finished.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA).drop("last_modified")

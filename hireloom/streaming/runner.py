@@ -7,11 +7,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hireloom.locations import join_path
-from hireloom.schema import DECLARED_SCHEMAS
+from hireloom.functions.paths import CSV_SUFFIX
+from hireloom.locations import Location, join_path
+from hireloom.schema import DECLARED_SCHEMAS, OBJECTS_TABLE
 from hireloom.scratch import scratch_scope
 from hireloom.sinks.warehouse import Change, Upsert, Warehouse
+from hireloom.sources.delivery import is_packed
 from hireloom.sources.tables import StoredTables, TableNotFoundError, table_path
 
 BatchHandler = Callable[[DataFrame, Warehouse], Mapping[str, Change]]
@@ -32,6 +35,27 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def stream_objects(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A delivery as a stream of ``object_key``, ``last_modified`` and ``content``.
+
+    A plain folder is watched by Spark's own file source, which passes over empty files and names that start with
+    ``_`` or ``.``, and fails on a file of 2 GB or more. A packed delivery has no such exceptions.
+    """
+    if is_packed(spark, source):
+        return read_stream(spark, source, OBJECTS_TABLE, files_per_batch)
+    files = spark.readStream.load(
+        source,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{CSV_SUFFIX}",
+        maxFilesPerTrigger=files_per_batch,
+    )
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    key = F.substr("path", F.lit(len(join_path(Location(spark, source).uri, "")) + 1))
+    return files.select(key.alias("object_key"), in_utc.alias("last_modified"), "content")
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
