@@ -44,6 +44,12 @@ def split_records(text: Column, delimiter: str = ",") -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}(?![ \t]*+\z)({record})"), 1)
 
 
+def split_into_runs(text: Column, records: int) -> Column:
+    """A well-formed file's text in pieces of so many records each. Joined up, the pieces are the text again."""
+    run = rf"(?:\A{BYTE_ORDER_MARK})?+(?:{_BLANK_LINES}(?![ \t]*+\z){_record(',')}){{1,{records}}}+"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:{run}|(?s:.+))"), 0)
+
+
 def first_record_length(text: Column) -> Column:
     """The number of characters in the text's first record; null if its quote is never closed."""
     return F.length(F.regexp_substr(text, F.lit(rf"\A{_record(',')}(?![^\r\n])")))

@@ -9,14 +9,14 @@ from itertools import groupby
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import first_per_key, join_skewed, with_group_summary
+from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, join_skewed, with_group_summary
 from hireloom.scratch import stage, stage_counted
 
-CLAIMS_PER_TASK = 1_000_000
+CLAIMS_PER_TASK = 500_000
 
 _CLAIM_COLUMNS = ("object_key", "batch_no", "record_no", "claim", "refused")
 _VERDICTS = "object_key string, batch_no bigint, record_no bigint, claim string, refused boolean, verdict string"
@@ -37,6 +37,8 @@ def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     """
     stops = []
     open_claims, count = stage_counted(claims.select(*_CLAIM_COLUMNS), "claims")
+    if count > claims_per_task // 10:
+        open_claims, count = stage_counted(_without_redundant(open_claims), "claims")
     loaded = open_claims.limit(0)
     while count > claims_per_task:
         verdicts = stage(_replay(_in_spans(open_claims, loaded, ceil(count / claims_per_task))), "verdicts")
@@ -50,6 +52,21 @@ def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     return first_per_key(stack(stops), ["object_key"], ["record_no"])
 
 
+def _without_redundant(claims: DataFrame) -> DataFrame:
+    """Leave out claims that cannot change any file's fate.
+
+    A file's third claim on a key comes after its second, which has stopped it already. And keys that the very same
+    batches claim all have the same effect, so one stands for the rest: a copied file leaves one claim per batch.
+    """
+    use_no = F.row_number().over(Window.partitionBy("claim", "object_key").orderBy("record_no"))
+    first_two = stage(claims.withColumn("use_no", use_no).where(F.col("use_no") <= 2), "claims")
+    holder = ["object_key", "batch_no", "use_no", "refused"]
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), *holder)).alias(half) for half in ("upper", "lower")]
+    keys = first_two.groupBy("claim").agg(F.count("*").alias(GROUP_SIZE), *fingerprint)
+    standing_for_all = keys.groupBy(GROUP_SIZE, "upper", "lower").agg(F.min("claim").alias("claim"))
+    return join_groups(first_two, stage(standing_for_all, "keys"), ["claim"], ["object_key"]).select(*_CLAIM_COLUMNS)
+
+
 def _having(verdicts: DataFrame, verdict: str) -> DataFrame:
     return verdicts.where(F.col("verdict") == verdict).drop("verdict")
 

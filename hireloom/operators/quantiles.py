@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.scratch import stage
+from hireloom.scratch import checkpoint, stage
 
 
 def exact_time_percentiles(rows: DataFrame, keys: Sequence[str], time: str, percents: Sequence[int]) -> DataFrame:
@@ -24,13 +24,13 @@ def exact_time_percentiles(rows: DataFrame, keys: Sequence[str], time: str, perc
     on_day = stage(_locate(wanted.withColumn("rank", F.expr("(percent * total + 99) div 100")), keys, "day"), "days")
 
     of_those_days = rows.select(*keys, time, day).join(on_day, [*keys, "day"], "left_semi")
-    times = of_those_days.groupBy(*keys, "day", second, time).agg(F.count("*").alias("rows"))
+    times = checkpoint(of_those_days.groupBy(*keys, "day", second, time).agg(F.count("*").alias("rows")))
     seconds = times.groupBy(*keys, "day", "second").agg(F.sum("rows").alias("rows"))
     in_second = _locate(seconds.join(on_day, [*keys, "day"]), keys, "second")
     return _locate(times.join(in_second, [*keys, "day", "second"]), keys, time).select(*keys, "total", "percent", time)
 
 
-def _locate(buckets: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
+def _locate(buckets: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the bucket that holds each wanted ``rank``, and make the rank relative to that bucket."""
     before = F.sum("rows").over(Window.partitionBy(*keys, "percent").orderBy(order)) - F.col("rows")
     ranked = buckets.withColumn("rank", F.col("rank") - before)

@@ -45,16 +45,16 @@ def route_objects(objects: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES
 
 
 def as_whole_files(files: DataFrame) -> DataFrame:
-    """Mark rows as entire files, as opposed to the parts that :mod:`hireloom.sources.large_files` cuts."""
-    nothing = F.lit(0).cast("bigint")
-    return files.withColumns({"start": nothing, "records_before": nothing, "file_fault": F.lit(None).cast("string")})
+    """Mark rows as entire, unchecked files, as opposed to the parts that :mod:`hireloom.sources.large_files` cuts."""
+    zero, no_fault = F.lit(0).cast("bigint"), F.lit(None).cast("string")
+    return files.withColumns({"records_before": zero, "checked": F.lit(False), "file_fault": no_fault})
 
 
 def inspect_files(files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
-    """Add each routed file's ``text``, and set its ``file_fault`` if it has none yet but cannot be parsed."""
+    """Add each routed file's ``text`` and, unless it is ``checked`` already, find its ``file_fault``, if any."""
     undecoded, text = F.col("content").cast("string"), F.col("text")
     fault = (
-        F.when(F.col("file_fault").isNotNull(), F.col("file_fault"))
+        F.when(F.col("checked"), F.col("file_fault"))
         .when(F.col("table_name").isNull(), UNKNOWN_TABLE)
         .when(F.col("content").isNull(), CANNOT_OPEN)
         .when(~F.is_valid_utf8(undecoded), INVALID_UTF8)

@@ -19,9 +19,3 @@ def evaluate_once(frame: DataFrame, *names: str) -> DataFrame:
     for every mention. No filter is pushed through a generator, and this one yields exactly one row per row.
     """
     return frame.select(*(name for name in frame.columns if name not in names), F.inline(F.array(F.struct(*names))))
-
-
-def use_all_cores(frame: DataFrame, *spread_by: str) -> DataFrame:
-    """Spread a small scan over all cores before costly per-row work. A scan with enough splits is not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *spread_by) if frame.rdd.getNumPartitions() < cores else frame

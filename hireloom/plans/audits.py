@@ -41,7 +41,7 @@ def bucket_manifest(spark: SparkSession, source: str) -> DataFrame:
     """
     loads, size = F.col("table_name").isNotNull(), F.col("size_bytes")
     handling = F.when(loads, "load").when(F.col("stem").isNotNull(), "unknown_table").otherwise("ignored")
-    part_digest = F.when(loads & (size > 0), F.concat(F.col("start").cast("string"), F.sha2("content", 256)))
+    part_digest = F.when(loads & (size > 0), F.concat(F.col("records_before").cast("string"), F.sha2("content", 256)))
     digest = F.when(F.count("digest") > 0, F.sha2(F.array_join(F.sort_array(F.collect_list("digest")), ","), 256))
     parts = read_objects(spark, source).withColumns({"handling": handling, "digest": part_digest})
     described = parts.groupBy("object_key", "stem", "table_name", "handling", "size_bytes")

@@ -13,7 +13,8 @@ from hireloom.functions.dates import quarter_index
 from hireloom.operators.hires import count_hires, flag_known, known, with_hire_time
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe
-from hireloom.scratch import stage
+from hireloom.scratch import checkpoint, stage
+from hireloom.session import shuffle_width
 from hireloom.sources.tables import StoredTables
 
 # A department's own calendar weighs as much as the company's once it has this many hires.
@@ -45,9 +46,11 @@ def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
     by_job = _margin(cells.where(F.col("job_id").isNotNull()), "job_id", "department_id", name="votes")
     candidates = stack([by_job, _margin(cells, "department_id", name="votes")]).withColumnRenamed("job_id", "seen_job")
 
-    question = ["job_id", "quarter"]
-    questions = count_hires(cases, *question, name=GROUP_SIZE)
-    questions = questions.join(candidates.select("seen_job").distinct(), F.col("job_id") == F.col("seen_job"), "left")
+    question = ["seen_job", "quarter"]
+    asked = count_hires(cases, "job_id", "quarter", name=GROUP_SIZE)
+    asked = checkpoint(asked.join(candidates.select("seen_job").distinct(), F.col("job_id") == F.col("seen_job"), "left"))
+    # Few questions fan out into many candidates, so they are dealt out by count and not by size.
+    questions = asked.select(*question).repartition(shuffle_width(cases.sparkSession), *question).distinct()
     evidence = (
         join_null_safe(questions, candidates, ["seen_job"])
         .join(_margin(cells, "department_id", name="in_department"), "department_id")
@@ -59,11 +62,12 @@ def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
     lift = (busyness + CALENDAR_PRIOR_HIRES) / (F.col("in_department") + CALENDAR_PRIOR_HIRES)
     # Decimals add up alike in any order. One vote is held back for a department never seen with the job.
     scored = evidence.withColumn("score", (F.col("votes") * F.coalesce(lift, F.lit(1))).cast("decimal(28,6)"))
-    answers = scored.groupBy(*question, GROUP_SIZE).agg(
+    answers = scored.groupBy(*question).agg(
         F.min_by("department_id", F.struct(-F.col("score"), "department_id")).alias("predicted_department_id"),
         (F.max("score").cast("double") / (F.sum("score").cast("double") + 1)).alias("confidence"),
     )
-    answered = join_groups(cases, stage(answers, "answers"), question, ["id"], "left")
+    by_case = stage(join_null_safe(asked, answers, question).drop("seen_job"), "answers")
+    answered = join_groups(cases, by_case, ["job_id", "quarter"], ["id"], "left")
     return answered.drop(GROUP_SIZE).fillna({"confidence": 0.0})
 
 

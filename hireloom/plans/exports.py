@@ -24,6 +24,7 @@ HIRE_FACTS = "hire_facts"
 HIRES_SET_ASIDE = "hires_set_aside"
 
 _TABLE_NAMES = tuple(spec.name for spec in HIRING_TABLES)
+_LEADING_ID = r'^\{"id":(-?\d+)'
 
 
 def export_table_json(
@@ -41,7 +42,7 @@ def export_table_json(
     return stack(
         spark.read.text(folder).select(
             F.lit(name).alias("table_name"),
-            F.get_json_object("value", "$.id").cast("bigint").alias("id"),
+            F.regexp_extract("value", _LEADING_ID, 1).try_cast("bigint").alias("id"),
             F.col("value").alias("json_record"),
         )
         for name, folder in folders.items()

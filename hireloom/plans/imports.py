@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.batch_rule import validate_delivery
 from hireloom.operators.record_rule import LOADED, judge_records
-from hireloom.operators.records import parse_records, split_by_table, text_of, type_records
+from hireloom.operators.records import is_record, is_well_typed, parse_records, split_by_table, text_of, type_records
 from hireloom.operators.shaping import stack
 from hireloom.plans.reports import ROW_POSITION, above_mean_report, publish_report, quarter_report
 from hireloom.schema import BATCH_SIZE, DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
@@ -123,19 +123,21 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     The table ``quarantine`` keeps the refused records with their origin, field texts and verdict. The table
     ``unreadable_files`` lists the files that gave no records at all.
     """
-    records = stage(type_records(parse_records(read_data_files(spark, source))), "records")
-    judged = judge_records(records)
-    loaded = F.col("verdict") == LOADED
     origin = ["object_key", "record_no", "table_name"]
+    texts = [text_of(column) for column in merged_columns(HIRING_TABLES)]
+    # A well-typed record's values say it all, so field texts are only staged for the others.
+    typed = type_records(parse_records(read_data_files(spark, source)))
+    records = stage(typed.withColumns({name: F.when(~is_well_typed(), F.col(name)) for name in texts}), "records")
+
+    fields = [F.coalesce(text_of(name), F.col(name).cast("string")) for name in merged_columns(HIRING_TABLES)]
+    refused = judge_records(records).where(F.col("verdict") != LOADED).select(*origin, *fields, "verdict")
+    quarantine = stage(refused.toDF(*origin, *texts, "verdict"), "refused")
     unreadable = records.select("object_key", "table_name", F.col("file_fault").alias("reason")).dropna().distinct()
-    open_target(spark, target).replace(
-        {
-            **split_by_table(judged.where(loaded)),
-            QUARANTINE: judged.where(~loaded).select(*origin, *map(text_of, merged_columns(HIRING_TABLES)), "verdict"),
-            UNREADABLE_FILES: unreadable,
-        }
-    )
-    return judged.select(*origin, "id", "verdict")
+    judged = records.where(is_record()).join(quarantine.select(*origin, "verdict"), origin, "left")
+
+    tables = split_by_table(judged.where(F.col("verdict").isNull()))
+    open_target(spark, target).replace({**tables, QUARANTINE: quarantine, UNREADABLE_FILES: unreadable})
+    return judged.select(*origin, "id", "verdict").fillna({"verdict": LOADED})
 
 
 def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetime | None = None) -> None:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from hireloom.functions.paths import is_csv
 from hireloom.locations import Location
 from hireloom.operators.records import as_whole_files, route_objects
-from hireloom.operators.shaping import stack, use_all_cores
+from hireloom.operators.shaping import stack
 from hireloom.schema import HIRING_TABLES, OBJECTS_SCHEMA, OBJECTS_TABLE, TableSpec
 from hireloom.sources.files import list_files, with_content
-from hireloom.sources.large_files import cut_into_parts
+from hireloom.sources.large_files import balance_files, cut_into_parts
 from hireloom.sources.tables import table_path
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -63,16 +63,17 @@ def read_objects(
     records. With ``part_bytes=None`` no file is cut, and one too large for a single value has no content.
     """
     if is_packed(spark, source):
-        objects = use_all_cores(_packed_objects(spark, source), "object_key")
-        return as_whole_files(select(route_objects(objects, specs)))
+        objects = _packed_objects(spark, source)
+        return balance_files(select(route_objects(objects, specs)), objects.rdd.getNumPartitions(), specs)
 
     listed = select(list_objects(spark, source, specs))
     has_table, fits = F.col("table_name").isNotNull(), F.col("size_bytes") <= (part_bytes or MAX_WHOLE_FILE_BYTES)
     opened = has_table if part_bytes else has_table & fits
-    ranges = as_whole_files(listed.where(opened & fits)).withColumn("end", F.col("size_bytes"))
+    all_bytes = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
+    ranges = as_whole_files(listed.where(opened & fits)).withColumns(all_bytes)
     if not (large := listed.where(opened & ~fits)).isEmpty():
         ranges = stack([ranges, cut_into_parts(large, source, specs, part_bytes)])
-    return stack([with_content(ranges, source).drop("end"), as_whole_files(listed.where(~opened))])
+    return stack([with_content(ranges, source).drop("start", "end"), as_whole_files(listed.where(~opened))])
 
 
 def read_csv_files(spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:

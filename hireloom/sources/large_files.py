@@ -1,8 +1,7 @@
 """Cutting large CSV files into parts that tasks can parse side by side.
 
-A line break may lie inside a quoted field, so a block of lines cannot tell by itself where its first record starts.
-Each block is therefore read under both assumptions, inside a quote and outside. Chaining those answers along the file,
-one small row per block, then says which of the two holds (compare Ge et al., SIGMOD 2019).
+A part holds whole records. It is ``checked`` and carries what it cannot see for itself: the number of
+``records_before`` it, and the ``file_fault`` of the whole file.
 """
 
 from collections.abc import Sequence
@@ -10,17 +9,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.csv_text import first_record_length, is_well_formed, split_records
+from hireloom.functions.csv_text import first_record_length, is_well_formed, split_into_runs, split_records
 from hireloom.operators.records import FILE_FAULTS, as_whole_files, inspect_files
 from hireloom.schema import TableSpec
 from hireloom.scratch import stage
 from hireloom.sources.files import with_content
 
+LARGE_VALUE_BYTES = 2 << 20
+RECORDS_PER_PART = 10_000
+
+# A value holds at most 2 GB, which is this many scan splits of the usual size.
+_SPLITS_PER_VALUE = 16
+
+
+def balance_files(files: DataFrame, splits: int, specs: Sequence[TableSpec]) -> DataFrame:
+    """Even out routed files that come with their content from a scan of so many ``splits``.
+
+    Large files are cut, and everything is dealt out over the cores. A scan so big that no single value can exceed a
+    core's share is left as it is, so that a large delivery's bytes are never shuffled.
+    """
+    whole = as_whole_files(files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if splits >= _SPLITS_PER_VALUE * cores:
+        return whole
+    large = F.octet_length("content") > LARGE_VALUE_BYTES
+    large_checked = inspect_files(whole.withColumn("checked", ~large), specs).withColumn("checked", large)
+    runs = split_into_runs(F.col("content").cast("string"), RECORDS_PER_PART).cast("array<binary>")
+    pieces = F.when(large & F.col("file_fault").isNull(), runs).otherwise(F.array("content"))
+    before = F.col("pos").cast("bigint") * RECORDS_PER_PART
+    return (
+        large_checked.select("*", F.posexplode(pieces))
+        .withColumns({"content": F.col("col"), "records_before": before})
+        .select(*whole.columns)
+        .repartition(max(cores, splits), "object_key", "records_before")
+    )
+
 
 def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], part_bytes: int) -> DataFrame:
     """Byte ranges, ``start`` to ``end``, of about ``part_bytes`` that hold whole records of the listed, routed files.
 
-    Each part also gets what it cannot see for itself: ``records_before`` it, and the ``file_fault`` of the whole file.
+    A line break may lie inside a quoted field, so a block of lines cannot tell by itself where its first record starts.
+    Each block is therefore read under both assumptions, inside a quote and outside. Chaining those answers along the
+    file, one small row per block, says which of the two holds (compare Ge et al., SIGMOD 2019).
     """
     whole_file = Window.partitionBy("object_key")
     along_file = whole_file.orderBy("start")
@@ -32,6 +62,7 @@ def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], pa
     precedence = F.array_position(F.lit(list(FILE_FAULTS)), F.col("file_fault"))
     across_parts = {
         "records_before": F.sum("records").over(along_file) - F.col("records"),
+        "checked": F.lit(True),
         "file_fault": F.min_by("file_fault", precedence).over(whole_file),
     }
     return stage(checked.withColumns(across_parts).select(*parts.columns), "parts")

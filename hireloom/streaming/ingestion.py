@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
-from hireloom.operators.records import as_whole_files, route_objects
-from hireloom.operators.shaping import stack, use_all_cores
+from hireloom.operators.records import route_objects
+from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups
 from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
+from hireloom.sources.large_files import balance_files
 from hireloom.sources.tables import StoredTables
 from hireloom.streaming.runner import keep_current, read_stream, run_stream, stream_objects
 
@@ -99,7 +100,7 @@ def stream_import_hire_files(
     """
 
     def apply(files: DataFrame, current: Warehouse) -> dict[str, Change]:
-        load = validate_files_alone(use_all_cores(files, "object_key"), [HIRES])
+        load = validate_files_alone(balance_files(files, files.rdd.getNumPartitions(), [HIRES]), [HIRES])
         arrived = load.kept_records().select(*_IMPORTED_SCHEMA.fieldNames())
         rivals = current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA).join(arrived.select("id").distinct(), "id")
         return {
@@ -107,7 +108,7 @@ def stream_import_hire_files(
             FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),
         }
 
-    objects = route_objects(as_whole_files(stream_objects(spark, source)), [HIRES])
+    objects = route_objects(stream_objects(spark, source), [HIRES])
     hire_files = objects.where(F.col("table_name").isNotNull())
     finished = run_stream(hire_files, open_target(spark, target), IMPORTED_HIRES, apply, interval)
     return finished.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA).drop("last_modified")

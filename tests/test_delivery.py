@@ -9,6 +9,7 @@ import pytest
 from hireloom.operators.records import parse_records, text_of
 from hireloom.plans import audits
 from hireloom.schema import HIRES
+from hireloom.sources import large_files
 from hireloom.sources.delivery import read_data_files
 from hireloom.sources.files import list_files
 from tests import brute_force, odd_rows
@@ -52,10 +53,23 @@ def test_files_cut_into_parts_parse_like_whole_ones(spark, tmp_path, part_bytes)
     assert_parsed_like_brute_force(parts, files)
 
 
+def test_large_packed_files_are_cut_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "LARGE_VALUE_BYTES", 10)
+    monkeypatch.setattr(large_files, "RECORDS_PER_PART", 2)
+    files = random_files(2000, seed=2)
+    parts = read_data_files(spark, write_packed(tmp_path, files))
+    assert parts.count() > 1.2 * len(files)
+    assert b"".join(row.content for row in parts.sort("object_key", "records_before").collect()) == b"".join(
+        files[key] for key in sorted(files)
+    )
+    assert_parsed_like_brute_force(parts, files)
+
+
 def test_very_long_files_and_fields_are_read_whole(spark, tmp_path):
-    long_field = '1,"' + 'a ""b"",\n' * 100_000 + '"\n'
-    files = {"hired_employees.csv": (long_field + "\n" * 100_000 + hire_lines(range(2, 20_000))).encode()}
-    assert_parsed_like_brute_force(read_data_files(spark, write_packed(tmp_path, files)), files)
+    text = '1,"' + 'a ""b"",\n' * 200_000 + '"' + "\n" * 100_000 + hire_lines(range(2, 30_000))
+    records = parse_records(read_data_files(spark, write_packed(tmp_path, {"hired_employees.csv": text})))
+    expected = [(1, "1", 'a "b",\n' * 200_000), *((number, str(number), "Ana") for number in range(2, 30_000))]
+    assert rows_of(records, "record_no", "id_text", "name_text") == expected
 
 
 @pytest.mark.parametrize("folders_per_task", [1000, 1])
