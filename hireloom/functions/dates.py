@@ -1,5 +1,7 @@
 """Hire times: date text read as wall-clock time, whatever its zone and whatever the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def hire_time(text: Column) -> Column:
     return F.regexp_substr(F.ltrim(text), F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal. A plain literal would be shifted by the zones of this process and of the session."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def has_iso_layout(text: Column) -> Column:
     """Whether digits and separators stand where a hire time has them, even if no such day or hour exists."""
     return text.rlike(_ISO_LAYOUT)

@@ -1,4 +1,6 @@
-"""From the text of a CSV field to its value."""
+"""From the text of a CSV field to its value, and comparing values."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +44,8 @@ def looks_like_integer(text: Column) -> Column:
 def to_integer(text: Column) -> Column:
     """The 64-bit value of a whole number; null for any other text."""
     return F.when(looks_like_integer(text), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
+def differing_fields(before: Column, after: Column, names: Sequence[str]) -> Column:
+    """The names of the fields in which two structs differ, joined by commas. Two nulls are equal."""
+    return F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in names))

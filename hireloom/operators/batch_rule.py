@@ -25,33 +25,34 @@ from hireloom.operators.records import (
     type_records,
 )
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, summarise_groups, with_group_summary
+from hireloom.operators.skew import first_per_key, join_groups, matching, summarise_groups, with_group_summary
 from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec, merged_columns
 from hireloom.scratch import stage
 
-_PLACE = ("object_key", "batch_no", "record_no")
+FILE_STATUSES = ("loaded", "partial", "rejected", "unreadable", UNKNOWN_TABLE)
+
+_BATCH = ["object_key", "batch_no"]
+_PLACE = [*_BATCH, "record_no"]
 
 
 @dataclass(frozen=True)
 class Load:
     """A delivery after validation, before anything is written.
 
-    ``records`` holds the typed records. ``files`` has one row per file, with ``rows_read``, and with ``lost_from``, its
-    first lost batch, if it has a bad record.
+    ``records`` holds the typed records. ``lost_batches`` has one row per batch that does not load, with the batch that
+    its file is ``lost_from`` and the ``bad_record`` and ``cause`` behind that. Joining by batch keeps even one huge
+    file evenly spread, and the table is small enough for Spark to broadcast unless very much is lost.
     """
 
     records: DataFrame
-    files: DataFrame
+    lost_batches: DataFrame
     specs: Sequence[TableSpec]
     batch_size: int
 
     def judged_records(self) -> DataFrame:
         """All records, with ``kept`` saying whether they load."""
-        stopped = self.files.where(F.col("lost_from").isNotNull())
-        limits = stopped.select("object_key", "lost_from", F.col("rows_read").alias(GROUP_SIZE))
-        limited = join_groups(self.records.where(is_record()), limits, ["object_key"], ["batch_no"], "left")
-        kept = F.col("lost_from").isNull() | (F.col("batch_no") < F.col("lost_from"))
-        return limited.withColumn("kept", kept).drop("lost_from", GROUP_SIZE)
+        lost = self.lost_batches.select(*_BATCH, F.lit(False).alias("kept"))
+        return self.records.where(is_record()).join(lost, _BATCH, "left").fillna({"kept": True})
 
     def kept_records(self) -> DataFrame:
         """The records that load."""
@@ -73,7 +74,9 @@ class Load:
         )
         problem = F.when(cause.isin(MALFORMED, NULL_ID), cause).otherwise(F.concat(F.lit("repeated "), cause))
         rows_loaded = F.coalesce((lost_from - 1) * self.batch_size, "rows_read")
-        return self.files.select(
+        stops = self.lost_batches.where(F.col("batch_no") == lost_from)
+        files = _count_records(self.records, "table_name", "file_fault").join(stops, "object_key", "left")
+        return files.select(
             "object_key",
             "table_name",
             status.alias("status"),
@@ -106,16 +109,16 @@ def validate_delivery(
     """
     records = stage_records(files, specs, batch_size)
     claims = key_claims(records, specs)
-    holders = [claims.select("claim", F.lit(False).alias("refused"))]
-    for spec in specs:
-        if stored and spec.name in stored:
-            holders.append(stored_claims(stored[spec.name], spec).withColumn("refused", F.lit(True)))
-    contested = summarise_groups(stack(holders), ["claim"], F.max("refused").alias("refused"), min_size=2)
+    holders = claims.select("claim", F.lit(False).alias("refused"))
+    if stored:
+        held = stack(stored_claims(stored[spec.name], spec) for spec in specs if spec.name in stored)
+        holders = holders.union(matching(held, claims, "claim").withColumn("refused", F.lit(True)))
+    contested = summarise_groups(holders, ["claim"], F.max("refused").alias("refused"), min_size=2)
 
     disputed = join_groups(claims, contested, ["claim"], LOAD_ORDER)
     ill_typed = first_per_key(_ill_typed(records), ["object_key"], ["record_no"]).withColumn("refused", F.lit(True))
     stops = settle_claims(stack([disputed, ill_typed]), claims_per_task)
-    return Load(records, _file_outcomes(records, stops), specs, batch_size)
+    return Load(records, _lost_batches(records, stops, batch_size), specs, batch_size)
 
 
 def validate_files_alone(
@@ -129,14 +132,19 @@ def validate_files_alone(
     )
     repeats = repeated.where(F.col("record_no") > F.col("first_use")).select(*_PLACE, "claim")
     stops = first_per_key(stack([repeats, _ill_typed(records)]), ["object_key"], ["record_no"])
-    return Load(records, _file_outcomes(records, stops), specs, batch_size)
+    return Load(records, _lost_batches(records, stops, batch_size), specs, batch_size)
 
 
 def _ill_typed(records: DataFrame) -> DataFrame:
     return records.where(F.col("fault").isNotNull()).select(*_PLACE, F.col("fault").alias("claim"))
 
 
-def _file_outcomes(records: DataFrame, stops: DataFrame) -> DataFrame:
-    files = records.groupBy("object_key", "table_name", "file_fault").agg(F.count("record_no").alias("rows_read"))
+def _count_records(records: DataFrame, *file_columns: str) -> DataFrame:
+    return records.groupBy("object_key", *file_columns).agg(F.count("record_no").alias("rows_read"))
+
+
+def _lost_batches(records: DataFrame, stops: DataFrame, batch_size: int) -> DataFrame:
     stops = stops.select(*_PLACE, "claim").toDF("object_key", "lost_from", "bad_record", "cause")
-    return stage(files.join(stops, "object_key", "left"), "files")
+    batches = F.explode(F.sequence("lost_from", F.ceil(F.col("rows_read") / batch_size)))
+    lost = _count_records(records).join(stops, "object_key").select(*stops.columns, batches.alias("batch_no"))
+    return stage(lost, "lost_batches")

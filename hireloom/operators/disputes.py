@@ -72,7 +72,7 @@ def _having(verdicts: DataFrame, verdict: str) -> DataFrame:
 
 
 def _in_spans(claims: DataFrame, loaded: DataFrame, spans: int) -> DataFrame:
-    """Give each claim a ``span``, refuse those on loaded keys, and mark as ``waiting`` those an earlier span may hit."""
+    """Give each claim a ``span``, refuse those on loaded keys, and mark those ``waiting`` on an earlier span."""
     ranged = claims.repartitionByRange(spans, "object_key", "batch_no").withColumn("span", F.spark_partition_id())
     placed = stack([stage(ranged, "spans"), loaded.select("claim", F.lit(_ALREADY_LOADED).alias("span"))])
     for column in ("claim", "object_key"):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import last_per_key
+from hireloom.operators.skew import last_per_key, matching
 from hireloom.schema import HIRES
 
 MESSAGE_ORDER = ("received_at", "message_id")
@@ -19,7 +19,7 @@ def latest_messages(feed: DataFrame) -> DataFrame:
 def not_yet_applied(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """The messages that come after the one already applied to their id, if any."""
     place = F.struct(*MESSAGE_ORDER)
-    compared = latest.join(applied.select("id", place.alias("_applied")), "id", "left")
+    compared = latest.join(matching(applied, latest, "id").select("id", place.alias("_applied")), "id", "left")
     return compared.where(F.col("_applied").isNull() | (place > F.col("_applied"))).drop("_applied")
 
 

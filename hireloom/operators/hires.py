@@ -37,7 +37,9 @@ def require_readable_dates(hires: DataFrame) -> None:
 
 def dated(hires: DataFrame) -> DataFrame:
     """The hires that have a hire time, with ``hire_time``, ``hire_day``, ``hire_year`` and ``hire_quarter``."""
-    return _with_calendar(with_hire_time(hires).where(F.col("hire_time").isNotNull()))
+    day = F.col("hire_time").cast("date")
+    calendar = {"hire_day": day, "hire_year": F.year(day), "hire_quarter": F.quarter(day)}
+    return with_hire_time(hires).where(F.col("hire_time").isNotNull()).withColumns(calendar)
 
 
 def hired_in(hires: DataFrame, year: int, strict: bool = False) -> DataFrame:
@@ -51,19 +53,14 @@ def hired_in(hires: DataFrame, year: int, strict: bool = False) -> DataFrame:
     return dated(hires.where(F.col("datetime").contains(f"{year:04d}-"))).where(F.col("hire_year") == year)
 
 
-def _with_calendar(hires: DataFrame) -> DataFrame:
-    day = F.col("hire_time").cast("date")
-    return hires.withColumns({"hire_day": day, "hire_year": F.year(day), "hire_quarter": F.quarter(day)})
-
-
 def count_hires(hires: DataFrame, *keys: Column | str, name: str = "hires") -> DataFrame:
     """The number of hires per key."""
     return hires.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def quarter_indicators() -> list[Column]:
-    """Columns ``q1`` to ``q4``: 1 for the hire's quarter, else 0. A hire without a quarter has four zeros."""
-    return [F.when(F.col("hire_quarter") == quarter, 1).otherwise(0).alias(f"q{quarter}") for quarter in QUARTERS]
+def quarter_indicators(weight: Column | int = 1) -> list[Column]:
+    """Columns ``q1`` to ``q4``: ``weight`` for the hire's quarter, else 0. A hire without a quarter has four zeros."""
+    return [F.when(F.col("hire_quarter") == quarter, weight).otherwise(0).alias(f"q{quarter}") for quarter in QUARTERS]
 
 
 def quarter_sums() -> list[Column]:
@@ -71,9 +68,9 @@ def quarter_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in QUARTER_COLUMNS]
 
 
-def count_by_quarter(hires: DataFrame, *keys: str) -> DataFrame:
+def count_by_quarter(hires: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
     """Dated hires per key, with the quarters as columns. An empty cell is 0."""
-    return hires.select(*keys, *quarter_indicators()).groupBy(*keys).agg(*quarter_sums())
+    return hires.select(*keys, *quarter_indicators(weight)).groupBy(*keys).agg(*quarter_sums())
 
 
 def known(rows: DataFrame, **lookups: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ _ZERO = 1e-14
 def k_means(vectors: DataFrame, dimensions: int, clusters: int, weight: str) -> DataFrame:
     """Add ``cluster`` and the Euclidean ``distance`` to its centre to each row. No other centre is nearer.
 
-    ``vectors`` is checkpointed and has ``entries``, an array of ``(slot, value)`` sorted by slot. There are ``clusters``
-    non-empty clusters, or one per distinct vector if that is fewer. ``weight`` only steers the choice of the start.
+    ``vectors`` is checkpointed and has ``entries``, an array of ``(slot, value)`` sorted by slot. There are
+    ``clusters`` non-empty clusters, or one per distinct vector if that is fewer. ``weight`` only steers the start.
     """
     centres = _starting_centres(vectors, dimensions, clusters, weight)
     for _ in range(MAX_ITERATIONS):
@@ -62,9 +62,9 @@ def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
         terms = F.transform("entries", lambda entry: entry.value * (entry.value - 2 * centre["at"][entry.slot]))
         return F.aggregate(terms, centre.norm, lambda total, term: total + term)
 
-    to_each = F.transform(F.from_json(F.lit(described), "array<struct<at:array<double>,norm:double>>"), squared_distance)
+    each_centre = F.from_json(F.lit(described), "array<struct<at:array<double>,norm:double>>")
     nearest = F.array_min("to_each")
-    return vectors.withColumn("to_each", to_each).select(
+    return vectors.withColumn("to_each", F.transform(each_centre, squared_distance)).select(
         *vectors.columns,
         (F.array_position("to_each", nearest) - 1).alias("cluster"),
         F.when(nearest > _ZERO, F.sqrt(nearest)).otherwise(0.0).alias("distance"),

@@ -20,7 +20,7 @@ def link_near_names(spans: DataFrame, keys: Sequence[str], max_days: int) -> Dat
     """
     name, gap, width = F.col("name"), F.col("gap"), F.col("width")
     head_and_tail = F.concat(F.left(name, gap), F.right(name, width - gap - 1))
-    patterns = _shared_halves(spans, keys).withColumn("gap", F.explode(F.sequence("first_gap", "last_gap")))
+    patterns = _shared_halves(spans, keys, max_days).withColumn("gap", F.explode(F.sequence("first_gap", "last_gap")))
     patterns = patterns.select(*keys, "node", "first_day", "last_day", "gap", F.sha2(head_and_tail, 256).alias("rest"))
 
     in_time = Window.partitionBy(*keys, "gap", "rest").orderBy("first_day", "node")
@@ -29,20 +29,24 @@ def link_near_names(spans: DataFrame, keys: Sequence[str], max_days: int) -> Dat
     return patterns.select(F.col("node").alias("a"), neighbour.alias("b")).where(F.col("b").isNotNull())
 
 
-def _shared_halves(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ranges of gaps worth trying: those that leave a half of the pattern intact which another span has too.
+def _shared_halves(spans: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
+    """The ranges of gaps worth trying: those that leave a half of the pattern intact which a nearby span has too.
 
-    This costs four short rows per name and spares nearly all names their two patterns per character.
+    This costs about four short rows per name and spares nearly all names their two patterns per character.
     """
     name, width, gap_in_front = F.col("name"), F.col("width"), F.col("gap_in_front")
     middle = F.floor(width / 2).cast("int")
     intact = F.when(gap_in_front, F.right(name, width - middle)).otherwise(F.left(name, middle))
+    period_days = 8 * (max_days + 1)
+    first_period = F.floor(F.unix_date("first_day") / period_days)
+    last_period = F.floor((F.unix_date("last_day") + max_days) / period_days)
     halves = (
-        spans.withColumn("width", F.explode(F.array(F.length(name), F.length(name) + 1)))
+        spans.withColumn("period", F.explode(F.sequence(first_period, last_period)))
+        .withColumn("width", F.explode(F.array(F.length(name), F.length(name) + 1)))
         .withColumn("gap_in_front", F.explode(F.lit([True, False])))
         .withColumns(
             {
-                "half": F.xxhash64(*keys, width, gap_in_front, intact),
+                "half": F.xxhash64(*keys, "period", width, gap_in_front, intact),
                 "first_gap": F.when(gap_in_front, 0).otherwise(middle),
                 "last_gap": F.when(gap_in_front, middle).otherwise(width) - 1,
             }

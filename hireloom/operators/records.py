@@ -78,7 +78,7 @@ def number_records(
     origin = ["object_key", "last_modified", "table_name", "file_fault"]
     exploded = inspect_files(files, specs).select("*", F.posexplode_outer(records).alias("index", "record"))
     index = F.col("records_before") + F.col("index")
-    return exploded.select(
+    return exploded.where(index.isNotNull() | (F.col("records_before") == 0)).select(
         *origin,
         (index + 1).alias("record_no"),
         (F.floor(index / batch_size) + 1).alias("batch_no"),

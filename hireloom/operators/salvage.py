@@ -18,7 +18,7 @@ from hireloom.functions.dates import has_iso_layout
 from hireloom.functions.values import looks_like_integer, null_if_marker
 from hireloom.operators.records import by_table
 from hireloom.operators.shaping import evaluate_once
-from hireloom.schema import HIRING_TABLES, TableSpec
+from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
 
 DELIMITERS = (",", ";", "\t", "|")
 
@@ -69,6 +69,8 @@ def salvage_records(files: DataFrame) -> DataFrame:
     records = (
         decoded.withColumn("delimiter", F.greatest(*votes).getField("sign"))
         .select("*", F.posexplode_outer(_by_delimiter(lambda sign: split_records(text, sign))).alias("index", "record"))
+        .drop("text")
+        .repartition("object_key", F.floor(F.col("index") / BATCH_SIZE))
         .withColumns(
             {
                 "record_no": F.col("index").cast("bigint") + 1,
@@ -76,7 +78,7 @@ def salvage_records(files: DataFrame) -> DataFrame:
                 "fields": _by_delimiter(lambda sign: split_fields(record, sign)),
             }
         )
-        .drop("text", "index")
+        .drop("index")
     )
     diagnosed = evaluate_once(records, "fields").withColumn("defect", by_table(HIRING_TABLES, _defect))
     return evaluate_once(diagnosed, "defect").withColumn("fields", by_table(HIRING_TABLES, _mended)).drop("closed")

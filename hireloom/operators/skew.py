@@ -43,6 +43,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that some rows refer to. If they are few, the table is scanned but not shuffled."""
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def summarise_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column, min_size: int = 1) -> DataFrame:
     """One staged row per key with at least ``min_size`` rows: the key, ``group_size`` and the summaries."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE), *summaries)

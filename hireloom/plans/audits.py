@@ -1,11 +1,11 @@
 """Audits of a delivery. They show what an import would run into, and load nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import split_fields, split_records
-from hireloom.functions.values import looks_like_integer, to_integer
-from hireloom.operators.batch_rule import stage_records, validate_delivery
+from hireloom.functions.values import differing_fields, looks_like_integer, to_integer
+from hireloom.operators.batch_rule import FILE_STATUSES, stage_records, validate_delivery
 from hireloom.operators.components import connected_components
 from hireloom.operators.ordering import with_position
 from hireloom.operators.records import (
@@ -28,7 +28,7 @@ from hireloom.operators.skew import GROUP_SIZE, with_group_summary
 from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, TableSpec
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import open_target
-from hireloom.sources.delivery import read_data_files, read_objects
+from hireloom.sources.delivery import read_csv_files, read_data_files, read_objects
 from hireloom.sources.tables import StoredTables
 
 RAW_RECORDS = "raw_records"
@@ -92,7 +92,7 @@ def malformed_fields(spark: SparkSession, source: str) -> DataFrame:
     """List every null id and every field that is no 64-bit integer although its column is, not just a file's first."""
     records = type_records(parse_records(read_data_files(spark, source))).where(F.col("fault").isNotNull())
 
-    def finding(column: str):
+    def finding(column: str) -> Column:
         text = F.col(text_of(column))
         kind = F.when(looks_like_integer(text), "out_of_range").otherwise("not_integer")
         problem = F.when(is_malformed(column), kind).when(text.isNull() & F.lit(column == "id"), NULL_ID)
@@ -131,7 +131,7 @@ def repeated_lookup_labels(spark: SparkSession, source: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each declared column over all records: missing, malformed, distinct and longest field texts."""
 
-    def cells(spec: TableSpec):
+    def cells(spec: TableSpec) -> Column:
         return F.array(*(F.col(text_of(column)) for column in spec.columns))
 
     records = parse_records(read_data_files(spark, source)).where(is_record())
@@ -140,6 +140,7 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     must_be_integer = by_table(
         HIRING_TABLES, lambda spec: F.col("position").isin([spec.columns.index(name) for name in spec.integer_columns])
     )
+    malformed = must_be_integer & text.isNotNull() & to_integer(text).isNull()
     profile = (
         fields.groupBy("table_name", "position", "text")
         .count()
@@ -147,7 +148,7 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.sum(count).alias("record_count"),
             F.sum(F.when(text.isNull(), count)).alias("null_count"),
-            F.sum(F.when(must_be_integer & text.isNotNull() & to_integer(text).isNull(), count)).alias("malformed_count"),
+            F.sum(F.when(malformed, count)).alias("malformed_count"),
             F.count(text).alias("distinct_count"),
             F.max(F.length(text)).cast("bigint").alias("max_length"),
         )
@@ -182,6 +183,18 @@ def file_conflict_groups(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def delivery_scorecard(spark: SparkSession, source: str, depth: int = 2) -> DataFrame:
+    """Sum up a trial import per sending folder, ``depth`` levels deep, to show whose files lose the most records."""
+    report = validate_delivery(read_csv_files(spark, source)).report()
+    folder = F.regexp_extract("object_key", f"^(?:[^/]*/){{0,{depth}}}", 0).alias("folder")
+    return report.groupBy(folder).agg(
+        F.count("*").alias("file_count"),
+        *(F.count_if(F.col("status") == status).alias(f"{status}_files") for status in FILE_STATUSES),
+        F.sum("rows_read").alias("rows_read"),
+        F.sum(F.col("rows_read") - F.col("rows_loaded")).alias("rows_lost"),
+    )
+
+
 def table_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """The ids that were added, removed or changed between two states of a table, and the columns that changed."""
     both = old.select("id", F.struct(*spec.value_columns).alias("old")).join(
@@ -189,7 +202,7 @@ def table_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     )
     before, after = F.col("old"), F.col("new")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in spec.value_columns))
+    differing = differing_fields(before, after, spec.value_columns)
     return both.where(~before.eqNullSafe(after)).select(
         F.lit(spec.name).alias("table_name"),
         "id",

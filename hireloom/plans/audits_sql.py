@@ -1,6 +1,7 @@
 """What the audits of a delivery return, in DuckDB SQL."""
 
 from hireloom.plans.common_sql import PARSED_DELIVERY, STORED_ROWS, loaded_delivery, reachable
+from hireloom.plans.imports_sql import LOAD_REPORT
 
 BUCKET_MANIFEST = f"""
     WITH {PARSED_DELIVERY}
@@ -78,6 +79,15 @@ FILE_CONFLICT_GROUPS = f"""
     SELECT object_key, table_name, min(origin) AS group_key, count(*) OVER (PARTITION BY min(origin)) AS group_size
     FROM reach JOIN files ON object_key = node GROUP BY object_key, table_name"""
 
+DELIVERY_SCORECARD = f"""
+    SELECT coalesce(array_to_string([name || '/' FOR name IN split(object_key, '/')[:-2][:2]], ''), '') AS folder,
+        count(*) AS file_count, count(*) FILTER (status = 'loaded') AS loaded_files,
+        count(*) FILTER (status = 'partial') AS partial_files, count(*) FILTER (status = 'rejected') AS rejected_files,
+        count(*) FILTER (status = 'unreadable') AS unreadable_files,
+        count(*) FILTER (status = 'unknown_table') AS unknown_table_files,
+        sum(r.rows_read)::BIGINT AS rows_read, sum(r.rows_read - rows_loaded)::BIGINT AS rows_lost
+    FROM ({LOAD_REPORT}) r GROUP BY ALL"""
+
 RELOAD_CHANGES = f"""{loaded_delivery()}
     SELECT table_name, id,
         CASE WHEN s.id IS NULL THEN 'added' WHEN l.id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,

@@ -48,7 +48,8 @@ def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
 
     question = ["seen_job", "quarter"]
     asked = count_hires(cases, "job_id", "quarter", name=GROUP_SIZE)
-    asked = checkpoint(asked.join(candidates.select("seen_job").distinct(), F.col("job_id") == F.col("seen_job"), "left"))
+    seen_jobs = candidates.select("seen_job").distinct()
+    asked = checkpoint(asked.join(seen_jobs, F.col("job_id") == F.col("seen_job"), "left"))
     # Few questions fan out into many candidates, so they are dealt out by count and not by size.
     questions = asked.select(*question).repartition(shuffle_width(cases.sparkSession), *question).distinct()
     evidence = (
@@ -102,10 +103,10 @@ def _commonest(posts: DataFrame, given: str, column: str) -> DataFrame:
 def flag_miscoded_hires(spark: SparkSession, tables: str, top: int = 1000) -> DataFrame:
     """Rank the ``top`` hires whose department, job and date go together least, and so likely have a wrong code.
 
-    Each pair of the three is compared with how often chance would bring it about. ``surprise`` adds up the bits by which
-    the pairs fall short, so a job that is merely rare is not suspect. ``least_usual`` names the worst pair; the job's
-    usual department and the department's usual job are the likeliest corrections. Null and unknown codes need no model:
-    ``orphan_references`` and ``report_reconciliation`` find those.
+    Each pair of the three is compared with how often chance would bring it about. ``surprise`` adds up the bits by
+    which the pairs fall short, so a job that is merely rare is not suspect. ``least_usual`` names the worst pair; the
+    job's usual department and the department's usual job are the likeliest corrections. Null and unknown codes need no
+    model: ``orphan_references`` and ``report_reconciliation`` find those.
     """
     stored = StoredTables(spark, tables)
     hires = _with_quarter(stored.hires)

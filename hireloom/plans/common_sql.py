@@ -18,7 +18,8 @@ _MARKERS = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
 def timed(rows: str) -> str:
     """A subquery that adds the hire time and its calendar parts to rows with a ``datetime``."""
     return rf"""(
-        SELECT *, hire_time::DATE AS hire_day, year(hire_time)::INT AS hire_year, quarter(hire_time)::INT AS hire_quarter
+        SELECT *, hire_time::DATE AS hire_day,
+            year(hire_time)::INT AS hire_year, quarter(hire_time)::INT AS hire_quarter
         FROM (
             SELECT *, CASE
                 WHEN regexp_full_match(datetime, ' *{ISO_LAYOUT} *')
@@ -154,11 +155,13 @@ def loaded_delivery(file_order: str = "object_key") -> str:
         UNION ALL
         SELECT turn, object_key, bad, taken || [c.problem FOR c IN shared IF bad IS NULL OR c.batch_no < bad.batch_no]
         FROM (
-            SELECT t.*, w.taken, least(own_bad, list_min([c FOR c IN shared IF list_contains(w.taken, c.problem)])) AS bad
+            SELECT t.*, w.taken,
+                least(own_bad, list_min([c FOR c IN shared IF list_contains(w.taken, c.problem)])) AS bad
             FROM walk w JOIN turns t ON t.turn = w.turn + 1)),
     stops AS (
         SELECT object_key, min(first_bad) AS first_bad
-        FROM (SELECT object_key, first_bad FROM walk UNION ALL FROM bad_alone) WHERE first_bad IS NOT NULL GROUP BY ALL),
+        FROM (SELECT object_key, first_bad FROM walk UNION ALL FROM bad_alone)
+        WHERE first_bad IS NOT NULL GROUP BY ALL),
     loaded AS MATERIALIZED (
         FROM records LEFT JOIN stops USING (object_key) WHERE first_bad IS NULL OR batch_no < first_bad.batch_no)"""
 

@@ -1,13 +1,16 @@
 """Applying the hire feed in batch: to the stored hires, to their history and to a published report."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import date_form, time_in_form
+from hireloom.functions.dates import date_form, time_in_form, wall_clock
 from hireloom.operators.feed import MESSAGE_ORDER, latest_messages, not_yet_applied, signed_changes
-from hireloom.operators.hires import QUARTER_COLUMNS, QUARTERS, hired_in, quarter_sums, with_labels
+from hireloom.operators.hires import QUARTER_COLUMNS, QUARTERS, count_by_quarter, hired_in, quarter_sums, with_labels
 from hireloom.operators.history import version_history
 from hireloom.operators.shaping import stack
+from hireloom.operators.skew import matching
 from hireloom.plans.reports import quarter_counts
 from hireloom.schema import HIRES, REPORT_YEAR
 from hireloom.scratch import stage, stage_counted
@@ -30,7 +33,7 @@ def merge_hire_feed(spark: SparkSession, tables: str, target: str | None = None)
         warehouse.replace({HIRES.name: stored.hires})
 
     content, before = F.struct(*HIRES.value_columns), F.col("before")
-    current = warehouse.read(HIRES.name).select("id", content.alias("before"))
+    current = matching(warehouse.read(HIRES.name), stored.feed, "id").select("id", content.alias("before"))
     outcome = F.when(before.isNull(), "inserted").when(before != content, "updated").alias("outcome")
     compared = latest_messages(stored.feed).join(current, "id", "left").select(*HIRES.columns, outcome)
     changes = stage(compared.where(F.col("outcome").isNotNull()), "changes")
@@ -52,7 +55,7 @@ def hire_versions(spark: SparkSession, tables: str, target: str | None = None) -
     stored = StoredTables(spark, tables)
     messages = stored.feed.where(F.col("id").isNotNull()).select(*HIRES.columns, *MESSAGE_ORDER)
     corrected = messages.select("id").distinct()
-    entries = stack([messages, stored.hires.join(corrected, "id", "left_semi")])
+    entries = stack([messages.distinct(), stored.hires.join(corrected, "id", "left_semi")])
     untouched = stored.hires.join(corrected, "id", "left_anti").withColumn("version_no", F.lit(1))
 
     warehouse = open_target(spark, target)
@@ -79,8 +82,8 @@ def restate_quarter_report(
     corrections, count = stage_counted(not_yet_applied(latest, applied), "corrections")
     if count or current not in warehouse.names:
         moves = hired_in(signed_changes(corrections, stored.hires, applied), year)
-        cells = [F.sum(F.when(F.col("hire_quarter") == q, F.col("weight")).otherwise(0)).alias(f"q{q}") for q in QUARTERS]
-        shifts = with_labels(moves.groupBy("department_id", "job_id").agg(*cells), stored.departments, stored.jobs)
+        by_id = count_by_quarter(moves, "department_id", "job_id", weight=F.col("weight"))
+        shifts = with_labels(by_id, stored.departments, stored.jobs)
         report = warehouse.read(current if current in warehouse.names else published)
         restated = stack([report, shifts]).groupBy("department", "job").agg(*quarter_sums())
         still_hiring = restated.where(F.greatest(*QUARTER_COLUMNS) > 0)
@@ -101,6 +104,19 @@ def moved_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     return summed.where(F.col("hires_before") != F.col("hires_after"))
 
 
+def quarter_report_as_of(
+    spark: SparkSession, tables: str, moment: datetime | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Give the quarterly report as it stood at a past moment, by default when its year ended.
+
+    Only the messages received before then are applied to the stored hires, so a figure once quoted can be reproduced.
+    """
+    stored = StoredTables(spark, tables)
+    received = stored.feed.where(F.col("received_at") < wall_clock(moment or datetime(year + 1, 1, 1)))
+    uncorrected = stored.hires.join(received.select("id").distinct(), "id", "left_anti")
+    return quarter_counts(stack([uncorrected, latest_messages(received)]), stored.departments, stored.jobs, year)
+
+
 def normalize_feed_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Turn each message's date text into a timestamp, hand-typed forms included, and say which form it had.
 

@@ -1,6 +1,6 @@
 """What the batch jobs on the feed return, in DuckDB SQL."""
 
-from hireloom.plans.common_sql import MERGED_HIRES, MESSAGES, timed
+from hireloom.plans.common_sql import MERGED_HIRES, MESSAGES, quarter_report, timed
 
 MERGE_OUTCOMES = f"""
     SELECT m.* EXCLUDE (message_id), CASE
@@ -17,13 +17,15 @@ HIRE_VERSIONS = f"""
         FROM (FROM {MESSAGES} WHERE id IS NOT NULL UNION ALL BY NAME FROM hired_employees)),
     starts AS (
         FROM entries
-        QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, message_id))
+        QUALIFY content
+            IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, message_id))
     SELECT id, row_number() OVER in_order AS version_no, name, datetime, department_id, job_id,
         received_at AS valid_from, lead(received_at) OVER in_order AS valid_to
     FROM starts WINDOW in_order AS (PARTITION BY id ORDER BY received_at NULLS FIRST, message_id)"""
 
 _BOTH_STATES = f"""(
-    SELECT *, false AS corrected FROM hired_employees UNION ALL BY NAME SELECT *, true AS corrected FROM {MERGED_HIRES})"""
+    SELECT *, false AS corrected FROM hired_employees
+    UNION ALL BY NAME SELECT *, true AS corrected FROM {MERGED_HIRES})"""
 
 MOVED_CELLS = f"""
     SELECT d.name AS department, j.title AS job, hire_quarter,
@@ -31,6 +33,13 @@ MOVED_CELLS = f"""
     FROM {timed(_BOTH_STATES)} JOIN departments d ON d.id = department_id JOIN jobs j ON j.id = job_id
     WHERE hire_year = 2021 GROUP BY ALL HAVING hires_before <> hires_after"""
 
+_HIRES_AT_YEAR_END = """(
+    FROM (FROM hired_employees UNION ALL BY NAME FROM hire_feed WHERE received_at < TIMESTAMP '2022-01-01')
+    WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC NULLS LAST, message_id DESC) = 1)"""
+
+QUARTER_REPORT_AT_YEAR_END = quarter_report(_HIRES_AT_YEAR_END)
+
 FEED_DATES = rf"""
     WITH formed AS (
         SELECT message_id, hire_time, trim(datetime, ' ') AS text, CASE

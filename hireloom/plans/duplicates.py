@@ -68,7 +68,7 @@ def near_duplicates(hires: DataFrame, max_days: int = 7) -> DataFrame:
         .select("node", "spell_hires", F.coalesce("component", "node").alias("component"))
     )
     totals = [F.min("node").alias("group_id"), F.sum("spell_hires").alias("members")]
-    groups = with_group_summary(members, ["component"], *totals, spread_by=["node"]).select("node", "group_id", "members")
+    groups = with_group_summary(members, ["component"], *totals, spread_by=["node"]).drop(GROUP_SIZE)
 
     grouped_days = stage(days.join(groups, "node").select(*_ENTRY, GROUP_SIZE, "group_id", "members"), "grouped_days")
     grouped = join_groups(entries, grouped_days, _ENTRY, spread_by=["id"])

@@ -50,7 +50,7 @@ def export_table_json(
 
 
 def restore_backup(spark: SparkSession, backup: str) -> DataFrame:
-    """The typed rows of all data files in a backup, a job's title under ``name``.
+    """Read the typed rows of all data files in a backup, a job's title under ``name``.
 
     Keys are not checked again. A damaged file or record fails the job, since a restore must not lose rows quietly.
     """

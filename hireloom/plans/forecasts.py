@@ -69,7 +69,7 @@ def _forecast(own: Column, company: Column, quarter: Column) -> Column:
 
     years = company["years"]
     mean_age = per_hire(own["summed_age"], company["summed_age"], GROWTH_PRIOR_HIRES)
-    season = per_hire(F.element_at(own["seasons"], quarter), F.element_at(company["seasons"], quarter), SEASON_PRIOR_HIRES)
+    season = per_hire(own["seasons"][quarter - 1], company["seasons"][quarter - 1], SEASON_PRIOR_HIRES)
     # The least-squares line through the yearly totals, read off at age 0, relative to the mean year.
     growth = 1 + F.coalesce(F.try_divide(6 * ((years + 1) / 2 - mean_age), years - 1), F.lit(0))
     return F.greatest(own["hires"] / years * growth * season, F.lit(0.0))

@@ -10,16 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.dates import wall_clock
 from hireloom.operators.batch_rule import validate_delivery
 from hireloom.operators.record_rule import LOADED, judge_records
 from hireloom.operators.records import is_record, is_well_typed, parse_records, split_by_table, text_of, type_records
 from hireloom.operators.shaping import stack
 from hireloom.plans.reports import ROW_POSITION, above_mean_report, publish_report, quarter_report
 from hireloom.schema import BATCH_SIZE, DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
-from hireloom.scratch import output_path, stage
+from hireloom.scratch import output_path, stage, stage_counted
 from hireloom.sinks.database import Database, embedded_database, replace_database_tables
 from hireloom.sinks.warehouse import Append, Replace, Warehouse, open_target
-from hireloom.sources.delivery import read_csv_files, read_data_files
+from hireloom.sources.delivery import data_files_only, list_objects, read_csv_files, read_data_files, read_objects
 
 LOAD_REPORT = "load_report"
 BATCH_LOG = "batch_log"
@@ -146,20 +147,21 @@ def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetim
     New records are checked against the stored keys. Rows and report entries are committed together, so a run that
     stops midway leaves no trace, and a run that finds nothing new changes nothing.
     """
-
-    def not_handled(files: DataFrame) -> DataFrame:
-        if uploaded_before is not None:
-            files = files.where(F.col("last_modified") < F.lit(uploaded_before.isoformat()).cast("timestamp_ntz"))
-        if LOAD_REPORT in warehouse.names:
-            files = files.join(warehouse.read(LOAD_REPORT).select("object_key"), "object_key", "left_anti")
-        return files
-
+    spark, run_no = warehouse.spark, warehouse.progress.get(_RUN, 0) + 1
+    waiting = data_files_only(list_objects(spark, source))
+    if uploaded_before is not None:
+        waiting = waiting.where(F.col("last_modified") < wall_clock(uploaded_before))
+    if LOAD_REPORT in warehouse.names:
+        waiting = waiting.join(warehouse.read(LOAD_REPORT), "object_key", "left_anti")
+    new_keys, count = stage_counted(waiting.select("object_key"), "new_files")
+    if count == 0 and run_no > 1:
+        return
+
+    files = read_objects(spark, source, select=lambda objects: objects.join(new_keys, "object_key", "left_semi"))
     stored = {spec.name: warehouse.read(spec.name) for spec in HIRING_TABLES if spec.name in warehouse.names}
-    load = validate_delivery(read_data_files(warehouse.spark, source, select=not_handled), stored=stored)
-    run_no = warehouse.progress.get(_RUN, 0) + 1
-    if run_no == 1 or not load.files.isEmpty():
-        tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(run_no))}
-        warehouse.commit({name: Append(rows) for name, rows in tables.items()}, {_RUN: run_no})
+    load = validate_delivery(files, stored=stored)
+    tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(run_no))}
+    warehouse.commit({name: Append(rows) for name, rows in tables.items()}, {_RUN: run_no})
 
 
 def import_new_files(

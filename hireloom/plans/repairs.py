@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.values import differing_fields
 from hireloom.operators.batch_rule import validate_delivery
 from hireloom.operators.record_rule import LOADED, judge_records
 from hireloom.operators.records import (
@@ -16,10 +17,10 @@ from hireloom.operators.records import (
 )
 from hireloom.operators.salvage import salvage_records, starts_like_data
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import first_per_key
+from hireloom.operators.skew import first_per_key, last_per_key
 from hireloom.schema import HIRES, HIRING_TABLES
 from hireloom.scratch import output_path, stage
-from hireloom.sinks.csv_files import csv_record, write_data_files, write_objects
+from hireloom.sinks.csv_files import RECORDS_PER_FILE, csv_record, write_data_files, write_objects
 from hireloom.sinks.warehouse import open_target
 from hireloom.sources.delivery import read_data_files
 
@@ -41,6 +42,22 @@ def lost_hire_records(spark: SparkSession, source: str, output: str | None = Non
     return lost
 
 
+def lost_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """Find hires that load in an outdated form, because a later upload with other values is refused as a repeat.
+
+    Each comes with the place of its most recently uploaded well-typed record and the columns in which that differs.
+    """
+    load = validate_delivery(read_data_files(spark, source, [HIRES]), [HIRES])
+    dropped = load.judged_records().where(~F.col("kept") & is_well_typed())
+    latest = stage(last_per_key(dropped, ["id"], ["last_modified", *LOAD_ORDER]), "latest")
+    content = F.struct(*HIRES.value_columns)
+    loaded = load.kept_records().select("id", "object_key", "last_modified", content)
+    both = latest.join(loaded.toDF("id", "loaded_from", "loaded_upload", "loaded"), "id")
+    outdated = both.where((F.col("last_modified") > F.col("loaded_upload")) & (content != F.col("loaded")))
+    changed = differing_fields(F.col("loaded"), content, HIRES.value_columns).alias("changed_columns")
+    return outdated.select("id", "loaded_from", *LOAD_ORDER, changed)
+
+
 def repair_failed_files(
     spark: SparkSession, source: str, output: str | None = None, target: str | None = None
 ) -> DataFrame:
@@ -49,7 +66,7 @@ def repair_failed_files(
     A file qualifies if it is unreadable or does not start like data. It is recoded to UTF-8 with commas; a name that a
     stray comma split is rejoined, and fields beyond the last column are dropped. Header lines, cut-off records and
     records that would still stop the file are set aside. No value is invented: the table ``repair_log`` in ``target``
-    keeps the original text of every record that was mended or set aside. The new files keep their keys below ``output``.
+    keeps the original text of every record that was mended or set aside. Files keep their keys below ``output``.
     """
     folder = output_path(spark, output, "repaired")
     files = inspect_files(read_data_files(spark, source, part_bytes=None))
@@ -73,7 +90,10 @@ def repair_failed_files(
 
 
 def _rebuilt_files(records: DataFrame) -> DataFrame:
-    """Records joined up in their order. Each group is one file, which came in as a single value as well."""
+    """Records joined up in their order. A long file continues in numbered subfolders beside its first part."""
     line = by_table(HIRING_TABLES, lambda spec: csv_record([F.col(name) for name in spec.columns]))
     lines = F.sort_array(F.collect_list(F.struct("record_no", F.concat(line, F.lit("\n")).alias("line"))))
-    return records.groupBy("object_key").agg(F.array_join(lines.getField("line"), "").cast("binary").alias("content"))
+    part = F.floor((F.col("record_no") - 1) / RECORDS_PER_FILE)
+    continued = F.regexp_replace("object_key", F.lit(r"[^/]+\z"), F.format_string("part-%05d/$0", part))
+    key = F.when(part == 0, F.col("object_key")).otherwise(continued).alias("object_key")
+    return records.groupBy(key).agg(F.array_join(lines.getField("line"), "").cast("binary").alias("content"))

@@ -16,7 +16,8 @@ HIRE_QUARTER_FLAGS = f"SELECT id, {QUARTER_CELLS} FROM {TIMED_HIRES} GROUP BY id
 HIRES_OF_YEAR = f"SELECT id, name, datetime, department_id, job_id FROM {TIMED_HIRES} WHERE hire_year = 2021"
 
 HIRES_WITH_DEPARTMENT = """
-    SELECT h.id, department_id, d.name AS department FROM hired_employees h JOIN departments d ON d.id = department_id"""
+    SELECT h.id, department_id, d.name AS department
+    FROM hired_employees h JOIN departments d ON d.id = department_id"""
 
 HIRES_WITH_DEPARTMENT_AND_JOB = """
     SELECT h.id, d.name AS department, j.title AS job

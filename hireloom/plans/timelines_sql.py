@@ -12,7 +12,8 @@ _COUNTS = f"""
 ABOVE_MEAN_STREAKS = f"""
     WITH {_COUNTS},
     above AS (SELECT *, avg(hires) OVER (PARTITION BY place) AS mean_hired FROM quarterly QUALIFY hires > mean_hired),
-    starts AS (FROM above QUALIFY lag(place) OVER (PARTITION BY department_id ORDER BY place) IS DISTINCT FROM place - 1)
+    starts AS (
+        FROM above QUALIFY lag(place) OVER (PARTITION BY department_id ORDER BY place) IS DISTINCT FROM place - 1)
     SELECT a.department_id, a.hire_year, a.hire_quarter, a.hires AS total_hired, a.mean_hired,
         a.place - s.place + 1 AS streak
     FROM above a ASOF JOIN starts s ON a.department_id = s.department_id AND a.place >= s.place"""

@@ -6,6 +6,7 @@ Nothing is overwritten or deleted, and a reader that has started keeps a consist
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -14,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hireloom.locations import Location, join_path
 from hireloom.operators.shaping import stack
@@ -22,10 +23,11 @@ from hireloom.operators.skew import join_null_safe, last_per_key
 from hireloom.scratch import scratch_path
 from hireloom.session import run_together
 
-MAX_UPSERT_FOLDERS = 16
+LAYERS_PER_MERGE = 16
 
 _COMMITS = "_commits"
 _VERSION = "_version"
+_DATA_FOLDER = re.compile(r"/v\d+-[0-9a-f]{12}$")
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,12 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
+    """A ``base`` folder and the ``layers`` that ``changes`` appends or upserts have put on it since."""
+
     schema: dict
-    folders: Sequence[str] = ()
-    upsert_folders: Sequence[str] = ()
+    base: str
+    layers: Sequence[str] = ()
+    changes: int = 0
     key: Sequence[str] = ()
 
 
@@ -80,11 +85,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         table = self._tables[name]
-        rows = self._scan(table.folders, StructType.fromJson(table.schema))
-        if not table.upsert_folders:
+        rows = self._scan([table.base], StructType.fromJson(table.schema))
+        if not table.layers:
             return rows
-        upserted = self._upserted(table).drop(_VERSION)
-        return _overlay(rows, upserted, table.key) if table.folders else upserted
+        newer = self._scan_layers(table, table.layers)
+        if table.key:
+            newer = last_per_key(newer, table.key, [_VERSION]) if len(table.layers) > 1 else newer
+            rows = join_null_safe(rows, newer.select(*table.key), table.key, "left_anti")
+        return stack([rows, newer.drop(_VERSION)])
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows. Spark optimises joins with it away."""
@@ -106,30 +114,32 @@ class Warehouse:
         """Replace the given tables at once, whatever they held."""
         self.commit({name: Replace(rows) for name, rows in tables.items()})
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table uses any more. They can be removed while no job runs on this warehouse."""
+        in_use = {folder for table in self._tables.values() for folder in (table.base, *table.layers)}
+        homes = {name: Location(self.spark, join_path(self.root, name)) for name in self._tables}
+        present = {f"{name}/{child}" for name, home in homes.items() for child in home.child_names()}
+        return [join_path(self.root, folder) for folder in sorted(present - in_use) if _DATA_FOLDER.search(folder)]
+
     def _write(self, name: str, change: Change) -> _Table:
-        rows = change.rows
         folder = f"{name}/v{self.version + 1}-{uuid4().hex[:12]}"
         path = join_path(self.root, folder)
-        if isinstance(change, Replace):
-            rows.write.partitionBy(*change.partition_by).parquet(path)
-            return _Table(rows.schema.jsonValue(), [folder])
-
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue())
-        if isinstance(change, Append):
-            rows.write.parquet(path)
-            return replace(table, folders=[*table.folders, folder])
-
-        rows = rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint"))
-        earlier = table.upsert_folders
-        if len(earlier) >= MAX_UPSERT_FOLDERS:
-            rows, earlier = last_per_key(stack([self._upserted(table), rows]), change.key, [_VERSION]), []
+        if isinstance(change, Replace) or name not in self._tables:
+            change.rows.write.partitionBy(*getattr(change, "partition_by", ())).parquet(path)
+            return _Table(change.rows.schema.jsonValue(), folder)
+
+        table = self._tables[name]
+        key = change.key if isinstance(change, Upsert) else table.key
+        rows = change.rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint"))
+        untouched = len(table.layers) - _layers_to_merge(table.changes + 1)
+        if merged := table.layers[untouched:]:
+            rows = stack([self._scan_layers(table, merged), rows])
+            rows = last_per_key(rows, key, [_VERSION]) if key else rows
         rows.write.parquet(path)
-        return replace(table, upsert_folders=[*earlier, folder], key=change.key)
+        return replace(table, layers=[*table.layers[:untouched], folder], changes=table.changes + 1, key=key)
 
-    def _upserted(self, table: _Table) -> DataFrame:
-        schema = StructType([*StructType.fromJson(table.schema), StructField(_VERSION, LongType())])
-        rows = self._scan(table.upsert_folders, schema)
-        return last_per_key(rows, table.key, [_VERSION]) if len(table.upsert_folders) > 1 else rows
+    def _scan_layers(self, table: _Table, layers: Sequence[str]) -> DataFrame:
+        return self._scan(layers, StructType.fromJson(table.schema).add(_VERSION, "long"))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(join_path(self.root, folder) for folder in folders))
@@ -145,8 +155,10 @@ class Warehouse:
         return Location(self.spark, join_path(self.root, _COMMITS, f"{version:010d}.json"))
 
 
-def _overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return stack([join_null_safe(rows, newer.select(*key), key, "left_anti"), newer])
+def _layers_to_merge(change_no: int) -> int:
+    """Layers merge like the digits of a counter carry, so their number and each row's rewrites stay logarithmic."""
+    carried, rest = divmod(change_no, LAYERS_PER_MERGE)
+    return 0 if rest else LAYERS_PER_MERGE - 1 + _layers_to_merge(carried)
 
 
 def open_target(spark: SparkSession, target: str | None) -> Warehouse:

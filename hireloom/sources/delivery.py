@@ -34,6 +34,11 @@ def csv_only(objects: DataFrame) -> DataFrame:
     return objects.where(is_csv(F.col("object_key")))
 
 
+def data_files_only(objects: DataFrame) -> DataFrame:
+    """The objects that name a table."""
+    return objects.where(F.col("table_name").isNotNull())
+
+
 def is_packed(spark: SparkSession, source: str) -> bool:
     """Whether a delivery is a table of files and not a folder of them."""
     return Location(spark, table_path(source, OBJECTS_TABLE)).exists()
@@ -64,7 +69,8 @@ def read_objects(
     """
     if is_packed(spark, source):
         objects = _packed_objects(spark, source)
-        return balance_files(select(route_objects(objects, specs)), objects.rdd.getNumPartitions(), specs)
+        files = select(route_objects(objects, specs))
+        return balance_files(files, objects.rdd.getNumPartitions(), specs) if part_bytes else as_whole_files(files)
 
     listed = select(list_objects(spark, source, specs))
     has_table, fits = F.col("table_name").isNotNull(), F.col("size_bytes") <= (part_bytes or MAX_WHOLE_FILE_BYTES)
@@ -82,11 +88,7 @@ def read_csv_files(spark: SparkSession, source: str, specs: Sequence[TableSpec]
 
 
 def read_data_files(
-    spark: SparkSession,
-    source: str,
-    specs: Sequence[TableSpec] = HIRING_TABLES,
-    select: Selection = everything,
-    part_bytes: int | None = PART_BYTES,
+    spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, part_bytes: int | None = PART_BYTES
 ) -> DataFrame:
     """The CSV files of a delivery that name one of the given tables."""
-    return read_objects(spark, source, specs, lambda objects: select(objects.dropna(subset="table_name")), part_bytes)
+    return read_objects(spark, source, specs, data_files_only, part_bytes)

@@ -45,7 +45,7 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
-    """Every file at any depth, as ``object_key`` (its path from ``folder``), ``last_modified`` (UTC) and ``size_bytes``.
+    """Every file at any depth: ``object_key`` (its path from ``folder``), ``last_modified`` (UTC) and ``size_bytes``.
 
     A task descends into at most ``folders_per_task`` subfolders. Those it does not get to are dealt out again.
     """

@@ -8,13 +8,13 @@ from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
 from hireloom.operators.records import route_objects
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups
+from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, matching
 from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
 from hireloom.sources.large_files import balance_files
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, read_stream, run_stream, stream_objects
+from hireloom.streaming.runner import keep_current, once_per, read_stream, run_stream, stream_objects
 
 CURRENT_HIRES = "current_hires"
 ACCEPTED_HIRES = "accepted_hires"
@@ -41,7 +41,7 @@ def stream_upsert_hires(
         no_messages = {"last_message_id": F.lit(None).cast("bigint"), "message_count": F.lit(0).cast("bigint")}
         warehouse.replace({CURRENT_HIRES: StoredTables(spark, tables).hires.withColumns(no_messages)})
 
-    messages = read_stream(spark, tables, FEED_TABLE).where(F.col("id").isNotNull()).dropDuplicates(["message_id"])
+    messages = once_per(read_stream(spark, tables, FEED_TABLE).where(F.col("id").isNotNull()), "message_id")
     latest = F.max(F.struct(*MESSAGE_ORDER, *HIRES.value_columns))
     rows = messages.groupBy("id").agg(
         *(latest[name].alias(name) for name in HIRES.value_columns),
@@ -55,7 +55,8 @@ def judge_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each distinct message a ``verdict`` under the primary key rule: only the first of a new id is accepted."""
     first_message = F.min_by("message_id", F.struct(*MESSAGE_ORDER)).alias("first_message")
     ids = messages.groupBy("id").agg(F.count("*").alias(GROUP_SIZE), first_message)
-    ids = stage(ids.join(stored.select("id", F.lit(True).alias("is_stored")), "id", "left"), "ids")
+    clashes = matching(stored, messages, "id").select("id", F.lit(True).alias("is_stored"))
+    ids = stage(ids.join(clashes, "id", "left"), "ids")
     verdict = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("is_stored"), "already_stored")
@@ -71,12 +72,12 @@ def stream_enforce_hire_key(
     """Take streamed hires in under the primary key rule, and return each message's verdict.
 
     The first message of an id that is not stored goes to ``accepted_hires``, all others to ``refused_messages``. If an
-    earlier message turns up late, it takes the place of the accepted one, which moves to the refused in the same commit.
+    earlier message turns up late, it displaces the accepted one, which is refused in the same commit.
     """
     stored = StoredTables(spark, tables).hires
 
     def apply(arrived: DataFrame, current: Warehouse) -> dict[str, Change]:
-        rivals = current.read_or_empty(ACCEPTED_HIRES, FEED_SCHEMA).join(arrived.select("id").distinct(), "id")
+        rivals = matching(current.read_or_empty(ACCEPTED_HIRES, FEED_SCHEMA), arrived, "id")
         judged = judge_messages(stage(stack([arrived, rivals]).distinct(), "messages"), stored)
         accepted = F.col("verdict") == _ACCEPTED
         return {
@@ -87,7 +88,8 @@ def stream_enforce_hire_key(
     feed = read_stream(spark, tables, FEED_TABLE)
     finished = run_stream(feed, open_target(spark, target), ACCEPTED_HIRES, apply, interval)
     taken = finished.read_or_empty(ACCEPTED_HIRES, FEED_SCHEMA).withColumn("verdict", F.lit(_ACCEPTED))
-    return stack([taken, finished.read_or_empty(REFUSED_MESSAGES, _JUDGED_SCHEMA)]).select("message_id", "id", "verdict")
+    refused = finished.read_or_empty(REFUSED_MESSAGES, _JUDGED_SCHEMA)
+    return stack([taken, refused]).select("message_id", "id", "verdict")
 
 
 def stream_import_hire_files(
@@ -102,7 +104,7 @@ def stream_import_hire_files(
     def apply(files: DataFrame, current: Warehouse) -> dict[str, Change]:
         load = validate_files_alone(balance_files(files, files.rdd.getNumPartitions(), [HIRES]), [HIRES])
         arrived = load.kept_records().select(*_IMPORTED_SCHEMA.fieldNames())
-        rivals = current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA).join(arrived.select("id").distinct(), "id")
+        rivals = matching(current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA), arrived, "id")
         return {
             IMPORTED_HIRES: Upsert(first_per_key(stack([arrived, rivals]), ["id"], _UPLOAD_ORDER), ["id"]),
             FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),

@@ -64,7 +64,8 @@ def stream_departments_above_mean(
     def published(totals: DataFrame) -> dict[str, Change]:
         totals = stage(totals.where(F.col("total_hired") > 0), "totals")
         above = above_mean(with_department(totals, stored.departments, "department_name"), "total_hired")
-        return {counts: Replace(totals), report: Replace(above.select("department_id", "department_name", "total_hired"))}
+        listed = above.select("department_id", "department_name", "total_hired")
+        return {counts: Replace(totals), report: Replace(listed)}
 
     def apply(messages: DataFrame, current: Warehouse) -> dict[str, Change]:
         latest = latest_messages(messages)

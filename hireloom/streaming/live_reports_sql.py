@@ -7,7 +7,9 @@ QUARTER_REPORT_OF_ALL_YEARS = f"SELECT hire_year, department, job, {QUARTER_CELL
 
 TRAILING_HIRES = f"""
     SELECT department_id, period_start, count(*) AS hires
-    FROM (SELECT department_id, hire_day - unnest(range(28))::INT AS period_start FROM {DATED_HIRES_OF_KNOWN_DEPARTMENTS})
+    FROM (
+        SELECT department_id, hire_day - unnest(range(28))::INT AS period_start
+        FROM {DATED_HIRES_OF_KNOWN_DEPARTMENTS})
     WHERE isodow(period_start) = 1 GROUP BY ALL"""
 
 CORRECTED_DEPARTMENTS_ABOVE_MEAN = f"SELECT * {above_mean(MERGED_HIRES)}"

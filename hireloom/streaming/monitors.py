@@ -7,7 +7,7 @@ from hireloom.operators.hires import dated, flag_known, with_hire_time
 from hireloom.schema import FEED_TABLE
 from hireloom.sinks.warehouse import Append, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, read_stream, run_stream
+from hireloom.streaming.runner import keep_current, once_per, read_stream, run_stream
 
 FEED_QUALITY = "feed_quality"
 ALERTS = "closed_quarter_alerts"
@@ -26,11 +26,10 @@ def stream_feed_quality(
         "bad_jobs": ~F.col("job_id_known"),
     }
     key = ["received_day", "sender"]
+    checked = flag_known(messages, department_id=stored.departments, job_id=stored.jobs)
+    checked = checked.withColumns({"received_day": F.col("received_at").cast("date"), **faults})
     counts = (
-        flag_known(messages, department_id=stored.departments, job_id=stored.jobs)
-        .withColumns({"received_day": F.col("received_at").cast("date"), **faults})
-        .select("message_id", *key, *faults)
-        .dropDuplicates(["message_id"])
+        once_per(checked.select("message_id", *key, *faults), "message_id")
         .groupBy(*key)
         .agg(
             F.count("*").alias("message_count"),
@@ -47,12 +46,9 @@ def stream_closed_quarter_alerts(
     """Append one alert to ``closed_quarter_alerts`` per message whose quarter had ended when it was received."""
     quarter_end = F.last_day(F.add_months(F.trunc("hire_day", "quarter"), 2))
     days_late = F.datediff(F.col("received_at").cast("date"), quarter_end).alias("days_late")
-    alerts = (
-        dated(read_stream(spark, tables, FEED_TABLE))
-        .select("message_id", "id", "hire_year", "hire_quarter", days_late)
-        .where(F.col("days_late") > 0)
-        .dropDuplicates(["message_id"])
-    )
+    messages = dated(read_stream(spark, tables, FEED_TABLE))
+    late = messages.select("message_id", "id", "hire_year", "hire_quarter", days_late).where(F.col("days_late") > 0)
+    alerts = once_per(late, "message_id")
     warehouse = open_target(spark, target)
     finished = run_stream(alerts, warehouse, ALERTS, lambda rows, _: {ALERTS: Append(rows)}, interval, large_state=True)
     return finished.read_or_empty(ALERTS, alerts.schema)

@@ -5,10 +5,14 @@ No stream sets a watermark. Records arrive years late and must still count, so n
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
+from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.dates import wall_clock
 from hireloom.functions.paths import CSV_SUFFIX
 from hireloom.locations import Location, join_path
 from hireloom.schema import DECLARED_SCHEMAS, OBJECTS_TABLE
@@ -55,11 +59,25 @@ def stream_objects(spark: SparkSession, source: str, files_per_batch: int = FILE
         pathGlobFilter=f"*{CSV_SUFFIX}",
         maxFilesPerTrigger=files_per_batch,
     )
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), wall_clock(datetime(1970, 1, 1)))
     key = F.substr("path", F.lit(len(join_path(Location(spark, source).uri, "")) + 1))
     return files.select(key.alias("object_key"), in_utc.alias("last_modified"), "content")
 
 
+def once_per(stream: DataFrame, key: str) -> DataFrame:
+    """Let each value of a non-null key through once, however often and however late its row is repeated.
+
+    Spark's own deduplication has no map-side step, so a flood of copies of one row would all meet in one task.
+    Dropping the copies within each Arrow batch first leaves about one in ten thousand of them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -1,4 +1,4 @@
-"""Small tables that are dense with edge cases. All names are made up for the tests, and files are damaged on purpose."""
+"""Small tables, dense with edge cases. All names are made up for the tests, and files are damaged on purpose."""
 
 from datetime import datetime, timedelta
 from random import Random
@@ -21,18 +21,21 @@ JOBS = [(1, "Analyst"), (2, 'Manager, "Senior"'), (3, None), (4, "ANALYST"), (5,
 
 NAMES = [
     *("Ana Bo", "ana  bo ", "ANA BO", "Ana Bol", "Anna Bo", "Ana B", "na Bo", "Ena Bo", "Ana\tBo", "Zoë", "Zoe", "Zo😀"),
-    *("a", "b", "ab", "", "  ", "NA", "null", None, 'say "hi"', '"', "a,b", "x\ny", "x\r\ny", "c:\\", "\ufeffBom", "#1"),
+    *("a", "b", "ab", "", "  ", "NA", "null", None),
+    *('say "hi"', '"', "a,b", "x\ny", "x\r\ny", "c:\\", "\ufeffBom", "#1"),
     *("long " * 300 + "x", "long " * 300 + "y"),
 ]
 
 DATES = [
     *("2021-01-01T00:00:00Z", "2021-03-31T23:59:59.999999", "2021-04-01T00:30:00+02:00", "2021-12-31T23:30:00-05:00"),
     *("2021-06-30 23:45:00-00:30 ", " 2021-07-04", "2021-03-14T02:30:00", "2021-11-07T01:30:00+05:30", "2020-02-29"),
-    *("2020-12-31T23:59:59Z", "2022-01-01", "2019-10-01", "1970-01-01", "1969-12-31T23:59:59.5", "1582-10-10", "2099-12-31"),
+    *("2020-12-31T23:59:59Z", "2022-01-01", "2019-10-01"),
+    *("1970-01-01", "1969-12-31T23:59:59.5", "1582-10-10", "2099-12-31"),
     *("2021-02-30", "2021-13-01", "0000-01-01", "2021-01-01T24:00:00", "2021-01-01T24:00:00Z", "2021-01-01T23:59:60"),
     *("2021", "2021-07", "2021-7-4", "2021-07-04Z", "2021-07-04T10:00", "2021-07-04T10:00:00.1234567", "2021-07-04\n"),
     *("\t2021-07-04", "2021-07-04t10:00:00", "2021-07-04T10:00:00+0200", "２０２１-07-04", "TBD", "", None),
-    *("7/4/2021", "12/31/2021", "31/12/2021", "20210704", "20210230", "jUL 4, 2021", "Foo 4, 2021", "Jul  4, 2021", " EPOCH "),
+    *("7/4/2021", "12/31/2021", "31/12/2021", "20210704", "20210230"),
+    *("jUL 4, 2021", "Foo 4, 2021", "Jul  4, 2021", " EPOCH "),
 ]
 
 FILES = {
@@ -92,7 +95,9 @@ def feed() -> list[tuple]:
     messages = []
     for message_id in random.sample(range(10_000), 600):
         received = datetime(2021, 9, 30, 23) + timedelta(hours=random.choice([0, 1, 2, 900, 2209, 2210]))
-        hire_id = random.choice([0, 0, None, random.randint(1, 40), random.randint(1, 1500), random.randint(2000, 2030)])
+        hire_id = random.choice(
+            [0, 0, None, random.randint(1, 40), random.randint(1, 1500), random.randint(2000, 2030)]
+        )
         row = random.choice([(hire_id, *_record(random)), *((hire_id, *same) for same in usual), random.choice(stored)])
         messages.append((message_id, received, random.choice(["north", "North", None]), *row))
     return messages + random.sample(messages, 60)

@@ -30,7 +30,8 @@ def test_options_take_the_types_of_the_jobs_arguments(monkeypatch):
     parser = build_parser()
     database = parser.parse_args(["import_into_database", "in", "--database", "jdbc:example"]).database
     assert (database.url, database.properties["user"]) == ("jdbc:example", "loader")
-    assert parser.parse_args(["department_hiring_trend", "t", "--first-month", "2020-01-01"]).first_month == date(2020, 1, 1)
+    trend = parser.parse_args(["department_hiring_trend", "tables", "--first-month", "2020-01-01"])
+    assert trend.first_month == date(2020, 1, 1)
 
 
 def test_the_help_lists_every_job():

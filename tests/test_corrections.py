@@ -34,4 +34,5 @@ def test_merging_again_gives_the_same_table(spark, tmp_path):
 def test_a_restated_report_equals_a_recount(spark, tmp_path):
     moved, tables, warehouse = apply_in_two_parts(corrections.restate_quarter_report, spark, tmp_path)
     assert_matches_sql(moved, tables, corrections_sql.MOVED_CELLS)
-    assert_matches_sql(warehouse.read("quarter_report_2021"), tables, common_sql.quarter_report(common_sql.MERGED_HIRES))
+    recount = common_sql.quarter_report(common_sql.MERGED_HIRES)
+    assert_matches_sql(warehouse.read("quarter_report_2021"), tables, recount)

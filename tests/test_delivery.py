@@ -16,8 +16,8 @@ from tests import brute_force, odd_rows
 from tests.builders import hire_lines, write_files, write_packed
 from tests.comparison import in_order, rows_of
 
-PIECES = ['"', '"', '""', ",", ",", "\n", "\n", "\r", "\r\n", " ", "\t", "a", "7", "NA", "\\", "é", "😀", "\x00", "\ufeff"]
-PIECES += ["\u2028", "\x85", '\n"', ',"', '"\n', '",', '"x\ny"']
+PIECES = ['"', '"', '""', ",", ",", "\n", "\n", "\r", "\r\n", " ", "\t", "a", "7", "NA", "\\", "é", "😀"]
+PIECES += ["\x00", "\ufeff", "\u2028", "\x85", '\n"', ',"', '"\n', '",', '"x\ny"']
 
 
 def random_files(count, seed):

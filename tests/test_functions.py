@@ -30,8 +30,8 @@ def test_hire_time_reads_the_wall_clock(check):
         "0001-01-02": datetime(1, 1, 2),
         "9999-12-31T23:59:59.999999": datetime.max,
     }
-    unreadable = ["2021", "2021-02-29", "0000-01-01", "2021-01-01T24:00:00", "2021-01-01T10:00", "2021-01-01Z", "", None]
-    check(hire_time, readable | dict.fromkeys(unreadable))
+    unreadable = ["2021", "2021-02-29", "0000-01-01", "2021-01-01T24:00:00", "2021-01-01T10:00", "2021-01-01Z", ""]
+    check(hire_time, readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_zone_minutes(check):
@@ -62,7 +62,8 @@ def test_csv_stem(check):
 
 
 def test_unquote(check):
-    check(unquote, {'"a""b"c"d""e': 'a"bc"d""e', '""': "", '""""': '"', 'a"b"': 'a"b"', ' "a"': ' "a"', '"$1\\"': "$1\\"})
+    check(unquote, {'"a""b"c"d""e': 'a"bc"d""e', '""': "", '""""': '"', '"$1\\"': "$1\\"})
+    check(unquote, {plain: plain for plain in ['a"b"', ' "a"']})
 
 
 def test_quote_is_undone_by_unquote(check):

@@ -30,7 +30,8 @@ def test_import_reports_each_file_and_loads_what_a_sequential_import_would(spark
     report = imports.import_csv_folder(spark, write_files(tmp_path / "in", odd_rows.FILES), str(tmp_path / "out"))
     outcomes = {row.object_key: row[2:] for row in report.collect()}
 
-    assert outcomes["h/1/hired_employees.csv"] == ("partial", 2500, 1000, 1, "record 1500: repeated hired_employees id 1")
+    repeat = "record 1500: repeated hired_employees id 1"
+    assert outcomes["h/1/hired_employees.csv"] == ("partial", 2500, 1000, 1, repeat)
     assert outcomes["h/2/hired_employees.csv"] == ("loaded", 2000, 2000, 2, None)
     assert outcomes["b/departments.csv"] == ("rejected", 2, 0, 0, "record 1: repeated departments label Sales")
     assert outcomes["header/jobs.csv"] == ("rejected", 2, 0, 0, "record 1: malformed")
@@ -115,7 +116,8 @@ def test_quarantine_and_tables_hold_every_record_once(spark, tmp_path):
 
 
 def test_incremental_runs_take_each_file_once(spark, tmp_path):
-    source, target = write_files(tmp_path / "in", {"m/jobs.csv": "1,Cook\n", "n/jobs.csv": "x\n"}), str(tmp_path / "out")
+    source = write_files(tmp_path / "in", {"m/jobs.csv": "1,Cook\n", "n/jobs.csv": "x\n"})
+    target = str(tmp_path / "out")
     imports.import_new_files(spark, source, target, backfill_until=None)
     write_files(tmp_path / "in", {"a/jobs.csv": "2,Cook\n", "b/jobs.csv": "1,Usher\n", "c/jobs.csv": "2,Usher\n"})
     write_files(tmp_path / "in", {"n/jobs.csv": "9,Mended in place\n"})

@@ -46,7 +46,8 @@ def test_forecasts_beat_repeating_last_year(spark, tables, limit):
 @pytest.mark.parametrize("tables", ["odd", "empty"], indirect=True)
 def test_forecasts_cover_every_department_with_a_past(spark, tables):
     statement = f"""
-        SELECT department_id, q AS hire_quarter, count(*) FILTER (hire_year = 2021 AND h.hire_quarter = q) AS actual_hires,
+        SELECT department_id, q AS hire_quarter,
+            count(*) FILTER (hire_year = 2021 AND h.hire_quarter = q) AS actual_hires,
             count(*) FILTER (hire_year = 2020 AND h.hire_quarter = q) AS previous_year_hires
         FROM (SELECT *, unnest([1, 2, 3, 4]) AS q FROM {DATED_HIRES_OF_KNOWN_DEPARTMENTS}) h
         GROUP BY ALL HAVING min(hire_year) < 2021"""
@@ -79,7 +80,8 @@ def test_predicted_departments_rival_the_commonest_department_of_the_job(spark,
     rows = predictions.collect()
     assert_matches_sql(predictions.select("id", "row_kind", "department_id"), tables, kinds)
     assert all(row.predicted_department_id is not None and 0 <= row.confidence <= 1 for row in rows)
-    assert sum(row.predicted_department_id == row.department_id for row in rows) >= 0.9 * run_sql(tables, baseline)[1][0][0]
+    _, [(baseline_hits,)] = run_sql(tables, baseline)
+    assert sum(row.predicted_department_id == row.department_id for row in rows) >= 0.9 * baseline_hits
 
 
 def test_a_hires_own_department_does_not_inform_its_prediction(spark, tmp_path):
@@ -98,7 +100,7 @@ def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
 
 
 def test_planted_wrong_codes_are_ranked_first(spark, tmp_path):
-    planted = [(10_000 + department, "Bo", "2021-06-01", department, (department + 1) % 3 * 5) for department in range(8)]
+    planted = [(10_000 + place, "Bo", "2021-06-01", place, (place + 1) % 3 * 5) for place in range(8)]
     rare_but_right = [(20_000, "Cy", "2021-06-01", 1, 99)]
     tables = company(tmp_path, hires_in_three_trades(4000) + planted + rare_but_right)
     suspects = flag_miscoded_hires(spark, tables, top=20).collect()
@@ -114,7 +116,8 @@ def test_planted_wrong_codes_are_ranked_first(spark, tmp_path):
 def test_only_hires_with_known_codes_are_suspected(spark, tables):
     suspects = flag_miscoded_hires(spark, tables).collect()
     assert len({row.id for row in suspects}) == len(suspects)
-    assert all(row.department_id in dict(odd_rows.DEPARTMENTS) and row.job_id in dict(odd_rows.JOBS) for row in suspects)
+    assert all(row.department_id in dict(odd_rows.DEPARTMENTS) for row in suspects)
+    assert all(row.job_id in dict(odd_rows.JOBS) for row in suspects)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"], indirect=True)

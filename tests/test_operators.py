@@ -67,7 +67,11 @@ def test_positions_overall_and_within_groups(spark):
 
 @pytest.mark.parametrize(
     "values",
-    [[5], [-1, 0], [-(2**63), -(2**63) + 2, -5, 3, 2**16 - 1, 2**16, 2**17 + 1, 2**32, 2**48 - 1, 2**48 + 1, 2**63 - 1]],
+    [
+        [5],
+        [-1, 0],
+        [-(2**63), -(2**63) + 2, -5, 3, 2**16 - 1, 2**16, 2**17 + 1, 2**32, 2**48 - 1, 2**48 + 1, 2**63 - 1],
+    ],
 )
 def test_gaps_across_every_block_edge(spark, values):
     expected = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(values) if high - low > 1]
@@ -80,7 +84,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, edges_per_task
     links = [*pairwise(range(400)), *((1000, leaf) for leaf in range(1001, 1200)), (7, 7), (5000, 5000), (1, 0)]
     links += [(random.randint(2000, 2400), random.randint(2000, 2400)) for _ in range(200)]
     members = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(links, "a long, b long"), edges_per_task).collect():
+    edges = spark.createDataFrame(links, "a long, b long")
+    for node, component in connected_components(edges, edges_per_task).collect():
         members[component].add(node)
     assert set(map(frozenset, members.values())) == groups_of(links)
 
@@ -126,9 +131,8 @@ def test_near_duplicates_against_comparing_all_pairs(spark):
         (hire_id, "".join(random.choices("aé😀", k=random.randint(1, 6))), random.randint(0, 500), random.randint(1, 2))
         for hire_id in range(900)
     ]
-    links = [
-        (a[0], b[0]) for a in people for b in people if a[3] == b[3] and abs(a[2] - b[2]) <= 7 and one_edit_apart(a[1], b[1])
-    ]
+    close = [(a, b) for a in people for b in people if a[3] == b[3] and abs(a[2] - b[2]) <= 7]
+    links = [(a[0], b[0]) for a, b in close if one_edit_apart(a[1], b[1])]
     hires = [(hire_id, name, str(start + timedelta(day)), 1, job) for hire_id, name, day, job in people]
     expected = [(hire_id, min(group), len(group)) for group in groups_of(links) for hire_id in group]
     assert rows_of(near_duplicates(spark.createDataFrame(hires, HIRES.schema))) == in_order(expected)

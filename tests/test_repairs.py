@@ -5,7 +5,7 @@ import pytest
 from hireloom.plans.repairs import REPAIR_LOG, lost_hire_records, repair_failed_files
 from hireloom.sinks.warehouse import Warehouse
 from tests import brute_force, odd_rows
-from tests.builders import read_files, write_packed
+from tests.builders import hire_lines, read_files, write_packed
 from tests.comparison import rows_of
 
 SOUND = '1,"Bo, Zoë €",2021-01-01,1,2\n2,Cy,,3,\n'
@@ -34,7 +34,8 @@ DAMAGE = {
 def repaired(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("repairs")
     files = {f"{name}/hired_employees.csv": content for name, (content, _) in DAMAGE.items()}
-    files |= {"sound/hired_employees.csv": SOUND, "../jobs.csv": "1,Cook, Nights\n2,Porter,\n", "junk/jobs.csv": b"\x89PNG"}
+    files |= {"sound/hired_employees.csv": SOUND, "junk/jobs.csv": b"\x89PNG"}
+    files |= {"../jobs.csv": "1,Cook, Nights\n2,Porter,\n"}
     report = repair_failed_files(spark, write_packed(folder / "in", files), str(folder / "out"), str(folder / "log"))
     return {row.object_key: row for row in report.collect()}, read_files(folder / "out"), str(folder / "log")
 
@@ -60,8 +61,11 @@ def test_a_key_cannot_lead_out_of_the_output_folder(repaired):
 
 def test_the_log_keeps_what_was_set_aside(spark, repaired):
     log = Warehouse(spark, repaired[2]).read(REPAIR_LOG).where("object_key LIKE 'all_at_once/%'")
-    expected = [(1, "header", False, "id|name"), (3, "repeated_id", False, "1|Twice"), (4, "malformed", False, "x|Bad id")]
-    assert rows_of(log, "record_no", "problem", "kept", "record") == expected
+    assert rows_of(log, "record_no", "problem", "kept", "record") == [
+        (1, "header", False, "id|name"),
+        (3, "repeated_id", False, "1|Twice"),
+        (4, "malformed", False, "x|Bad id"),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
@@ -71,8 +75,21 @@ def test_every_repaired_file_loads_in_full(spark, request, tmp_path, tables):
     assert loaded == dict(rows_of(report.where("records_rescued > 0"), "object_key", "records_rescued"))
 
 
+def test_a_long_file_is_repaired_whole_and_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hireloom.sources.large_files.LARGE_VALUE_BYTES", 10)
+    monkeypatch.setattr("hireloom.plans.repairs.RECORDS_PER_FILE", 10_000)
+    source = write_packed(tmp_path / "in", {"a/hired_employees.csv": hire_lines(["id", *range(25_000)])})
+    repair_failed_files(spark, source, str(tmp_path / "out"))
+    assert brute_force.load(read_files(tmp_path / "out"))[1] == {
+        "a/hired_employees.csv": 9_999,
+        "a/part-00001/hired_employees.csv": 10_000,
+        "a/part-00002/hired_employees.csv": 5_001,
+    }
+
+
 def test_lost_hires_load_in_full_after_the_delivery(spark, odd_tables, tmp_path):
     lost = lost_hire_records(spark, odd_tables, str(tmp_path / "again"))
     resent = {f"zz/{key}": content for key, content in read_files(tmp_path / "again").items()}
-    before, after = (brute_force.load(files)[0]["hired_employees"] for files in (odd_rows.FILES, odd_rows.FILES | resent))
+    before = brute_force.load(odd_rows.FILES)[0]["hired_employees"]
+    after = brute_force.load(odd_rows.FILES | resent)[0]["hired_employees"]
     assert set(after) - set(before) == set(rows_of(lost.drop("object_key", "record_no"))) != set()

@@ -33,13 +33,18 @@ def test_changes_are_visible_to_a_later_reader(spark, warehouse, frame):
     assert rows_of(later.read("b")) == [(1, "x"), (1, "x")]
 
 
-def test_many_upserts_are_folded_and_the_last_one_wins(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 3)
-    for turn in range(1, 9):
-        warehouse.commit({"a": Upsert(frame((0, str(turn)), (turn, "once")), ["key"])})
-    table = warehouse.read("a")
-    assert rows_of(table) == [(0, "8"), *((turn, "once") for turn in range(1, 9))]
-    assert len({Path(file).parent for file in table.inputFiles()}) <= 3
+def test_many_changes_are_merged_into_few_folders(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "LAYERS_PER_MERGE", 2)
+    for turn in range(8):
+        rows = frame((None, str(turn)), (turn, "once"))
+        warehouse.commit({"upserted": Upsert(rows, ["key"]), "appended": Append(rows)})
+
+    upserted, appended = warehouse.read("upserted"), warehouse.read("appended")
+    assert rows_of(upserted) == [(None, "7"), *((turn, "once") for turn in range(8))]
+    assert appended.count() == 16
+    in_use = {Path(file).parent.name for file in upserted.inputFiles() + appended.inputFiles()}
+    superseded = {Path(folder).name for folder in warehouse.superseded_folders()}
+    assert (len(in_use), len(superseded), in_use & superseded) == (8, 8, set())
 
 
 def test_a_stopped_commit_changes_nothing_and_a_reader_keeps_its_view(spark, warehouse, frame):
