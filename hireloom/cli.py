@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-import os
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -11,7 +11,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from hireloom.operators.hires import UnreadableDateError
+from hireloom.errors import TableNotFoundError, UnreadableDateError
 from hireloom.plans import (
     audits,
     breakdowns,
@@ -32,8 +32,7 @@ from hireloom.plans import (
     timelines,
 )
 from hireloom.session import build_session
-from hireloom.sinks.database import Database
-from hireloom.sources.tables import TableNotFoundError
+from hireloom.sources.database import Database, database_at
 from hireloom.streaming import ingestion, live_reports, monitors
 
 _JOB_MODULES = (
@@ -41,13 +40,10 @@ _JOB_MODULES = (
     *(estimates, forecasts, codes, peer_groups, ingestion, live_reports, monitors, load_steps, report_steps),
 )
 
-# Credentials come from the environment, so that they stay out of process lists and shell histories.
-_CREDENTIALS = {"user": "HIRELOOM_DB_USER", "password": "HIRELOOM_DB_PASSWORD"}
-
-
-def _database(url: str) -> Database:
-    return Database(url, {name: os.environ[source] for name, source in _CREDENTIALS.items() if source in os.environ})
-
+_LOCATIONS = {
+    "source": "a folder of CSV files, or one that holds them packed as bucket_objects.parquet",
+    "tables": "a folder of stored tables, or the JDBC URL of a database",
+}
 
 _OPTION_KINDS = {
     str: {},
@@ -57,7 +53,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
-    Database: {"type": _database, "metavar": "JDBC_URL"},
+    Database: {"type": database_at, "metavar": "JDBC_URL"},
 }
 
 
@@ -90,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         _, location, *options = inspect.signature(job).parameters.values()
-        command.add_argument(location.name, help="a folder, as a path or URI")
+        command.add_argument(location.name, help=_LOCATIONS.get(location.name, "a folder, as a path or URI"))
         for option in options:
             _add_option(command, option)
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
@@ -102,6 +98,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, **options)

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
-_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
+_LEADING_MARK = rf"(?:\A{BYTE_ORDER_MARK})?+"
+_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)"
+_RECORD_END = r"(?![^\r\n])"
 
 
 def _field(delimiter: str) -> str:
     return rf'(?>(?:(?!")|"{_INSIDE_QUOTES}")[^{delimiter}\r\n]*)'
 
 
-def _record(delimiter: str, max_fields: int | None = None) -> str:
-    repeats = "*+" if max_fields is None else f"{{0,{max_fields - 1}}}+"
-    return f"{_field(delimiter)}(?:[{delimiter}]{_field(delimiter)}){repeats}"
+def _record(delimiter: str, further_fields: str = "*") -> str:
+    return f"{_field(delimiter)}(?:[{delimiter}]{_field(delimiter)}){further_fields}+"
+
+
+# A whole record with a limited number of commas, to be filled in.
+_NARROW_RECORD = _record(",", "{0,%d}") + _RECORD_END
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -29,9 +34,9 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def is_well_formed(text: Column, max_fields: int | None = None, delimiter: str = ",") -> Column:
-    """Whether every quote in a file's text is closed and no record has more than ``max_fields`` fields."""
-    record = _record(delimiter, max_fields)
+def quotes_are_closed(text: Column, delimiter: str = ",") -> Column:
+    """Whether a text ends outside any quoted field."""
+    record = _record(delimiter)
     return text.rlike(rf"\A{record}(?:[\r\n]{record})*+\z")
 
 
@@ -40,19 +45,38 @@ def split_records(text: Column, delimiter: str = ",") -> Column:
 
     A record with an unclosed quote ends with its line.
     """
-    record = rf"{_record(delimiter)}(?![^\r\n])|[^\r\n]+"
-    return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}(?![ \t]*+\z)({record})"), 1)
+    record = rf"{_record(delimiter)}{_RECORD_END}|[^\r\n]+"
+    return F.regexp_extract_all(text, F.lit(rf"\G{_LEADING_MARK}{_BLANK_LINES}({record})"), 1)
+
+
+def split_until_fault(text: Column, max_fields: Column) -> Column:
+    """The records of a file's text, checked in the same pass.
+
+    At a record with an unclosed quote or more than ``max_fields`` fields the list stops; see :func:`ends_in_fault`.
+    """
+    return _extract_until_fault(text, max_fields, f"{_LEADING_MARK}{_BLANK_LINES}({_NARROW_RECORD})")
+
+
+def split_into_runs(text: Column, max_fields: Column, records: int) -> Column:
+    """Like :func:`split_until_fault`, in pieces of so many records each. Joined up, the pieces are the text again."""
+    run = f"{_LEADING_MARK}(?:{_BLANK_LINES}{_NARROW_RECORD}){{1,{records}}}+"
+    blank_rest = rf"(?!\z){_LEADING_MARK}[ \t\r\n]*+\z"
+    return _extract_until_fault(text, max_fields, f"({run}|{blank_rest})")
+
+
+def _extract_until_fault(text: Column, max_fields: Column, piece: str) -> Column:
+    faulty_rest = f"{_LEADING_MARK}{_BLANK_LINES}(?s:.+)"
+    return F.regexp_extract_all(text, F.format_string(rf"\G(?:{piece}|{faulty_rest})", max_fields - 1), 1)
 
 
-def split_into_runs(text: Column, records: int) -> Column:
-    """A well-formed file's text in pieces of so many records each. Joined up, the pieces are the text again."""
-    run = rf"(?:\A{BYTE_ORDER_MARK})?+(?:{_BLANK_LINES}(?![ \t]*+\z){_record(',')}){{1,{records}}}+"
-    return F.regexp_extract_all(text, F.lit(rf"\G(?:{run}|(?s:.+))"), 0)
+def ends_in_fault(pieces: Column) -> Column:
+    """Whether a split stopped early. It leaves an empty text then, which no record is."""
+    return F.try_element_at(pieces, F.lit(-1)).eqNullSafe("")
 
 
 def first_record_length(text: Column) -> Column:
     """The number of characters in the text's first record; null if its quote is never closed."""
-    return F.length(F.regexp_substr(text, F.lit(rf"\A{_record(',')}(?![^\r\n])")))
+    return F.length(F.regexp_substr(text, F.lit(rf"\A{_record(',')}{_RECORD_END}")))
 
 
 def split_fields(record: Column, delimiter: str = ",") -> Column:

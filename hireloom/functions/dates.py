@@ -13,10 +13,10 @@ _WALL_CLOCK = rf"^(?!0000){_DATE}(?:{_CLOCK}(?={_ZONE}? *\z)|(?= *\z))"
 _NUMERIC_ZONE = r"([+-])(\d\d):(\d\d) *\z"
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-_MONTH_FIRST = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
-_COMPACT = r"^(\d{4})(\d\d)(\d\d)\z"
-_MONTH_NAME = r"^([A-Za-z]{3}) (\d\d?), (\d{4})\z"
-_END_OF_DAY = rf"^({_DATE})[T ]24:00:00\z"
+_MONTH_FIRST = r"^\d\d?/\d\d?/\d{4}\z"
+_COMPACT = r"^\d{8}\z"
+_MONTH_NAME = r"^[A-Za-z]{3} \d\d?, \d{4}\z"
+_END_OF_DAY = rf"^{_DATE}[T ]24:00:00\z"
 _EPOCH = r"(?i)^epoch\z"
 
 
@@ -55,11 +55,11 @@ def year_and_quarter(index: Column) -> list[Column]:
 def date_form(text: Column) -> Column:
     """The name of the date form that trimmed text looks like; null if none. The date itself may not exist."""
     return (
-        F.when(has_iso_layout(text) & ~text.rlike(_END_OF_DAY), "iso")
+        F.when(text.rlike(_END_OF_DAY), "end_of_day")
+        .when(has_iso_layout(text), "iso")
         .when(text.rlike(_MONTH_FIRST), "month_first")
         .when(text.rlike(_COMPACT), "compact")
         .when(text.rlike(_MONTH_NAME), "month_name")
-        .when(text.rlike(_END_OF_DAY), "end_of_day")
         .when(text.rlike(_EPOCH), "epoch")
     )
 
@@ -67,20 +67,18 @@ def date_form(text: Column) -> Column:
 def time_in_form(text: Column, form: Column) -> Column:
     """The wall-clock time that trimmed text of the given :func:`date_form` means; null if there is no such time."""
 
-    def parts(pattern: str) -> list[Column]:
-        return [F.regexp_extract(text, pattern, group) for group in (1, 2, 3)]
-
     def iso_date(month: Column, day: Column, year: Column) -> Column:
         return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
 
-    name, day, year = parts(_MONTH_NAME)
-    named_month = F.array_position(F.lit(_MONTHS), F.lower(name)).cast("string")
+    last_four = text.substr(-4, 4)
+    before_slash, between_slashes = (F.substring_index(F.substring_index(text, "/", n), "/", -1) for n in (1, 2))
+    named_month = F.array_position(F.lit(_MONTHS), F.lower(text.substr(1, 3))).cast("string")
     iso_text = (
         F.when(form == "iso", text)
-        .when(form == "month_first", iso_date(*parts(_MONTH_FIRST)))
-        .when(form == "compact", F.regexp_replace(text, _COMPACT, "$1-$2-$3"))
-        .when(form == "month_name", iso_date(named_month, day, year))
-        .when(form == "end_of_day", F.regexp_extract(text, _END_OF_DAY, 1))
+        .when(form == "month_first", iso_date(before_slash, between_slashes, last_four))
+        .when(form == "compact", iso_date(text.substr(5, 2), text.substr(7, 2), text.substr(1, 4)))
+        .when(form == "month_name", iso_date(named_month, F.substring_index(text.substr(5, 2), ",", 1), last_four))
+        .when(form == "end_of_day", text.substr(1, 10))
         .when(form == "epoch", "1970-01-01")
     )
     return hire_time(iso_text) + F.make_dt_interval((form == "end_of_day").cast("int"))

@@ -11,22 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.disputes import CLAIMS_PER_TASK, settle_claims
+from hireloom.operators.disputes import CLAIMS_PER_TASK, settle_claims, with_use_no
+from hireloom.operators.keys import contested_claims, stored_keys
 from hireloom.operators.records import (
-    LOAD_ORDER,
     MALFORMED,
     NULL_ID,
     UNKNOWN_TABLE,
+    count_per_file,
     is_record,
-    key_claims,
-    parse_records,
     split_by_table,
-    stored_claims,
-    type_records,
+    stage_records,
 )
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import first_per_key, join_groups, matching, summarise_groups, with_group_summary
-from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec, merged_columns
+from hireloom.operators.skew import first_per_key
+from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
 from hireloom.scratch import stage
 
 FILE_STATUSES = ("loaded", "partial", "rejected", "unreadable", UNKNOWN_TABLE)
@@ -73,51 +71,36 @@ class Load:
             .otherwise("rejected")
         )
         problem = F.when(cause.isin(MALFORMED, NULL_ID), cause).otherwise(F.concat(F.lit("repeated "), cause))
-        rows_loaded = F.coalesce((lost_from - 1) * self.batch_size, "rows_read")
+        rows_loaded = F.coalesce((lost_from - 1) * self.batch_size, "record_count")
         stops = self.lost_batches.where(F.col("batch_no") == lost_from)
-        files = _count_records(self.records, "table_name", "file_fault").join(stops, "object_key", "left")
+        files = count_per_file(self.records).join(stops, "object_key", "left")
         return files.select(
             "object_key",
             "table_name",
             status.alias("status"),
-            "rows_read",
+            F.col("record_count").alias("rows_read"),
             rows_loaded.alias("rows_loaded"),
             F.ceil(rows_loaded / self.batch_size).alias("batches_loaded"),
             F.coalesce(file_fault, F.concat(F.lit("record "), "bad_record", F.lit(": "), problem)).alias("error"),
         )
 
 
-def stage_records(
-    files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES, batch_size: int = BATCH_SIZE
-) -> DataFrame:
-    """Parse routed files once and keep their typed records, for jobs that go over them several times."""
-    typed = type_records(parse_records(files, specs, batch_size), specs)
-    kept_columns = [*_PLACE, "last_modified", "table_name", "file_fault", "fault", *merged_columns(specs)]
-    return stage(typed.select(*kept_columns), "records")
-
-
 def validate_delivery(
     files: DataFrame,
     specs: Sequence[TableSpec] = HIRING_TABLES,
     stored: Mapping[str, DataFrame] | None = None,
     batch_size: int = BATCH_SIZE,
+    keys_only: bool = False,
     claims_per_task: int = CLAIMS_PER_TASK,
 ) -> Load:
     """Apply the batch rule to routed files. The keys of the ``stored`` tables count as already loaded.
 
-    Only keys are shuffled. One count per key finds those that occur twice, and only their records are looked at again.
+    No record is shuffled to find the keys that occur twice, and only their records are looked at again. ``keys_only``
+    is for dry runs: it is cheaper, but the result has no :meth:`Load.tables`.
     """
-    records = stage_records(files, specs, batch_size)
-    claims = key_claims(records, specs)
-    holders = claims.select("claim", F.lit(False).alias("refused"))
-    if stored:
-        held = stack(stored_claims(stored[spec.name], spec) for spec in specs if spec.name in stored)
-        holders = holders.union(matching(held, claims, "claim").withColumn("refused", F.lit(True)))
-    contested = summarise_groups(holders, ["claim"], F.max("refused").alias("refused"), min_size=2)
-
-    disputed = join_groups(claims, contested, ["claim"], LOAD_ORDER)
-    ill_typed = first_per_key(_ill_typed(records), ["object_key"], ["record_no"]).withColumn("refused", F.lit(True))
-    stops = settle_claims(stack([disputed, ill_typed]), claims_per_task)
+    records = stage_records(files, specs, batch_size, keys_only)
+    contested = contested_claims(records, stored_keys(stored, specs) if stored else None)
+    stops = settle_claims(stack([contested, _ill_typed(records)]), claims_per_task)
     return Load(records, _lost_batches(records, stops, batch_size), specs, batch_size)
 
 
@@ -126,25 +109,19 @@ def validate_files_alone(
 ) -> Load:
     """Apply the batch rule to each routed file as if it were the only one. Keys may repeat across files."""
     records = stage_records(files, specs, batch_size)
-    first_use = F.min("record_no").alias("first_use")
-    repeated = with_group_summary(
-        key_claims(records, specs), ["object_key", "claim"], first_use, spread_by=["record_no"], min_size=2
-    )
-    repeats = repeated.where(F.col("record_no") > F.col("first_use")).select(*_PLACE, "claim")
+    repeats = with_use_no(contested_claims(records, per_file=True), up_to=2).where(F.col("use_no") > 1)
     stops = first_per_key(stack([repeats, _ill_typed(records)]), ["object_key"], ["record_no"])
     return Load(records, _lost_batches(records, stops, batch_size), specs, batch_size)
 
 
 def _ill_typed(records: DataFrame) -> DataFrame:
-    return records.where(F.col("fault").isNotNull()).select(*_PLACE, F.col("fault").alias("claim"))
-
-
-def _count_records(records: DataFrame, *file_columns: str) -> DataFrame:
-    return records.groupBy("object_key", *file_columns).agg(F.count("record_no").alias("rows_read"))
+    """Records that are bad in themselves, in the form of claims that are always refused."""
+    faulty = records.where(F.col("fault").isNotNull())
+    return faulty.select(*_PLACE, F.col("fault").alias("claim"), F.lit(True).alias("refused"))
 
 
 def _lost_batches(records: DataFrame, stops: DataFrame, batch_size: int) -> DataFrame:
     stops = stops.select(*_PLACE, "claim").toDF("object_key", "lost_from", "bad_record", "cause")
-    batches = F.explode(F.sequence("lost_from", F.ceil(F.col("rows_read") / batch_size)))
-    lost = _count_records(records).join(stops, "object_key").select(*stops.columns, batches.alias("batch_no"))
+    batches = F.explode(F.sequence("lost_from", F.ceil(F.col("record_count") / batch_size)))
+    lost = count_per_file(records).join(stops, "object_key").select(*stops.columns, batches.alias("batch_no"))
     return stage(lost, "lost_batches")

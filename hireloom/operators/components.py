@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.skew import join_groups, join_skewed, summarise_groups
+from hireloom.operators.skew import Groups, join_groups, join_skewed, summarise_groups
 from hireloom.scratch import stage, stage_counted
 
 EDGES_PER_TASK = 500_000
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, count = stage_counted(_simple_graph(edges), "edges")
     while count > edges_per_task:
         leaders = _choose_leaders(edges, seed=len(merges))
-        merges.append(leaders.select("node", "leader"))
+        merges.append(leaders.summaries.select("node", "leader"))
         for end in ("a", "b"):
-            moved = join_groups(edges, leaders.withColumnRenamed("node", end), [end], spread_by=["a", "b"])
+            moved = join_groups(edges, leaders.keyed_as(end), spread_by=["a", "b"])
             edges = moved.withColumn(end, F.col("leader")).select("a", "b")
         edges, count = stage_counted(_simple_graph(edges), "edges")
 
@@ -41,7 +41,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return loops_removed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int) -> Groups:
     """Per node, the node with the smallest hash among itself and its neighbours."""
     ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer"))

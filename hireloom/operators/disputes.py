@@ -5,6 +5,7 @@ block nothing. So one file's fate can hang on a chain of earlier files, and "the
 too much. Only records whose key occurs twice take part, and they are replayed in parallel spans of the load order.
 """
 
+import logging
 from itertools import groupby
 from math import ceil
 
@@ -13,16 +14,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, join_skewed, with_group_summary
+from hireloom.operators.skew import (
+    GROUP_SIZE,
+    first_per_key,
+    join_groups,
+    join_skewed,
+    stage_groups,
+    with_group_summary,
+)
 from hireloom.scratch import stage, stage_counted
 
-CLAIMS_PER_TASK = 500_000
+CLAIMS_PER_TASK = 200_000
 
 _CLAIM_COLUMNS = ("object_key", "batch_no", "record_no", "claim", "refused")
 _VERDICTS = "object_key string, batch_no bigint, record_no bigint, claim string, refused boolean, verdict string"
 _BAD, _LOADED, _OPEN = "bad", "loaded", "open"
 _ALREADY_LOADED = -1
 
+_log = logging.getLogger(__name__)
+
 
 def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """Find the batch at which each file stops loading.
@@ -37,10 +47,11 @@ def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     """
     stops = []
     open_claims, count = stage_counted(claims.select(*_CLAIM_COLUMNS), "claims")
-    if count > claims_per_task // 10:
+    if count > claims_per_task:
         open_claims, count = stage_counted(_without_redundant(open_claims), "claims")
     loaded = open_claims.limit(0)
     while count > claims_per_task:
+        _log.info("settling %d contested records", count)
         verdicts = stage(_replay(_in_spans(open_claims, loaded, ceil(count / claims_per_task))), "verdicts")
         stops.append(_having(verdicts, _BAD))
         loaded = _having(verdicts, _LOADED)
@@ -55,16 +66,21 @@ def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
 def _without_redundant(claims: DataFrame) -> DataFrame:
     """Leave out claims that cannot change any file's fate.
 
-    A file's third claim on a key comes after its second, which has stopped it already. And keys that the very same
-    batches claim all have the same effect, so one stands for the rest: a copied file leaves one claim per batch.
+    Keys that the very same batches claim all have the same effect, so one stands for the rest: a copied file leaves one
+    claim per batch. And a file's third claim on a key comes after its second, which has stopped it already.
     """
+    halves = {half: F.xxhash64(F.lit(half), "object_key", "batch_no", "refused") for half in ("upper", "lower")}
+    fingerprint = [F.sum(hashed.cast("decimal(28)")).alias(half) for half, hashed in halves.items()]
+    keys = claims.groupBy("claim").agg(F.count("*").alias(GROUP_SIZE), F.min("record_no").alias("first"), *fingerprint)
+    chosen = keys.groupBy(GROUP_SIZE, *halves).agg(F.min_by("claim", F.struct("first", "claim")).alias("claim"))
+    standing_for_all = join_groups(claims, stage_groups(chosen, ["claim"]), spread_by=["object_key", "batch_no"])
+    return with_use_no(standing_for_all, up_to=2).select(*_CLAIM_COLUMNS)
+
+
+def with_use_no(claims: DataFrame, up_to: int) -> DataFrame:
+    """Number each file's claims on a key, and keep the first few. Spark drops the others before the shuffle."""
     use_no = F.row_number().over(Window.partitionBy("claim", "object_key").orderBy("record_no"))
-    first_two = stage(claims.withColumn("use_no", use_no).where(F.col("use_no") <= 2), "claims")
-    holder = ["object_key", "batch_no", "use_no", "refused"]
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), *holder)).alias(half) for half in ("upper", "lower")]
-    keys = first_two.groupBy("claim").agg(F.count("*").alias(GROUP_SIZE), *fingerprint)
-    standing_for_all = keys.groupBy(GROUP_SIZE, "upper", "lower").agg(F.min("claim").alias("claim"))
-    return join_groups(first_two, stage(standing_for_all, "keys"), ["claim"], ["object_key"]).select(*_CLAIM_COLUMNS)
+    return claims.withColumn("use_no", use_no).where(F.col("use_no") <= up_to)
 
 
 def _having(verdicts: DataFrame, verdict: str) -> DataFrame:
@@ -77,7 +93,7 @@ def _in_spans(claims: DataFrame, loaded: DataFrame, spans: int) -> DataFrame:
     placed = stack([stage(ranged, "spans"), loaded.select("claim", F.lit(_ALREADY_LOADED).alias("span"))])
     for column in ("claim", "object_key"):
         first_span = F.min("span").alias(f"first_span_of_{column}")
-        placed = with_group_summary(placed, [column], first_span, spread_by=_CLAIM_COLUMNS).drop("group_size")
+        placed = with_group_summary(placed, [column], first_span, spread_by=_CLAIM_COLUMNS).drop(GROUP_SIZE)
     return placed.where(F.col("span") != _ALREADY_LOADED).withColumns(
         {
             "refused": F.col("refused") | (F.col("first_span_of_claim") == _ALREADY_LOADED),

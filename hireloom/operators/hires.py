@@ -7,21 +7,31 @@ department with a third of all hires is no larger than any other. No join forces
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import hire_time
-from hireloom.operators.shaping import evaluate_once
+from hireloom.errors import UnreadableDateError
+from hireloom.functions.dates import date_form, hire_time, time_in_form
+from hireloom.operators.shaping import with_columns_once
 
 QUARTERS = (1, 2, 3, 4)
 QUARTER_COLUMNS = tuple(f"q{quarter}" for quarter in QUARTERS)
 DROP_REASONS = ("no_date", "unreadable_date", "no_department", "unknown_department", "no_job", "unknown_job")
 
 
-class UnreadableDateError(ValueError):
-    """A hire has date text that gives no hire time."""
-
-
 def with_hire_time(hires: DataFrame) -> DataFrame:
     """Add ``hire_time``, null where ``datetime`` gives none."""
-    return evaluate_once(hires.withColumn("hire_time", hire_time(F.col("datetime"))), "hire_time")
+    return with_columns_once(hires, {"hire_time": hire_time(F.col("datetime"))})
+
+
+def with_parsed_time(hires: DataFrame) -> DataFrame:
+    """Add the ``date_form`` that ``datetime`` looks like, hand-typed ones included, and the ``parsed_time`` meant."""
+    text = F.trim("datetime")
+    formed = with_columns_once(hires, {"_text": text, "date_form": date_form(text)})
+    return with_columns_once(formed, {"parsed_time": time_in_form(F.col("_text"), F.col("date_form"))}).drop("_text")
+
+
+def with_iso_dates(hires: DataFrame) -> DataFrame:
+    """Rewrite hand-typed dates such as ``7/4/2021`` as ISO text, so that they count. Unreadable text stays as it is."""
+    rewritten = F.coalesce(F.col("parsed_time").cast("string"), "datetime")
+    return with_parsed_time(hires).withColumn("datetime", rewritten).select(*hires.columns)
 
 
 def with_unreadable_date(hires: DataFrame) -> DataFrame:
@@ -42,14 +52,20 @@ def dated(hires: DataFrame) -> DataFrame:
     return with_hire_time(hires).where(F.col("hire_time").isNotNull()).withColumns(calendar)
 
 
-def hired_in(hires: DataFrame, year: int, strict: bool = False) -> DataFrame:
+def checked_dates(hires: DataFrame, strict: bool, hand_typed: bool) -> DataFrame:
+    """Apply a report's date options: with ``hand_typed`` those forms count too, and ``strict`` allows no other text."""
+    if hand_typed:
+        hires = with_iso_dates(hires)
+    if strict:
+        require_readable_dates(hires)
+    return hires
+
+
+def hired_in(hires: DataFrame, year: int) -> DataFrame:
     """The hires of one calendar year, with the columns that :func:`dated` adds.
 
-    A plain text test, which reaches the Parquet scan, spares other years the parse. With ``strict``, unreadable text
-    anywhere in the table is an error.
+    A plain text test, which reaches the scan, spares other years the parse.
     """
-    if strict:
-        require_readable_dates(hires)
     return dated(hires.where(F.col("datetime").contains(f"{year:04d}-"))).where(F.col("hire_year") == year)
 
 

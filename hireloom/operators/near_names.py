@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.skew import with_group_summary
 
+# Patterns from this length on travel as their SHA-256 digest, so a pasted note costs no more per pattern than a name.
+_DIGEST_LENGTH = 64
+
 
 def link_near_names(spans: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
     """Edges ``(a, b)`` that connect all spans with equal keys, near names and at most ``max_days`` between them.
@@ -20,8 +23,9 @@ def link_near_names(spans: DataFrame, keys: Sequence[str], max_days: int) -> Dat
     """
     name, gap, width = F.col("name"), F.col("gap"), F.col("width")
     head_and_tail = F.concat(F.left(name, gap), F.right(name, width - gap - 1))
+    rest = F.when(width < _DIGEST_LENGTH, head_and_tail).otherwise(F.sha2(head_and_tail, 256))
     patterns = _shared_halves(spans, keys, max_days).withColumn("gap", F.explode(F.sequence("first_gap", "last_gap")))
-    patterns = patterns.select(*keys, "node", "first_day", "last_day", "gap", F.sha2(head_and_tail, 256).alias("rest"))
+    patterns = patterns.select(*keys, "node", "first_day", "last_day", "gap", rest.alias("rest"))
 
     in_time = Window.partitionBy(*keys, "gap", "rest").orderBy("first_day", "node")
     reach = F.max("last_day").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

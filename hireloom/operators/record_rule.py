@@ -1,45 +1,51 @@
 """Key checks record by record, for imports in which a bad record costs nothing but itself."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.records import LOAD_ORDER, is_record, is_well_typed, unique_label
+from hireloom.operators.keys import maybe_repeated
+from hireloom.operators.records import LOAD_ORDER, is_record, is_well_typed
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, with_group_summary
-from hireloom.schema import HIRING_TABLES, TableSpec
+from hireloom.operators.skew import join_groups, summarise_groups
 
 LOADED, REPEATED_ID, REPEATED_LABEL = "loaded", "repeated_id", "repeated_label"
 
 
-def flag_repeats(records: DataFrame, key: Column, name: str, within: str = "table_name") -> DataFrame:
-    """Flag the records whose non-null key an earlier record, in load order, has too ``within`` their table or file."""
+def _flag_repeats(records: DataFrame, candidates: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Flag the records whose key an earlier one has too. All records with such a key must be among the candidates."""
     place = F.struct(*LOAD_ORDER)
-    grouped = with_group_summary(
-        records.withColumn("_key", key),
-        [within, "_key"],
-        F.min(place).alias("_first"),
-        spread_by=LOAD_ORDER,
-        min_size=2,
-        how="left",
-    )
-    repeat = F.col("_key").isNotNull() & F.coalesce(place > F.col("_first"), F.lit(False))
-    return grouped.withColumn(name, repeat).drop("_key", "_first", GROUP_SIZE)
-
-
-def judge_records(
-    records: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES, within: str = "table_name"
-) -> DataFrame:
-    """Give each staged, typed record a ``verdict``: its fault, ``repeated_id``, ``repeated_label`` or ``loaded``.
+    firsts = summarise_groups(candidates, key, F.min(place).alias("_first"), min_size=2)
+    repeat = F.coalesce(place > F.col("_first"), F.lit(False))
+    return join_groups(records, firsts, LOAD_ORDER, "left").select(*records.columns, repeat.alias(name))
+
+
+def flag_repeated_ids(records: DataFrame, within: str = "table_name") -> DataFrame:
+    """The staged, well-typed records, flagged if an earlier one ``within`` their table or file has the same id."""
+    well_typed = records.where(is_well_typed())
+    return _flag_repeats(well_typed, maybe_repeated(well_typed, [within]), [within, "id"], REPEATED_ID)
+
+
+def repeated_labels(records: DataFrame, within: str = "table_name") -> DataFrame:
+    """The staged, well-typed records whose ``label`` an earlier one ``within`` their table or file has too."""
+    labelled = records.where(is_well_typed() & F.col("label").isNotNull())
+    return _flag_repeats(labelled, labelled, [within, "label"], REPEATED_LABEL).where(REPEATED_LABEL)
+
+
+def refused_records(records: DataFrame, within: str = "table_name") -> DataFrame:
+    """The staged records that cannot load, with a ``verdict``: their fault, ``repeated_id`` or ``repeated_label``.
 
     Any earlier well-typed record takes up an id, but only a loaded one takes up a label.
     """
-    by_id = flag_repeats(records.where(is_record()), F.when(is_well_typed(), F.col("id")), REPEATED_ID, within)
-    has_label = F.col("table_name").isin([spec.name for spec in specs if spec.label])
-    claimed_label = F.when(is_well_typed() & ~F.col(REPEATED_ID), unique_label(specs))
-    by_label = flag_repeats(by_id.where(has_label), claimed_label, REPEATED_LABEL, within)
-    flagged = stack([by_label, by_id.where(~has_label)])
-
-    key_verdict = F.when(F.col(REPEATED_ID), REPEATED_ID).when(F.col(REPEATED_LABEL), REPEATED_LABEL).otherwise(LOADED)
-    return flagged.withColumn("verdict", F.coalesce("fault", key_verdict)).drop(REPEATED_ID, REPEATED_LABEL)
+    by_id = flag_repeated_ids(records, within)
+    refusals = [
+        (records.where(F.col("fault").isNotNull()), F.col("fault")),
+        (by_id.where(REPEATED_ID), F.lit(REPEATED_ID)),
+        (repeated_labels(by_id.where(~F.col(REPEATED_ID)), within), F.lit(REPEATED_LABEL)),
+    ]
+    return stack(rows.select(*records.columns, verdict.alias("verdict")) for rows, verdict in refusals)
+
+
+def with_verdict(records: DataFrame, refused: DataFrame) -> DataFrame:
+    """All records with their ``verdict``, which is ``loaded`` for those that are not among the staged refused ones."""
+    verdicts = refused.select(*LOAD_ORDER, "verdict")
+    return records.where(is_record()).join(verdicts, list(LOAD_ORDER), "left").fillna({"verdict": LOADED})

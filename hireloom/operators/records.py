@@ -1,17 +1,28 @@
 """From the bytes of CSV files to numbered, typed records. Every step is row-local: nothing is shuffled."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.csv_text import is_well_formed, split_fields, split_records, unquote, without_byte_order_mark
+from hireloom.functions.csv_text import (
+    ends_in_fault,
+    quotes_are_closed,
+    split_fields,
+    split_until_fault,
+    unquote,
+    without_byte_order_mark,
+)
 from hireloom.functions.paths import csv_stem
 from hireloom.functions.values import null_if_marker, to_integer
-from hireloom.operators.shaping import evaluate_once
+from hireloom.operators.shaping import with_columns_once
 from hireloom.schema import BATCH_SIZE, BIGINT, HIRING_TABLES, TableSpec, merged_columns
+from hireloom.scratch import stage
 
 LOAD_ORDER = ("object_key", "record_no")
+FILE_COLUMNS = ("object_key", "last_modified", "table_name", "file_fault")
 
 # Why a whole file gives no records. If several apply, the first one here is reported.
 UNKNOWN_TABLE = "unknown_table"
@@ -28,9 +39,16 @@ NULL_ID = "null_id"
 
 def by_table(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column | int | None]) -> Column:
     """The value that belongs to each row's ``table_name``; null where ``value`` gives none."""
-    cases = [(spec.name, value(spec)) for spec in specs]
-    known = [F.when(F.col("table_name") == name, result) for name, result in cases if result is not None]
-    return F.coalesce(*known, F.lit(None))
+    table_name, chosen = F.col("table_name"), F.lit(None)
+    for spec in specs:
+        if (result := value(spec)) is not None:
+            chosen = F.when(table_name == spec.name, result).otherwise(chosen)
+    return chosen
+
+
+def table_width(specs: Sequence[TableSpec] = HIRING_TABLES) -> Column:
+    """The number of columns that each row's table has."""
+    return by_table(specs, lambda spec: len(spec.columns))
 
 
 def text_of(column: str) -> str:
@@ -50,20 +68,28 @@ def as_whole_files(files: DataFrame) -> DataFrame:
     return files.withColumns({"records_before": zero, "checked": F.lit(False), "file_fault": no_fault})
 
 
+def file_text() -> Column:
+    """A file's ``content`` as text, valid UTF-8 or not."""
+    return F.col("content").cast("string")
+
+
 def inspect_files(files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
-    """Add each routed file's ``text`` and, unless it is ``checked`` already, find its ``file_fault``, if any."""
-    undecoded, text = F.col("content").cast("string"), F.col("text")
+    """Split each routed file into ``records`` and, unless it is ``checked`` already, find its ``file_fault``, if any.
+
+    The records of a file with a fault are incomplete.
+    """
+    text, width = file_text(), table_width(specs)
+    split = files.withColumn("records", F.when(width.isNotNull(), split_until_fault(text, width)))
     fault = (
         F.when(F.col("checked"), F.col("file_fault"))
         .when(F.col("table_name").isNull(), UNKNOWN_TABLE)
-        .when(F.col("content").isNull(), CANNOT_OPEN)
-        .when(~F.is_valid_utf8(undecoded), INVALID_UTF8)
-        .when(by_table(specs, lambda spec: is_well_formed(text, len(spec.columns))), None)
-        .when(is_well_formed(text), TOO_MANY_FIELDS)
+        .when(text.isNull(), CANNOT_OPEN)
+        .when(~F.is_valid_utf8(text), INVALID_UTF8)
+        .when(~ends_in_fault(F.col("records")), None)
+        .when(quotes_are_closed(without_byte_order_mark(text)), TOO_MANY_FIELDS)
         .otherwise(UNCLOSED_QUOTE)
     )
-    inspected = files.withColumn("text", without_byte_order_mark(undecoded)).withColumn("file_fault", fault)
-    return evaluate_once(inspected, "file_fault")
+    return with_columns_once(split, {"file_fault": fault})
 
 
 def number_records(
@@ -72,31 +98,47 @@ def number_records(
     """One row per record of the routed files, with its ``record_no``, ``batch_no`` and its ``fields`` as written.
 
     A file that is empty or has a ``file_fault`` leaves a row with a null ``record_no``, so that one pass over the
-    delivery accounts for every file.
+    delivery accounts for every file. The rows marked ``last_in_part`` are enough to list the files and their lengths.
     """
-    records = F.when(F.col("file_fault").isNull(), split_records(F.col("text")))
-    origin = ["object_key", "last_modified", "table_name", "file_fault"]
-    exploded = inspect_files(files, specs).select("*", F.posexplode_outer(records).alias("index", "record"))
-    index = F.col("records_before") + F.col("index")
-    return exploded.where(index.isNotNull() | (F.col("records_before") == 0)).select(
-        *origin,
-        (index + 1).alias("record_no"),
-        (F.floor(index / batch_size) + 1).alias("batch_no"),
-        split_fields(F.col("record")).alias("fields"),
+    records, index = F.when(F.col("file_fault").isNull(), F.col("records")), F.col("index")
+    before = F.col("records_before") + index
+    return (
+        inspect_files(files, specs)
+        .withColumn("last_index", F.size("records") - 1)
+        .select("*", F.posexplode_outer(records).alias("index", "record"))
+        .where(index.isNotNull() | (F.col("records_before") == 0))
+        .select(
+            *FILE_COLUMNS,
+            (before + 1).alias("record_no"),
+            (F.floor(before / batch_size) + 1).alias("batch_no"),
+            (index.isNull() | (index == F.col("last_index"))).alias("last_in_part"),
+            split_fields(F.col("record")).alias("fields"),
+        )
     )
 
 
+def count_per_file(records: DataFrame) -> DataFrame:
+    """One row per file of some numbered records, with its ``FILE_COLUMNS`` and its ``record_count``."""
+    length = F.coalesce(F.max("record_no"), F.lit(0))
+    return records.where("last_in_part").groupBy(*FILE_COLUMNS).agg(length.alias("record_count"))
+
+
 def bind_fields(numbered: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
     """Turn ``fields`` into one column each, by position, named by :func:`text_of`.
 
     The texts are unquoted. Null markers, missing fields and columns that the record's table lacks are null.
     """
-    bound = {text_of(column): F.get("fields", _position_of(column, specs)) for column in merged_columns(specs)}
+    others = [name for name in numbered.columns if name != "fields"]
+    cells = [f"_field_{position}" for position in range(max(len(spec.columns) for spec in specs))]
+
+    def text(column: str) -> Column:
+        owners = [spec for spec in specs if column in spec.columns]
+        return by_table(owners, lambda spec: F.col(cells[spec.columns.index(column)]))
+
     return (
-        numbered.withColumns(bound)
-        .drop("fields")
-        .withColumns({name: unquote(F.col(name)) for name in bound})
-        .withColumns({name: null_if_marker(F.col(name)) for name in bound})
+        numbered.withColumns({cell: unquote(F.get("fields", position)) for position, cell in enumerate(cells)})
+        .withColumns({cell: null_if_marker(F.col(cell)) for cell in cells})
+        .select(*others, *(text(column).alias(text_of(column)) for column in merged_columns(specs)))
     )
 
 
@@ -107,20 +149,26 @@ def parse_records(
     return bind_fields(number_records(files, specs, batch_size), specs)
 
 
-def _position_of(column: str, specs: Sequence[TableSpec]) -> Column:
-    return by_table(specs, lambda spec: spec.columns.index(column) if column in spec.columns else None)
-
-
 def type_records(parsed: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
     """Add each column's typed value and the record's ``fault``, which is null if it is well-typed."""
-    columns = merged_columns(specs)
-    integers = [name for name, data_type in columns.items() if data_type == BIGINT]
-    texts = {name: F.col(text_of(name)) for name in columns}
-    typed = parsed.withColumns({name: to_integer(text) if name in integers else text for name, text in texts.items()})
+    texts = {name: F.col(text_of(name)) for name in merged_columns(specs)}
+    integers = {name: to_integer(texts[name]) for name, kind in merged_columns(specs).items() if kind == BIGINT}
+    any_malformed = reduce(or_, map(is_malformed, integers))
+    fault = F.when(any_malformed, MALFORMED).when(is_record() & F.col("id").isNull(), NULL_ID)
+    return with_columns_once(parsed.withColumns(texts | integers), {"fault": fault})
+
+
+def stage_records(
+    files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES, batch_size: int = BATCH_SIZE, keys_only: bool = False
+) -> DataFrame:
+    """Parse routed files once and keep their typed records, for jobs that go over them several times.
 
-    any_malformed = F.array_contains(F.array(*(is_malformed(name) for name in integers)), True)
-    fault = F.when(any_malformed, MALFORMED).when(F.col("id").isNull(), NULL_ID)
-    return evaluate_once(typed, *integers, *map(text_of, integers)).withColumn("fault", F.when(is_record(), fault))
+    Each record has its unique ``label`` in a column of that name. With ``keys_only``, only that and its id are kept.
+    """
+    typed = type_records(parse_records(files, specs, batch_size), specs)
+    values = ["id"] if keys_only else merged_columns(specs)
+    kept = [*FILE_COLUMNS, "batch_no", "record_no", "last_in_part", "fault", *values]
+    return stage(typed.select(*kept, unique_label(specs).alias("label")), "records")
 
 
 def is_malformed(column: str) -> Column:
@@ -143,24 +191,6 @@ def unique_label(specs: Sequence[TableSpec] = HIRING_TABLES) -> Column:
     return by_table(specs, lambda spec: F.col(spec.label) if spec.label else None).cast("string")
 
 
-def key_claims(records: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
-    """One row per id and per unique label that a well-typed record lays ``claim`` to, with the record's place."""
-    claims = _claims(F.col("table_name"), unique_label(specs))
-    return records.where(is_well_typed()).select("object_key", "batch_no", "record_no", claims)
-
-
-def stored_claims(table: DataFrame, spec: TableSpec) -> DataFrame:
-    """The claims that the rows of a stored table hold."""
-    return table.select(_claims(F.lit(spec.name), F.col(spec.label) if spec.label else F.lit(None).cast("string")))
-
-
-def _claims(table_name: Column, label: Column) -> Column:
-    """Keys of all tables in one column, spelled so that they can stand in an error message."""
-    on_id = F.concat(table_name, F.lit(" id "), F.col("id").cast("string"))
-    on_label = F.concat(table_name, F.lit(" label "), label)
-    return F.explode(F.when(label.isNull(), F.array(on_id)).otherwise(F.array(on_id, on_label))).alias("claim")
-
-
 def split_by_table(records: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> dict[str, DataFrame]:
     """Typed records as rows of their tables. A table without records is there too, and empty."""
     return {spec.name: records.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in specs}

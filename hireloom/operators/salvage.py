@@ -3,49 +3,55 @@
 import codecs
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import (
     BYTE_ORDER_MARK,
-    is_well_formed,
     quote,
+    quotes_are_closed,
     split_fields,
     split_records,
     unquote,
 )
 from hireloom.functions.dates import has_iso_layout
 from hireloom.functions.values import looks_like_integer, null_if_marker
-from hireloom.operators.records import by_table
-from hireloom.operators.shaping import evaluate_once
+from hireloom.operators.records import by_table, file_text, inspect_files
+from hireloom.operators.shaping import with_columns_once
 from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
+from hireloom.scratch import stage
 
 DELIMITERS = (",", ";", "\t", "|")
 
+# Why a file that is readable still needs repair.
+BAD_FIRST_RECORD = "bad_first_record"
+
 # What was wrong with a record. The first two are mended; the others are no data and are set aside.
 STRAY_COMMA, EXTRA_FIELDS = "stray_comma", "extra_fields"
 HEADER, CUT_OFF = "header", "cut_off"
 
 _LEADING_ID = r'"? *[+-]?\d+(?:\.0*)? *"?'
-_ID_HEADING = r"(?i)^ *(?:\w+[ _])?(?:id|no|number)\.? *\z"
+_ID_HEADING = r'"? *(?:\w+[ _])?(?i:id|no|number)\.? *"?'
 
 
-def starts_like_data(text: Column) -> Column:
+def _starts_like_data(text: Column) -> Column:
     """Whether a file is blank or its first record starts with an integer and a comma, as a sound file's does."""
-    return text.rlike(rf"\A\s*+(?:\z|{_LEADING_ID}(?![^,\r\n]))")
+    return text.rlike(rf"\A{BYTE_ORDER_MARK}?+\s*+(?:\z|{_LEADING_ID}(?![^,\r\n]))")
 
 
-def _decode(content: bytes | None) -> tuple[str | None, str]:
-    """The likeliest encoding of some bytes, and their text. A character that is cut off at the end is left out."""
-    if content is None:
+def _decode(content: bytes | None, file_start: bytes | None) -> tuple[str | None, str]:
+    """The likeliest encoding of a part of a file, and its text. A character that is cut off at the end is left out."""
+    if content is None or file_start is None:
         return None, ""
-    if content[:2] == codecs.BOM_UTF16_LE or content[1:2] == b"\0":
+    content = bytes(content).removeprefix(codecs.BOM_UTF8)
+    if file_start == codecs.BOM_UTF16_LE or file_start[1:] == b"\0":
         candidates = ["utf-16-le"]
-    elif content[:2] == codecs.BOM_UTF16_BE or content[:1] == b"\0":
+    elif file_start == codecs.BOM_UTF16_BE or file_start[:1] == b"\0":
         candidates = ["utf-16-be"]
+        # A later part starts at the second byte of a line break.
+        content = content if content.startswith(file_start) else b"\0" + content
     else:
         candidates = ["utf-8", "windows-1252"]
-    content = bytes(content).removeprefix(codecs.BOM_UTF8)
     for encoding in candidates:
         try:
             return encoding, codecs.getincrementaldecoder(encoding)().decode(content).removeprefix(BYTE_ORDER_MARK)
@@ -54,34 +60,60 @@ def _decode(content: bytes | None) -> tuple[str | None, str]:
     return "latin-1", content.decode("latin-1")
 
 
-def salvage_records(files: DataFrame) -> DataFrame:
+def failed_files(files: DataFrame) -> DataFrame:
+    """The data files that are unreadable or do not start like data: their ``failure`` and their first two bytes."""
+    first_parts = inspect_files(files.where(F.col("records_before") == 0))
+    failure = F.coalesce("file_fault", F.when(~_starts_like_data(file_text()), BAD_FIRST_RECORD))
+    judged = first_parts.withColumns({"failure": failure, "file_start": F.substring("content", 1, 2)})
+    return judged.select("object_key", "failure", "file_start").dropna(subset="failure").dropDuplicates(["object_key"])
+
+
+def salvage_records(parts: DataFrame) -> DataFrame:
     """One row per record of failed data files: ``encoding``, ``delimiter``, mended ``fields`` and its ``defect``.
 
-    The delimiter is the one that most lines have after their leading id.
+    ``parts`` has the columns of :func:`failed_files` beside its content. A file without records leaves one row.
     """
-    decode = F.udf(_decode, "encoding string, text string", useArrow=True)
-    decoded = files.select("object_key", "table_name", "file_fault", F.inline(F.array(decode("content"))))
-    text, record = F.col("text"), F.col("record")
-    votes = [
-        F.struct(F.regexp_count(text, F.lit(f"(?m)^{_LEADING_ID}[{sign}]")), F.lit(-rank), F.lit(sign).alias("sign"))
-        for rank, sign in enumerate(DELIMITERS)
-    ]
+    record = F.col("record")
     records = (
-        decoded.withColumn("delimiter", F.greatest(*votes).getField("sign"))
-        .select("*", F.posexplode_outer(_by_delimiter(lambda sign: split_records(text, sign))).alias("index", "record"))
-        .drop("text")
-        .repartition("object_key", F.floor(F.col("index") / BATCH_SIZE))
+        _split_parts(parts)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
+        .drop("records", "records_before", "index")
+        .repartition("object_key", F.floor(F.col("record_no") / BATCH_SIZE))
         .withColumns(
             {
-                "record_no": F.col("index").cast("bigint") + 1,
-                "closed": _by_delimiter(lambda sign: is_well_formed(record, delimiter=sign)),
+                "closed": _by_delimiter(lambda sign: quotes_are_closed(record, sign)),
                 "fields": _by_delimiter(lambda sign: split_fields(record, sign)),
             }
         )
-        .drop("index")
     )
-    diagnosed = evaluate_once(records, "fields").withColumn("defect", by_table(HIRING_TABLES, _defect))
-    return evaluate_once(diagnosed, "defect").withColumn("fields", by_table(HIRING_TABLES, _mended)).drop("closed")
+    diagnosed = with_columns_once(records, {"defect": by_table(HIRING_TABLES, _defect)})
+    return diagnosed.withColumn("fields", by_table(HIRING_TABLES, _mended)).drop("closed")
+
+
+def _split_parts(parts: DataFrame) -> DataFrame:
+    """Decode each part and split it at the delimiter that most of its lines have after their leading id.
+
+    Records are counted anew, because the ones that the parts were cut by were read in the wrong format.
+    """
+    decode, text = F.udf(_decode, "encoding string, text string", useArrow=True), F.col("text")
+    first_field = f"(?m)^(?:{_LEADING_ID}|{_ID_HEADING})"
+    votes = [
+        F.struct(F.regexp_count(text, F.lit(f"{first_field}[{sign}]")), F.lit(-rank), F.lit(sign).alias("sign"))
+        for rank, sign in enumerate(DELIMITERS)
+    ]
+    part = ["object_key", "part"]
+    split = (
+        parts.withColumnRenamed("records_before", "part")
+        .select(*part, "table_name", "failure", F.inline(F.array(decode("content", "file_start"))))
+        .withColumn("delimiter", F.greatest(*votes).getField("sign"))
+        .withColumn("records", _by_delimiter(lambda sign: split_records(text, sign)))
+        .withColumn("length", F.size("records"))
+    )
+    split = stage(split.drop("text"), "decoded")
+    before = F.sum("length").over(Window.partitionBy("object_key").orderBy("part")) - F.col("length")
+    offsets = split.groupBy(*part).agg(F.sum("length").alias("length")).select(*part, before.alias("records_before"))
+    return split.join(offsets, part).drop("part", "length")
 
 
 def _by_delimiter(value: Callable[[str], Column]) -> Column:
@@ -95,7 +127,7 @@ def _defect(spec: TableSpec) -> Column:
     only_blanks_follow = F.array_join(F.slice("fields", width + 1, surplus), "").rlike(r'^[ "]*\z')
     return (
         F.when(~F.col("closed"), CUT_OFF)
-        .when(unquote(F.get("fields", 0)).rlike(_ID_HEADING), HEADER)
+        .when(F.get("fields", 0).rlike(rf"^{_ID_HEADING}\z"), HEADER)
         .when(F.coalesce(surplus, F.lit(0)) <= 0, None)
         .when(_fit(spec, F.lit(0)) + only_blanks_follow.cast("int") / 2 > _fit(spec, surplus), EXTRA_FIELDS)
         .otherwise(STRAY_COMMA)

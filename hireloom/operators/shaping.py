@@ -1,9 +1,9 @@
 """Small reshaping steps that several jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,10 +12,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def evaluate_once(frame: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters from re-deriving the named columns.
+def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns so that later filters do not compute them again.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a parse would run again
     for every mention. No filter is pushed through a generator, and this one yields exactly one row per row.
     """
-    return frame.select(*(name for name in frame.columns if name not in names), F.inline(F.array(F.struct(*names))))
+    computed = frame.withColumns(dict(columns))
+    others = [name for name in frame.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns))))

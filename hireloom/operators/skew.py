@@ -5,13 +5,14 @@ on the map side, and slice the largest groups when they hand the result back to
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.scratch import stage
+from hireloom.scratch import stage_measured
 from hireloom.session import shuffle_width
 
 GROUP_SIZE = "group_size"
@@ -48,28 +49,50 @@ def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.select(key).distinct(), key, "left_semi")
 
 
-def summarise_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column, min_size: int = 1) -> DataFrame:
-    """One staged row per key with at least ``min_size`` rows: the key, ``group_size`` and the summaries."""
+@dataclass(frozen=True)
+class Groups:
+    """Staged ``summaries``, one per value of the ``keys`` and each with a ``group_size``, and the ``largest`` size."""
+
+    summaries: DataFrame
+    keys: Sequence[str]
+    largest: int
+
+    def keyed_as(self, *names: str) -> "Groups":
+        """The same groups with their keys renamed."""
+        renamed = self.summaries.withColumnsRenamed(dict(zip(self.keys, names, strict=True)))
+        return replace(self, summaries=renamed, keys=names)
+
+
+def stage_groups(summaries: DataFrame, keys: Sequence[str]) -> Groups:
+    """Stage a frame that has one row per key with its ``group_size``."""
+    staged, largest = stage_measured(summaries, "groups", F.max(GROUP_SIZE))
+    return Groups(staged, keys, largest or 0)
+
+
+def summarise_groups(rows: DataFrame, keys: Sequence[str], *summaries: Column, min_size: int = 1) -> Groups:
+    """The size and the summaries of each key that has at least ``min_size`` rows."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE), *summaries)
-    return stage(groups.where(F.col(GROUP_SIZE) >= min_size), "groups")
+    return stage_groups(groups.where(F.col(GROUP_SIZE) >= min_size), keys)
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_groups(rows: DataFrame, groups: Groups, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group.
 
-    ``groups`` is a staged frame with one row per key and its ``group_size``. The rows of a large group are dealt into
-    slices by a hash of ``spread_by``, which should tell them apart, and the group's row is repeated once per slice.
+    The rows of a large group are dealt into slices by a hash of ``spread_by``, which should tell them apart, and the
+    group's summary is repeated once per slice. If no group is large, this is a plain join.
     """
-    slices = F.least(F.ceil(F.col(GROUP_SIZE) / ROWS_PER_SLICE), F.lit(4 * shuffle_width(rows.sparkSession)))
-    largest = groups.where(F.col(GROUP_SIZE) > ROWS_PER_SLICE).orderBy(F.desc(GROUP_SIZE), *keys).limit(MAX_HOT_KEYS)
+    summaries, keys, size = groups.summaries, groups.keys, F.col(GROUP_SIZE)
+    if groups.largest <= ROWS_PER_SLICE:
+        return join_null_safe(rows, summaries, keys, how)
+
+    slices = F.least(F.ceil(size / ROWS_PER_SLICE), F.lit(4 * shuffle_width(rows.sparkSession)))
+    largest = summaries.where(size > ROWS_PER_SLICE).orderBy(size.desc(), *keys).limit(MAX_HOT_KEYS)
     hot_keys = F.broadcast(largest.select(*keys, slices.alias("_slices")))
 
     row_slice = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_slices"), F.lit(0))
     sliced_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn("_slice", row_slice)
-    sliced_groups = groups.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_null_safe(sliced_rows, sliced_groups, [*keys, "_slice"], how).drop("_slice", "_slices")
+    sliced_summaries = summaries.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_null_safe(sliced_rows, sliced_summaries, [*keys, "_slice"], how).drop("_slice", "_slices")
 
 
 def with_group_summary(
@@ -84,7 +107,7 @@ def with_group_summary(
 
     Rows of groups smaller than ``min_size`` drop out, or keep null summaries with ``how="left"``.
     """
-    return join_groups(rows, summarise_groups(rows, keys, *summaries, min_size=min_size), keys, spread_by, how)
+    return join_groups(rows, summarise_groups(rows, keys, *summaries, min_size=min_size), spread_by, how)
 
 
 def join_skewed(
@@ -92,5 +115,4 @@ def join_skewed(
 ) -> DataFrame:
     """Join rows with hot keys to a table of any size that has one row per key."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
-    groups = stage(join_null_safe(sizes, table, keys), "groups")
-    return join_groups(rows, groups, keys, spread_by, how).drop(GROUP_SIZE)
+    return join_groups(rows, stage_groups(join_null_safe(sizes, table, keys), keys), spread_by, how).drop(GROUP_SIZE)

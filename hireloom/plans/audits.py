@@ -5,30 +5,34 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import split_fields, split_records
 from hireloom.functions.values import differing_fields, looks_like_integer, to_integer
-from hireloom.operators.batch_rule import FILE_STATUSES, stage_records, validate_delivery
+from hireloom.operators.batch_rule import FILE_STATUSES, validate_delivery
 from hireloom.operators.components import connected_components
+from hireloom.operators.keys import contested_claims, maybe_repeated
 from hireloom.operators.ordering import with_position
 from hireloom.operators.records import (
     LOAD_ORDER,
     NULL_ID,
     TOO_MANY_FIELDS,
     by_table,
+    count_per_file,
+    file_text,
     inspect_files,
     is_malformed,
     is_record,
     is_well_typed,
-    key_claims,
     parse_records,
+    stage_records,
+    table_width,
     text_of,
     type_records,
     unique_label,
 )
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, with_group_summary
-from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, TableSpec
+from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, TableSpec, merged_columns
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import open_target
-from hireloom.sources.delivery import read_csv_files, read_data_files, read_objects
+from hireloom.sources.delivery import data_files_only, read_csv_files, read_data_files, read_objects
 from hireloom.sources.tables import StoredTables
 
 RAW_RECORDS = "raw_records"
@@ -43,7 +47,7 @@ def bucket_manifest(spark: SparkSession, source: str) -> DataFrame:
     handling = F.when(loads, "load").when(F.col("stem").isNotNull(), "unknown_table").otherwise("ignored")
     part_digest = F.when(loads & (size > 0), F.concat(F.col("records_before").cast("string"), F.sha2("content", 256)))
     digest = F.when(F.count("digest") > 0, F.sha2(F.array_join(F.sort_array(F.collect_list("digest")), ","), 256))
-    parts = read_objects(spark, source).withColumns({"handling": handling, "digest": part_digest})
+    parts = read_objects(spark, source, balance=False).withColumns({"handling": handling, "digest": part_digest})
     described = parts.groupBy("object_key", "stem", "table_name", "handling", "size_bytes")
     objects = stage(described.agg(digest.alias("digest")), "objects")
 
@@ -76,11 +80,11 @@ def land_csv_records(spark: SparkSession, source: str, target: str | None = None
 
 def unreadable_files(spark: SparkSession, source: str) -> DataFrame:
     """Name the data files that cannot be parsed, and why. Records with too many fields are counted and located."""
-    faulty = inspect_files(read_data_files(spark, source)).where(F.col("file_fault").isNotNull())
-    too_wide = F.col("file_fault") == TOO_MANY_FIELDS
-    records = faulty.select("*", F.posexplode_outer(F.when(too_wide, split_records(F.col("text")))))
+    files = inspect_files(read_objects(spark, source, select=data_files_only, balance=False))
+    if_too_wide = F.when(F.col("file_fault") == TOO_MANY_FIELDS, split_records(file_text()))
+    records = files.where(F.col("file_fault").isNotNull()).select("*", F.posexplode_outer(if_too_wide))
 
-    wide = F.size(split_fields(F.col("col"))) > by_table(HIRING_TABLES, lambda spec: len(spec.columns))
+    wide = F.size(split_fields(F.col("col"))) > table_width()
     counted = records.groupBy("object_key", "table_name", "file_fault").agg(
         F.sum(F.when(wide, 1)).alias("wide_records"),
         F.min(F.when(wide, F.col("records_before") + F.col("pos") + 1)).alias("first_wide_record"),
@@ -105,15 +109,16 @@ def malformed_fields(spark: SparkSession, source: str) -> DataFrame:
 def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
     """Find ids that several well-typed records of a table carry. A ``version_count`` of 1 means mere copies."""
     records = stage_records(read_data_files(spark, source)).where(is_well_typed())
-    repeated = with_group_summary(records, ["table_name", "id"], spread_by=LOAD_ORDER, min_size=2)
-    first = F.min(F.struct(*LOAD_ORDER))
-    return repeated.groupBy("table_name", "id").agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("object_key").alias("file_count"),
-        F.count_distinct(F.struct("title", *HIRES.value_columns)).alias("version_count"),
-        first["object_key"].alias("first_object_key"),
-        first["record_no"].alias("first_record_no"),
+    suspects, key = maybe_repeated(records, ["table_name"]), ["table_name", "id"]
+    uses = suspects.groupBy(*key, "object_key").agg(F.count("*").alias("uses"), F.min("record_no").alias("record_no"))
+    ids = uses.groupBy(*key).agg(
+        F.sum("uses").alias("record_count"), F.count("*").alias("file_count"), F.min(F.struct(*LOAD_ORDER)).alias("at")
     )
+    contents = suspects.select("table_name", *merged_columns(HIRING_TABLES)).distinct()
+    versions = contents.groupBy(*key).agg(F.count("*").alias("version_count"))
+    first = [F.col("at")[name].alias(f"first_{name}") for name in LOAD_ORDER]
+    repeated = ids.where(F.col("record_count") > 1).join(versions, key)
+    return repeated.select(*key, "record_count", "file_count", "version_count", *first)
 
 
 def repeated_lookup_labels(spark: SparkSession, source: str) -> DataFrame:
@@ -168,13 +173,13 @@ def file_conflict_groups(spark: SparkSession, source: str) -> DataFrame:
 
     Each file is linked only to the first file of a shared key, so a key in a million files gives a million edges.
     """
-    records = stage_records(read_data_files(spark, source))
+    records = stage_records(read_data_files(spark, source), keys_only=True)
     first_file = F.min("object_key").alias("first_file")
-    shared = with_group_summary(key_claims(records), ["claim"], first_file, spread_by=LOAD_ORDER, min_size=2)
+    shared = with_group_summary(contested_claims(records), ["claim"], first_file, spread_by=LOAD_ORDER, min_size=2)
     components = connected_components(shared.select("first_file", "object_key").toDF("a", "b"))
     groups = with_group_summary(components, ["component"], F.min("node").alias("group_key"), spread_by=["node"])
 
-    files = records.where(F.col("file_fault").isNull()).select("object_key", "table_name").distinct()
+    files = count_per_file(records).where(F.col("file_fault").isNull())
     return files.join(groups, F.col("object_key") == F.col("node"), "left").select(
         "object_key",
         "table_name",
@@ -185,7 +190,7 @@ def file_conflict_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def delivery_scorecard(spark: SparkSession, source: str, depth: int = 2) -> DataFrame:
     """Sum up a trial import per sending folder, ``depth`` levels deep, to show whose files lose the most records."""
-    report = validate_delivery(read_csv_files(spark, source)).report()
+    report = validate_delivery(read_csv_files(spark, source), keys_only=True).report()
     folder = F.regexp_extract("object_key", f"^(?:[^/]*/){{0,{depth}}}", 0).alias("folder")
     return report.groupBy(folder).agg(
         F.count("*").alias("file_count"),

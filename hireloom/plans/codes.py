@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import quarter_index
 from hireloom.operators.hires import count_hires, flag_known, known, with_hire_time
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe
+from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe, stage_groups
 from hireloom.scratch import checkpoint, stage
 from hireloom.session import shuffle_width
 from hireloom.sources.tables import StoredTables
@@ -67,8 +67,8 @@ def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
         F.min_by("department_id", F.struct(-F.col("score"), "department_id")).alias("predicted_department_id"),
         (F.max("score").cast("double") / (F.sum("score").cast("double") + 1)).alias("confidence"),
     )
-    by_case = stage(join_null_safe(asked, answers, question).drop("seen_job"), "answers")
-    answered = join_groups(cases, by_case, ["job_id", "quarter"], ["id"], "left")
+    by_case = stage_groups(join_null_safe(asked, answers, question).drop("seen_job"), ["job_id", "quarter"])
+    answered = join_groups(cases, by_case, ["id"], "left")
     return answered.drop(GROUP_SIZE).fillna({"confidence": 0.0})
 
 

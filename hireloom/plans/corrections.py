@@ -5,9 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import date_form, time_in_form, wall_clock
+from hireloom.functions.dates import wall_clock
 from hireloom.operators.feed import MESSAGE_ORDER, latest_messages, not_yet_applied, signed_changes
-from hireloom.operators.hires import QUARTER_COLUMNS, QUARTERS, count_by_quarter, hired_in, quarter_sums, with_labels
+from hireloom.operators.hires import (
+    QUARTER_COLUMNS,
+    QUARTERS,
+    count_by_quarter,
+    hired_in,
+    quarter_sums,
+    with_labels,
+    with_parsed_time,
+)
 from hireloom.operators.history import version_history
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import matching
@@ -123,8 +131,10 @@ def normalize_feed_dates(spark: SparkSession, tables: str) -> DataFrame:
     The forms are ``iso``, ``month_first`` (7/4/2021), ``compact`` (20210704), ``month_name`` (Jul 4, 2021),
     ``end_of_day`` (hour 24:00:00) and ``epoch``. Anything else is ``unreadable``, and null is ``missing``.
     """
-    messages = StoredTables(spark, tables).feed.select("message_id", F.trim("datetime").alias("text")).distinct()
-    text, form = F.col("text"), F.col("form")
-    parsed = messages.withColumn("form", date_form(text)).withColumn("parsed_time", time_in_form(text, form))
-    verdict = F.when(text.isNull(), "missing").when(F.col("parsed_time").isNull(), "unreadable").otherwise(form)
-    return parsed.select("message_id", verdict.alias("date_form"), "parsed_time")
+    messages = with_parsed_time(StoredTables(spark, tables).feed)
+    verdict = (
+        F.when(F.col("datetime").isNull(), "missing")
+        .when(F.col("parsed_time").isNull(), "unreadable")
+        .otherwise(F.col("date_form"))
+    )
+    return messages.select("message_id", verdict.alias("date_form"), "parsed_time").distinct()

@@ -8,8 +8,8 @@ from hireloom.operators.components import connected_components
 from hireloom.operators.hires import dated
 from hireloom.operators.near_names import link_near_names
 from hireloom.operators.runs import with_run_start
-from hireloom.operators.shaping import evaluate_once
-from hireloom.operators.skew import GROUP_SIZE, join_groups, with_group_summary
+from hireloom.operators.shaping import with_columns_once
+from hireloom.operators.skew import GROUP_SIZE, join_groups, stage_groups, with_group_summary
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import open_target
 from hireloom.sources.tables import StoredTables
@@ -22,7 +22,7 @@ _ENTRY = [*_POST, "name", "hire_day"]
 
 def _comparable(hires: DataFrame) -> DataFrame:
     """The hires with a hire day and a name, that name folded."""
-    named = evaluate_once(dated(hires).withColumn("name", folded(F.col("name"))), "name")
+    named = with_columns_once(dated(hires), {"name": folded(F.col("name"))})
     return named.where(F.col("name") != "").select("id", *_ENTRY)
 
 
@@ -70,8 +70,8 @@ def near_duplicates(hires: DataFrame, max_days: int = 7) -> DataFrame:
     totals = [F.min("node").alias("group_id"), F.sum("spell_hires").alias("members")]
     groups = with_group_summary(members, ["component"], *totals, spread_by=["node"]).drop(GROUP_SIZE)
 
-    grouped_days = stage(days.join(groups, "node").select(*_ENTRY, GROUP_SIZE, "group_id", "members"), "grouped_days")
-    grouped = join_groups(entries, grouped_days, _ENTRY, spread_by=["id"])
+    grouped_days = stage_groups(days.join(groups, "node").select(*_ENTRY, GROUP_SIZE, "group_id", "members"), _ENTRY)
+    grouped = join_groups(entries, grouped_days, spread_by=["id"])
     return grouped.select("id", "group_id", F.col("members").alias("group_size"))
 
 

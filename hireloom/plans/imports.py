@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import wall_clock
 from hireloom.operators.batch_rule import validate_delivery
-from hireloom.operators.record_rule import LOADED, judge_records
-from hireloom.operators.records import is_record, is_well_typed, parse_records, split_by_table, text_of, type_records
+from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
+from hireloom.operators.records import is_well_typed, parse_records, split_by_table, text_of, type_records, unique_label
 from hireloom.operators.shaping import stack
-from hireloom.plans.reports import ROW_POSITION, above_mean_report, publish_report, quarter_report
-from hireloom.schema import BATCH_SIZE, DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
-from hireloom.scratch import output_path, stage, stage_counted
-from hireloom.sinks.database import Database, embedded_database, replace_database_tables
+from hireloom.plans.reports import ROW_POSITION, departments_above_mean, hires_by_quarter
+from hireloom.schema import BATCH_SIZE, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
+from hireloom.scratch import output_path, stage, stage_measured
+from hireloom.sinks.database import replace_database_tables
 from hireloom.sinks.warehouse import Append, Replace, Warehouse, open_target
+from hireloom.sources.database import Database, embedded_database
 from hireloom.sources.delivery import data_files_only, list_objects, read_csv_files, read_data_files, read_objects
 
 LOAD_REPORT = "load_report"
@@ -72,25 +73,33 @@ def import_and_dump_tables(spark: SparkSession, source: str, target: str | None
 
 
 def files_to_quarter_report(
-    spark: SparkSession, source: str, target: str | None = None, output: str | None = None, year: int = REPORT_YEAR
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    output: str | None = None,
+    year: int = REPORT_YEAR,
+    strict: bool = False,
+    hand_typed: bool = False,
 ) -> DataFrame:
-    """Reload the tables from a delivery, then write the quarterly hiring report from them as JSON records."""
-    folder = output_path(spark, output, "hires_by_quarter")
-    warehouse = open_target(spark, target)
+    """Reload the tables from a delivery, then write ``hires_by_quarter`` from them as JSON records."""
+    folder, warehouse = output_path(spark, output, "hires_by_quarter"), open_target(spark, target)
     reload_tables(warehouse, source)
-    report = quarter_report(*(warehouse.read(spec.name) for spec in (HIRES, DEPARTMENTS, JOBS)), year)
-    return publish_report(report, folder).drop(ROW_POSITION)
+    return hires_by_quarter(spark, warehouse.root, folder, year, strict, hand_typed).drop(ROW_POSITION)
 
 
 def files_to_departments_above_mean(
-    spark: SparkSession, source: str, target: str | None = None, output: str | None = None, year: int = REPORT_YEAR
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    output: str | None = None,
+    year: int = REPORT_YEAR,
+    strict: bool = False,
+    hand_typed: bool = False,
 ) -> DataFrame:
-    """Reload the tables from a delivery, then write the departments that hired above the mean as JSON records."""
-    folder = output_path(spark, output, "departments_above_mean")
-    warehouse = open_target(spark, target)
+    """Reload the tables from a delivery, then write ``departments_above_mean`` from them as JSON records."""
+    folder, warehouse = output_path(spark, output, "departments_above_mean"), open_target(spark, target)
     reload_tables(warehouse, source)
-    report = above_mean_report(warehouse.read(HIRES.name), warehouse.read(DEPARTMENTS.name), year)
-    return publish_report(report, folder).drop(ROW_POSITION)
+    return departments_above_mean(spark, warehouse.root, folder, year, strict, hand_typed).drop(ROW_POSITION)
 
 
 def import_into_database(
@@ -127,18 +136,19 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     origin = ["object_key", "record_no", "table_name"]
     texts = [text_of(column) for column in merged_columns(HIRING_TABLES)]
     # A well-typed record's values say it all, so field texts are only staged for the others.
+    if_ill_typed = {name: F.when(~is_well_typed(), F.col(name)) for name in texts}
     typed = type_records(parse_records(read_data_files(spark, source)))
-    records = stage(typed.withColumns({name: F.when(~is_well_typed(), F.col(name)) for name in texts}), "records")
+    records = stage(typed.withColumns({"label": unique_label(), **if_ill_typed}), "records")
 
     fields = [F.coalesce(text_of(name), F.col(name).cast("string")) for name in merged_columns(HIRING_TABLES)]
-    refused = judge_records(records).where(F.col("verdict") != LOADED).select(*origin, *fields, "verdict")
+    refused = refused_records(records).select(*origin, *fields, "verdict")
     quarantine = stage(refused.toDF(*origin, *texts, "verdict"), "refused")
     unreadable = records.select("object_key", "table_name", F.col("file_fault").alias("reason")).dropna().distinct()
-    judged = records.where(is_record()).join(quarantine.select(*origin, "verdict"), origin, "left")
+    judged = with_verdict(records, quarantine)
 
-    tables = split_by_table(judged.where(F.col("verdict").isNull()))
+    tables = split_by_table(judged.where(F.col("verdict") == LOADED))
     open_target(spark, target).replace({**tables, QUARANTINE: quarantine, UNREADABLE_FILES: unreadable})
-    return judged.select(*origin, "id", "verdict").fillna({"verdict": LOADED})
+    return judged.select(*origin, "id", "verdict")
 
 
 def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetime | None = None) -> None:
@@ -153,11 +163,17 @@ def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetim
         waiting = waiting.where(F.col("last_modified") < wall_clock(uploaded_before))
     if LOAD_REPORT in warehouse.names:
         waiting = waiting.join(warehouse.read(LOAD_REPORT), "object_key", "left_anti")
-    new_keys, count = stage_counted(waiting.select("object_key"), "new_files")
-    if count == 0 and run_no > 1:
+    earliest = F.min("last_modified").cast("string")
+    waiting, since = stage_measured(waiting.select("object_key", "last_modified"), "new_files", earliest)
+    if since is None and run_no > 1:
         return
 
-    files = read_objects(spark, source, select=lambda objects: objects.join(new_keys, "object_key", "left_semi"))
+    def only_new(objects: DataFrame) -> DataFrame:
+        # The time reaches the scan, which then skips the older stretches of a packed delivery unread.
+        recent = objects.where(F.col("last_modified") >= F.lit(since).cast("timestamp_ntz"))
+        return recent.join(waiting, "object_key", "left_semi")
+
+    files = read_objects(spark, source, select=only_new)
     stored = {spec.name: warehouse.read(spec.name) for spec in HIRING_TABLES if spec.name in warehouse.names}
     load = validate_delivery(files, stored=stored)
     tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(run_no))}

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from hireloom.functions.csv_text import unquote
 from hireloom.functions.paths import is_csv
 from hireloom.functions.values import null_if_marker
-from hireloom.operators.batch_rule import stage_records, validate_delivery
-from hireloom.operators.record_rule import REPEATED_ID, REPEATED_LABEL, flag_repeats
+from hireloom.operators.batch_rule import validate_delivery
+from hireloom.operators.record_rule import REPEATED_ID, flag_repeated_ids, repeated_labels
 from hireloom.operators.records import (
+    FILE_COLUMNS,
     LOAD_ORDER,
     NULL_ID,
+    inspect_files,
     is_record,
-    is_well_typed,
     number_records,
     parse_records,
+    stage_records,
     text_of,
     type_records,
-    unique_label,
 )
+from hireloom.operators.shaping import stack
 from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, merged_columns
 from hireloom.sources.delivery import csv_only, list_objects, read_csv_files, read_data_files
 
@@ -43,18 +45,22 @@ def route_csv_files(spark: SparkSession, source: str) -> DataFrame:
 
 def file_readability(spark: SparkSession, source: str) -> DataFrame:
     """Show how many records each CSV file gives, or the fault for which it gives none while the others go on."""
-    files = number_records(read_csv_files(spark, source)).groupBy("object_key", "file_fault")
-    return files.agg(F.count("record_no").alias("record_count"))
+    return _inspected(read_csv_files(spark, source)).select("object_key", "file_fault", "record_count")
 
 
 def records_per_table(spark: SparkSession, source: str) -> DataFrame:
     """Count the readable files, from whatever folders, that flow into each table, and their records together."""
-    readable = number_records(read_data_files(spark, source)).where(F.col("file_fault").isNull())
+    readable = _inspected(read_data_files(spark, source)).where(F.col("file_fault").isNull())
     return readable.groupBy("table_name").agg(
-        F.count_distinct("object_key").alias("file_count"), F.count("record_no").alias("record_count")
+        F.count("*").alias("file_count"), F.sum("record_count").alias("record_count")
     )
 
 
+def _inspected(files: DataFrame) -> DataFrame:
+    length = F.when(F.col("file_fault").isNull(), F.size("records")).otherwise(0)
+    return inspect_files(files).groupBy(*FILE_COLUMNS).agg(F.sum(length).alias("record_count"))
+
+
 def hire_file_fields(spark: SparkSession, source: str) -> DataFrame:
     """Read the hire files with their table's declared columns, as text."""
     records = parse_records(read_data_files(spark, source, [HIRES]), [HIRES]).where(is_record())
@@ -77,25 +83,24 @@ def typed_records(spark: SparkSession, source: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """List the records whose id is null or is that of an earlier well-typed record of their table."""
-    records = stage_records(read_data_files(spark, source))
-    flagged = flag_repeats(records, F.when(is_well_typed(), F.col("id")), REPEATED_ID)
-    violation = F.when(F.col("fault") == NULL_ID, NULL_ID).when(F.col(REPEATED_ID), REPEATED_ID)
-    return flagged.where(violation.isNotNull()).select(*LOAD_ORDER, "table_name", "id", violation.alias("violation"))
+    records = stage_records(read_data_files(spark, source), keys_only=True)
+    violations = stack([records.where(F.col("fault") == NULL_ID), flag_repeated_ids(records).where(REPEATED_ID)])
+    violation = F.coalesce("fault", F.lit(REPEATED_ID)).alias("violation")
+    return violations.select(*LOAD_ORDER, "table_name", "id", violation)
 
 
 def unique_label_violations(spark: SparkSession, source: str) -> DataFrame:
     """List the well-typed lookup records whose non-null label an earlier one of their table has too."""
-    records = stage_records(read_data_files(spark, source, LOOKUPS), LOOKUPS).where(is_well_typed())
-    repeats = flag_repeats(records, unique_label(LOOKUPS), REPEATED_LABEL).where(REPEATED_LABEL)
-    return repeats.select(*LOAD_ORDER, "table_name", "id", unique_label(LOOKUPS).alias("label"))
+    records = stage_records(read_data_files(spark, source, LOOKUPS), LOOKUPS, keys_only=True)
+    return repeated_labels(records).select(*LOAD_ORDER, "table_name", "id", "label")
 
 
 def batch_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Show for each batch of each readable file how many records it has and whether an import would keep it."""
-    records = validate_delivery(read_data_files(spark, source)).judged_records()
+    records = validate_delivery(read_data_files(spark, source), keys_only=True).judged_records()
     return records.groupBy("object_key", "batch_no", "kept").agg(F.count("*").alias("record_count"))
 
 
 def preview_load_report(spark: SparkSession, source: str) -> DataFrame:
     """Give the report that an import of this delivery would give, as a dry run."""
-    return validate_delivery(read_csv_files(spark, source)).report()
+    return validate_delivery(read_csv_files(spark, source), keys_only=True).report()

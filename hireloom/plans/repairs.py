@@ -1,28 +1,28 @@
 """Getting back what an import loses: the sound records of stopped files, and files that fail as a whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.values import differing_fields
 from hireloom.operators.batch_rule import validate_delivery
-from hireloom.operators.record_rule import LOADED, judge_records
+from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
 from hireloom.operators.records import (
     LOAD_ORDER,
     bind_fields,
     by_table,
-    inspect_files,
     is_record,
     is_well_typed,
     type_records,
+    unique_label,
 )
-from hireloom.operators.salvage import salvage_records, starts_like_data
+from hireloom.operators.salvage import failed_files, salvage_records
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key, last_per_key
 from hireloom.schema import HIRES, HIRING_TABLES
 from hireloom.scratch import output_path, stage
 from hireloom.sinks.csv_files import RECORDS_PER_FILE, csv_record, write_data_files, write_objects
 from hireloom.sinks.warehouse import open_target
-from hireloom.sources.delivery import read_data_files
+from hireloom.sources.delivery import PART_BYTES, data_files_only, read_data_files, read_objects
 
 REPAIR_LOG = "repair_log"
 
@@ -59,7 +59,7 @@ def lost_corrections(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repair_failed_files(
-    spark: SparkSession, source: str, output: str | None = None, target: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, target: str | None = None, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Rewrite the files that fail as a whole so that they load, and report what was done to each.
 
@@ -67,12 +67,14 @@ def repair_failed_files(
     stray comma split is rejoined, and fields beyond the last column are dropped. Header lines, cut-off records and
     records that would still stop the file are set aside. No value is invented: the table ``repair_log`` in ``target``
     keeps the original text of every record that was mended or set aside. Files keep their keys below ``output``.
+    A file larger than ``part_bytes`` is repaired by many tasks, part by part.
     """
     folder = output_path(spark, output, "repaired")
-    files = inspect_files(read_data_files(spark, source, part_bytes=None))
-    failed = files.where(F.col("file_fault").isNotNull() | ~starts_like_data(F.col("text")))
-    salvaged = stage(type_records(bind_fields(salvage_records(failed))), "salvaged")
-    records = stage(stack([judge_records(salvaged, within="object_key"), salvaged.where(~is_record())]), "judged")
+    failed = stage(failed_files(read_objects(spark, source, select=data_files_only, balance=False)), "failed")
+    parts = read_objects(spark, source, select=lambda files: files.join(failed, "object_key"), part_bytes=part_bytes)
+    salvaged = stage(type_records(bind_fields(salvage_records(parts))).withColumn("label", unique_label()), "salvaged")
+    refused = stage(refused_records(salvaged, within="object_key").select(*LOAD_ORDER, "verdict"), "refused")
+    records = stack([with_verdict(salvaged, refused), salvaged.where(~is_record())])
     defect, kept = F.col("defect"), F.col("verdict") == LOADED
 
     write_objects(_rebuilt_files(records.where(kept)), folder)
@@ -80,15 +82,22 @@ def repair_failed_files(
     log = touched.select(*LOAD_ORDER, F.coalesce(defect, "verdict").alias("problem"), kept.alias("kept"), "record")
     open_target(spark, target).replace({REPAIR_LOG: log})
 
-    recoded = [F.when(F.col("encoding") != "utf-8", "encoding"), F.when(F.col("delimiter") != ",", "delimiter")]
-    failure = F.coalesce("file_fault", F.lit("bad_first_record")).alias("failure")
-    return records.groupBy("object_key", "table_name", failure, "encoding", "delimiter").agg(
+    encoding, delimiter = _unusual("encoding", "utf-8"), _unusual("delimiter", ",")
+    recoded = [F.when(encoding.isNotNull(), "encoding"), F.when(delimiter.isNotNull(), "delimiter")]
+    return records.groupBy("object_key", "table_name", "failure").agg(
+        F.coalesce(encoding, F.max("encoding")).alias("encoding"),
+        F.coalesce(delimiter, F.max("delimiter")).alias("delimiter"),
         F.concat_ws(",", *recoded, F.sort_array(F.collect_set(defect))).alias("repairs"),
         F.count_if(kept).alias("records_rescued"),
         F.count_if(~kept).alias("records_set_aside"),
     )
 
 
+def _unusual(column: str, usual: str) -> Column:
+    """A value other than the usual one, if any part of a file has one."""
+    return F.max(F.nullif(F.col(column), F.lit(usual)))
+
+
 def _rebuilt_files(records: DataFrame) -> DataFrame:
     """Records joined up in their order. A long file continues in numbered subfolders beside its first part."""
     line = by_table(HIRING_TABLES, lambda spec: csv_record([F.col(name) for name in spec.columns]))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import dictionary_order
 from hireloom.operators.hires import (
     above_mean,
+    checked_dates,
     count_by_quarter,
     count_hires,
     hired_in,
@@ -22,31 +23,25 @@ from hireloom.sources.tables import StoredTables
 ROW_POSITION = "row_position"
 
 
-def quarter_counts(
-    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = REPORT_YEAR, strict: bool = False
-) -> DataFrame:
+def quarter_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """One year's hires per department name and job title, with the quarters as columns, in no order.
 
     A hire counts if both its department and its job are known. Rows follow the labels, not the ids, so lookups with
     equal or null labels merge.
     """
-    by_id = count_by_quarter(hired_in(hires, year, strict), "department_id", "job_id")
+    by_id = count_by_quarter(hired_in(hires, year), "department_id", "job_id")
     return with_labels(by_id, departments, jobs).groupBy("department", "job").agg(*quarter_sums())
 
 
-def quarter_report(
-    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = REPORT_YEAR, strict: bool = False
-) -> DataFrame:
+def quarter_report(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """:func:`quarter_counts`, sorted and numbered by department and job in dictionary order, nulls last."""
-    counts = quarter_counts(hires, departments, jobs, year, strict)
+    counts = quarter_counts(hires, departments, jobs, year)
     return with_position(counts, dictionary_order("department", "job"), ROW_POSITION)
 
 
-def department_totals(
-    hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR, strict: bool = False
-) -> DataFrame:
+def department_totals(hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """One year's hires per known department that has any, whatever their jobs. Equal names stay apart."""
-    counts = count_hires(hired_in(hires, year, strict), "department_id", name="total_hired")
+    counts = count_hires(hired_in(hires, year), "department_id", name="total_hired")
     named = with_department(counts, departments, "department_name")
     return named.select("department_id", "department_name", "total_hired")
 
@@ -56,11 +51,9 @@ def largest_first(totals: DataFrame) -> DataFrame:
     return with_position(totals, [F.desc("total_hired"), "department_id"], ROW_POSITION)
 
 
-def above_mean_report(
-    hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR, strict: bool = False
-) -> DataFrame:
+def above_mean_report(hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The departments strictly above the year's mean, largest first. Idle departments do not lower the mean."""
-    return largest_first(above_mean(department_totals(hires, departments, year, strict), "total_hired"))
+    return largest_first(above_mean(department_totals(hires, departments, year), "total_hired"))
 
 
 def publish_report(report: DataFrame, folder: str) -> DataFrame:
@@ -70,24 +63,38 @@ def publish_report(report: DataFrame, folder: str) -> DataFrame:
 
 
 def hires_by_quarter(
-    spark: SparkSession, tables: str, output: str | None = None, year: int = REPORT_YEAR, strict: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    year: int = REPORT_YEAR,
+    strict: bool = False,
+    hand_typed: bool = False,
 ) -> DataFrame:
     """Count one year's hires per department and job by quarter, and write the report as JSON records.
 
-    Hires with unreadable date text are left out, unless ``strict`` is set: then any such text fails the job.
+    Hires with unreadable date text are left out, unless ``strict`` is set: then any such text fails the job. With
+    ``hand_typed``, dates such as 7/4/2021, 20210704 and Jul 4, 2021 are readable too.
     """
     folder = output_path(spark, output, "hires_by_quarter")
     stored = StoredTables(spark, tables)
-    return publish_report(quarter_report(stored.hires, stored.departments, stored.jobs, year, strict), folder)
+    hires = checked_dates(stored.hires, strict, hand_typed)
+    return publish_report(quarter_report(hires, stored.departments, stored.jobs, year), folder)
 
 
 def departments_above_mean(
-    spark: SparkSession, tables: str, output: str | None = None, year: int = REPORT_YEAR, strict: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    year: int = REPORT_YEAR,
+    strict: bool = False,
+    hand_typed: bool = False,
 ) -> DataFrame:
     """List the departments that hired more than the mean department in one year, and write them as JSON records.
 
-    Hires with unreadable date text are left out, unless ``strict`` is set: then any such text fails the job.
+    Hires with unreadable date text are left out, unless ``strict`` is set: then any such text fails the job. With
+    ``hand_typed``, dates such as 7/4/2021, 20210704 and Jul 4, 2021 are readable too.
     """
     folder = output_path(spark, output, "departments_above_mean")
     stored = StoredTables(spark, tables)
-    return publish_report(above_mean_report(stored.hires, stored.departments, year, strict), folder)
+    hires = checked_dates(stored.hires, strict, hand_typed)
+    return publish_report(above_mean_report(hires, stored.departments, year), folder)

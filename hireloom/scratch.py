@@ -4,9 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.locations import Location, join_path, require_unused
@@ -64,11 +65,16 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stage_measured(frame: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`stage`, computing one aggregate of all rows in the same pass."""
+    seen = Observation()
+    staged = stage(frame.observe(seen, measure.alias("measure")), label)
+    return staged, seen.get["measure"]
+
+
 def stage_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`stage`, counting the rows in the same pass."""
-    seen = Observation()
-    staged = stage(frame.observe(seen, F.count("*").alias("rows")), label)
-    return staged, seen.get["rows"]
+    return stage_measured(frame, label, F.count("*"))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Nothing is overwritten or deleted, and a reader that has started keeps a consist
 """
 
 import json
+import logging
 import re
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -29,6 +30,8 @@ _COMMITS = "_commits"
 _VERSION = "_version"
 _DATA_FOLDER = re.compile(r"/v\d+-[0-9a-f]{12}$")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -109,6 +112,7 @@ class Warehouse:
         state = {"tables": {name: asdict(table) for name, table in tables.items()}, "progress": progress}
         self._commit_file(self.version + 1).create_text(json.dumps(state, indent=1))
         self.version, self._tables, self.progress = self.version + 1, tables, progress
+        _log.info("committed version %d of %s: %s", self.version, self.root, ", ".join(changes))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables at once, whatever they held."""

@@ -21,7 +21,6 @@ from hireloom.sources.tables import table_path
 Selection = Callable[[DataFrame], DataFrame]
 
 PART_BYTES = 32 << 20
-MAX_WHOLE_FILE_BYTES = 1 << 30
 
 
 def everything(objects: DataFrame) -> DataFrame:
@@ -60,21 +59,24 @@ def read_objects(
     source: str,
     specs: Sequence[TableSpec] = HIRING_TABLES,
     select: Selection = everything,
-    part_bytes: int | None = PART_BYTES,
+    part_bytes: int = PART_BYTES,
+    balance: bool = True,
 ) -> DataFrame:
     """The rows of :func:`list_objects` that ``select`` keeps, with their ``content``, ready to be parsed.
 
-    Only selected files with a table are opened. One larger than ``part_bytes`` comes as several rows, each with whole
-    records. With ``part_bytes=None`` no file is cut, and one too large for a single value has no content.
+    Only selected files with a table are opened. A large one comes as several rows, each with whole records. A job that
+    does no work per record should turn ``balance`` off, which leaves packed files whole and where the scan found them.
     """
     if is_packed(spark, source):
         objects = _packed_objects(spark, source)
         files = select(route_objects(objects, specs))
-        return balance_files(files, objects.rdd.getNumPartitions(), specs) if part_bytes else as_whole_files(files)
+        return balance_files(files, objects.rdd.getNumPartitions(), specs) if balance else as_whole_files(files)
+    return open_listed(select(list_objects(spark, source, specs)), source, specs, part_bytes)
 
-    listed = select(list_objects(spark, source, specs))
-    has_table, fits = F.col("table_name").isNotNull(), F.col("size_bytes") <= (part_bytes or MAX_WHOLE_FILE_BYTES)
-    opened = has_table if part_bytes else has_table & fits
+
+def open_listed(listed: DataFrame, source: str, specs: Sequence[TableSpec], part_bytes: int = PART_BYTES) -> DataFrame:
+    """Add the ``content`` of the listed, routed files of a plain folder, the large ones part by part."""
+    opened, fits = F.col("table_name").isNotNull(), F.col("size_bytes") <= part_bytes
     all_bytes = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
     ranges = as_whole_files(listed.where(opened & fits)).withColumns(all_bytes)
     if not (large := listed.where(opened & ~fits)).isEmpty():
@@ -88,7 +90,7 @@ def read_csv_files(spark: SparkSession, source: str, specs: Sequence[TableSpec]
 
 
 def read_data_files(
-    spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, part_bytes: int | None = PART_BYTES
+    spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The CSV files of a delivery that name one of the given tables."""
     return read_objects(spark, source, specs, data_files_only, part_bytes)

@@ -24,6 +24,7 @@ from hireloom.scratch import stage
 from hireloom.session import shuffle_width
 
 FOLDERS_PER_TASK = 1000
+MAX_VALUE_BYTES = 1 << 30
 
 _LISTING = pa.schema(
     {"object_key": pa.string(), "last_modified": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
@@ -32,6 +33,8 @@ _ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 _PROBE_BYTES = 64 << 10
 _LINE_BREAK = re.compile(rb"[\r\n]")
+# In UTF-16 the same bytes also occur as halves of other characters.
+_UTF16_LINE_BREAK = re.compile(rb"\0[\r\n](?=\0)")
 _URI = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -86,10 +89,11 @@ def _walk(uri: str, budget: int, folders: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def with_content(ranges: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of each row's file from byte ``start`` up to ``end``; null if the file has gone or is locked.
+    """Add the ``content`` of each row's file from byte ``start`` up to ``end``.
 
     Ends that lie inside the file move forward to the next line break, and ``start`` is updated to match. Ranges that
-    tile a file therefore still do, and none cuts a line or a character in two.
+    tile a file therefore still do, and none cuts a line or a character in two. The content is null if the file has
+    gone or is locked, or if a single record makes it too long for one value.
     """
     spark = ranges.sparkSession
     schema = StructType([*ranges.schema, StructField("content", BinaryType())])
@@ -115,15 +119,20 @@ def _fetch(uri: str, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _read_lines(filesystem: FileSystem, path: str, start: int, end: int) -> tuple[int, bytes | None]:
     try:
         with filesystem.open_input_file(path) as file:
-            first = _next_line_break(file, start) if start else 0
-            return first, file.read_at(_next_line_break(file, end) - first, first)
+            first = _next_line_break(file, start, end) if start else 0
+            if first >= end:
+                return first, b""
+            length = _next_line_break(file, end, first + MAX_VALUE_BYTES) - first
+            return first, file.read_at(length, first) if length < MAX_VALUE_BYTES else None
     except (FileNotFoundError, PermissionError):
         return start, None
 
 
-def _next_line_break(file: pa.NativeFile, offset: int) -> int:
-    size = file.size()
-    for probe in range(offset, size, _PROBE_BYTES):
-        if found := _LINE_BREAK.search(file.read_at(min(_PROBE_BYTES, size - probe), probe)):
-            return probe + found.start()
-    return size
+def _next_line_break(file: pa.NativeFile, offset: int, limit: int) -> int:
+    """Where the first line break from ``offset`` on lies, or ``limit`` or the file's end if that comes first."""
+    limit = min(limit, file.size())
+    for probe in range(offset, limit, _PROBE_BYTES):
+        pattern, context = (_UTF16_LINE_BREAK, 1) if b"\0" in file.read_at(4, 0) else (_LINE_BREAK, 0)
+        if found := pattern.search(file.read_at(_PROBE_BYTES + 2 * context, probe - context)):
+            return min(probe + found.start(), limit)
+    return limit

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.csv_text import first_record_length, is_well_formed, split_into_runs, split_records
-from hireloom.operators.records import FILE_FAULTS, as_whole_files, inspect_files
+from hireloom.functions.csv_text import ends_in_fault, first_record_length, quotes_are_closed, split_into_runs
+from hireloom.operators.records import FILE_FAULTS, as_whole_files, file_text, inspect_files, table_width
 from hireloom.schema import TableSpec
 from hireloom.scratch import stage
 from hireloom.sources.files import with_content
@@ -32,13 +32,16 @@ def balance_files(files: DataFrame, splits: int, specs: Sequence[TableSpec]) ->
     cores = files.sparkSession.sparkContext.defaultParallelism
     if splits >= _SPLITS_PER_VALUE * cores:
         return whole
-    large = F.octet_length("content") > LARGE_VALUE_BYTES
-    large_checked = inspect_files(whole.withColumn("checked", ~large), specs).withColumn("checked", large)
-    runs = split_into_runs(F.col("content").cast("string"), RECORDS_PER_PART).cast("array<binary>")
-    pieces = F.when(large & F.col("file_fault").isNull(), runs).otherwise(F.array("content"))
+    text = file_text()
+    large = (F.octet_length("content") > LARGE_VALUE_BYTES) & F.col("table_name").isNotNull()
+    runs = F.when(large & F.is_valid_utf8(text), split_into_runs(text, table_width(specs), RECORDS_PER_PART))
+    is_cut = F.col("runs").isNotNull() & ~ends_in_fault(F.col("runs"))
+    pieces = F.when(F.col("checked"), F.col("runs").cast("array<binary>")).otherwise(F.array("content"))
     before = F.col("pos").cast("bigint") * RECORDS_PER_PART
     return (
-        large_checked.select("*", F.posexplode(pieces))
+        whole.withColumn("runs", runs)
+        .withColumn("checked", is_cut)
+        .select("*", F.posexplode(pieces))
         .withColumns({"content": F.col("col"), "records_before": before})
         .select(*whole.columns)
         .repartition(max(cores, splits), "object_key", "records_before")
@@ -58,7 +61,7 @@ def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], pa
     parts = starts.withColumn("end", F.coalesce(F.lead("start").over(along_file), "size_bytes"))
 
     checked = inspect_files(with_content(parts, folder), specs)
-    checked = checked.select(*parts.columns, F.size(split_records(F.col("text"))).alias("records"))
+    checked = checked.select(*parts.columns, F.greatest(F.size("records"), F.lit(0)).alias("records"))
     precedence = F.array_position(F.lit(list(FILE_FAULTS)), F.col("file_fault"))
     across_parts = {
         "records_before": F.sum("records").over(along_file) - F.col("records"),
@@ -69,7 +72,10 @@ def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], pa
 
 
 def _record_boundaries(files: DataFrame, folder: str, part_bytes: int) -> DataFrame:
-    """One row per block in which a record ends or the file begins, with that place as ``start``."""
+    """One row per block in which a record ends or the file begins, with that place as ``start``.
+
+    After a quote that is never closed no record ends any more. That rest stays in blocks, or it could be of any size.
+    """
     block_starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(part_bytes)))
     blocks = as_whole_files(files).withColumn("start", block_starts).withColumn("end", F.col("start") + part_bytes)
 
@@ -82,8 +88,8 @@ def _record_boundaries(files: DataFrame, folder: str, part_bytes: int) -> DataFr
         .where((F.col("start") == 0) | (F.octet_length("content") > 0))
         .select(
             *blocks.columns,
-            (~is_well_formed(text)).alias("opens"),
-            (~is_well_formed(continued)).alias("stays_open"),
+            (~quotes_are_closed(text)).alias("opens"),
+            (~quotes_are_closed(continued)).alias("stays_open"),
             (first_record_length(continued) - 1).alias("rest_of_record"),
         )
     )
@@ -93,10 +99,14 @@ def _record_boundaries(files: DataFrame, folder: str, part_bytes: int) -> DataFr
     stretch = F.count_if(F.col("opens") == F.col("stays_open")).over(along_file)
     flips = F.count_if("opens").over(Window.partitionBy("object_key", "stretch").orderBy("start"))
     starts_inside = F.lag("ends_inside", default=False).over(along_file)
+    boundary = F.col("start") + F.when(starts_inside, F.col("rest_of_record")).otherwise(0)
+    from_the_end = Window.partitionBy("object_key").orderBy(F.desc("start"))
+    never_closed = F.first("ends_inside").over(from_the_end) & (F.count("boundary").over(from_the_end) == 0)
     return (
         read_both_ways.withColumn("stretch", stretch)
         .withColumn("ends_inside", flips % 2 == 1)
-        .withColumn("start", F.col("start") + F.when(starts_inside, F.col("rest_of_record")).otherwise(0))
+        .withColumn("boundary", boundary)
+        .withColumn("start", F.when(never_closed, F.col("start")).otherwise(F.col("boundary")))
         .where(F.col("start").isNotNull())
         .select(*blocks.columns)
     )

@@ -1,51 +1,54 @@
 """Stored tables, looked up by name."""
 
-from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireloom.errors import TableNotFoundError
 from hireloom.locations import Location, join_path
 from hireloom.schema import DECLARED_SCHEMAS, DEPARTMENTS, FEED_TABLE, HIRES, JOBS
 from hireloom.sinks.warehouse import Warehouse
+from hireloom.sources.database import JDBC_PREFIX, database_at, read_database_table
 
 _SUFFIX = ".parquet"
 
 
-class TableNotFoundError(LookupError):
-    """No table has exactly the name that was asked for."""
-
-    def __init__(self, name: str, existing: Iterable[str]):
-        super().__init__(f"table {name!r} not found; existing tables: {', '.join(sorted(existing)) or 'none'}")
-
-
 def table_path(folder: str, name: str) -> str:
     """Where a plain Parquet table lies in a folder of tables."""
     return join_path(folder, name + _SUFFIX)
 
 
+def plain_table_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the plain Parquet tables in a folder."""
+    return {child.removesuffix(_SUFFIX) for child in Location(spark, folder).child_names() if child.endswith(_SUFFIX)}
+
+
 class StoredTables:
-    """The tables in one folder: those that jobs committed there, and any ``<name>.parquet`` file or directory."""
+    """The tables at a JDBC URL, or in a folder: those that jobs committed there, and any ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._folder = folder
-        self._warehouse = Warehouse(spark, folder)
-
-    @cached_property
-    def plain_names(self) -> set[str]:
-        """The names of the plain Parquet tables."""
-        children = Location(self._spark, self._folder).child_names()
-        return {child.removesuffix(_SUFFIX) for child in children if child.endswith(_SUFFIX)}
+        self._location = location
 
     def read(self, name: str) -> DataFrame:
-        """All rows and columns of a table. The name is checked against the existing ones before it enters a path."""
+        """All rows and columns of a table. The name is checked before it enters a path or a statement."""
+        spark, location, declared = self._spark, self._location, DECLARED_SCHEMAS.get(name)
+        if location.startswith(JDBC_PREFIX):
+            rows = read_database_table(spark, database_at(location), name)
+            return rows.to(declared) if declared else rows
         if name in self._warehouse.names:
             return self._warehouse.read(name)
-        if name not in self.plain_names:
-            raise TableNotFoundError(name, self.plain_names | self._warehouse.names)
-        reader = self._spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else self._spark.read
-        return reader.parquet(table_path(self._folder, name))
+        if name not in self._plain_names:
+            raise TableNotFoundError(name, self._plain_names | self._warehouse.names)
+        return (spark.read.schema(declared) if declared else spark.read).parquet(table_path(location, name))
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self._spark, self._location)
+
+    @cached_property
+    def _plain_names(self) -> set[str]:
+        return plain_table_names(self._spark, self._location)
 
     @cached_property
     def hires(self) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
-from hireloom.operators.records import route_objects
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, matching
+from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, matching, stage_groups
 from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
-from hireloom.sources.large_files import balance_files
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, once_per, read_stream, run_stream, stream_objects
+from hireloom.streaming.runner import keep_current, once_per, run_stream
+from hireloom.streaming.sources import open_arrivals, read_stream, stream_data_files
 
 CURRENT_HIRES = "current_hires"
 ACCEPTED_HIRES = "accepted_hires"
@@ -56,14 +55,14 @@ def judge_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
     first_message = F.min_by("message_id", F.struct(*MESSAGE_ORDER)).alias("first_message")
     ids = messages.groupBy("id").agg(F.count("*").alias(GROUP_SIZE), first_message)
     clashes = matching(stored, messages, "id").select("id", F.lit(True).alias("is_stored"))
-    ids = stage(ids.join(clashes, "id", "left"), "ids")
+    ids = stage_groups(ids.join(clashes, "id", "left"), ["id"])
     verdict = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("is_stored"), "already_stored")
         .when(F.col("message_id") != F.col("first_message"), "repeated_id")
         .otherwise(_ACCEPTED)
     )
-    return join_groups(messages, ids, ["id"], ["message_id"]).select(*messages.columns, verdict.alias("verdict"))
+    return join_groups(messages, ids, spread_by=["message_id"]).select(*messages.columns, verdict.alias("verdict"))
 
 
 def stream_enforce_hire_key(
@@ -102,7 +101,7 @@ def stream_import_hire_files(
     """
 
     def apply(files: DataFrame, current: Warehouse) -> dict[str, Change]:
-        load = validate_files_alone(balance_files(files, files.rdd.getNumPartitions(), [HIRES]), [HIRES])
+        load = validate_files_alone(open_arrivals(files, source, [HIRES]), [HIRES])
         arrived = load.kept_records().select(*_IMPORTED_SCHEMA.fieldNames())
         rivals = matching(current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA), arrived, "id")
         return {
@@ -110,7 +109,6 @@ def stream_import_hire_files(
             FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),
         }
 
-    objects = route_objects(stream_objects(spark, source), [HIRES])
-    hire_files = objects.where(F.col("table_name").isNotNull())
+    hire_files = stream_data_files(spark, source, [HIRES])
     finished = run_stream(hire_files, open_target(spark, target), IMPORTED_HIRES, apply, interval)
     return finished.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA).drop("last_modified")

@@ -19,7 +19,8 @@ from hireloom.schema import FEED_TABLE, HIRES, REPORT_YEAR
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Change, Replace, Upsert, Warehouse, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, read_stream, run_stream
+from hireloom.streaming.runner import keep_current, run_stream
+from hireloom.streaming.sources import read_stream
 
 QUARTER_REPORT = "live_quarter_report"
 TRAILING_HIRES = "trailing_hires"

@@ -7,7 +7,8 @@ from hireloom.operators.hires import dated, flag_known, with_hire_time
 from hireloom.schema import FEED_TABLE
 from hireloom.sinks.warehouse import Append, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, once_per, read_stream, run_stream
+from hireloom.streaming.runner import keep_current, once_per, run_stream
+from hireloom.streaming.sources import read_stream
 
 FEED_QUALITY = "feed_quality"
 ALERTS = "closed_quarter_alerts"

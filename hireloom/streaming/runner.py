@@ -1,30 +1,21 @@
-"""What all streams share: a file source with a declared schema, and a sink that takes each micro-batch once.
+"""Running a stream so that every row and every micro-batch takes effect once.
 
 No stream sets a watermark. Records arrive years late and must still count, so nothing may be dropped for lateness.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hireloom.functions.dates import wall_clock
-from hireloom.functions.paths import CSV_SUFFIX
-from hireloom.locations import Location, join_path
-from hireloom.schema import DECLARED_SCHEMAS, OBJECTS_TABLE
+from hireloom.locations import join_path
 from hireloom.scratch import scratch_scope
 from hireloom.sinks.warehouse import Change, Upsert, Warehouse
-from hireloom.sources.delivery import is_packed
-from hireloom.sources.tables import StoredTables, TableNotFoundError, table_path
 
 BatchHandler = Callable[[DataFrame, Warehouse], Mapping[str, Change]]
 
-FILES_PER_BATCH = 10_000
-
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -33,37 +24,6 @@ _STATE_ON_DISK = {
 }
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet table ``<name>.parquet`` as a stream. Each file that appears in it is new input."""
-    existing = StoredTables(spark, folder).plain_names
-    if name not in existing:
-        raise TableNotFoundError(name, existing)
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a directory. As a pattern, it may be a single file too.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
-
-
-def stream_objects(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A delivery as a stream of ``object_key``, ``last_modified`` and ``content``.
-
-    A plain folder is watched by Spark's own file source, which passes over empty files and names that start with
-    ``_`` or ``.``, and fails on a file of 2 GB or more. A packed delivery has no such exceptions.
-    """
-    if is_packed(spark, source):
-        return read_stream(spark, source, OBJECTS_TABLE, files_per_batch)
-    files = spark.readStream.load(
-        source,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{CSV_SUFFIX}",
-        maxFilesPerTrigger=files_per_batch,
-    )
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), wall_clock(datetime(1970, 1, 1)))
-    key = F.substr("path", F.lit(len(join_path(Location(spark, source).uri, "")) + 1))
-    return files.select(key.alias("object_key"), in_utc.alias("last_modified"), "content")
-
-
 def once_per(stream: DataFrame, key: str) -> DataFrame:
     """Let each value of a non-null key through once, however often and however late its row is repeated.
 

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, far from UTC: no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,8 +1,13 @@
 """Stopping a job at its most awkward moments."""
 
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from unittest.mock import patch
 
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
 from hireloom.locations import Location
 
 
@@ -24,3 +29,19 @@ def stopping_after_commit() -> AbstractContextManager:
         raise Stopped
 
     return patch.object(Location, "create_text", create_and_stop)
+
+
+def failing_every_first_attempt() -> AbstractContextManager:
+    """Have each task of each write fail once after its last row, as if its executor had been lost."""
+    frame_type = type(SparkSession.active().range(0))
+    writer_of = frame_type.write.fget
+
+    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    def unreliable_writer(frame: DataFrame) -> DataFrameWriter:
+        return writer_of(frame.mapInArrow(fail_once, frame.schema))
+
+    return patch.object(frame_type, "write", property(unreliable_writer))

@@ -53,6 +53,20 @@ def test_files_cut_into_parts_parse_like_whole_ones(spark, tmp_path, part_bytes)
     assert_parsed_like_brute_force(parts, files)
 
 
+def test_an_unclosed_quote_does_not_turn_the_rest_of_a_file_into_one_part(spark, tmp_path):
+    source = write_files(tmp_path, {"hired_employees.csv": '1,"Ana\n' + hire_lines(range(2, 500))})
+    parts = read_data_files(spark, source, part_bytes=1000).collect()
+    assert {part.file_fault for part in parts} == {"unclosed_quote"}
+    assert max(len(part.content) for part in parts) < 1100
+
+
+def test_a_record_too_long_for_one_value_fails_only_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hireloom.sources.files.MAX_VALUE_BYTES", 100)
+    source = write_files(tmp_path, {"a/jobs.csv": "1,A\n" * 9 + f"2,{'x' * 500}\n3,C\n", "b/jobs.csv": "4,D"})
+    records = parse_records(read_data_files(spark, source, part_bytes=10))
+    assert set(rows_of(records, "file_fault", "title_text")) == {("cannot_open", None), (None, "D")}
+
+
 def test_large_packed_files_are_cut_too(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "LARGE_VALUE_BYTES", 10)
     monkeypatch.setattr(large_files, "RECORDS_PER_PART", 2)

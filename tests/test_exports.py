@@ -2,10 +2,10 @@
 
 import pytest
 
+from hireloom.errors import TableNotFoundError
 from hireloom.plans import exports
 from hireloom.plans.duplicates import SINGLE_HIRES, drop_double_entered_hires
 from hireloom.sinks.warehouse import Warehouse
-from hireloom.sources.tables import TableNotFoundError
 from tests import brute_force, odd_rows
 from tests.builders import read_files, read_json_records, write_files, write_tables
 from tests.comparison import in_order, rows_of

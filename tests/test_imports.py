@@ -14,7 +14,7 @@ from hireloom.sources.delivery import read_data_files
 from tests import brute_force, odd_rows
 from tests.builders import hire_lines, write_files, write_packed
 from tests.comparison import in_order, rows_of
-from tests.failures import Stopped, stopping_before_commit
+from tests.failures import Stopped, failing_every_first_attempt, stopping_before_commit
 
 
 def stored_rows(spark, target):
@@ -58,6 +58,12 @@ def test_a_reload_replaces_everything_or_nothing(spark, tmp_path):
     assert stored_rows(spark, target) == expected_rows(new)
 
 
+def test_tasks_that_fail_and_run_again_lose_and_double_nothing(spark, odd_tables, tmp_path):
+    with failing_every_first_attempt():
+        imports.import_csv_folder(spark, odd_tables, str(tmp_path))
+    assert stored_rows(spark, tmp_path) == expected_rows(odd_rows.FILES)
+
+
 def test_an_empty_folder_gives_empty_typed_tables(spark, tmp_path):
     assert imports.import_csv_folder(spark, write_files(tmp_path / "in", {}), str(tmp_path / "out")).isEmpty()
     warehouse = Warehouse(spark, str(tmp_path / "out"))

@@ -13,6 +13,7 @@ from hireloom.operators import skew
 from hireloom.operators.components import connected_components
 from hireloom.operators.gaps import integer_gaps
 from hireloom.operators.history import version_history
+from hireloom.operators.keys import maybe_repeated
 from hireloom.operators.ordering import with_group_position, with_position
 from hireloom.operators.quantiles import exact_time_percentiles
 from hireloom.plans.duplicates import near_duplicates
@@ -53,6 +54,21 @@ def test_keys_beyond_the_broadcast_bound_still_join(spark, monkeypatch):
     assert rows_of(skew.join_skewed(rows, table, ["key"], ["id"], "left")) == expected
 
 
+def test_every_repeated_or_taken_id_is_suspected_and_others_only_beside_a_threefold_one(spark):
+    random = Random(6)
+    ids = [*range(-500, 500), *random.choices(range(-500, 500), k=60), *[-(2**63), 2**63 - 1] * 2, *[2**40] * 3]
+    rows = [("file", place, "a", key) for place, key in enumerate(ids)] + [("other", 1, None, 7), ("other", 2, None, 8)]
+    taken = [("a", 63), ("a", 9000), (None, 8)]
+    records = spark.createDataFrame(rows, "object_key string, record_no long, kind string, id long")
+    found = maybe_repeated(records, ["kind"], spark.createDataFrame(taken, "kind string, id long"))
+
+    uses = Counter([row[2:] for row in rows] + taken)
+    crowded = {key >> 6 for (_, key), count in uses.items() if count > 2}
+    expected = [row for row in rows if uses[row[2:]] > 1 or (row[2] == "a" and row[3] >> 6 in crowded)]
+    assert len(expected) < len(rows) / 3
+    assert rows_of(found, *records.columns, "is_taken") == in_order((*row, row[2:] in taken) for row in expected)
+
+
 def test_positions_overall_and_within_groups(spark):
     random = Random(1)
     rows = [(value, random.choice([1, 1, 2, 3, None])) for value in random.sample(range(5000), 1000)]

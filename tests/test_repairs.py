@@ -5,7 +5,7 @@ import pytest
 from hireloom.plans.repairs import REPAIR_LOG, lost_hire_records, repair_failed_files
 from hireloom.sinks.warehouse import Warehouse
 from tests import brute_force, odd_rows
-from tests.builders import hire_lines, read_files, write_packed
+from tests.builders import hire_lines, read_files, write_files, write_packed
 from tests.comparison import rows_of
 
 SOUND = '1,"Bo, Zoë €",2021-01-01,1,2\n2,Cy,,3,\n'
@@ -87,6 +87,21 @@ def test_a_long_file_is_repaired_whole_and_written_in_parts(spark, tmp_path, mon
     }
 
 
+def test_files_repaired_part_by_part_come_out_as_if_repaired_whole(spark, tmp_path):
+    # In UTF-16, each of these letters has a byte that reads as a line break.
+    text = "id;name\r\n" + "".join(f"{hire_id};č上\u0a15 {hire_id};2021-01-01;1;2\r\n" for hire_id in range(40))
+    files = {f"{encoding}/hired_employees.csv": text.encode(encoding) for encoding in ("utf-8", "utf-16", "utf-16-be")}
+    files["windows/hired_employees.csv"] = (hire_lines(range(3, 30)) + SOUND.replace(", ", "\n")).encode("cp1252")
+    files["open/hired_employees.csv"] = '99,"Di\n' + hire_lines(range(30))
+    source = write_files(tmp_path / "in", files)
+
+    whole = repair_failed_files(spark, source, str(tmp_path / "whole"))
+    in_parts = repair_failed_files(spark, source, str(tmp_path / "in_parts"), part_bytes=13)
+    assert rows_of(in_parts) == rows_of(whole)
+    assert rows_of(whole, "records_rescued") == [(29,), (30,), (40,), (40,), (40,)]
+    assert read_files(tmp_path / "in_parts") == read_files(tmp_path / "whole")
+
+
 def test_lost_hires_load_in_full_after_the_delivery(spark, odd_tables, tmp_path):
     lost = lost_hire_records(spark, odd_tables, str(tmp_path / "again"))
     resent = {f"zz/{key}": content for key, content in read_files(tmp_path / "again").items()}

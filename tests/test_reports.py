@@ -2,7 +2,7 @@
 
 import pytest
 
-from hireloom.operators.hires import UnreadableDateError
+from hireloom.errors import UnreadableDateError
 from hireloom.plans.imports import files_to_departments_above_mean, files_to_quarter_report
 from hireloom.plans.reports import departments_above_mean, hires_by_quarter
 from tests import brute_force
@@ -92,3 +92,13 @@ def test_a_report_never_overwrites(spark, tables, tmp_path):
     with pytest.raises(FileExistsError):
         hires_by_quarter(spark, tables, str(tmp_path / "report"))
     assert (tmp_path / "report/notes.txt").read_text() == "keep"
+
+
+def test_hand_typed_dates_count_only_on_request(spark, tables, tmp_path):
+    typed = ["7/4/2021", " 20210704", "Jul 4, 2021", "2020-12-31 24:00:00", "2021-12-31T24:00:00", "epoch"]
+    write_tables(tmp_path / "tables", hired_employees=[(20 + n, "Pia", text, 6, 1) for n, text in enumerate(typed)])
+    hires_by_quarter(spark, tables, str(tmp_path / "iso"))
+    hires_by_quarter(spark, tables, str(tmp_path / "all"), strict=True, hand_typed=True)
+    archive = {"department": "Archive", "job": "Analyst", "q1": 1, "q2": 0, "q3": 3, "q4": 0}
+    assert read_json_records(tmp_path / "iso") == BY_QUARTER
+    assert read_json_records(tmp_path / "all") == [archive, *BY_QUARTER]

@@ -5,8 +5,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hireloom.errors import TableNotFoundError
 from hireloom.sinks.warehouse import Warehouse
-from hireloom.sources.tables import TableNotFoundError
 from hireloom.streaming import ingestion, ingestion_sql, live_reports, live_reports_sql, monitors, monitors_sql
 from tests import odd_rows
 from tests.builders import hire_lines, write_files, write_tables
