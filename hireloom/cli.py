@@ -16,6 +16,7 @@ from hireloom.plans import (
     audits,
     breakdowns,
     codes,
+    conflicts,
     copies,
     corrections,
     duplicates,
@@ -36,13 +37,32 @@ from hireloom.sources.database import Database, database_at
 from hireloom.streaming import ingestion, live_reports, monitors
 
 _JOB_MODULES = (
-    *(imports, reports, exports, copies, audits, repairs, corrections, quality, duplicates, breakdowns, timelines),
-    *(estimates, forecasts, codes, peer_groups, ingestion, live_reports, monitors, load_steps, report_steps),
+    imports,
+    reports,
+    exports,
+    copies,
+    audits,
+    conflicts,
+    repairs,
+    corrections,
+    quality,
+    duplicates,
+    breakdowns,
+    timelines,
+    estimates,
+    forecasts,
+    codes,
+    peer_groups,
+    ingestion,
+    live_reports,
+    monitors,
+    load_steps,
+    report_steps,
 )
 
 _LOCATIONS = {
     "source": "a folder of CSV files, or one that holds them packed as bucket_objects.parquet",
-    "tables": "a folder of stored tables, or the JDBC URL of a database",
+    "tables": "a folder of stored tables, a JDBC URL, or catalog:DATABASE",
 }
 
 _OPTION_KINDS = {

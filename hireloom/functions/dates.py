@@ -47,6 +47,11 @@ def quarter_index(moment: Column) -> Column:
     return F.year(moment) * 4 + F.quarter(moment) - 1
 
 
+def quarter_end(day: Column) -> Column:
+    """The last day of a day's calendar quarter."""
+    return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
+
+
 def year_and_quarter(index: Column) -> list[Column]:
     """The columns ``hire_year`` and ``hire_quarter`` of a :func:`quarter_index`."""
     return [F.floor(index / 4).cast("int").alias("hire_year"), (index % 4 + 1).alias("hire_quarter")]

@@ -37,12 +37,13 @@ _PLACE = [*_BATCH, "record_no"]
 class Load:
     """A delivery after validation, before anything is written.
 
-    ``records`` holds the typed records. ``lost_batches`` has one row per batch that does not load, with the batch that
-    its file is ``lost_from`` and the ``bad_record`` and ``cause`` behind that. Joining by batch keeps even one huge
-    file evenly spread, and the table is small enough for Spark to broadcast unless very much is lost.
+    ``records`` holds the typed records, and ``contested`` their claims on keys that may occur twice. ``lost_batches``
+    has one row per batch that does not load, with the batch that its file is ``lost_from`` and the ``bad_record`` and
+    ``cause`` behind that. Joining by batch keeps even one huge file evenly spread.
     """
 
     records: DataFrame
+    contested: DataFrame
     lost_batches: DataFrame
     specs: Sequence[TableSpec]
     batch_size: int
@@ -101,7 +102,7 @@ def validate_delivery(
     records = stage_records(files, specs, batch_size, keys_only)
     contested = contested_claims(records, stored_keys(stored, specs) if stored else None)
     stops = settle_claims(stack([contested, _ill_typed(records)]), claims_per_task)
-    return Load(records, _lost_batches(records, stops, batch_size), specs, batch_size)
+    return Load(records, contested, _lost_batches(records, stops, batch_size), specs, batch_size)
 
 
 def validate_files_alone(
@@ -109,9 +110,10 @@ def validate_files_alone(
 ) -> Load:
     """Apply the batch rule to each routed file as if it were the only one. Keys may repeat across files."""
     records = stage_records(files, specs, batch_size)
-    repeats = with_use_no(contested_claims(records, per_file=True), up_to=2).where(F.col("use_no") > 1)
+    contested = contested_claims(records, per_file=True)
+    repeats = with_use_no(contested, up_to=2).where(F.col("use_no") > 1)
     stops = first_per_key(stack([repeats, _ill_typed(records)]), ["object_key"], ["record_no"])
-    return Load(records, _lost_batches(records, stops, batch_size), specs, batch_size)
+    return Load(records, contested, _lost_batches(records, stops, batch_size), specs, batch_size)
 
 
 def _ill_typed(records: DataFrame) -> DataFrame:

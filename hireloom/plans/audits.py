@@ -4,32 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import split_fields, split_records
+from hireloom.functions.dates import quarter_end
 from hireloom.functions.values import differing_fields, looks_like_integer, to_integer
 from hireloom.operators.batch_rule import FILE_STATUSES, validate_delivery
-from hireloom.operators.components import connected_components
-from hireloom.operators.keys import contested_claims, maybe_repeated
+from hireloom.operators.hires import dated
 from hireloom.operators.ordering import with_position
 from hireloom.operators.records import (
     LOAD_ORDER,
     NULL_ID,
     TOO_MANY_FIELDS,
     by_table,
-    count_per_file,
     file_text,
     inspect_files,
     is_malformed,
     is_record,
-    is_well_typed,
     parse_records,
-    stage_records,
     table_width,
     text_of,
     type_records,
-    unique_label,
 )
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, with_group_summary
-from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, TableSpec, merged_columns
+from hireloom.schema import HIRES, HIRING_TABLES, TableSpec
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import open_target
 from hireloom.sources.delivery import data_files_only, read_csv_files, read_data_files, read_objects
@@ -41,7 +37,8 @@ RAW_RECORDS = "raw_records"
 def bucket_manifest(spark: SparkSession, source: str) -> DataFrame:
     """List every object with what an import would do with it, its place in the load order, and the file it copies.
 
-    A file is a copy if an earlier, non-empty file of the same table has the same bytes, judged by SHA-256.
+    A file is a copy if an earlier, non-empty file of the same table has the same bytes, judged by SHA-256. A large file
+    is hashed in parts, and only one short digest per part is gathered.
     """
     loads, size = F.col("table_name").isNotNull(), F.col("size_bytes")
     handling = F.when(loads, "load").when(F.col("stem").isNotNull(), "unknown_table").otherwise("ignored")
@@ -106,33 +103,6 @@ def malformed_fields(spark: SparkSession, source: str) -> DataFrame:
     return records.select(*LOAD_ORDER, findings).where(F.col("problem").isNotNull())
 
 
-def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Find ids that several well-typed records of a table carry. A ``version_count`` of 1 means mere copies."""
-    records = stage_records(read_data_files(spark, source)).where(is_well_typed())
-    suspects, key = maybe_repeated(records, ["table_name"]), ["table_name", "id"]
-    uses = suspects.groupBy(*key, "object_key").agg(F.count("*").alias("uses"), F.min("record_no").alias("record_no"))
-    ids = uses.groupBy(*key).agg(
-        F.sum("uses").alias("record_count"), F.count("*").alias("file_count"), F.min(F.struct(*LOAD_ORDER)).alias("at")
-    )
-    contents = suspects.select("table_name", *merged_columns(HIRING_TABLES)).distinct()
-    versions = contents.groupBy(*key).agg(F.count("*").alias("version_count"))
-    first = [F.col("at")[name].alias(f"first_{name}") for name in LOAD_ORDER]
-    repeated = ids.where(F.col("record_count") > 1).join(versions, key)
-    return repeated.select(*key, "record_count", "file_count", "version_count", *first)
-
-
-def repeated_lookup_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Find department names and job titles that several well-typed records carry, although labels must be unique."""
-    records = type_records(parse_records(read_data_files(spark, source, LOOKUPS), LOOKUPS), LOOKUPS)
-    labelled = records.withColumn("label", unique_label(LOOKUPS)).where(is_well_typed() & F.col("label").isNotNull())
-    counted = labelled.groupBy("table_name", "label").agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("id").alias("id_count"),
-        F.min_by("id", F.struct(*LOAD_ORDER)).alias("first_id"),
-    )
-    return counted.where(F.col("record_count") > 1)
-
-
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each declared column over all records: missing, malformed, distinct and longest field texts."""
 
@@ -168,26 +138,6 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return declared.join(profile, ["table_name", "position"], "left").drop("position").fillna(0, counts)
 
 
-def file_conflict_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the readable files that share ids or labels, directly or through others, and so must be fixed together.
-
-    Each file is linked only to the first file of a shared key, so a key in a million files gives a million edges.
-    """
-    records = stage_records(read_data_files(spark, source), keys_only=True)
-    first_file = F.min("object_key").alias("first_file")
-    shared = with_group_summary(contested_claims(records), ["claim"], first_file, spread_by=LOAD_ORDER, min_size=2)
-    components = connected_components(shared.select("first_file", "object_key").toDF("a", "b"))
-    groups = with_group_summary(components, ["component"], F.min("node").alias("group_key"), spread_by=["node"])
-
-    files = count_per_file(records).where(F.col("file_fault").isNull())
-    return files.join(groups, F.col("object_key") == F.col("node"), "left").select(
-        "object_key",
-        "table_name",
-        F.coalesce("group_key", "object_key").alias("group_key"),
-        F.coalesce(GROUP_SIZE, F.lit(1)).alias("group_size"),
-    )
-
-
 def delivery_scorecard(spark: SparkSession, source: str, depth: int = 2) -> DataFrame:
     """Sum up a trial import per sending folder, ``depth`` levels deep, to show whose files lose the most records."""
     report = validate_delivery(read_csv_files(spark, source), keys_only=True).report()
@@ -200,6 +150,21 @@ def delivery_scorecard(spark: SparkSession, source: str, depth: int = 2) -> Data
     )
 
 
+def quarter_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many of each quarter's hires had been uploaded when it ended, and 30 and 90 days later.
+
+    Only hires that an import would load count. The figures tell how long to wait before a quarter's report is quoted.
+    """
+    hires = dated(validate_delivery(read_data_files(spark, source, [HIRES]), [HIRES]).kept_records())
+    days_late = F.datediff(F.col("last_modified").cast("date"), quarter_end(F.col("hire_day")))
+    return hires.groupBy("hire_year", "hire_quarter").agg(
+        F.count("*").alias("hires"),
+        F.count_if(days_late <= 0).alias("by_quarter_end"),
+        *(F.count_if(days_late <= days).alias(f"within_{days}_days") for days in (30, 90)),
+        F.max("last_modified").alias("last_upload"),
+    )
+
+
 def table_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """The ids that were added, removed or changed between two states of a table, and the columns that changed."""
     both = old.select("id", F.struct(*spec.value_columns).alias("old")).join(

@@ -1,6 +1,6 @@
 """What the audits of a delivery return, in DuckDB SQL."""
 
-from hireloom.plans.common_sql import PARSED_DELIVERY, STORED_ROWS, loaded_delivery, reachable
+from hireloom.plans.common_sql import PARSED_DELIVERY, STORED_ROWS, loaded_delivery, timed
 from hireloom.plans.imports_sql import LOAD_REPORT
 
 BUCKET_MANIFEST = f"""
@@ -44,20 +44,6 @@ MALFORMED_FIELDS = rf"""
         raw_text
     FROM integers WHERE value IS NULL AND (raw_text IS NOT NULL OR column_name = 'id')"""
 
-REPEATED_IDS = f"""
-    WITH {PARSED_DELIVERY}
-    SELECT table_name, id, count(*) AS record_count, count(DISTINCT object_key) AS file_count,
-        count(DISTINCT (name, datetime, department_id, job_id)) AS version_count,
-        min(object_key) AS first_object_key, first(record_no ORDER BY object_key, record_no) AS first_record_no
-    FROM records WHERE fault IS NULL GROUP BY ALL HAVING count(*) > 1"""
-
-REPEATED_LOOKUP_LABELS = f"""
-    WITH {PARSED_DELIVERY}
-    SELECT table_name, name AS label, count(*) AS record_count, count(DISTINCT id) AS id_count,
-        first(id ORDER BY object_key, record_no) AS first_id
-    FROM records WHERE fault IS NULL AND name IS NOT NULL AND table_name <> 'hired_employees'
-    GROUP BY ALL HAVING count(*) > 1"""
-
 RAW_COLUMN_PROFILE = f"""
     WITH {PARSED_DELIVERY},
     declared(table_name, column_name, place) AS (VALUES
@@ -70,15 +56,6 @@ RAW_COLUMN_PROFILE = f"""
         count(DISTINCT cells[place]) AS distinct_count, max(length(cells[place])) AS max_length
     FROM declared LEFT JOIN records USING (table_name) GROUP BY ALL"""
 
-FILE_CONFLICT_GROUPS = f"""
-    WITH RECURSIVE {PARSED_DELIVERY},
-    links AS MATERIALIZED (
-        SELECT x.object_key AS a, y.object_key AS b FROM claims x JOIN claims y USING (claim)
-        UNION SELECT object_key, object_key FROM files WHERE file_fault IS NULL),
-    {reachable("links")}
-    SELECT object_key, table_name, min(origin) AS group_key, count(*) OVER (PARTITION BY min(origin)) AS group_size
-    FROM reach JOIN files ON object_key = node GROUP BY object_key, table_name"""
-
 DELIVERY_SCORECARD = f"""
     SELECT coalesce(array_to_string([name || '/' FOR name IN split(object_key, '/')[:-2][:2]], ''), '') AS folder,
         count(*) AS file_count, count(*) FILTER (status = 'loaded') AS loaded_files,
@@ -88,6 +65,15 @@ DELIVERY_SCORECARD = f"""
         sum(r.rows_read)::BIGINT AS rows_read, sum(r.rows_read - rows_loaded)::BIGINT AS rows_lost
     FROM ({LOAD_REPORT}) r GROUP BY ALL"""
 
+QUARTER_COMPLETENESS = f"""{loaded_delivery()}
+    SELECT hire_year, hire_quarter, count(*) AS hires,
+        count(*) FILTER (last_modified < next_quarter) AS by_quarter_end,
+        count(*) FILTER (last_modified < next_quarter + INTERVAL 30 DAY) AS within_30_days,
+        count(*) FILTER (last_modified < next_quarter + INTERVAL 90 DAY) AS within_90_days,
+        max(last_modified) AS last_upload
+    FROM (SELECT *, date_trunc('quarter', hire_time) + INTERVAL 3 MONTH AS next_quarter FROM {timed("loaded")})
+    WHERE hire_time IS NOT NULL GROUP BY ALL"""
+
 RELOAD_CHANGES = f"""{loaded_delivery()}
     SELECT table_name, id,
         CASE WHEN s.id IS NULL THEN 'added' WHEN l.id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,

@@ -1,4 +1,4 @@
-"""People who were entered more than once under different ids, which the primary key cannot catch."""
+"""People, departments and jobs that were entered more than once under different ids, which no key can catch."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from hireloom.operators.components import connected_components
 from hireloom.operators.hires import dated
 from hireloom.operators.near_names import link_near_names
 from hireloom.operators.runs import with_run_start
-from hireloom.operators.shaping import with_columns_once
+from hireloom.operators.shaping import stack, with_columns_once
 from hireloom.operators.skew import GROUP_SIZE, join_groups, stage_groups, with_group_summary
+from hireloom.plans.quality import lookup_label_variants
+from hireloom.schema import HIRES, LOOKUP_OF
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import open_target
 from hireloom.sources.tables import StoredTables
@@ -78,3 +80,23 @@ def near_duplicates(hires: DataFrame, max_days: int = 7) -> DataFrame:
 def near_duplicate_hire_groups(spark: SparkSession, tables: str, max_days: int = 7) -> DataFrame:
     """Group the hires that are probably one person entered several times, with typing slips and drifting dates."""
     return near_duplicates(StoredTables(spark, tables).hires, max_days)
+
+
+def merge_label_variants(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Merge departments and jobs whose labels differ only in case or spacing, and list the hires that moved.
+
+    Of each set that ``lookup_label_variants`` finds, the row with the most hires stays and takes over the hires of the
+    others. The three tables are written to ``target``, where each such department or job is one report row again.
+    """
+    stored = StoredTables(spark, tables)
+    retired = stage(lookup_label_variants(spark, tables).where(F.col("id") != F.col("main_id")), "variants")
+    hires, lookups, moves = stored.hires, {}, []
+    for column, spec in LOOKUP_OF.items():
+        successors = retired.where(F.col("table_name") == spec.name).select("id", "main_id")
+        lookups[spec.name] = stored.read(spec.name).join(successors, "id", "left_anti")
+        successors = successors.withColumnRenamed("id", column)
+        hires = hires.join(successors, column, "left").withColumn(column, F.coalesce("main_id", column)).drop("main_id")
+        moves.append(stored.hires.join(successors, column).select("id", F.lit(column), column, "main_id"))
+
+    open_target(spark, target).replace({**lookups, HIRES.name: hires.select(*HIRES.columns)})
+    return stack(moved.toDF("id", "column_name", "old_id", "new_id") for moved in moves)

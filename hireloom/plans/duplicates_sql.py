@@ -1,6 +1,7 @@
 """Double and near-duplicate entries, in DuckDB SQL."""
 
 from hireloom.plans.common_sql import TIMED_HIRES, folded, reachable
+from hireloom.plans.quality_sql import LOOKUP_LABEL_VARIANTS
 
 _ENTRIES = f"""
     entries AS (
@@ -27,3 +28,10 @@ NEAR_DUPLICATE_GROUPS = f"""
     {reachable("links")}
     SELECT node AS id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
     FROM reach GROUP BY node"""
+
+HIRES_OF_MERGED_VARIANTS = f"""
+    WITH retired AS (SELECT table_name, id AS old_id, main_id FROM ({LOOKUP_LABEL_VARIANTS}) WHERE id <> main_id)
+    SELECT id, 'department_id' AS column_name, old_id, main_id AS new_id
+    FROM hired_employees JOIN retired ON table_name = 'departments' AND department_id = old_id
+    UNION ALL
+    SELECT id, 'job_id', old_id, main_id FROM hired_employees JOIN retired ON table_name = 'jobs' AND job_id = old_id"""

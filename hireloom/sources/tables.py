@@ -3,6 +3,8 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.errors import TableNotFoundError
 from hireloom.locations import Location, join_path
@@ -10,6 +12,8 @@ from hireloom.schema import DECLARED_SCHEMAS, DEPARTMENTS, FEED_TABLE, HIRES, JO
 from hireloom.sinks.warehouse import Warehouse
 from hireloom.sources.database import JDBC_PREFIX, database_at, read_database_table
 
+CATALOG_PREFIX = "catalog:"
+
 _SUFFIX = ".parquet"
 
 
@@ -23,8 +27,20 @@ def plain_table_names(spark: SparkSession, folder: str) -> set[str]:
     return {child.removesuffix(_SUFFIX) for child in Location(spark, folder).child_names() if child.endswith(_SUFFIX)}
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The table with exactly this name in a database of the session's catalog, which by itself would ignore case."""
+    listed = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [database]).where(~F.col("isTemporary"))
+    if name not in (existing := {row.tableName for row in listed.collect()}):
+        raise TableNotFoundError(name, existing)
+    return spark.table(f"{database}.`{name}`")
+
+
 class StoredTables:
-    """The tables at a JDBC URL, or in a folder: those that jobs committed there, and any ``<name>.parquet``."""
+    """The tables at one location.
+
+    That is a JDBC URL, ``catalog:`` and the name of a database, or a folder. A folder holds the tables that jobs
+    committed there, and any ``<name>.parquet`` file or directory.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -34,8 +50,9 @@ class StoredTables:
         """All rows and columns of a table. The name is checked before it enters a path or a statement."""
         spark, location, declared = self._spark, self._location, DECLARED_SCHEMAS.get(name)
         if location.startswith(JDBC_PREFIX):
-            rows = read_database_table(spark, database_at(location), name)
-            return rows.to(declared) if declared else rows
+            return _conform(read_database_table(spark, database_at(location), name), declared)
+        if location.startswith(CATALOG_PREFIX):
+            return _conform(read_catalog_table(spark, location.removeprefix(CATALOG_PREFIX), name), declared)
         if name in self._warehouse.names:
             return self._warehouse.read(name)
         if name not in self._plain_names:
@@ -65,3 +82,8 @@ class StoredTables:
     @cached_property
     def feed(self) -> DataFrame:
         return self.read(FEED_TABLE)
+
+
+def _conform(rows: DataFrame, declared: StructType | None) -> DataFrame:
+    """Widen the types of a table that another system made, such as 32-bit ids, to the declared ones."""
+    return rows.to(declared) if declared else rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.dates import quarter_end
 from hireloom.operators.hires import dated, flag_known, with_hire_time
 from hireloom.schema import FEED_TABLE
 from hireloom.sinks.warehouse import Append, open_target
@@ -45,8 +46,7 @@ def stream_closed_quarter_alerts(
     spark: SparkSession, tables: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Append one alert to ``closed_quarter_alerts`` per message whose quarter had ended when it was received."""
-    quarter_end = F.last_day(F.add_months(F.trunc("hire_day", "quarter"), 2))
-    days_late = F.datediff(F.col("received_at").cast("date"), quarter_end).alias("days_late")
+    days_late = F.datediff(F.col("received_at").cast("date"), quarter_end(F.col("hire_day"))).alias("days_late")
     messages = dated(read_stream(spark, tables, FEED_TABLE))
     late = messages.select("message_id", "id", "hire_year", "hire_quarter", days_late).where(F.col("days_late") > 0)
     alerts = once_per(late, "message_id")

@@ -4,7 +4,8 @@ import pytest
 
 from hireloom.errors import TableNotFoundError
 from hireloom.plans import exports
-from hireloom.plans.duplicates import SINGLE_HIRES, drop_double_entered_hires
+from hireloom.plans.duplicates import SINGLE_HIRES, drop_double_entered_hires, merge_label_variants
+from hireloom.plans.quality import lookup_label_variants, report_reconciliation
 from hireloom.sinks.warehouse import Warehouse
 from tests import brute_force, odd_rows
 from tests.builders import read_files, read_json_records, write_files, write_tables
@@ -64,3 +65,9 @@ def test_remaining_hires_are_written_unchanged(spark, odd_tables, tmp_path):
     remaining = rows_of(Warehouse(spark, str(tmp_path)).read(SINGLE_HIRES))
     assert removed
     assert remaining == in_order(row for row in odd_rows.hires() if row[0] not in removed)
+
+
+def test_merged_tables_have_no_variants_left_and_count_the_same_hires(spark, odd_tables, tmp_path):
+    merge_label_variants(spark, odd_tables, str(tmp_path))
+    assert lookup_label_variants(spark, str(tmp_path)).isEmpty()
+    assert rows_of(report_reconciliation(spark, str(tmp_path))) == rows_of(report_reconciliation(spark, odd_tables))

@@ -1,8 +1,10 @@
 """The standing reports on a hand-checked set of hires. The people are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from hireloom.errors import UnreadableDateError
+from hireloom.errors import TableNotFoundError, UnreadableDateError
+from hireloom.plans.copies import scan_table
 from hireloom.plans.imports import files_to_departments_above_mean, files_to_quarter_report
 from hireloom.plans.reports import departments_above_mean, hires_by_quarter
 from tests import brute_force
@@ -102,3 +104,14 @@ def test_hand_typed_dates_count_only_on_request(spark, tables, tmp_path):
     archive = {"department": "Archive", "job": "Analyst", "q1": 1, "q2": 0, "q3": 3, "q4": 0}
     assert read_json_records(tmp_path / "iso") == BY_QUARTER
     assert read_json_records(tmp_path / "all") == [archive, *BY_QUARTER]
+
+
+def test_tables_can_come_from_the_sessions_catalog(spark, tables, tmp_path):
+    spark.sql("CREATE DATABASE hiring")
+    for name in ("departments", "jobs", "hired_employees"):
+        scan_table(spark, tables, name).withColumn("id", F.col("id").cast("int")).write.saveAsTable(f"hiring.{name}")
+    hires_by_quarter(spark, "catalog:hiring", str(tmp_path / "report"))
+    assert read_json_records(tmp_path / "report") == BY_QUARTER
+    assert scan_table(spark, "catalog:hiring", "jobs").dtypes == [("id", "bigint"), ("title", "string")]
+    with pytest.raises(TableNotFoundError):
+        scan_table(spark, "catalog:hiring", "JOBS")
