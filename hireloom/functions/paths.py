@@ -11,7 +11,11 @@ def is_csv(object_key: Column) -> Column:
     return object_key.endswith(CSV_SUFFIX)
 
 
+def file_name(object_key: Column) -> Column:
+    """The key's last path segment."""
+    return F.substring_index(object_key, "/", -1)
+
+
 def csv_stem(object_key: Column) -> Column:
     """The file name with every ``.csv`` removed; null for a key that does not end in ``.csv``."""
-    file_name = F.substring_index(object_key, "/", -1)
-    return F.when(is_csv(object_key), F.replace(file_name, F.lit(CSV_SUFFIX)))
+    return F.when(is_csv(object_key), F.replace(file_name(object_key), F.lit(CSV_SUFFIX)))

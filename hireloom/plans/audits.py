@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import split_fields, split_records
 from hireloom.functions.dates import quarter_end
+from hireloom.functions.paths import CSV_SUFFIX, file_name
 from hireloom.functions.values import differing_fields, looks_like_integer, to_integer
 from hireloom.operators.batch_rule import FILE_STATUSES, validate_delivery
 from hireloom.operators.hires import dated
@@ -57,6 +58,25 @@ def bucket_manifest(spark: SparkSession, source: str) -> DataFrame:
     return stack([placed, objects.where(~loads)]).drop("digest", "original", GROUP_SIZE)
 
 
+def misnamed_files(spark: SparkSession, source: str) -> DataFrame:
+    """Find the objects that an import passes over although their name nearly spells a table, and the name that would.
+
+    Case, endings and everything but letters are ignored, as in ``Jobs (2).CSV``, and one more slip is allowed.
+    """
+
+    def letters(name: Column) -> Column:
+        return F.regexp_replace(F.lower(F.substring_index(name, ".", 1)), "[^a-z]", "")
+
+    key = F.col("object_key")
+    slips = {spec.name: F.levenshtein(letters(file_name(key)), letters(F.lit(spec.name))) for spec in HIRING_TABLES}
+    meant = F.coalesce(*(F.when(count <= 1, name) for name, count in slips.items()))
+    folder = F.left(key, F.length(key) - F.length(file_name(key)))
+    passed_over = list_objects(spark, source).where(F.col("table_name").isNull() & meant.isNotNull())
+    return passed_over.select(
+        "object_key", meant.alias("table_name"), F.concat(folder, meant, F.lit(CSV_SUFFIX)).alias("suggested_key")
+    )
+
+
 def land_csv_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Parse all readable data files into the table ``raw_records``, unchecked, each record with its file and place."""
     records = parse_records(read_data_files(spark, source)).where(is_record())

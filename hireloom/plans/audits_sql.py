@@ -15,6 +15,15 @@ BUCKET_MANIFEST = f"""
             nullif(min(object_key) OVER (PARTITION BY table_name, content), object_key), NULL) AS copy_of
     FROM objects"""
 
+MISNAMED_FILES = f"""
+    WITH {PARSED_DELIVERY},
+    passed_over AS (
+        SELECT object_key, regexp_replace(lower(split(split(object_key, '/')[-1], '.')[1]), '[^a-z]', '', 'g') AS word
+        FROM objects WHERE table_name IS NULL)
+    SELECT object_key, table_name, regexp_replace(object_key, '[^/]*$', table_name || '.csv') AS suggested_key
+    FROM passed_over JOIN unnest(['departments', 'jobs', 'hired_employees']) names(table_name)
+        ON levenshtein(word, replace(table_name, '_', '')) <= 1"""
+
 RAW_RECORDS = f"""
     WITH {PARSED_DELIVERY}
     SELECT object_key, record_no, batch_no, table_name,

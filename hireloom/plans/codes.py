@@ -4,8 +4,6 @@ Both are count models. Training is one aggregation, scoring works on distinct co
 rerun gives the same result.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,19 +11,16 @@ from hireloom.functions.dates import quarter_index
 from hireloom.operators.hires import count_hires, flag_known, known, with_hire_time
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe, stage_groups
-from hireloom.scratch import checkpoint, stage
+from hireloom.scratch import checkpoint, stage, stage_measured
 from hireloom.session import shuffle_width
 from hireloom.sources.tables import StoredTables
 
 # A department's own calendar weighs as much as the company's once it has this many hires.
 CALENDAR_PRIOR_HIRES = 200
+# Seasons and luck easily make a quarter four times rarer than chance, so a date is only suspect beyond that.
+DATE_ALLOWANCE_BITS = 2
 
 _CELL = ["department_id", "job_id", "quarter"]
-_PAIRS = {
-    "department_and_job": ("department_id", "job_id"),
-    "department_and_date": ("department_id", "quarter"),
-    "job_and_date": ("job_id", "quarter"),
-}
 
 
 def _with_quarter(hires: DataFrame) -> DataFrame:
@@ -87,49 +82,59 @@ def predict_missing_departments(spark: SparkSession, tables: str, hold_out_every
     return predicted.select("id", row_kind, "department_id", "predicted_department_id", "confidence")
 
 
-def _pair_surprise(cells: DataFrame, first: str, second: str, name: str) -> DataFrame:
-    """Per pair of values: by how many bits it is rarer among the *other* hires than chance would have it."""
-    complete = cells.dropna(subset=[first, second])
-    pairs = _margin(complete, first, second, name="together")
-    others = [F.sum("together").over(Window.partitionBy(column)) - 1 for column in (first, second)]
-    expected = others[0] / complete.agg(F.sum(GROUP_SIZE)).scalar() * others[1]
-    return pairs.select(first, second, F.log2((expected + 1) / F.col("together")).alias(name))
+def _with_surprise(rows: DataFrame, cells: DataFrame, hires: int, pair: list[str], name: str) -> DataFrame:
+    """Add by how many bits a row's pair of values is rarer among the *other* hires than chance would have it."""
+    first, second = (F.sum("together").over(Window.partitionBy(column)) - 1 for column in pair)
+    bits = F.log2((first / hires * second + 1) / F.col("together"))
+    return join_null_safe(rows, _margin(cells, *pair, name="together").select(*pair, bits.alias(name)), pair)
 
 
-def _commonest(posts: DataFrame, given: str, column: str) -> DataFrame:
-    return posts.groupBy(given).agg(F.min_by(column, F.struct(-F.col("hires"), column)).alias(f"usual_{column}"))
+def _with_usual_codes(cells: DataFrame) -> DataFrame:
+    """Add the department that hires most for each row's job, and the job that its department hires for most."""
+    posts = _margin(cells, "department_id", "job_id", name="hires")
+    for given, column in (("job_id", "department_id"), ("department_id", "job_id")):
+        commonest = F.min_by(column, F.struct(-F.col("hires"), column)).alias(f"usual_{column}")
+        cells = cells.join(posts.groupBy(given).agg(commonest), given)
+    return cells
+
+
+def _score_cells(counts: DataFrame) -> DataFrame:
+    """Give each counted combination of department, job and quarter its ``surprise`` and its ``least_usual`` pair."""
+    cells, hires = stage_measured(_with_usual_codes(stage(counts, "counts")), "cells", F.sum(GROUP_SIZE))
+    pairs = {
+        "own_codes": ["department_id", "job_id"],
+        "usual_codes": ["usual_department_id", "usual_job_id"],
+        "department_and_date": ["department_id", "quarter"],
+        "job_and_date": ["job_id", "quarter"],
+    }
+    scored = cells
+    for name, pair in pairs.items():
+        scored = _with_surprise(scored, cells, hires or 1, pair, name)
+
+    evidence = {name: F.col(name) - DATE_ALLOWANCE_BITS for name in ("department_and_date", "job_and_date")}
+    evidence["department_and_job"] = F.col("own_codes") + F.col("usual_codes")
+    worst = F.greatest(*(F.struct(bits.alias("bits"), F.lit(name).alias("pair")) for name, bits in evidence.items()))
+    surprise = sum(F.greatest(bits, F.lit(0.0)) for bits in evidence.values())
+    return scored.withColumns({"surprise": surprise, "least_usual": worst.getField("pair")})
 
 
 def flag_miscoded_hires(spark: SparkSession, tables: str, top: int = 1000) -> DataFrame:
     """Rank the ``top`` hires whose department, job and date go together least, and so likely have a wrong code.
 
     Each pair of the three is compared with how often chance would bring it about. ``surprise`` adds up the bits by
-    which the pairs fall short, so a job that is merely rare is not suspect. ``least_usual`` names the worst pair; the
-    job's usual department and the department's usual job are the likeliest corrections. Null and unknown codes need no
-    model: ``orphan_references`` and ``report_reconciliation`` find those.
+    which the pairs fall short, so a job that is merely rare is not suspect. One department and one job have few hires
+    to judge by, so departments with the same usual job are also judged together, against jobs with the same usual
+    department. ``least_usual`` names the worst pair, and the two usual codes are the likeliest corrections.
+
+    Null and unknown codes need no model: ``orphan_references`` and ``report_reconciliation`` find those.
     """
     stored = StoredTables(spark, tables)
     hires = _with_quarter(stored.hires)
-    counts = count_hires(hires, *_CELL, name=GROUP_SIZE)
-    cells = stage(known(counts, department_id=stored.departments, job_id=stored.jobs), "cells")
-
-    def with_surprise(scored: DataFrame, name: str) -> DataFrame:
-        return scored.join(_pair_surprise(cells, *_PAIRS[name], name), list(_PAIRS[name]), "left")
+    counts = known(count_hires(hires, *_CELL, name=GROUP_SIZE), department_id=stored.departments, job_id=stored.jobs)
 
-    posts = _margin(cells, "department_id", "job_id", name="hires")
-    worst = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("pair")) for name in _PAIRS))
-    order = [F.desc("surprise"), *_CELL]
     # Every cell holds a hire, so the top hires are all in the top cells.
-    suspect_cells = (
-        reduce(with_surprise, _PAIRS, cells)
-        .withColumn("surprise", sum(F.greatest(name, F.lit(0.0)) for name in _PAIRS))
-        .where(F.col("surprise") > 0)
-        .withColumn("least_usual", worst.getField("pair"))
-        .join(_commonest(posts, "job_id", "department_id"), "job_id")
-        .join(_commonest(posts, "department_id", "job_id"), "department_id")
-        .orderBy(*order)
-        .limit(top)
-    )
+    order = [F.desc("surprise"), *_CELL]
+    suspect_cells = _score_cells(counts).where(F.col("surprise") > 0).orderBy(*order).limit(top)
     suspects = join_null_safe(hires, F.broadcast(suspect_cells), _CELL).orderBy(*order, "id").limit(top)
     return suspects.select(
         F.row_number().over(Window.orderBy(*order, "id")).alias("suspect_rank"),

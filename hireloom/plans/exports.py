@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.locations import join_path, require_unused
-from hireloom.operators.hires import dated, drop_reason, flag_known, known, with_hire_time, with_labels
+from hireloom.operators.hires import (
+    count_by_quarter,
+    dated,
+    drop_reason,
+    flag_known,
+    known,
+    with_hire_time,
+    with_labels,
+)
 from hireloom.operators.ordering import with_group_position, with_position
 from hireloom.operators.records import is_record, parse_records, type_records
 from hireloom.operators.shaping import stack
-from hireloom.schema import HIRES, HIRING_TABLES
+from hireloom.plans.reports import in_label_order, publish_report
+from hireloom.schema import HIRES, HIRING_TABLES, REPORT_YEAR
 from hireloom.scratch import output_path, scratch_path
 from hireloom.session import run_together
 from hireloom.sinks.csv_files import RECORDS_PER_FILE, write_data_files
@@ -92,6 +101,13 @@ def publish_hire_facts(spark: SparkSession, tables: str, target: str | None = No
     return warehouse.read(HIRE_FACTS).select(*columns)
 
 
+def facts_by_quarter(spark: SparkSession, tables: str, output: str | None = None, year: int = REPORT_YEAR) -> DataFrame:
+    """Write the report of ``hires_by_quarter`` from the published ``hire_facts``, reading one year's files alone."""
+    folder = output_path(spark, output, "hires_by_quarter")
+    facts = StoredTables(spark, tables).read(HIRE_FACTS).where(F.col("hire_year") == year)
+    return publish_report(in_label_order(count_by_quarter(facts, "department", "job")), folder)
+
+
 def seniority_roster(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the dated hires of known departments as JSON records, from the longest-serving on.
 

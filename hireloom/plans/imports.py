@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import wall_clock
-from hireloom.operators.batch_rule import validate_delivery
+from hireloom.operators.batch_rule import Load, validate_delivery
 from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
 from hireloom.operators.records import is_well_typed, parse_records, split_by_table, text_of, type_records, unique_label
 from hireloom.operators.shaping import stack
 from hireloom.plans.reports import ROW_POSITION, departments_above_mean, hires_by_quarter
 from hireloom.schema import BATCH_SIZE, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
-from hireloom.scratch import output_path, stage, stage_measured
+from hireloom.scratch import output_path, scratch_scope, stage, stage_measured
 from hireloom.sinks.database import replace_database_tables
 from hireloom.sinks.warehouse import Append, Replace, Warehouse, open_target
 from hireloom.sources.database import Database, embedded_database
@@ -37,9 +37,14 @@ def reload_tables(
     warehouse: Warehouse, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, batch_size: int = BATCH_SIZE
 ) -> None:
     """Replace every declared table, and the table ``load_report``, from a delivery in one commit."""
-    load = validate_delivery(read_csv_files(warehouse.spark, source, specs), specs, batch_size=batch_size)
-    tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(1))}
-    warehouse.commit({name: Replace(rows) for name, rows in tables.items()}, {_RUN: 1})
+    with scratch_scope(warehouse.spark):
+        load = validate_delivery(read_csv_files(warehouse.spark, source, specs), specs, batch_size=batch_size)
+        _commit_load(warehouse, load, Replace, run_no=1)
+
+
+def _commit_load(warehouse: Warehouse, load: Load, change: type[Replace | Append], run_no: int) -> None:
+    tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(run_no))}
+    warehouse.commit({name: change(rows) for name, rows in tables.items()}, {_RUN: run_no})
 
 
 def import_csv_folder(
@@ -115,15 +120,14 @@ def import_into_database(
     with their primary keys; the log is kept in ``target`` as ``batch_log``. Without ``database``, a local session uses
     an embedded one.
     """
-    database = database or embedded_database(spark)
-    kept = validate_delivery(read_data_files(spark, source), batch_size=batch_size).kept_records()
-    replace_database_tables(database, split_by_table(kept), batch_size)
-
-    batches = kept.groupBy("object_key", "batch_no", "table_name").agg(
-        F.count("*").alias("rows_inserted"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
-    )
-    warehouse = open_target(spark, target)
-    warehouse.replace({BATCH_LOG: batches})
+    database, warehouse = database or embedded_database(spark), open_target(spark, target)
+    with scratch_scope(spark):
+        kept = validate_delivery(read_data_files(spark, source), batch_size=batch_size).kept_records()
+        replace_database_tables(database, split_by_table(kept), batch_size)
+        batches = kept.groupBy("object_key", "batch_no", "table_name").agg(
+            F.count("*").alias("rows_inserted"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
+        )
+        warehouse.replace({BATCH_LOG: batches})
     return warehouse.read(BATCH_LOG)
 
 
@@ -173,11 +177,10 @@ def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetim
         recent = objects.where(F.col("last_modified") >= F.lit(since).cast("timestamp_ntz"))
         return recent.join(waiting, "object_key", "left_semi")
 
-    files = read_objects(spark, source, select=only_new)
     stored = {spec.name: warehouse.read(spec.name) for spec in HIRING_TABLES if spec.name in warehouse.names}
-    load = validate_delivery(files, stored=stored)
-    tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(run_no))}
-    warehouse.commit({name: Append(rows) for name, rows in tables.items()}, {_RUN: run_no})
+    with scratch_scope(spark):
+        load = validate_delivery(read_objects(spark, source, select=only_new), stored=stored)
+        _commit_load(warehouse, load, Append, run_no)
 
 
 def import_new_files(

@@ -6,7 +6,6 @@ Each job stops at one step of :mod:`hireloom.plans.reports` and uses the same op
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.text import dictionary_order
 from hireloom.operators.hires import (
     above_mean,
     count_by_quarter,
@@ -19,8 +18,7 @@ from hireloom.operators.hires import (
     with_hire_time,
     with_labels,
 )
-from hireloom.operators.ordering import with_position
-from hireloom.plans.reports import ROW_POSITION, department_totals, largest_first
+from hireloom.plans.reports import department_totals, in_label_order, largest_first
 from hireloom.schema import HIRES, REPORT_YEAR
 from hireloom.sources.tables import StoredTables
 
@@ -76,8 +74,7 @@ def posts_in_report_order(spark: SparkSession, tables: str) -> DataFrame:
     """List every department and job that ever had a hire together, in the quarterly report's order."""
     stored = StoredTables(spark, tables)
     posts = with_labels(count_hires(stored.hires, "department_id", "job_id"), stored.departments, stored.jobs)
-    by_label = posts.groupBy("department", "job").agg(F.sum("hires").alias("hires"))
-    return with_position(by_label, dictionary_order("department", "job"), ROW_POSITION)
+    return in_label_order(posts.groupBy("department", "job").agg(F.sum("hires").alias("hires")))
 
 
 def hires_per_department(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:

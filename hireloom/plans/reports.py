@@ -33,10 +33,9 @@ def quarter_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame, ye
     return with_labels(by_id, departments, jobs).groupBy("department", "job").agg(*quarter_sums())
 
 
-def quarter_report(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """:func:`quarter_counts`, sorted and numbered by department and job in dictionary order, nulls last."""
-    counts = quarter_counts(hires, departments, jobs, year)
-    return with_position(counts, dictionary_order("department", "job"), ROW_POSITION)
+def in_label_order(rows: DataFrame) -> DataFrame:
+    """Rows sorted and numbered by ``department`` and ``job`` in dictionary order, nulls last."""
+    return with_position(rows, dictionary_order("department", "job"), ROW_POSITION)
 
 
 def department_totals(hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -78,7 +77,7 @@ def hires_by_quarter(
     folder = output_path(spark, output, "hires_by_quarter")
     stored = StoredTables(spark, tables)
     hires = checked_dates(stored.hires, strict, hand_typed)
-    return publish_report(quarter_report(hires, stored.departments, stored.jobs, year), folder)
+    return publish_report(in_label_order(quarter_counts(hires, stored.departments, stored.jobs, year)), folder)
 
 
 def departments_above_mean(

@@ -44,7 +44,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what is staged inside the block as soon as the block ends. Long-running streams need this."""
+    """Free what is staged inside the block as soon as the block ends. No frame made there may be used later."""
     with Location(spark, _application_folder(spark)).temporary_child("scope") as folder:
         outer = _scope_folder.set(folder)
         try:

@@ -6,6 +6,7 @@ from hireloom.errors import TableNotFoundError
 from hireloom.plans import exports
 from hireloom.plans.duplicates import SINGLE_HIRES, drop_double_entered_hires, merge_label_variants
 from hireloom.plans.quality import lookup_label_variants, report_reconciliation
+from hireloom.plans.reports import hires_by_quarter
 from hireloom.sinks.warehouse import Warehouse
 from tests import brute_force, odd_rows
 from tests.builders import read_files, read_json_records, write_files, write_tables
@@ -50,6 +51,7 @@ def test_facts_and_set_aside_hires_add_up_also_after_a_rerun(spark, odd_tables,
     assert in_order(rows_of(facts, "id") + rows_of(set_aside, "id")) == in_order(row[:1] for row in odd_rows.hires())
     assert set_aside.select("reason").dropna().distinct().count() == 6
     assert all("/hire_year=" in file for file in facts.inputFiles())
+    assert exports.facts_by_quarter(spark, str(tmp_path)).collect() == hires_by_quarter(spark, odd_tables).collect()
 
 
 @pytest.mark.usefixtures("as_on_large_data")

@@ -99,17 +99,35 @@ def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     assert rows_of(predict_missing_departments(spark, tables)) == [(5, "test", 1, None, 0), (6, "fill", None, None, 0)]
 
 
-def test_planted_wrong_codes_are_ranked_first(spark, tmp_path):
+def test_planted_wrong_codes_are_the_only_suspects(spark, tmp_path):
     planted = [(10_000 + place, "Bo", "2021-06-01", place, (place + 1) % 3 * 5) for place in range(8)]
     rare_but_right = [(20_000, "Cy", "2021-06-01", 1, 99)]
     tables = company(tmp_path, hires_in_three_trades(4000) + planted + rare_but_right)
     suspects = flag_miscoded_hires(spark, tables, top=20).collect()
 
-    assert [row.suspect_rank for row in suspects] == list(range(1, 21))
-    assert {row.id for row in suspects[:8]} == {hire[0] for hire in planted}
-    assert all(row.least_usual == "department_and_job" for row in suspects[:8])
-    assert all(row.usual_department_id % 3 == row.job_id // 5 for row in suspects[:8])
-    assert 20_000 not in {row.id for row in suspects}
+    assert [row.suspect_rank for row in suspects] == list(range(1, 9))
+    assert {row.id for row in suspects} == {hire[0] for hire in planted}
+    assert all(row.least_usual == "department_and_job" for row in suspects)
+    assert all(row.usual_department_id % 3 == row.job_id // 5 for row in suspects)
+    assert flag_miscoded_hires(spark, tables, top=3).collect() == suspects[:3]
+
+
+def test_a_hire_dated_after_its_department_closed_is_suspected(spark, tmp_path):
+    closed = [(10_000 + place, "Bo", "2018-05-01" if place else "2021-05-01", 50, 50) for place in range(400)]
+    suspects = flag_miscoded_hires(spark, company(tmp_path, hires_in_three_trades(4000) + closed)).collect()
+    assert [(row.id, row.least_usual.endswith("_date")) for row in suspects] == [(10_000, True)]
+
+
+def test_most_codes_swapped_in_the_sample_tables_are_among_the_top_twentieth(spark, sample_tables, tmp_path):
+    random = Random(2)
+    tables = {name: run_sql(sample_tables, f"FROM {name}")[1] for name in ("departments", "jobs", "hired_employees")}
+    hires = tables["hired_employees"]
+    swapped = random.sample(range(len(hires)), 200)
+    for place in swapped:
+        code = random.choice([3, 4])
+        hires[place] = (*hires[place][:code], random.choice(hires)[code], *hires[place][code + 1 :])
+    suspects = flag_miscoded_hires(spark, write_tables(tmp_path, **tables), top=len(hires) // 20)
+    assert len({row.id for row in suspects.collect()} & {hires[place][0] for place in swapped}) > 120
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"], indirect=True)
