@@ -80,14 +80,11 @@ def salvage_records(parts: DataFrame) -> DataFrame:
         .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
         .drop("records", "records_before", "index")
         .repartition("object_key", F.floor(F.col("record_no") / BATCH_SIZE))
-        .withColumns(
-            {
-                "closed": _by_delimiter(lambda sign: quotes_are_closed(record, sign)),
-                "fields": _by_delimiter(lambda sign: split_fields(record, sign)),
-            }
-        )
     )
-    diagnosed = with_columns_once(records, {"defect": by_table(HIRING_TABLES, _defect)})
+    closed = _by_delimiter(lambda sign: quotes_are_closed(record, sign))
+    fields = _by_delimiter(lambda sign: split_fields(record, sign))
+    split = with_columns_once(records, {"closed": closed, "fields": fields})
+    diagnosed = with_columns_once(split, {"defect": by_table(HIRING_TABLES, _defect)})
     return diagnosed.withColumn("fields", by_table(HIRING_TABLES, _mended)).drop("closed")
 
 

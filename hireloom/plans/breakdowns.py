@@ -85,6 +85,8 @@ def similar_departments(spark: SparkSession, tables: str) -> DataFrame:
     hires = F.col("hires").cast("double")
     length = F.sqrt(F.sum(hires * hires).over(Window.partitionBy("department_id")))
     unit = job_mix(StoredTables(spark, tables)).select("job_id", "department_id", (hires / length).alias("weight"))
+    # Few rows fan out into many pairs, so they are dealt out by count and not by size.
+    unit = unit.repartition(spark.sparkContext.defaultParallelism, "job_id")
     side_a, side_b = (unit.toDF("job_id", f"department_{side}", f"weight_{side}") for side in "ab")
     cosine = F.least(F.sum(F.col("weight_a") * F.col("weight_b")), F.lit(1.0))
     return (

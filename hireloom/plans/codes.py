@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import quarter_index
 from hireloom.operators.hires import count_hires, flag_known, known, with_hire_time
+from hireloom.operators.ordering import with_position
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe, stage_groups
 from hireloom.scratch import checkpoint, stage, stage_measured
@@ -136,7 +137,5 @@ def flag_miscoded_hires(spark: SparkSession, tables: str, top: int = 1000) -> Da
     order = [F.desc("surprise"), *_CELL]
     suspect_cells = _score_cells(counts).where(F.col("surprise") > 0).orderBy(*order).limit(top)
     suspects = join_null_safe(hires, F.broadcast(suspect_cells), _CELL).orderBy(*order, "id").limit(top)
-    return suspects.select(
-        F.row_number().over(Window.orderBy(*order, "id")).alias("suspect_rank"),
-        *("id", "department_id", "job_id", "surprise", "least_usual", "usual_department_id", "usual_job_id"),
-    )
+    shown = ["id", "department_id", "job_id", "surprise", "least_usual", "usual_department_id", "usual_job_id"]
+    return with_position(suspects, [*order, "id"], "suspect_rank").select("suspect_rank", *shown)

@@ -15,6 +15,7 @@ from hireloom.operators.records import (
     type_records,
     unique_label,
 )
+from hireloom.operators.shaping import with_columns_once
 from hireloom.operators.skew import GROUP_SIZE, join_skewed, with_group_summary
 from hireloom.schema import HIRING_TABLES, LOOKUPS, merged_columns
 from hireloom.scratch import stage
@@ -38,8 +39,9 @@ def repeated_ids(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_lookup_labels(spark: SparkSession, source: str) -> DataFrame:
     """Find department names and job titles that several well-typed records carry, although labels must be unique."""
-    records = type_records(parse_records(read_data_files(spark, source, LOOKUPS), LOOKUPS), LOOKUPS)
-    labelled = records.withColumn("label", unique_label(LOOKUPS)).where(is_well_typed() & F.col("label").isNotNull())
+    parsed = parse_records(read_data_files(spark, source, LOOKUPS), LOOKUPS)
+    records = type_records(parsed, LOOKUPS).where(is_well_typed())
+    labelled = with_columns_once(records, {"label": unique_label(LOOKUPS)}).dropna(subset="label")
     counted = labelled.groupBy("table_name", "label").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("id").alias("id_count"),

@@ -4,14 +4,15 @@
 and validated before the target is touched, so a source that cannot be read leaves the old tables as they were.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.dates import wall_clock
-from hireloom.operators.batch_rule import Load, validate_delivery
+from hireloom.operators.batch_rule import FILE_STATUSES, Load, validate_delivery
 from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
 from hireloom.operators.records import is_well_typed, parse_records, split_by_table, text_of, type_records, unique_label
 from hireloom.operators.shaping import stack
@@ -32,6 +33,8 @@ BACKFILL_UNTIL = datetime(REPORT_YEAR + 1, 1, 1)
 
 _RUN = "import_run"
 
+_log = logging.getLogger(__name__)
+
 
 def reload_tables(
     warehouse: Warehouse, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, batch_size: int = BATCH_SIZE
@@ -43,8 +46,13 @@ def reload_tables(
 
 
 def _commit_load(warehouse: Warehouse, load: Load, change: type[Replace | Append], run_no: int) -> None:
-    tables = {**load.tables(), LOAD_REPORT: load.report().withColumn("run_no", F.lit(run_no))}
+    outcome = Observation()
+    totals = [F.count_if(F.col("status") == status).alias(f"{status}_files") for status in FILE_STATUSES]
+    totals += [F.sum(name).alias(name) for name in ("rows_read", "rows_loaded")]
+    report = load.report().withColumn("run_no", F.lit(run_no)).observe(outcome, *totals)
+    tables = {**load.tables(), LOAD_REPORT: report}
     warehouse.commit({name: change(rows) for name, rows in tables.items()}, {_RUN: run_no})
+    _log.info("import run %d: %s", run_no, outcome.get)
 
 
 def import_csv_folder(

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hireloom import scratch
+from hireloom.plans.copies import superseded_folders
 from hireloom.sinks import warehouse as warehouse_module
 from hireloom.sinks.warehouse import Append, Replace, Upsert, Warehouse
 from tests.comparison import rows_of
@@ -43,7 +44,7 @@ def test_many_changes_are_merged_into_few_folders(warehouse, frame, monkeypatch)
     assert rows_of(upserted) == [(None, "7"), *((turn, "once") for turn in range(8))]
     assert appended.count() == 16
     in_use = {Path(file).parent.name for file in upserted.inputFiles() + appended.inputFiles()}
-    superseded = {Path(folder).name for folder in warehouse.superseded_folders()}
+    superseded = {Path(row.folder).name for row in superseded_folders(warehouse.spark, warehouse.root).collect()}
     assert (len(in_use), len(superseded), in_use & superseded) == (8, 8, set())
 
 
