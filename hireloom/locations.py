@@ -28,6 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -16,10 +16,15 @@ from hireloom.schema import TableSpec
 
 
 def maybe_repeated(records: DataFrame, within: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
-    """The records whose non-null ``id`` occurs again ``within`` the same values of some columns, and a few more.
+    """The records that :func:`flag_suspects` suspects, each with its flag ``is_taken``."""
+    return flag_suspects(records, within, taken).where("is_suspect").drop("is_suspect")
 
-    An id that occurs three times or more may bring along the others of its word, so an exact check has to follow.
-    Records whose id is among the ``taken`` rows are kept too, and exactly those are flagged ``is_taken``.
+
+def flag_suspects(records: DataFrame, within: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
+    """Flag as ``is_suspect`` each record whose non-null ``id`` occurs again ``within`` the same values of some columns.
+
+    An id that occurs three times or more may cast suspicion on the others of its word, so an exact check has to follow.
+    Records whose id is among the ``taken`` rows are suspects too, and exactly those are also flagged ``is_taken``.
     """
     word = [*within, "_word"]
     records = _with_bits(records)
@@ -36,9 +41,8 @@ def maybe_repeated(records: DataFrame, within: Sequence[str], taken: DataFrame |
         size.alias(GROUP_SIZE), suspects.alias("_suspects"), F.bit_or("_taken").alias("_taken")
     )
     return (
-        join_groups(records, stage_groups(words.where(F.col("_suspects") != 0), word), spread_by=LOAD_ORDER)
-        .where(_has_bit("_suspects"))
-        .withColumn("is_taken", _has_bit("_taken"))
+        join_groups(records, stage_groups(words.where(F.col("_suspects") != 0), word), LOAD_ORDER, "left")
+        .withColumns({"is_suspect": _has_bit("_suspects"), "is_taken": _has_bit("_taken")})
         .drop("_word", "_bit", "_suspects", "_taken", GROUP_SIZE)
     )
 
@@ -48,7 +52,7 @@ def _with_bits(rows: DataFrame) -> DataFrame:
 
 
 def _has_bit(mask: str) -> Column:
-    return F.col(mask).bitwiseAND(F.col("_bit")) != 0
+    return F.col(mask).bitwiseAND(F.col("_bit")).eqNullSafe(F.col("_bit"))
 
 
 def stored_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:

@@ -10,42 +10,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.operators.skew import with_group_summary
+from hireloom.operators.skew import GROUP_SIZE, with_group_summary
+from hireloom.scratch import stage
 
 # Patterns from this length on travel as their SHA-256 digest, so a pasted note costs no more per pattern than a name.
 _DIGEST_LENGTH = 64
 
 
-def link_near_names(spans: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect all spans with equal keys, near names and at most ``max_days`` between them.
+def find_candidates(entries: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
+    """The entries that may have a near name with equal keys within ``max_days``, with the gaps that are worth trying.
 
-    ``spans`` is staged and has the columns ``node``, ``name``, ``first_day`` and ``last_day`` beside its keys.
+    ``entries`` is staged and has ``id``, ``name`` and ``day`` beside its keys. Equal ones become one ``node``, named
+    after their smallest id, with their ``group_size``. A gap is worth trying if it leaves a half of the pattern intact
+    that a nearby entry has too. Testing that costs about four hashes per name, not two patterns per character.
     """
+    spelling = F.xxhash64("name")
+    names_differ = (F.min(spelling) != F.max(spelling)).alias("names_differ")
+    shared = with_group_summary(_halves(entries, keys, max_days), ["half"], names_differ, spread_by=["id"], min_size=2)
+    # Any one pattern links equal names.
+    last_gap = F.when(F.col("names_differ"), F.col("last_gap")).otherwise(F.col("first_gap")).alias("last_gap")
+    nodes = shared.groupBy(*keys, "name", "day", "period", "width", "first_gap", last_gap)
+    return stage(nodes.agg(F.min("id").alias("node"), F.count("*").alias(GROUP_SIZE)), "candidates")
+
+
+def link_candidates(candidates: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect all nodes with equal keys, near names and at most ``max_days`` between them."""
     name, gap, width = F.col("name"), F.col("gap"), F.col("width")
     head_and_tail = F.concat(F.left(name, gap), F.right(name, width - gap - 1))
     rest = F.when(width < _DIGEST_LENGTH, head_and_tail).otherwise(F.sha2(head_and_tail, 256))
-    patterns = _shared_halves(spans, keys, max_days).withColumn("gap", F.explode(F.sequence("first_gap", "last_gap")))
-    patterns = patterns.select(*keys, "node", "first_day", "last_day", "gap", rest.alias("rest"))
+    patterns = candidates.withColumn("gap", F.explode(F.sequence("first_gap", "last_gap"))).withColumn("rest", rest)
 
-    in_time = Window.partitionBy(*keys, "gap", "rest").orderBy("first_day", "node")
-    reach = F.max("last_day").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    neighbour = F.when(F.datediff("first_day", reach) <= max_days, F.lag("node").over(in_time))
+    in_time = Window.partitionBy(*keys, "period", "gap", "rest").orderBy("day", "node")
+    neighbour = F.when(F.datediff("day", F.lag("day").over(in_time)) <= max_days, F.lag("node").over(in_time))
     return patterns.select(F.col("node").alias("a"), neighbour.alias("b")).where(F.col("b").isNotNull())
 
 
-def _shared_halves(spans: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
-    """The ranges of gaps worth trying: those that leave a half of the pattern intact which a nearby span has too.
-
-    This costs about four short rows per name and spares nearly all names their two patterns per character.
-    """
+def _halves(entries: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
+    """Per entry, period that it reaches into, pattern width and intact ``half``: the gaps in the other half."""
     name, width, gap_in_front = F.col("name"), F.col("width"), F.col("gap_in_front")
     middle = F.floor(width / 2).cast("int")
     intact = F.when(gap_in_front, F.right(name, width - middle)).otherwise(F.left(name, middle))
     period_days = 8 * (max_days + 1)
-    first_period = F.floor(F.unix_date("first_day") / period_days)
-    last_period = F.floor((F.unix_date("last_day") + max_days) / period_days)
-    halves = (
-        spans.withColumn("period", F.explode(F.sequence(first_period, last_period)))
+    first_period, last_period = (F.floor((F.unix_date("day") + ahead) / period_days) for ahead in (0, max_days))
+    return (
+        entries.withColumn("period", F.explode(F.sequence(first_period, last_period)))
         .withColumn("width", F.explode(F.array(F.length(name), F.length(name) + 1)))
         .withColumn("gap_in_front", F.explode(F.lit([True, False])))
         .withColumns(
@@ -57,4 +65,3 @@ def _shared_halves(spans: DataFrame, keys: Sequence[str], max_days: int) -> Data
         )
         .where(F.col("first_gap") <= F.col("last_gap"))
     )
-    return with_group_summary(halves, ["half"], spread_by=["node"], min_size=2)

@@ -115,4 +115,4 @@ def join_skewed(
 ) -> DataFrame:
     """Join rows with hot keys to a table of any size that has one row per key."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
-    return join_groups(rows, stage_groups(join_null_safe(sizes, table, keys), keys), spread_by, how).drop(GROUP_SIZE)
+    return join_groups(rows, stage_groups(join_null_safe(sizes, table, keys, how), keys), spread_by).drop(GROUP_SIZE)

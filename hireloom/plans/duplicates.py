@@ -1,13 +1,12 @@
 """People, departments and jobs that were entered more than once under different ids, which no key can catch."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import folded
 from hireloom.operators.components import connected_components
 from hireloom.operators.hires import dated
-from hireloom.operators.near_names import link_near_names
-from hireloom.operators.runs import with_run_start
+from hireloom.operators.near_names import find_candidates, link_candidates
 from hireloom.operators.shaping import stack, with_columns_once
 from hireloom.operators.skew import GROUP_SIZE, join_groups, stage_groups, with_group_summary
 from hireloom.plans.quality import lookup_label_variants
@@ -19,13 +18,13 @@ from hireloom.sources.tables import StoredTables
 SINGLE_HIRES = "hires_without_doubles"
 
 _POST = ["department_id", "job_id"]
-_ENTRY = [*_POST, "name", "hire_day"]
+_ENTRY = [*_POST, "name", "day"]
 
 
 def _comparable(hires: DataFrame) -> DataFrame:
     """The hires with a hire day and a name, that name folded."""
     named = with_columns_once(dated(hires), {"name": folded(F.col("name"))})
-    return named.where(F.col("name") != "").select("id", *_ENTRY)
+    return named.where(F.col("name") != "").withColumnRenamed("hire_day", "day").select("id", *_ENTRY)
 
 
 def double_entries(hires: DataFrame) -> DataFrame:
@@ -47,34 +46,23 @@ def near_duplicates(hires: DataFrame, max_days: int = 7) -> DataFrame:
     """Groups of hires connected by chains of links, as ``(id, group_id, group_size)``.
 
     Two hires are linked if they have the same non-null department and job, lie at most ``max_days`` apart, and their
-    folded names differ by at most one edit. Equal entries collapse into a day, and the days of one name into a spell,
-    before any names are compared. A placeholder on a third of all hires is then a few rows like any other name.
+    folded names differ by at most one edit. Equal entries collapse into one node before any names are compared, so a
+    placeholder on a third of all hires is a few rows like any other name.
     """
-    entries = _comparable(hires.dropna(subset=_POST))
-    days = entries.groupBy(*_ENTRY).agg(F.count("*").alias(GROUP_SIZE), F.min("id").alias("first_id"))
-    spell = Window.partitionBy(*_POST, "name", "first_day")
-    days = with_run_start(days, [*_POST, "name"], "hire_day", max_days, "first_day").withColumns(
-        {
-            "node": F.min("first_id").over(spell),
-            "last_day": F.max("hire_day").over(spell),
-            "spell_hires": F.sum(GROUP_SIZE).over(spell),
-        }
-    )
-    days = stage(days, "days")
-    spells = days.where(F.col("hire_day") == F.col("first_day"))
-
-    components = connected_components(link_near_names(spells, _POST, max_days))
+    entries = stage(_comparable(hires.dropna(subset=_POST)), "entries")
+    candidates = find_candidates(entries, _POST, max_days)
+    components = connected_components(link_candidates(candidates, _POST, max_days))
     members = (
-        spells.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("spell_hires") > 1))
-        .select("node", "spell_hires", F.coalesce("component", "node").alias("component"))
+        candidates.select(*_ENTRY, "node", F.col(GROUP_SIZE).alias("hires"))
+        .distinct()
+        .join(components, "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("hires") > 1))
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    totals = [F.min("node").alias("group_id"), F.sum("spell_hires").alias("members")]
-    groups = with_group_summary(members, ["component"], *totals, spread_by=["node"]).drop(GROUP_SIZE)
-
-    grouped_days = stage_groups(days.join(groups, "node").select(*_ENTRY, GROUP_SIZE, "group_id", "members"), _ENTRY)
-    grouped = join_groups(entries, grouped_days, spread_by=["id"])
-    return grouped.select("id", "group_id", F.col("members").alias("group_size"))
+    totals = [F.min("node").alias("group_id"), F.sum("hires").alias("members")]
+    grouped = with_group_summary(members, ["component"], *totals, spread_by=["node"])
+    by_entry = stage_groups(grouped.select(*_ENTRY, F.col("hires").alias(GROUP_SIZE), "group_id", "members"), _ENTRY)
+    return join_groups(entries, by_entry, spread_by=["id"]).select("id", "group_id", F.col("members").alias(GROUP_SIZE))
 
 
 def near_duplicate_hire_groups(spark: SparkSession, tables: str, max_days: int = 7) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import quarter_index, year_and_quarter
 from hireloom.operators.hires import count_hires, dated, known
 from hireloom.operators.quantiles import exact_time_percentiles
-from hireloom.operators.runs import with_run_start
 from hireloom.sources.tables import StoredTables
 
 MILESTONE_PERCENTS = (25, 50, 90)
@@ -97,8 +96,11 @@ def hiring_waves(spark: SparkSession, tables: str, pause_days: int = 14) -> Data
     stored = StoredTables(spark, tables)
     post = ["department_id", "job_id"]
     days = known(_per_department(stored, "job_id", "hire_day"), job_id=stored.jobs)
+    in_order = Window.partitionBy(*post).orderBy("hire_day")
+    continues = F.datediff("hire_day", F.lag("hire_day").over(in_order)) <= pause_days
     return (
-        with_run_start(days, post, "hire_day", pause_days, "first_day")
+        days.withColumn("wave_start", F.when(continues, None).otherwise(F.col("hire_day")))
+        .withColumn("first_day", F.max("wave_start").over(in_order))
         .groupBy(*post, "first_day")
         .agg(F.max("hire_day").alias("last_day"), F.sum("hires").alias("hires"))
     )

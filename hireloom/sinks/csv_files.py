@@ -1,16 +1,18 @@
 """CSV files in the form that an import reads."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import quote
 from hireloom.functions.paths import CSV_SUFFIX
 from hireloom.locations import Location, join_path, require_unused
-from hireloom.session import run_together
+from hireloom.session import compute, run_together, shuffle_width
 from hireloom.sources.files import list_files, open_folder
 
 RECORDS_PER_FILE = 200_000
@@ -38,37 +40,45 @@ def write_data_files(
 
     run_together(spark, [partial(write_parts, name, rows) for name, rows in tables.items()])
     parts = list_files(spark, folder).where(F.col("object_key").endswith(_PART_SUFFIX)).select("object_key")
-    parts.repartition("object_key").foreachPartition(partial(_name_parts, Location(spark, folder).uri))
+    _for_each_row(parts.repartition(shuffle_width(spark), "object_key"), folder, _name_part)
 
 
-def _name_parts(uri: str, parts: Iterator[Row]) -> None:
-    filesystem, root = open_folder(uri)
-    for (key,) in parts:
-        home = root + key.removesuffix(_PART_SUFFIX)
-        named = f"{home}/{key.split('/')[0]}{CSV_SUFFIX}"
-        # A retried task finds some of its parts renamed already.
-        if not filesystem.get_file_info(named).is_file:
-            filesystem.create_dir(home)
-            filesystem.move(root + key, named)
+def _name_part(filesystem: FileSystem, root: str, object_key: str) -> None:
+    home = root + object_key.removesuffix(_PART_SUFFIX)
+    named = f"{home}/{object_key.split('/')[0]}{CSV_SUFFIX}"
+    # A retried task finds some of its parts renamed already.
+    if not filesystem.get_file_info(named).is_file:
+        filesystem.create_dir(home)
+        filesystem.move(root + object_key, named)
 
 
 def write_objects(objects: DataFrame, folder: str) -> None:
     """Write each row's ``content`` into a new folder under its ``object_key``. A file appears whole or not at all."""
     spark = objects.sparkSession
-    uri = Location(spark, require_unused(spark, folder)).uri
-    filesystem, root = open_folder(uri)
-    filesystem.create_dir(root)
-    objects.select("object_key", "content").foreachPartition(partial(_write_files, uri))
-
-
-def _write_files(uri: str, objects: Iterator[Row]) -> None:
-    filesystem, root = open_folder(uri)
-    for key, content in objects:
-        # Object stores allow these segments in a key. In a path they would collapse, or lead out of the folder.
-        *folders, name = (f"%{segment}" if segment in ("", ".", "..") else segment for segment in key.split("/"))
-        home = root + "".join(f"{segment}/" for segment in folders)
-        draft = f"{home}.draft-{uuid4().hex}"
-        filesystem.create_dir(home)
-        with filesystem.open_output_stream(draft) as file:
-            file.write(content)
-        filesystem.move(draft, home + name)
+    Location(spark, require_unused(spark, folder)).make_folder()
+    _for_each_row(objects.select("object_key", "content"), folder, _write_file)
+
+
+def _write_file(filesystem: FileSystem, root: str, object_key: str, content: bytes) -> None:
+    # Object stores allow these segments in a key. In a path they would collapse, or lead out of the folder.
+    *folders, name = (f"%{segment}" if segment in ("", ".", "..") else segment for segment in object_key.split("/"))
+    home = root + "".join(f"{segment}/" for segment in folders)
+    draft = f"{home}.draft-{uuid4().hex}"
+    filesystem.create_dir(home)
+    with filesystem.open_output_stream(draft) as file:
+        file.write(content)
+    filesystem.move(draft, home + name)
+
+
+def _for_each_row(rows: DataFrame, folder: str, action: Callable[..., None]) -> None:
+    """Have tasks call ``action`` with the folder's file system, its path there, and each row's values by name."""
+    uri = Location(rows.sparkSession, folder).uri
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_folder(uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(filesystem, root, **row)
+            yield batch[:0]
+
+    compute(rows.mapInArrow(run, rows.schema))

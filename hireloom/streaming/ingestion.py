@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
+from hireloom.operators.keys import flag_suspects
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, matching, stage_groups
 from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
@@ -91,6 +92,14 @@ def stream_enforce_hire_key(
     return stack([taken, refused]).select("message_id", "id", "verdict")
 
 
+def _earliest_uploads(arrived: DataFrame, imported: DataFrame) -> DataFrame:
+    """The winning row of each id that has arrived. Only ids that may have a rival are shuffled."""
+    flagged = flag_suspects(arrived, within=[], taken=imported)
+    suspects = flagged.where("is_suspect").select(*imported.columns)
+    winners = first_per_key(stack([suspects, matching(imported, suspects, "id")]), ["id"], _UPLOAD_ORDER)
+    return stack([flagged.where(~F.col("is_suspect")).select(*imported.columns), winners])
+
+
 def stream_import_hire_files(
     spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -102,10 +111,9 @@ def stream_import_hire_files(
 
     def apply(files: DataFrame, current: Warehouse) -> dict[str, Change]:
         load = validate_files_alone(open_arrivals(files, source, [HIRES]), [HIRES])
-        arrived = load.kept_records().select(*_IMPORTED_SCHEMA.fieldNames())
-        rivals = matching(current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA), arrived, "id")
+        imported = current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA)
         return {
-            IMPORTED_HIRES: Upsert(first_per_key(stack([arrived, rivals]), ["id"], _UPLOAD_ORDER), ["id"]),
+            IMPORTED_HIRES: Upsert(_earliest_uploads(load.kept_records(), imported), ["id"]),
             FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),
         }
 

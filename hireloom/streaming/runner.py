@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.locations import join_path
 from hireloom.scratch import scratch_scope
+from hireloom.session import compute
 from hireloom.sinks.warehouse import Change, Upsert, Warehouse
 
 BatchHandler = Callable[[DataFrame, Warehouse], Mapping[str, Change]]
@@ -58,7 +59,7 @@ def run_stream(
         current = Warehouse(batch.sparkSession, warehouse.root)
         if batch_no <= current.progress.get(progress_key, -1):
             # Stateful operators only advance their state when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
             return
         with scratch_scope(batch.sparkSession):
             current.commit(handle(batch, current), {progress_key: batch_no})
