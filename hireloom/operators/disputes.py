@@ -25,6 +25,7 @@ from hireloom.operators.skew import (
 from hireloom.scratch import stage, stage_counted
 
 CLAIMS_PER_TASK = 200_000
+MAX_SPAN_GROWTH = 8
 
 _CLAIM_COLUMNS = ("object_key", "batch_no", "record_no", "claim", "refused")
 _VERDICTS = "object_key string, batch_no bigint, record_no bigint, claim string, refused boolean, verdict string"
@@ -44,18 +45,20 @@ def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     A pass cuts the open claims into spans of about ``claims_per_task`` and replays each span in its own task. Batches
     that depend on an earlier span stay open. The first span always settles, and chains within a span cost nothing
     extra, so there are at most as many passes as there are spans or links in the longest chain, whichever is fewer.
+    What stays open is mostly long chains, so spans double from pass to pass, up to a fixed bound.
     """
     stops = []
     open_claims, count = stage_counted(claims.select(*_CLAIM_COLUMNS), "claims")
     if count > claims_per_task:
         open_claims, count = stage_counted(_without_redundant(open_claims), "claims")
-    loaded = open_claims.limit(0)
-    while count > claims_per_task:
+    loaded, span_size = open_claims.limit(0), claims_per_task
+    while count > span_size:
         _log.info("settling %d contested records", count)
-        verdicts = stage(_replay(_in_spans(open_claims, loaded, ceil(count / claims_per_task))), "verdicts")
+        verdicts = stage(_replay(_in_spans(open_claims, loaded, ceil(count / span_size))), "verdicts")
         stops.append(_having(verdicts, _BAD))
         loaded = _having(verdicts, _LOADED)
         open_claims, count = stage_counted(_before_stops(_having(verdicts, _OPEN), stops[-1]), "claims")
+        span_size = min(2 * span_size, MAX_SPAN_GROWTH * claims_per_task)
 
     if not stops:
         return _having(_replay(open_claims.withColumns({"span": F.lit(0), "waiting": F.lit(False)})), _BAD)

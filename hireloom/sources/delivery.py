@@ -20,7 +20,7 @@ from hireloom.sources.tables import table_path
 
 Selection = Callable[[DataFrame], DataFrame]
 
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 
 
 def everything(objects: DataFrame) -> DataFrame:

@@ -47,16 +47,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def as_on_large_data(configure):
+@pytest.fixture(scope="session")
+def large_data_settings():
     """Have Spark plan small inputs like large ones: several partitions per shuffle, and no broadcast by size."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    return {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+
+@pytest.fixture
+def as_on_large_data(configure, large_data_settings):
+    configure(large_data_settings)
 
 
 @pytest.fixture(scope="session")
