@@ -18,10 +18,12 @@ _RECORD_END = r"(?![^\r\n])"
 
 
 def _field(delimiter: str) -> str:
+    """A quoted stretch, if the field starts with a quote, and then plain text up to the delimiter or a line break."""
     return rf'(?>(?:(?!")|"{_INSIDE_QUOTES}")[^{delimiter}\r\n]*)'
 
 
 def _record(delimiter: str, further_fields: str = "*") -> str:
+    """One field, and as many more as the quantifier ``further_fields`` allows."""
     return f"{_field(delimiter)}(?:[{delimiter}]{_field(delimiter)}){further_fields}+"
 
 

@@ -100,7 +100,7 @@ def validate_delivery(
     is for dry runs: it is cheaper, but the result has no :meth:`Load.tables`.
     """
     records = stage_records(files, specs, batch_size, keys_only)
-    contested = contested_claims(records, stored_keys(stored, specs) if stored else None)
+    contested = contested_claims(records, stored_keys(stored, specs, records) if stored else None)
     stops = settle_claims(stack([contested, _ill_typed(records)]), claims_per_task)
     return Load(records, contested, _lost_batches(records, stops, batch_size), specs, batch_size)
 

@@ -5,6 +5,8 @@ about one row per 64 records, and never more than one per record.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe, stage_groups
 from hireloom.schema import TableSpec
 
+MAX_STRETCHES = 64
+
+_STRETCH_BITS = 26
+
 
 def maybe_repeated(records: DataFrame, within: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
     """The records that :func:`flag_suspects` suspects, each with its flag ``is_taken``."""
@@ -55,15 +61,28 @@ def _has_bit(mask: str) -> Column:
     return F.col(mask).bitwiseAND(F.col("_bit")).eqNullSafe(F.col("_bit"))
 
 
-def stored_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """The ``table_name``, ``id`` and unique ``label`` of every row of some stored tables."""
-    return stack(
-        tables[spec.name]
-        .withColumn("table_name", F.lit(spec.name))
-        .select("table_name", "id", unique_label([spec]).alias("label"))
-        for spec in specs
-        if spec.name in tables
-    )
+def near_ids(table: DataFrame, records: DataFrame) -> DataFrame:
+    """A table narrowed to the stretches of ids that some records fall into, if those are few.
+
+    Imported tables lie roughly in the order of their ids, so the scan for a small delivery skips nearly all row groups.
+    """
+    stretches = records.dropna(subset="id").groupBy(F.shiftright("id", _STRETCH_BITS)).agg(F.min("id"), F.max("id"))
+    found = stretches.take(MAX_STRETCHES + 1)
+    if len(found) > MAX_STRETCHES:
+        return table
+    return table.where(reduce(or_, (F.col("id").between(low, high) for _, low, high in found), F.lit(False)))
+
+
+def stored_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], records: DataFrame) -> DataFrame:
+    """The ``table_name``, ``id`` and ``unique_label`` of the stored rows that staged records might clash with."""
+
+    def keys_of(spec: TableSpec) -> DataFrame:
+        rows = tables[spec.name].withColumn("table_name", F.lit(spec.name))
+        if spec.label is None:
+            rows = near_ids(rows, records.where(F.col("table_name") == spec.name))
+        return rows.select("table_name", "id", unique_label([spec]).alias("unique_label"))
+
+    return stack(keys_of(spec) for spec in specs if spec.name in tables)
 
 
 def contested_claims(records: DataFrame, stored: DataFrame | None = None, per_file: bool = False) -> DataFrame:
@@ -72,17 +91,17 @@ def contested_claims(records: DataFrame, stored: DataFrame | None = None, per_fi
     ``claim`` spells the key so that it can stand in an error message. It is ``refused`` if one of the ``stored`` keys
     holds it. With ``per_file``, only claims of the same file compete.
     """
-    within = ["table_name", "label", *(["object_key"] if per_file else [])]
+    within = ["table_name", "unique_label", *(["object_key"] if per_file else [])]
     taken = None if stored is None else _one_row_per_key(stored)
     contested = maybe_repeated(_one_row_per_key(records.where(is_well_typed())), within, taken)
-    key = F.coalesce(F.concat(F.lit(" label "), "label"), F.concat(F.lit(" id "), F.col("id").cast("string")))
+    key = F.coalesce(F.concat(F.lit(" label "), "unique_label"), F.concat(F.lit(" id "), F.col("id").cast("string")))
     claim = F.concat("table_name", key).alias("claim")
     return contested.select("object_key", "batch_no", "record_no", claim, F.col("is_taken").alias("refused"))
 
 
 def _one_row_per_key(rows: DataFrame) -> DataFrame:
     """Each row once for its id, without a label, and once for its label if it has one, with id 0."""
-    label, no_label = F.col("label"), F.lit(None).cast("string")
+    label, no_label = F.col("unique_label"), F.lit(None).cast("string")
     labels = F.when(label.isNull(), F.array(no_label)).otherwise(F.array(no_label, label))
-    exploded = rows.withColumn("label", F.explode(labels))
+    exploded = rows.withColumn("unique_label", F.explode(labels))
     return exploded.withColumn("id", F.when(label.isNull(), F.col("id")).otherwise(0))

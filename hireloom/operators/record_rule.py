@@ -26,9 +26,9 @@ def flag_repeated_ids(records: DataFrame, within: str = "table_name") -> DataFra
 
 
 def repeated_labels(records: DataFrame, within: str = "table_name") -> DataFrame:
-    """The staged, well-typed records whose ``label`` an earlier one ``within`` their table or file has too."""
-    labelled = records.where(is_well_typed() & F.col("label").isNotNull())
-    return _flag_repeats(labelled, labelled, [within, "label"], REPEATED_LABEL).where(REPEATED_LABEL)
+    """The staged, well-typed records whose label an earlier one ``within`` their table or file has too."""
+    labelled = records.where(is_well_typed() & F.col("unique_label").isNotNull())
+    return _flag_repeats(labelled, labelled, [within, "unique_label"], REPEATED_LABEL).where(REPEATED_LABEL)
 
 
 def refused_records(records: DataFrame, within: str = "table_name") -> DataFrame:

@@ -163,12 +163,12 @@ def stage_records(
 ) -> DataFrame:
     """Parse routed files once and keep their typed records, for jobs that go over them several times.
 
-    Each record has its unique ``label`` in a column of that name. With ``keys_only``, only that and its id are kept.
+    Each record also gets its ``unique_label``. With ``keys_only``, only that and its id are kept.
     """
     typed = type_records(parse_records(files, specs, batch_size), specs)
     values = ["id"] if keys_only else merged_columns(specs)
     kept = [*FILE_COLUMNS, "batch_no", "record_no", "last_in_part", "fault", *values]
-    return stage(typed.select(*kept, unique_label(specs).alias("label")), "records")
+    return stage(typed.select(*kept, unique_label(specs).alias("unique_label")), "records")
 
 
 def is_malformed(column: str) -> Column:

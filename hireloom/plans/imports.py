@@ -150,7 +150,7 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     # A well-typed record's values say it all, so field texts are only staged for the others.
     if_ill_typed = {name: F.when(~is_well_typed(), F.col(name)) for name in texts}
     typed = type_records(parse_records(read_data_files(spark, source)))
-    records = stage(typed.withColumns({"label": unique_label(), **if_ill_typed}), "records")
+    records = stage(typed.withColumns({"unique_label": unique_label(), **if_ill_typed}), "records")
 
     fields = [F.coalesce(text_of(name), F.col(name).cast("string")) for name in merged_columns(HIRING_TABLES)]
     refused = refused_records(records).select(*origin, *fields, "verdict")

@@ -92,7 +92,7 @@ def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
 def unique_label_violations(spark: SparkSession, source: str) -> DataFrame:
     """List the well-typed lookup records whose non-null label an earlier one of their table has too."""
     records = stage_records(read_data_files(spark, source, LOOKUPS), LOOKUPS, keys_only=True)
-    return repeated_labels(records).select(*LOAD_ORDER, "table_name", "id", "label")
+    return repeated_labels(records).select(*LOAD_ORDER, "table_name", "id", F.col("unique_label").alias("label"))
 
 
 def batch_outcomes(spark: SparkSession, source: str) -> DataFrame:

@@ -72,7 +72,8 @@ def repair_failed_files(
     folder = output_path(spark, output, "repaired")
     failed = stage(failed_files(read_objects(spark, source, select=data_files_only, balance=False)), "failed")
     parts = read_objects(spark, source, select=lambda files: files.join(failed, "object_key"), part_bytes=part_bytes)
-    salvaged = stage(type_records(bind_fields(salvage_records(parts))).withColumn("label", unique_label()), "salvaged")
+    typed = type_records(bind_fields(salvage_records(parts)))
+    salvaged = stage(typed.withColumn("unique_label", unique_label()), "salvaged")
     refused = stage(refused_records(salvaged, within="object_key").select(*LOAD_ORDER, "verdict"), "refused")
     records = stack([with_verdict(salvaged, refused), salvaged.where(~is_record())])
     defect, kept = F.col("defect"), F.col("verdict") == LOADED

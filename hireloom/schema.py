@@ -7,6 +7,12 @@ from pyspark.sql.types import BinaryType, DataType, LongType, StringType, Struct
 
 BIGINT, TEXT, TIMESTAMP = LongType(), StringType(), TimestampNTZType()
 
+# What an import keeps beside the values of a record.
+_RESERVED = {
+    *("object_key", "last_modified", "table_name", "file_fault", "batch_no", "record_no"),
+    *("last_in_part", "fault", "unique_label", "kept"),
+}
+
 
 def columns_of(**types: DataType) -> StructType:
     """A schema with the given columns, in the given order."""
@@ -28,6 +34,8 @@ class TableSpec:
     def __post_init__(self) -> None:
         if any(field.dataType not in (BIGINT, TEXT) for field in self.schema):
             raise ValueError(f"{self.name}: columns must be bigint or string")
+        if reserved := sorted(_RESERVED.intersection(self.columns)):
+            raise ValueError(f"{self.name}: an import needs the column names {reserved} for itself")
         if "id" not in self.integer_columns:
             raise ValueError(f"{self.name}: a bigint column 'id' is required")
         if self.label is not None and (self.label not in self.columns or self.label in self.integer_columns):

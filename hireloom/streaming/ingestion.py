@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
-from hireloom.operators.keys import flag_suspects
+from hireloom.operators.keys import flag_suspects, near_ids
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, matching, stage_groups
 from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
@@ -112,6 +112,8 @@ def stream_import_hire_files(
     def apply(files: DataFrame, current: Warehouse) -> dict[str, Change]:
         load = validate_files_alone(open_arrivals(files, source, [HIRES]), [HIRES])
         imported = current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA)
+        if IMPORTED_HIRES in current.names:
+            imported = near_ids(imported, load.records)
         return {
             IMPORTED_HIRES: Upsert(_earliest_uploads(load.kept_records(), imported), ["id"]),
             FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),

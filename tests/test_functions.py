@@ -82,7 +82,13 @@ def test_dictionary_order(spark):
 
 @pytest.mark.parametrize(
     ("columns", "label"),
-    [({"code": BIGINT}, None), ({"id": TEXT}, None), ({"id": BIGINT, "at": TIMESTAMP}, None), ({"id": BIGINT}, "name")],
+    [
+        ({"code": BIGINT}, None),
+        ({"id": TEXT}, None),
+        ({"id": BIGINT, "at": TIMESTAMP}, None),
+        ({"id": BIGINT}, "name"),
+        ({"id": BIGINT, "fault": TEXT}, None),
+    ],
 )
 def test_table_spec_refuses_what_an_import_cannot_check(columns, label):
     with pytest.raises(ValueError, match="sites"):

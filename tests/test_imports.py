@@ -99,6 +99,18 @@ def test_key_conflicts_settle_as_in_a_sequential_import(spark, tmp_path, seed, c
     assert {name: rows_of(rows) for name, rows in load.tables().items()} == expected_rows(files, 2)
 
 
+def test_stored_keys_block_like_those_of_earlier_files(spark, tmp_path):
+    files = tangled_files(4)
+    earlier = {key: content for key, content in files.items() if key < "0.4"}
+    later = {key: content for key, content in files.items() if key not in earlier}
+    rows = brute_force.load(earlier, 2)[0]
+    stored = {spec.name: spark.createDataFrame(rows[spec.name], spec.schema) for spec in HIRING_TABLES}
+    delivery = read_data_files(spark, write_packed(tmp_path, later))
+    report = validate_delivery(delivery, stored=stored, batch_size=2, claims_per_task=300).report()
+    in_one_run = brute_force.load(files, 2)[1]
+    assert dict(rows_of(report, "object_key", "rows_loaded")) == {key: in_one_run[key] for key in later}
+
+
 def test_quarantine_and_tables_hold_every_record_once(spark, tmp_path):
     files = {
         "a/jobs.csv": "1,Cook\n1,Porter\n2,Porter\n3,Cook\n3,Usher\nx,Guard\n,Clerk\n4,\n5,\n",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hireloom.operators.batch_rule import validate_delivery
+from hireloom.operators.keys import MAX_STRETCHES, near_ids
 from hireloom.operators.records import parse_records, type_records
 from hireloom.plans import breakdowns, quality, report_steps, timelines
 from hireloom.plans.reports import quarter_counts
@@ -73,6 +74,15 @@ def test_a_large_packed_delivery_is_parsed_in_one_jvm_stage(spark, sample_tables
     assert plan.count("split(") == 1
 
 
+def test_a_small_delivery_narrows_the_scan_of_stored_ids_and_a_scattered_one_misses_none(spark, odd_tables, final_plan):
+    hires = StoredTables(spark, odd_tables).hires
+    narrowed = near_ids(hires, spark.createDataFrame([(65_535,), (65_536,), (None,), (2**62,)], "id bigint"))
+    (scan,) = hire_scans(final_plan(narrowed))
+    assert "And(GreaterThanOrEqual(id,65535),LessThanOrEqual(id,65536))" in scan
+    assert narrowed.count() == 3
+    assert near_ids(hires, spark.range(0, (MAX_STRETCHES + 1) << 40, 1 << 40)).count() == hires.count()
+
+
 def test_copies_and_a_placeholder_id_leave_little_to_settle(spark, tmp_path, monkeypatch):
     files = {f"copy {number}/hired_employees.csv": hire_lines(range(1, 20_001)) for number in range(3)}
     files |= {f"placeholder {number}/hired_employees.csv": hire_lines([0] * 10_000) for number in range(3)}
