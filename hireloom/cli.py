@@ -34,7 +34,7 @@ from hireloom.plans import (
 )
 from hireloom.session import build_session
 from hireloom.sources.database import Database, database_at
-from hireloom.streaming import ingestion, live_reports, monitors
+from hireloom.streaming import ingestion, live_reports, monitors, uploads
 
 _JOB_MODULES = (
     imports,
@@ -53,6 +53,7 @@ _JOB_MODULES = (
     forecasts,
     codes,
     peer_groups,
+    uploads,
     ingestion,
     live_reports,
     monitors,

@@ -1,31 +1,25 @@
-"""Streams that write hires. Their results depend on the times in the data and never on the order of arrival."""
+"""Streams that apply the hire feed. Results depend on the times in the data and never on the order of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.feed import MESSAGE_ORDER
-from hireloom.operators.keys import flag_suspects, near_ids
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, first_per_key, join_groups, matching, stage_groups
-from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, TIMESTAMP, columns_of
+from hireloom.operators.skew import GROUP_SIZE, join_groups, matching, stage_groups
+from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, columns_of
 from hireloom.scratch import stage
-from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
+from hireloom.sinks.warehouse import Change, Upsert, Warehouse, open_target
 from hireloom.sources.tables import StoredTables
 from hireloom.streaming.runner import keep_current, once_per, run_stream
-from hireloom.streaming.sources import open_arrivals, read_stream, stream_data_files
+from hireloom.streaming.sources import read_stream
 
 CURRENT_HIRES = "current_hires"
 ACCEPTED_HIRES = "accepted_hires"
 REFUSED_MESSAGES = "refused_messages"
-IMPORTED_HIRES = "imported_hires"
-FAILED_FILES = "failed_files"
 
 _ACCEPTED = "accepted"
-_UPLOAD_ORDER = ("last_modified", "object_key")
 _JUDGED_SCHEMA = StructType([*FEED_SCHEMA, *columns_of(verdict=TEXT)])
-_IMPORTED_SCHEMA = StructType([*HIRES.schema, *columns_of(object_key=TEXT, last_modified=TIMESTAMP)])
 
 
 def stream_upsert_hires(
@@ -90,35 +84,3 @@ def stream_enforce_hire_key(
     taken = finished.read_or_empty(ACCEPTED_HIRES, FEED_SCHEMA).withColumn("verdict", F.lit(_ACCEPTED))
     refused = finished.read_or_empty(REFUSED_MESSAGES, _JUDGED_SCHEMA)
     return stack([taken, refused]).select("message_id", "id", "verdict")
-
-
-def _earliest_uploads(arrived: DataFrame, imported: DataFrame) -> DataFrame:
-    """The winning row of each id that has arrived. Only ids that may have a rival are shuffled."""
-    flagged = flag_suspects(arrived, within=[], taken=imported)
-    suspects = flagged.where("is_suspect").select(*imported.columns)
-    winners = first_per_key(stack([suspects, matching(imported, suspects, "id")]), ["id"], _UPLOAD_ORDER)
-    return stack([flagged.where(~F.col("is_suspect")).select(*imported.columns), winners])
-
-
-def stream_import_hire_files(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
-) -> DataFrame:
-    """Load hire files into ``imported_hires`` as they land in a delivery.
-
-    Each file is held to the batch rule on its own. Across files an id goes to the earliest upload, and such a clash
-    costs no other record. Files that fail wholly or partly are listed in ``failed_files``.
-    """
-
-    def apply(files: DataFrame, current: Warehouse) -> dict[str, Change]:
-        load = validate_files_alone(open_arrivals(files, source, [HIRES]), [HIRES])
-        imported = current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA)
-        if IMPORTED_HIRES in current.names:
-            imported = near_ids(imported, load.records)
-        return {
-            IMPORTED_HIRES: Upsert(_earliest_uploads(load.kept_records(), imported), ["id"]),
-            FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),
-        }
-
-    hire_files = stream_data_files(spark, source, [HIRES])
-    finished = run_stream(hire_files, open_target(spark, target), IMPORTED_HIRES, apply, interval)
-    return finished.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA).drop("last_modified")

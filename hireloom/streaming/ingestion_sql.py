@@ -1,6 +1,6 @@
-"""What the streams that write hires hold once all input has arrived, in DuckDB SQL."""
+"""What the streams that apply the feed hold once all input has arrived, in DuckDB SQL."""
 
-from hireloom.plans.common_sql import MERGED_HIRES, MESSAGES, PARSED_DELIVERY
+from hireloom.plans.common_sql import MERGED_HIRES, MESSAGES
 
 CURRENT_HIRES = f"""
     SELECT * RENAME (message_id AS last_message_id),
@@ -15,10 +15,3 @@ MESSAGE_VERDICTS = f"""
         ELSE 'accepted'
     END AS verdict
     FROM {MESSAGES}"""
-
-IMPORTED_HIRES = f"""
-    WITH {PARSED_DELIVERY}
-    SELECT id, name, datetime, department_id, job_id, object_key
-    FROM records LEFT JOIN bad_alone USING (object_key)
-    WHERE table_name = 'hired_employees' AND (first_bad IS NULL OR batch_no < first_bad.batch_no)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_modified, object_key) = 1"""

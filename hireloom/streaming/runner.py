@@ -62,7 +62,8 @@ def run_stream(
             compute(batch)
             return
         with scratch_scope(batch.sparkSession):
-            current.commit(handle(batch, current), {progress_key: batch_no})
+            if changes := handle(batch, current):
+                current.commit(changes, {progress_key: batch_no})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -1,19 +1,9 @@
-"""Stored tables and deliveries as streams with a declared schema."""
-
-from collections.abc import Sequence
-from datetime import datetime
+"""Sources for streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hireloom.errors import TableNotFoundError
-from hireloom.functions.dates import wall_clock
-from hireloom.functions.paths import CSV_SUFFIX
-from hireloom.locations import Location, join_path
-from hireloom.operators.records import route_objects
-from hireloom.schema import DECLARED_SCHEMAS, OBJECTS_TABLE, TableSpec
-from hireloom.sources.delivery import data_files_only, is_packed, open_listed
-from hireloom.sources.large_files import balance_files
+from hireloom.schema import DECLARED_SCHEMAS
 from hireloom.sources.tables import plain_table_names, table_path
 
 FILES_PER_BATCH = 10_000
@@ -29,33 +19,6 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
-def stream_data_files(spark: SparkSession, source: str, specs: Sequence[TableSpec]) -> DataFrame:
-    """The data files of a delivery as they arrive. :func:`open_arrivals` gets a micro-batch of them ready to parse.
-
-    A plain folder is watched by Spark's own file source, which passes over empty files and names that start with
-    ``_`` or ``.``. A packed delivery has no such exceptions.
-    """
-    objects = read_stream(spark, source, OBJECTS_TABLE) if is_packed(spark, source) else _watch_folder(spark, source)
-    return data_files_only(route_objects(objects, specs))
-
-
-def open_arrivals(files: DataFrame, source: str, specs: Sequence[TableSpec]) -> DataFrame:
-    """A micro-batch of files with their content, spread evenly over the tasks."""
-    if "content" in files.columns:
-        return balance_files(files, files.rdd.getNumPartitions(), specs)
-    return open_listed(files, source, specs)
-
-
-def _watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """New CSV files without their content, which the file source could only read whole and in one task each."""
-    files = spark.readStream.load(
-        folder,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{CSV_SUFFIX}",
-        maxFilesPerTrigger=FILES_PER_BATCH,
-    )
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), wall_clock(datetime(1970, 1, 1)))
-    key = F.substr("path", F.lit(len(join_path(Location(spark, folder).uri, "")) + 1))
-    return files.select(key.alias("object_key"), in_utc.alias("last_modified"), F.col("length").alias("size_bytes"))
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per trigger, for a job that looks for its new input by itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

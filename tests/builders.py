@@ -21,7 +21,10 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
         home = folder / f"{name}.parquet"
         home.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(table, home / f"part-{len(list(home.iterdir())):04d}.parquet")
+        part = f"part-{len(list(home.iterdir())):04d}.parquet"
+        # A running stream must not see the file before it is complete.
+        pq.write_table(table, home / f"_{part}")
+        (home / f"_{part}").rename(home / part)
     return str(folder)
 
 

@@ -1,5 +1,8 @@
 """Streams whose input arrives in several parts, out of order, and which are stopped in between."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -7,14 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from hireloom.errors import TableNotFoundError
 from hireloom.sinks.warehouse import Warehouse
-from hireloom.streaming import ingestion, ingestion_sql, live_reports, live_reports_sql, monitors, monitors_sql
+from hireloom.streaming import (
+    ingestion,
+    ingestion_sql,
+    live_reports,
+    live_reports_sql,
+    monitors,
+    monitors_sql,
+    uploads,
+    uploads_sql,
+)
 from tests import odd_rows
 from tests.builders import hire_lines, write_files, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.failures import stopping_after_commit, stopping_before_commit
 
 STREAMS = {
-    ingestion.stream_import_hire_files: ("bucket_objects", ingestion_sql.IMPORTED_HIRES),
+    uploads.stream_import_hire_files: ("bucket_objects", uploads_sql.IMPORTED_HIRES),
     ingestion.stream_enforce_hire_key: ("hire_feed", ingestion_sql.MESSAGE_VERDICTS),
     ingestion.stream_upsert_hires: ("hire_feed", ingestion_sql.CURRENT_HIRES),
     live_reports.stream_hires_by_quarter: ("hired_employees", live_reports_sql.QUARTER_REPORT_OF_ALL_YEARS),
@@ -51,15 +63,58 @@ def test_files_landing_in_a_plain_folder(spark, tmp_path):
     # The second file is made up for the test, with an id that is no number.
     first = {"r&d 100%/hired_employees.csv": hire_lines([1, 2]), "bad/hired_employees.csv": hire_lines([5, "x"])}
     source, target = write_files(tmp_path / "in box", first), str(tmp_path / "out")
-    ingestion.stream_import_hire_files(spark, source, target)
+    uploads.stream_import_hire_files(spark, source, target)
     write_files(tmp_path / "in box", {"a/hired_employees.csv": hire_lines([2, 3]), "a/jobs.csv": "4,Cook\n"})
 
-    hires = rows_of(ingestion.stream_import_hire_files(spark, source, target), "id", "object_key")
+    hires = rows_of(uploads.stream_import_hire_files(spark, source, target), "id", "object_key")
     assert [(hire_id, key.split("/")[0]) for hire_id, key in hires] == [(1, "r&d 100%"), (2, "r&d 100%"), (3, "a")]
-    failed = Warehouse(spark, target).read(ingestion.FAILED_FILES)
+    failed = Warehouse(spark, target).read(uploads.FAILED_FILES)
     assert rows_of(failed, "object_key", "error") == [("bad/hired_employees.csv", "record 2: malformed")]
 
 
+def test_a_plain_folder_with_hidden_names_streams_like_the_same_files_packed(spark, tmp_path):
+    objects = [(f"_in/.{key}", uploaded, content) for key, uploaded, content in odd_rows.objects()]
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def upload(rows):
+        for key, uploaded, content in rows:
+            write_files(tmp_path / "in", {key: content})
+            os.utime(tmp_path / "in" / key, (uploaded.timestamp(),) * 2)
+
+    upload(objects[0::2])
+    with stopping_after_commit(), pytest.raises(StreamingQueryException, match="Stopped"):
+        uploads.stream_import_hire_files(spark, source, target)
+    upload(objects[1::2])
+
+    packed = write_tables(tmp_path / "packed", bucket_objects=objects)
+    assert_matches_sql(uploads.stream_import_hire_files(spark, source, target), packed, uploads_sql.IMPORTED_HIRES)
+    uploads.stream_import_hire_files(spark, source, target)
+    assert Warehouse(spark, target).version == 2
+
+
+def test_with_an_interval_a_stream_keeps_taking_input_until_it_is_stopped(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", departments=odd_rows.DEPARTMENTS, hired_employees=odd_rows.hires()[:600])
+    target = str(tmp_path / "out")
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, target).version < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live_reports.stream_trailing_hires, spark, tables, target, "200 milliseconds")
+        try:
+            wait_for(version=1)
+            write_tables(tmp_path / "in", hired_employees=odd_rows.hires()[600:])
+            wait_for(version=2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), tables, live_reports_sql.TRAILING_HIRES)
+
+
 def test_a_missing_source_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(TableNotFoundError):
         monitors.stream_closed_quarter_alerts(spark, str(tmp_path))
