@@ -25,6 +25,16 @@ def hire_time(text: Column) -> Column:
     return F.regexp_substr(F.ltrim(text), F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
 
 
+def mentions_year(text: Column, year: int) -> Column:
+    """A plain text test that all hire times of a year pass. It reaches the scan and spares other years the parse."""
+    return text.contains(f"{year:04d}-")
+
+
+def lies_in_year(text: Column, year: int) -> Column:
+    """Whether the text has a hire time in the given year."""
+    return mentions_year(text, year) & (F.year(hire_time(text)) == year)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. A plain literal would be shifted by the zones of this process and of the session."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

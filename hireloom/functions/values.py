@@ -1,5 +1,6 @@
 """From the text of a CSV field to its value, and comparing values."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -49,3 +50,8 @@ def to_integer(text: Column) -> Column:
 def differing_fields(before: Column, after: Column, names: Sequence[str]) -> Column:
     """The names of the fields in which two structs differ, joined by commas. Two nulls are equal."""
     return F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in names))
+
+
+def large_literal(values: Sequence, data_type: str) -> Column:
+    """A constant array, handed to Spark in one piece. ``F.lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

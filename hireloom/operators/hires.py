@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.errors import UnreadableDateError
-from hireloom.functions.dates import date_form, hire_time, time_in_form
+from hireloom.functions.dates import date_form, hire_time, mentions_year, time_in_form
 from hireloom.operators.shaping import with_columns_once
 
 QUARTERS = (1, 2, 3, 4)
@@ -62,11 +62,8 @@ def checked_dates(hires: DataFrame, strict: bool, hand_typed: bool) -> DataFrame
 
 
 def hired_in(hires: DataFrame, year: int) -> DataFrame:
-    """The hires of one calendar year, with the columns that :func:`dated` adds.
-
-    A plain text test, which reaches the scan, spares other years the parse.
-    """
-    return dated(hires.where(F.col("datetime").contains(f"{year:04d}-"))).where(F.col("hire_year") == year)
+    """The hires of one calendar year, with the columns that :func:`dated` adds."""
+    return dated(hires.where(mentions_year(F.col("datetime"), year))).where(F.col("hire_year") == year)
 
 
 def count_hires(hires: DataFrame, *keys: Column | str, name: str = "hires") -> DataFrame:

@@ -5,12 +5,12 @@ the input is partitioned. Its own start also favours outliers, which turns peer
 As there, vectors stay distributed and only the centres are collected.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hireloom.functions.values import large_literal
+
 MAX_ITERATIONS = 1000
 SEED_CANDIDATES_PER_CLUSTER = 8
 
@@ -56,13 +56,13 @@ def _starting_centres(vectors: DataFrame, dimensions: int, clusters: int, weight
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    described = json.dumps([{"at": centre.tolist(), "norm": centre @ centre} for centre in centres])
+    described = [{"at": centre.tolist(), "norm": centre @ centre} for centre in centres]
 
     def squared_distance(centre: Column) -> Column:
         terms = F.transform("entries", lambda entry: entry.value * (entry.value - 2 * centre["at"][entry.slot]))
         return F.aggregate(terms, centre.norm, lambda total, term: total + term)
 
-    each_centre = F.from_json(F.lit(described), "array<struct<at:array<double>,norm:double>>")
+    each_centre = large_literal(described, "array<struct<at:array<double>,norm:double>>")
     nearest = F.array_min("to_each")
     return vectors.withColumn("to_each", F.transform(each_centre, squared_distance)).select(
         *vectors.columns,

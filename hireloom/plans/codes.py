@@ -32,20 +32,18 @@ def _margin(cells: DataFrame, *keys: str, name: str) -> DataFrame:
     return cells.groupBy(*keys).agg(F.sum(GROUP_SIZE).alias(name))
 
 
-def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add ``predicted_department_id`` and ``confidence`` to hires, by naive Bayes on job and calendar quarter.
+def predict_departments(cells: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add ``predicted_department_id`` and ``confidence`` to cases, by naive Bayes on job and calendar quarter.
 
-    The candidates are the departments that hired for the job, or all if the job is null or new. Both frames have the
-    columns ``id``, ``job_id`` and ``quarter``; only the training hires' ``department_id`` is read.
+    ``cells`` counts the training hires per department, job and quarter; ``cases`` has one row per ``job_id`` and
+    ``quarter``. The candidates are the departments that hired for the job, or all if the job is null or new.
     """
-    cells = stage(count_hires(training, *_CELL, name=GROUP_SIZE), "cells")
     by_job = _margin(cells.where(F.col("job_id").isNotNull()), "job_id", "department_id", name="votes")
     candidates = stack([by_job, _margin(cells, "department_id", name="votes")]).withColumnRenamed("job_id", "seen_job")
 
     question = ["seen_job", "quarter"]
-    asked = count_hires(cases, "job_id", "quarter", name=GROUP_SIZE)
-    seen_jobs = candidates.select("seen_job").distinct()
-    asked = checkpoint(asked.join(seen_jobs, F.col("job_id") == F.col("seen_job"), "left"))
+    seen_jobs = cells.select(F.col("job_id").alias("seen_job")).distinct()
+    asked = checkpoint(cases.join(seen_jobs, F.col("job_id") == F.col("seen_job"), "left"))
     # Few questions fan out into many candidates, so they are dealt out by count and not by size.
     questions = asked.select(*question).repartition(shuffle_width(cases.sparkSession), *question).distinct()
     evidence = (
@@ -63,9 +61,7 @@ def predict_departments(training: DataFrame, cases: DataFrame) -> DataFrame:
         F.min_by("department_id", F.struct(-F.col("score"), "department_id")).alias("predicted_department_id"),
         (F.max("score").cast("double") / (F.sum("score").cast("double") + 1)).alias("confidence"),
     )
-    by_case = stage_groups(join_null_safe(asked, answers, question).drop("seen_job"), ["job_id", "quarter"])
-    answered = join_groups(cases, by_case, ["id"], "left")
-    return answered.drop(GROUP_SIZE).fillna({"confidence": 0.0})
+    return join_null_safe(asked, answers, question, "left").drop("seen_job").fillna({"confidence": 0.0})
 
 
 def predict_missing_departments(spark: SparkSession, tables: str, hold_out_every: int = 5) -> DataFrame:
@@ -79,7 +75,12 @@ def predict_missing_departments(spark: SparkSession, tables: str, hold_out_every
     is_known = F.col("department_id_known")
     trains = is_known & (F.col("id") % hold_out_every != 0)
     row_kind = F.when(is_known, "test").otherwise("fill").alias("row_kind")
-    predicted = predict_departments(hires.where(trains), hires.where(~trains))
+
+    counts = stage(count_hires(hires, trains.alias("trains"), *_CELL, name=GROUP_SIZE), "cells")
+    case = ["job_id", "quarter"]
+    cases = _margin(counts.where(~F.col("trains")), *case, name=GROUP_SIZE)
+    answers = stage_groups(predict_departments(counts.where("trains"), cases), case)
+    predicted = join_groups(hires.where(~trains), answers, spread_by=["id"])
     return predicted.select("id", row_kind, "department_id", "predicted_department_id", "confidence")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.dates import has_iso_layout, quarter_index, zone_minutes
+from hireloom.functions.dates import has_iso_layout, lies_in_year, quarter_index, zone_minutes
 from hireloom.functions.text import folded
 from hireloom.operators.gaps import integer_gaps
 from hireloom.operators.hires import (
@@ -15,7 +15,7 @@ from hireloom.operators.hires import (
     with_hire_time,
     with_unreadable_date,
 )
-from hireloom.operators.shaping import stack
+from hireloom.operators.shaping import stack, with_columns_once
 from hireloom.schema import LOOKUP_OF, REPORT_YEAR
 from hireloom.sources.tables import StoredTables
 
@@ -47,15 +47,9 @@ def unreadable_hire_dates(spark: SparkSession, tables: str) -> DataFrame:
 def orphan_references(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Find the department and job ids that hires point to but the lookups lack. Reports drop those hires silently."""
     stored = StoredTables(spark, tables)
-    used = (
-        _links(with_hire_time(stored.hires))
-        .groupBy(*_LINK)
-        .agg(
-            F.count("*").alias("hires"),
-            F.count_if(F.year("hire_time") == year).alias("hires_in_year"),
-            F.min("id").alias("first_hire_id"),
-        )
-    )
+    hires = with_columns_once(stored.hires, {"in_year": lies_in_year(F.col("datetime"), year)})
+    totals = [F.count("*").alias("hires"), F.count_if("in_year").alias("hires_in_year")]
+    used = _links(hires).groupBy(*_LINK).agg(*totals, F.min("id").alias("first_hire_id"))
     return used.join(_lookup_rows(stored), _LINK, "left_anti").withColumnRenamed("lookup_id", "missing_id")
 
 
