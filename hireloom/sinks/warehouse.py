@@ -3,6 +3,9 @@
 Overwriting three Parquet folders in turn leaves a mix of old and new tables if the job stops midway. So Spark writes
 every change to a new folder, and one small file, written last, names the folders that make up each table from then on.
 Nothing is overwritten or deleted, and a reader that has started keeps a consistent view.
+
+This is the least that reruns and streams need from plain Spark. All jobs go through ``read`` and ``commit``, so those
+are the two methods to change where a table format with transactions is at hand.
 """
 
 import json
@@ -118,6 +121,11 @@ class Warehouse:
         """Replace the given tables at once, whatever they held."""
         self.commit({name: Replace(rows) for name, rows in tables.items()})
 
+    def compact(self) -> None:
+        """Rewrite each table that has had appends or upserts as one folder."""
+        if layered := {name: self.read(name) for name, table in self._tables.items() if table.layers}:
+            self.replace(layered)
+
     def superseded_folders(self) -> list[str]:
         """The data folders that no table uses any more. They can be removed while no job runs on this warehouse."""
         in_use = {folder for table in self._tables.values() for folder in (table.base, *table.layers)}

@@ -7,10 +7,12 @@ listing in one process. A delivery must account for every file and may have mill
 import re
 from collections import deque
 from collections.abc import Iterator
+from concurrent.futures import Executor, ThreadPoolExecutor
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, pairwise
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from hireloom.scratch import stage
 from hireloom.session import shuffle_width
 
 FOLDERS_PER_TASK = 1000
+# Most files are small, so on an object store a task mostly waits for answers.
+REQUESTS_PER_TASK = 16
 MAX_VALUE_BYTES = 1 << 30
 
 _LISTING = pa.schema(
@@ -72,10 +76,11 @@ def _walk(uri: str, budget: int, folders: Iterator[pa.RecordBatch]) -> Iterator[
     filesystem, root = open_folder(uri)
     queue = deque(root + key for batch in folders for key in batch["object_key"].to_pylist())
 
-    def entries() -> Iterator[tuple]:
+    def entries(pool: Executor) -> Iterator[tuple]:
         descents = 0
         while queue:
-            for entry in filesystem.get_file_info(FileSelector(queue.popleft().rstrip("/"))):
+            selectors = [FileSelector(queue.popleft().rstrip("/")) for _ in range(min(len(queue), REQUESTS_PER_TASK))]
+            for entry in chain.from_iterable(pool.map(filesystem.get_file_info, selectors)):
                 if entry.type == FileType.File:
                     yield entry.path.removeprefix(root), entry.mtime_ns // 1000, entry.size, False
                 elif entry.type == FileType.Directory and descents < budget:
@@ -84,8 +89,9 @@ def _walk(uri: str, budget: int, folders: Iterator[pa.RecordBatch]) -> Iterator[
                 elif entry.type == FileType.Directory:
                     yield entry.path.removeprefix(root), None, None, True
 
-    for rows in batched(entries(), _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*rows, strict=True)), schema=_LISTING)
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        for rows in batched(entries(pool), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_LISTING)
 
 
 def with_content(ranges: DataFrame, folder: str) -> DataFrame:
@@ -103,17 +109,23 @@ def with_content(ranges: DataFrame, folder: str) -> DataFrame:
 
 def _fetch(uri: str, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
-    for batch in ranges:
-        starts, contents, held = [], [], 0
-        for done, row in enumerate(batch.select(["object_key", "start", "end"]).to_pylist(), start=1):
-            start, content = _read_lines(filesystem, root + row["object_key"], row["start"], row["end"])
-            starts.append(start)
-            contents.append(content)
-            held += len(content or b"")
-            if held >= _BYTES_PER_BATCH or done == len(batch):
-                rows = batch[done - len(starts) : done].append_column("content", pa.array(contents, pa.binary()))
-                yield rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
-                starts, contents, held = [], [], 0
+
+    def read(row: dict) -> tuple[int, bytes | None]:
+        return _read_lines(filesystem, root + row["object_key"], row["start"], row["end"])
+
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        for rows in chain.from_iterable(map(_in_portions, ranges)):
+            wanted = rows.select(["object_key", "start", "end"]).to_pylist()
+            starts, contents = zip(*pool.map(read, wanted), strict=True)
+            moved = rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
+            yield moved.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _in_portions(ranges: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive ranges whose contents fit into memory together."""
+    portion = np.cumsum(ranges["end"].to_numpy() - ranges["start"].to_numpy()) // _BYTES_PER_BATCH
+    firsts = np.unique(portion, return_index=True)[1].tolist()
+    return (ranges[first:end] for first, end in pairwise([*firsts, len(ranges)]))
 
 
 def _read_lines(filesystem: FileSystem, path: str, start: int, end: int) -> tuple[int, bytes | None]:

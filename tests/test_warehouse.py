@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hireloom import scratch
-from hireloom.plans.copies import superseded_folders
+from hireloom.plans.copies import compact_tables, superseded_folders
 from hireloom.sinks import warehouse as warehouse_module
 from hireloom.sinks.warehouse import Append, Replace, Upsert, Warehouse
 from tests.comparison import rows_of
@@ -48,6 +48,14 @@ def test_many_changes_are_merged_into_few_folders(warehouse, frame, monkeypatch)
     assert (len(in_use), len(superseded), in_use & superseded) == (8, 8, set())
 
 
+def test_compaction_keeps_rows_and_progress(spark, warehouse, frame):
+    warehouse.commit({"a": Replace(frame((1, "old"), (2, "old"))), "untouched": Replace(frame((1, "x")))})
+    warehouse.commit({"a": Upsert(frame((2, "new")), ["key"])}, {"batch": 7})
+    assert compact_tables(spark, warehouse.root).count() == 2
+    later = Warehouse(spark, warehouse.root)
+    assert (rows_of(later.read("a")), later.progress) == ([(1, "old"), (2, "new")], {"batch": 7})
+
+
 def test_a_stopped_commit_changes_nothing_and_a_reader_keeps_its_view(spark, warehouse, frame):
     warehouse.replace({"a": frame((1, "first"))})
     started = warehouse.read("a")
