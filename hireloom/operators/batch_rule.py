@@ -25,7 +25,7 @@ from hireloom.operators.records import (
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key
 from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
-from hireloom.scratch import stage
+from hireloom.scratch import stage_for_join
 
 FILE_STATUSES = ("loaded", "partial", "rejected", "unreadable", UNKNOWN_TABLE)
 
@@ -126,4 +126,4 @@ def _lost_batches(records: DataFrame, stops: DataFrame, batch_size: int) -> Data
     stops = stops.select(*_PLACE, "claim").toDF("object_key", "lost_from", "bad_record", "cause")
     batches = F.explode(F.sequence("lost_from", F.ceil(F.col("record_count") / batch_size)))
     lost = count_per_file(records).join(stops, "object_key").select(*stops.columns, batches.alias("batch_no"))
-    return stage(lost, "lost_batches")
+    return stage_for_join(lost, "lost_batches")

@@ -1,4 +1,4 @@
-"""Version histories (slowly changing dimensions of type 2) for keys with any number of entries."""
+"""Version histories (slowly changing dimensions of type 2)."""
 
 from collections.abc import Sequence
 
@@ -10,11 +10,25 @@ from hireloom.operators.skew import last_per_key
 from hireloom.scratch import checkpoint
 
 
-def version_history(entries: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def short_version_history(entries: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Collapse each key's entries into versions, with ``version_no``, ``valid_from`` and ``valid_to``.
 
     An entry starts a version if it is its key's first or its ``values`` differ from those just before it. The first
-    column of ``order`` is the time from which an entry holds; nulls come first.
+    column of ``order`` is the time from which an entry holds; nulls come first. A key's entries meet in one task.
+    """
+    time, content, in_order = order[0], F.struct(*values), Window.partitionBy(key).orderBy(*order)
+    starts = entries.withColumn("_same", content.eqNullSafe(F.lag(content).over(in_order))).where(~F.col("_same"))
+    return starts.select(
+        key,
+        F.row_number().over(in_order).cast("bigint").alias("version_no"),
+        *values,
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(in_order).alias("valid_to"),
+    )
+
+
+def version_history(entries: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Like :func:`short_version_history`, for keys with any number of entries.
 
     Entries are cut into even ranges of key and order, so a hot key is spread over several, and windows run within
     a range. Only what crosses the edges of ranges is exchanged: a few rows per range.

@@ -10,6 +10,8 @@ from hireloom.operators.skew import join_groups, summarise_groups
 
 LOADED, REPEATED_ID, REPEATED_LABEL = "loaded", "repeated_id", "repeated_label"
 
+ORIGIN = (*LOAD_ORDER, "table_name")
+
 
 def _flag_repeats(records: DataFrame, candidates: DataFrame, key: list[str], name: str) -> DataFrame:
     """Flag the records whose key an earlier one has too. All records with such a key must be among the candidates."""
@@ -47,5 +49,5 @@ def refused_records(records: DataFrame, within: str = "table_name") -> DataFrame
 
 def with_verdict(records: DataFrame, refused: DataFrame) -> DataFrame:
     """All records with their ``verdict``, which is ``loaded`` for those that are not among the staged refused ones."""
-    verdicts = refused.select(*LOAD_ORDER, "verdict")
-    return records.where(is_record()).join(verdicts, list(LOAD_ORDER), "left").fillna({"verdict": LOADED})
+    verdicts = refused.select(*ORIGIN, "verdict")
+    return records.where(is_record()).join(verdicts, list(ORIGIN), "left").fillna({"verdict": LOADED})

@@ -57,6 +57,15 @@ class Groups:
     keys: Sequence[str]
     largest: int
 
+    @property
+    def has_hot_keys(self) -> bool:
+        return self.largest > ROWS_PER_SLICE
+
+    def hot_keys(self) -> DataFrame:
+        """The keys and sizes of the largest groups, few enough to be broadcast."""
+        hot = self.summaries.where(F.col(GROUP_SIZE) > ROWS_PER_SLICE).select(*self.keys, GROUP_SIZE)
+        return F.broadcast(hot.orderBy(F.desc(GROUP_SIZE), *self.keys).limit(MAX_HOT_KEYS))
+
     def keyed_as(self, *names: str) -> "Groups":
         """The same groups with their keys renamed."""
         renamed = self.summaries.withColumnsRenamed(dict(zip(self.keys, names, strict=True)))
@@ -81,14 +90,12 @@ def join_groups(rows: DataFrame, groups: Groups, spread_by: Sequence[str], how:
     The rows of a large group are dealt into slices by a hash of ``spread_by``, which should tell them apart, and the
     group's summary is repeated once per slice. If no group is large, this is a plain join.
     """
-    summaries, keys, size = groups.summaries, groups.keys, F.col(GROUP_SIZE)
-    if groups.largest <= ROWS_PER_SLICE:
+    summaries, keys = groups.summaries, groups.keys
+    if not groups.has_hot_keys:
         return join_null_safe(rows, summaries, keys, how)
 
-    slices = F.least(F.ceil(size / ROWS_PER_SLICE), F.lit(4 * shuffle_width(rows.sparkSession)))
-    largest = summaries.where(size > ROWS_PER_SLICE).orderBy(size.desc(), *keys).limit(MAX_HOT_KEYS)
-    hot_keys = F.broadcast(largest.select(*keys, slices.alias("_slices")))
-
+    slices = F.least(F.ceil(F.col(GROUP_SIZE) / ROWS_PER_SLICE), F.lit(4 * shuffle_width(rows.sparkSession)))
+    hot_keys = groups.hot_keys().select(*keys, slices.alias("_slices"))
     row_slice = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_slices"), F.lit(0))
     sliced_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn("_slice", row_slice)
     sliced_summaries = summaries.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -16,9 +16,9 @@ from hireloom.operators.hires import (
     with_labels,
     with_parsed_time,
 )
-from hireloom.operators.history import version_history
+from hireloom.operators.history import short_version_history, version_history
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import matching
+from hireloom.operators.skew import matching, summarise_groups
 from hireloom.plans.reports import quarter_counts
 from hireloom.schema import HIRES, REPORT_YEAR
 from hireloom.scratch import stage, stage_counted
@@ -62,13 +62,18 @@ def hire_versions(spark: SparkSession, tables: str, target: str | None = None) -
     """
     stored = StoredTables(spark, tables)
     messages = stored.feed.where(F.col("id").isNotNull()).select(*HIRES.columns, *MESSAGE_ORDER)
-    corrected = messages.select("id").distinct()
-    entries = stack([messages.distinct(), stored.hires.join(corrected, "id", "left_semi")])
-    untouched = stored.hires.join(corrected, "id", "left_anti").withColumn("version_no", F.lit(1))
+    corrected = summarise_groups(messages, ["id"])
+    entries = stack([messages, stored.hires.join(corrected.summaries, "id", "left_semi")])
+    histories = [stored.hires.join(corrected.summaries, "id", "left_anti").withColumn("version_no", F.lit(1))]
+    if corrected.has_hot_keys:
+        hot = corrected.hot_keys()
+        long_ones = entries.join(hot, "id", "left_semi").distinct()
+        histories.append(version_history(long_ones, "id", MESSAGE_ORDER, HIRES.value_columns))
+        entries = entries.join(hot, "id", "left_anti")
 
     warehouse = open_target(spark, target)
-    history = version_history(entries, "id", MESSAGE_ORDER, HIRES.value_columns)
-    warehouse.replace({HIRE_VERSIONS: stack([history, untouched])})
+    short_ones = short_version_history(entries, "id", MESSAGE_ORDER, HIRES.value_columns)
+    warehouse.replace({HIRE_VERSIONS: stack([short_ones, *histories])})
     return warehouse.read(HIRE_VERSIONS)
 
 

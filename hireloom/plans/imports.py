@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import wall_clock
 from hireloom.operators.batch_rule import FILE_STATUSES, Load, validate_delivery
-from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
+from hireloom.operators.record_rule import LOADED, ORIGIN, refused_records, with_verdict
 from hireloom.operators.records import is_well_typed, parse_records, split_by_table, text_of, type_records, unique_label
 from hireloom.operators.shaping import stack
 from hireloom.plans.reports import ROW_POSITION, departments_above_mean, hires_by_quarter
 from hireloom.schema import BATCH_SIZE, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
-from hireloom.scratch import output_path, scratch_scope, stage, stage_measured
+from hireloom.scratch import output_path, scratch_scope, stage, stage_for_join, stage_measured
 from hireloom.sinks.database import replace_database_tables
 from hireloom.sinks.warehouse import Append, Replace, Warehouse, open_target
 from hireloom.sources.database import Database, embedded_database
@@ -145,7 +145,6 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     The table ``quarantine`` keeps the refused records with their origin, field texts and verdict. The table
     ``unreadable_files`` lists the files that gave no records at all.
     """
-    origin = ["object_key", "record_no", "table_name"]
     texts = [text_of(column) for column in merged_columns(HIRING_TABLES)]
     # A well-typed record's values say it all, so field texts are only staged for the others.
     if_ill_typed = {name: F.when(~is_well_typed(), F.col(name)) for name in texts}
@@ -153,14 +152,14 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     records = stage(typed.withColumns({"unique_label": unique_label(), **if_ill_typed}), "records")
 
     fields = [F.coalesce(text_of(name), F.col(name).cast("string")) for name in merged_columns(HIRING_TABLES)]
-    refused = refused_records(records).select(*origin, *fields, "verdict")
-    quarantine = stage(refused.toDF(*origin, *texts, "verdict"), "refused")
+    refused = refused_records(records).select(*ORIGIN, *fields, "verdict")
+    quarantine = stage_for_join(refused.toDF(*ORIGIN, *texts, "verdict"), "refused")
     unreadable = records.select("object_key", "table_name", F.col("file_fault").alias("reason")).dropna().distinct()
     judged = with_verdict(records, quarantine)
 
     tables = split_by_table(judged.where(F.col("verdict") == LOADED))
     open_target(spark, target).replace({**tables, QUARANTINE: quarantine, UNREADABLE_FILES: unreadable})
-    return judged.select(*origin, "id", "verdict")
+    return judged.select(*ORIGIN, "id", "verdict")
 
 
 def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetime | None = None) -> None:

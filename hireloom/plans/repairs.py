@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.values import differing_fields
 from hireloom.operators.batch_rule import validate_delivery
-from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
+from hireloom.operators.record_rule import LOADED, ORIGIN, refused_records, with_verdict
 from hireloom.operators.records import (
     LOAD_ORDER,
     bind_fields,
@@ -19,7 +19,7 @@ from hireloom.operators.salvage import failed_files, salvage_records
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key, last_per_key
 from hireloom.schema import HIRES, HIRING_TABLES
-from hireloom.scratch import output_path, stage
+from hireloom.scratch import output_path, stage, stage_for_join
 from hireloom.sinks.csv_files import RECORDS_PER_FILE, csv_record, write_data_files, write_objects
 from hireloom.sinks.warehouse import open_target
 from hireloom.sources.delivery import PART_BYTES, data_files_only, read_data_files, read_objects
@@ -74,7 +74,7 @@ def repair_failed_files(
     parts = read_objects(spark, source, select=lambda files: files.join(failed, "object_key"), part_bytes=part_bytes)
     typed = type_records(bind_fields(salvage_records(parts)))
     salvaged = stage(typed.withColumn("unique_label", unique_label()), "salvaged")
-    refused = stage(refused_records(salvaged, within="object_key").select(*LOAD_ORDER, "verdict"), "refused")
+    refused = stage_for_join(refused_records(salvaged, within="object_key").select(*ORIGIN, "verdict"), "refused")
     records = stack([with_verdict(salvaged, refused), salvaged.where(~is_record())])
     defect, kept = F.col("defect"), F.col("verdict") == LOADED
 

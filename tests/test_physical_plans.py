@@ -9,6 +9,7 @@ from hireloom.operators.keys import MAX_STRETCHES, near_ids
 from hireloom.operators.records import parse_records, type_records
 from hireloom.plans import breakdowns, quality, report_steps, timelines
 from hireloom.plans.reports import quarter_counts
+from hireloom.scratch import MAX_BROADCAST_ROWS, stage_for_join
 from hireloom.sources.delivery import read_data_files
 from hireloom.sources.tables import StoredTables
 from tests.builders import hire_lines, write_packed
@@ -83,6 +84,12 @@ def test_a_small_delivery_narrows_the_scan_of_stored_ids_and_a_scattered_one_mis
     assert near_ids(hires, spark.range(0, (MAX_STRETCHES + 1) << 40, 1 << 40)).count() == hires.count()
 
 
+@pytest.mark.parametrize(("rows", "join"), [(1000, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")])
+def test_a_staged_side_is_broadcast_by_its_rows_and_not_by_its_file_size(spark, final_plan, rows, join):
+    side = stage_for_join(spark.range(rows).selectExpr("-1 - id div 1000 AS id"), "side")
+    assert join in final_plan(spark.range(10).join(side, "id", "left"))
+
+
 def test_copies_and_a_placeholder_id_leave_little_to_settle(spark, tmp_path, monkeypatch):
     files = {f"copy {number}/hired_employees.csv": hire_lines(range(1, 20_001)) for number in range(3)}
     files |= {f"placeholder {number}/hired_employees.csv": hire_lines([0] * 10_000) for number in range(3)}
