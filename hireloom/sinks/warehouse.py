@@ -102,7 +102,7 @@ class Warehouse:
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows. Spark optimises joins with it away."""
-        return self.read(name) if name in self._tables else self._scan([], schema).limit(0)
+        return self.read(name) if name in self._tables else self.spark.createDataFrame([], schema).limit(0)
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None) -> None:
         """Apply changes to several tables at once.
