@@ -74,13 +74,7 @@ def salvage_records(parts: DataFrame) -> DataFrame:
     ``parts`` has the columns of :func:`failed_files` beside its content. A file without records leaves one row.
     """
     record = F.col("record")
-    records = (
-        _split_parts(parts)
-        .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
-        .drop("records", "records_before", "index")
-        .repartition("object_key", F.floor(F.col("record_no") / BATCH_SIZE))
-    )
+    records = _split_parts(parts).repartition("object_key", F.floor(F.col("record_no") / BATCH_SIZE))
     closed = _by_delimiter(lambda sign: quotes_are_closed(record, sign))
     fields = _by_delimiter(lambda sign: split_fields(record, sign))
     split = with_columns_once(records, {"closed": closed, "fields": fields})
@@ -104,13 +98,13 @@ def _split_parts(parts: DataFrame) -> DataFrame:
         parts.withColumnRenamed("records_before", "part")
         .select(*part, "table_name", "failure", F.inline(F.array(decode("content", "file_start"))))
         .withColumn("delimiter", F.greatest(*votes).getField("sign"))
-        .withColumn("records", _by_delimiter(lambda sign: split_records(text, sign)))
-        .withColumn("length", F.size("records"))
+        .select("*", F.posexplode_outer(_by_delimiter(lambda sign: split_records(text, sign))).alias("index", "record"))
     )
-    split = stage(split.drop("text"), "decoded")
+    records = stage(split.drop("text"), "decoded")
     before = F.sum("length").over(Window.partitionBy("object_key").orderBy("part")) - F.col("length")
-    offsets = split.groupBy(*part).agg(F.sum("length").alias("length")).select(*part, before.alias("records_before"))
-    return split.join(offsets, part).drop("part", "length")
+    offsets = records.groupBy(*part).agg(F.count("index").alias("length")).select(*part, before.alias("before"))
+    numbered = records.join(offsets, part).withColumn("record_no", F.col("before") + F.col("index") + 1)
+    return numbered.drop("part", "before", "index")
 
 
 def _by_delimiter(value: Callable[[str], Column]) -> Column:
