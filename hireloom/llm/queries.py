@@ -1,15 +1,20 @@
 """Each operator applied to its whole table in a folder of tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.decontamination import find_leaks
+from hireloom.llm.licenses import scan_licenses
 from hireloom.llm.line_dedup import remove_repeated_lines
+from hireloom.llm.neighbours import nearest_neighbours
 from hireloom.llm.packing import group_count, pack_pieces
 from hireloom.llm.simhash import near_duplicate_groups
+from hireloom.llm.style_tree import extract_main_text
 from hireloom.llm.substring_dedup import remove_repeated_passages
 from hireloom.llm.suffix_dedup import remove_repeated_bytes
 from hireloom.llm.tokens import token_pieces, tokenizer_path
+from hireloom.llm.toxicity import THRESHOLD, ToxicityModel
+from hireloom.llm.toxicity_training import train_toxicity
 from hireloom.sources.tables import StoredTables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -29,6 +34,12 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page, and its number of characters."""
+    texts = extract_main_text(StoredTables(spark, tables).read("pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def training_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The token ids of documents in pieces that fit a sequence, each with the checksum ``ids_crc32``."""
     tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
@@ -43,6 +54,12 @@ def packing_plan(spark: SparkSession, tables: str, tokenizer_folder: str | None
     return pack_pieces(pieces, SEQUENCE_TOKENS, group_count(documents))
 
 
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five nearest among all others."""
+    embeddings = StoredTables(spark, tables).read("embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def repeated_byte_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how much goes with all 400-byte strings that occur twice, and a digest of the rest."""
     return remove_repeated_bytes(StoredTables(spark, tables).read("documents")).select(
@@ -81,3 +98,40 @@ def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id that steps of two bits can reach."""
     groups = near_duplicate_groups(StoredTables(spark, tables).read("documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, where it has a license phrase, all licenses found, and how fully the best one is quoted."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    by_phrase, by_template = F.col("phrases.label"), F.filter("blocks", lambda block: ~block.outdone)["label"]
+    return scan_licenses(StoredTables(spark, tables).read("documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        listed(by_phrase).alias("base_labels"),
+        listed(F.concat(by_phrase, by_template)).alias("labels"),
+        F.greatest((F.size("phrases") > 0).cast("double"), F.array_max("blocks.containment")).alias("score"),
+    )
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from two thirds of the labels. The others are held out, so that it can be judged."""
+    return train_toxicity(documents, labels.where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its toxicity score and verdict, and whether its label was held out from training."""
+    stored = StoredTables(spark, tables)
+    documents = stored.read("documents")
+    score = toxicity_model(documents, stored.read("labels")).score("text")
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
