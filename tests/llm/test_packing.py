@@ -19,7 +19,7 @@ from tests.llm.samples import documents, patchwork, prose, with_clashing_columns
 WORD_TOKENIZER = "word_bpe_49k.json"
 AWKWARD_TEXTS = [
     "It's  ÉTÉ é ́x    ΟΔΟΣ 12,5%... <|endoftext|>done <|endof text|>",
-    "\x00 \x1c\x85 😀😀\r\n'S 'll",
+    "\x00 \x1c\x85 😀😀\r\n'S 'll \x7f a\x7f",
 ]
 
 
