@@ -42,8 +42,12 @@ class Corpus:
 
     def with_findings(self, findings: DataFrame, summary: Column) -> tuple[DataFrame, str]:
         """Add a summary of the findings at each row's address, null if there are none. Also returns its name."""
+        return self.with_finding(findings.groupBy(*ADDRESS).agg(summary))
+
+    def with_finding(self, one_per_address: DataFrame) -> tuple[DataFrame, str]:
+        """Like :meth:`with_findings`, for distinct addresses that are followed by one column."""
         rank, variant, found = (unused_name(self.documents, stem) for stem in (*ADDRESS, "found"))
-        summaries = findings.groupBy(*ADDRESS).agg(summary).toDF(rank, variant, found)
+        summaries = one_per_address.toDF(rank, variant, found)
         addressed = self.documents.withColumns(dict(zip((rank, variant), self._address(), strict=True)))
         # A hash join streams the texts past the summaries; a merge join would sort them.
         return addressed.join(summaries.hint("shuffle_hash"), [rank, variant], "left").drop(rank, variant), found

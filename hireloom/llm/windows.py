@@ -3,7 +3,8 @@
 Every window gets a 64-bit Rabin-Karp hash, and a bucket from a second such hash. A task first settles the repeats
 within a chunk of its documents, so it sends a hash only once per chunk however common the passage is. The rest goes
 to the buckets as packed arrays, at about ten bytes a window. There are more buckets for more text, so a bucket's size
-and a window's chance of meeting another one with its hash, below 1e-12, are the same for any corpus.
+and a window's chance of meeting another one with its hash, below 1e-12, are the same for any corpus. The repeats
+found are packed again and sent to their documents' buckets, where they merge into maximal ranges.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hireloom.llm.arrays import merge_ranges, run_heads, runs
+from hireloom.llm.arrays import run_heads, runs
 from hireloom.llm.corpus import Corpus
 from hireloom.llm.texts import each_row, in_chunks, map_texts, utf8
 from hireloom.session import shuffle_width
@@ -31,7 +32,7 @@ Cut = Callable[[bytes, list[tuple[int, int]]], bytes]
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
 _PARCELS = "bucket int, settled boolean, size int, windows binary"
-_REPEATS = "rank bigint, variant int, starts array<int>"
+_RANGES = "array<struct<start:int, end:int>>"
 
 
 class _Windows(NamedTuple):
@@ -80,18 +81,24 @@ def remove_later_windows(documents: DataFrame, split: Split, cut: Cut, width: in
     """
     if width < 1:
         raise ValueError("a window needs at least one unit")
-    corpus = Corpus.measure(documents)
-    buckets = max(shuffle_width(documents.sparkSession), -(-corpus.text_bytes // TEXT_BYTES_PER_BUCKET))
-    parcels = corpus.texts().mapInArrow(partial(_send_windows, split=split, width=width, buckets=buckets), _PARCELS)
-    repeats = parcels.groupBy("bucket", "settled").applyInArrow(_find_repeats, _REPEATS)
-    marked, found = corpus.with_findings(repeats, F.flatten(F.collect_list("starts")))
-
-    def apply(text: bytes, starts: list[int] | None) -> tuple:
-        ranges = merge_ranges(np.array(starts), np.array(starts) + width) if starts else []
+    corpus, tasks = Corpus.measure(documents), shuffle_width(documents.sparkSession)
+    buckets = tasks * (corpus.text_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1)
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    sent = corpus.texts().mapInArrow(partial(_send_windows, split=split, width=width, buckets=buckets), _PARCELS)
+    repeats = by_bucket(sent).applyInArrow(lambda parcels: _find_repeats(parcels, buckets), _PARCELS)
+    per_document = f"rank bigint, variant int, ranges {_RANGES}"
+    merged = by_bucket(repeats).applyInArrow(lambda parcels: _merge_repeats(parcels, width), per_document)
+    marked, found = corpus.with_finding(merged)
+
+    def apply(text: bytes, ranges: list[dict] | None) -> tuple:
+        ranges = [(removed["start"], removed["end"]) for removed in ranges or ()]
         kept = cut(text, ranges) if ranges else None
         return kept, (len(split(text)), sum(end - start for start, end in ranges), ranges)
 
-    outcome = "kept binary, report struct<n_units:bigint, n_removed:bigint, ranges:array<struct<start:int, end:int>>>"
+    outcome = f"kept binary, report struct<n_units:bigint, n_removed:bigint, ranges:{_RANGES}>"
     applied = marked.withColumn(found, map_texts(lambda: partial(map, apply), outcome, utf8("text"), found))
     text = F.coalesce(F.col(found)["kept"].cast("string"), "text")
     return applied.withColumns({"text": text, report: F.col(found)["report"]}).drop(found)
@@ -114,38 +121,56 @@ def _hash_windows(rows: list[tuple], split: Split, width: int, buckets: int) ->
     counts = np.maximum(sizes - width + 1, 0)
     hashes = rolling_hashes(units, width, _HASH_BASE)[whole].view(np.int64)
     bucket = ((rolling_hashes(units, width, _BUCKET_BASE)[whole] >> 32) * np.uint64(buckets)) >> 32
-    windows = _Windows(hashes, np.repeat(ranks, counts), np.repeat(variants, counts), start[whole])
-    return windows, bucket.astype(np.min_scalar_type(2 * buckets))
+    return _Windows(hashes, np.repeat(ranks, counts), np.repeat(variants, counts), start[whole]), bucket
 
 
-def _send_windows(
-    batches: Iterator[pa.RecordBatch], split: Split, width: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for rows in in_chunks(each_row(batches), TEXT_BYTES_PER_CHUNK, lambda row: len(row[-1]) + 64):
-        windows, bucket = _hash_windows(rows, split, width, buckets)
-        # Repeats within the chunk need no comparison. They travel by document, since their hashes may be hot.
-        settled = windows.are_later()
-        windows.hash[settled] = 0
-        scattered = (windows.rank[settled] + windows.variant[settled]).view(np.uint64) * np.uint64(_HASH_BASE) >> 32
-        bucket[settled] = buckets + scattered % buckets
-        order = np.argsort(bucket, kind="stable")
-        firsts, sizes = runs(run_heads(bucket[order]))
-        targets = bucket[order[firsts]].astype(np.int32)
-        packed = [windows.take(order[first : first + size]).pack() for first, size in zip(firsts, sizes, strict=True)]
-        columns = [targets % buckets, targets >= buckets, sizes.astype(np.int32), pa.array(packed, pa.binary())]
-        yield pa.record_batch(columns, ["bucket", "settled", "size", "windows"])
-
-
-def _find_repeats(parcels: pa.Table) -> pa.Table:
+def _parcels(windows: _Windows, bucket: np.ndarray, settled: bool) -> pa.RecordBatch:
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    firsts, sizes = runs(run_heads(bucket[order]))
+    packed = [windows.take(order[first : first + size]).pack() for first, size in zip(firsts, sizes, strict=True)]
+    targets = bucket[order[firsts]].astype(np.int32)
+    columns = [targets, np.full(len(sizes), settled), sizes.astype(np.int32), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, ["bucket", "settled", "size", "windows"])
+
+
+def _repeat_parcels(repeats: _Windows, buckets: int) -> pa.RecordBatch:
+    """Known repeats need no hash any more, and travel by their document."""
+    bucket = ((repeats.rank + repeats.variant).view(np.uint64) * np.uint64(_HASH_BASE) >> 32) % buckets
+    return _parcels(repeats._replace(hash=np.zeros_like(repeats.hash)), bucket, settled=True)
+
+
+def _opened(parcels: pa.Table) -> _Windows:
     sizes = parcels["size"].to_pylist()
     columns, filled = np.empty((4, sum(sizes)), np.int64), 0
     for size, packed in zip(sizes, parcels["windows"], strict=True):
         columns[:, filled : filled + size] = _Windows.unpack(size, packed.as_py())
         filled += size
-    windows = _Windows(*columns)
-    if not parcels["settled"][0].as_py():
-        windows = windows.take(windows.are_later())
-    firsts, _ = runs(run_heads(windows.rank) | run_heads(windows.variant))
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(windows.start)), windows.start.astype(np.int32))
-    variants = windows.variant[firsts].astype(np.int32)
-    return pa.table({"rank": windows.rank[firsts], "variant": variants, "starts": starts})
+    return _Windows(*columns)
+
+
+def _send_windows(
+    batches: Iterator[pa.RecordBatch], split: Split, width: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for rows in in_chunks(each_row(batches), TEXT_BYTES_PER_CHUNK, lambda row: len(row[-1]) + 64):
+        windows, bucket = _hash_windows(rows, split, width, buckets)
+        later = windows.are_later()
+        yield _repeat_parcels(windows.take(later), buckets)
+        yield _parcels(windows.take(~later), bucket[~later], settled=False)
+
+
+def _find_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
+    settled = parcels["settled"].to_numpy()
+    windows = _opened(parcels.filter(~settled))
+    found = pa.table(_repeat_parcels(windows.take(windows.are_later()), buckets))
+    return pa.concat_tables([parcels.filter(settled).cast(found.schema), found])
+
+
+def _merge_repeats(parcels: pa.Table, width: int) -> pa.Table:
+    repeats = _opened(parcels)
+    _, rank, variant, start = repeats.take(np.lexsort(repeats[:0:-1]))
+    new_document = run_heads(rank) | run_heads(variant)
+    firsts, counts = runs(new_document | (np.diff(start, prepend=0) > width))
+    bounds = np.array([start[firsts], start[firsts + counts - 1] + width], np.int32)
+    offsets = np.append(np.flatnonzero(new_document[firsts]), len(firsts))
+    ranges = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(bounds), ["start", "end"]))
+    return pa.table({"rank": rank[new_document], "variant": variant[new_document].astype(np.int32), "ranges": ranges})
