@@ -12,3 +12,7 @@ class TableNotFoundError(LookupError):
 
 class UnreadableDateError(ValueError):
     """A hire has date text that gives no hire time."""
+
+
+class AmbiguousDeliveryError(ValueError):
+    """A folder holds data files and a table of packed files, so that reading either would ignore the other."""

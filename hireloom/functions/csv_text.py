@@ -51,6 +51,16 @@ def split_records(text: Column, delimiter: str = ",") -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{_LEADING_MARK}{_BLANK_LINES}({record})"), 1)
 
 
+def split_until_open(text: Column, delimiter: str) -> Column:
+    """The records of some lines of a file. If one of them is not closed there, it is the last, with all that follows."""
+    return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}({_record(delimiter)}{_RECORD_END}|(?s:.+))"), 1)
+
+
+def split_lines(text: Column) -> Column:
+    """The lines that are not blank, whatever quotes they have."""
+    return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}([^\r\n]+)"), 1)
+
+
 def split_until_fault(text: Column, max_fields: Column) -> Column:
     """The records of a file's text, checked in the same pass.
 

@@ -19,6 +19,18 @@ _MONTH_NAME = r"^[A-Za-z]{3} \d\d?, \d{4}\z"
 _END_OF_DAY = rf"^{_DATE}[T ]24:00:00\z"
 _EPOCH = r"(?i)^epoch\z"
 
+# Everyday ways to begin a timestamp, and how to write each as year, month and day with dashes.
+_EVERYDAY_DATES = (
+    (_EPOCH, "1970-1-1"),
+    (r"(?i)^(\d{4}-\d\d?-\d\d?)t", "$1 "),
+    (r"^(\d{4})/(\d\d?)/", "$1-$2-"),
+    (r"^(\d\d?)/(\d\d?)/(\d{4})(?!\d)", "$3-$1-$2"),
+    (r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
+)
+_EVERYDAY_CLOCK = r" (\d\d?):([0-5]\d)(?::([0-5]\d(?:\.\d{1,6})?))?(?: ([ap])m)?"
+_EVERYDAY_ZONE = r" ?(?:z|utc|[+-](?:0\d|1[0-5])(?::?[0-5]\d)?)"
+_EVERYDAY = rf"(?i)^(?!0000)(\d{{4}})-(\d\d?)-(\d\d?)(?:{_EVERYDAY_CLOCK}(?:{_EVERYDAY_ZONE})?)?\z"
+
 
 def hire_time(text: Column) -> Column:
     """An ISO date, or date and time, as ``timestamp_ntz`` with its zone ignored. Any other text gives null."""
@@ -97,3 +109,30 @@ def time_in_form(text: Column, form: Column) -> Column:
         .when(form == "epoch", "1970-01-01")
     )
     return hire_time(iso_text) + F.make_dt_interval((form == "end_of_day").cast("int"))
+
+
+def everyday_fields(text: Column) -> Column:
+    """The fields of a timestamp as people and spreadsheets write it, for :func:`everyday_time`; null for other text.
+
+    That is ``epoch``, or a date like ``2021-7-4``, ``2021/7/4``, ``7/4/2021``, ``20210704`` or ``Jul 4, 2021``. A time
+    like ``9:05`` or ``9:05:00.25 PM`` may follow, and then a zone like ``Z``, ``UTC``, ``+05``, ``+0530`` or ``+05:30``.
+    """
+    text = F.trim(text)
+    month = F.array_position(F.lit(_MONTHS), F.lower(text.substr(1, 3)))
+    dashed = F.regexp_replace(text, F.lit(r"^[A-Za-z]{3} (\d\d?), (\d{4})(?![^ ])"), F.format_string("$2-%d-$1", month))
+    for form, rewritten in _EVERYDAY_DATES:
+        dashed = F.regexp_replace(dashed, form, rewritten)
+    return F.split(F.regexp_replace(F.regexp_substr(dashed, F.lit(_EVERYDAY)), _EVERYDAY, "$1,$2,$3,0$4,0$5,0$6,$7"), ",")
+
+
+def everyday_time(fields: Column) -> Column:
+    """The wall-clock time that :func:`everyday_fields` mean; null if there is none. 24:00 is the next midnight."""
+    year, month, day, hour, minute = (fields[place].cast("int") for place in range(5))
+    second, half_of_day = fields[5].cast("decimal(8,6)"), F.lower(fields[6])
+    on_full_clock = F.when((hour < 24) | (hour == 24) & (minute == 0) & (second == 0), hour)
+    on_half_clock = F.when(hour <= 12, hour % 12 + F.when(half_of_day == "p", 12).otherwise(0))
+    zero = F.lit(0)
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    hours = F.when(half_of_day == "", on_full_clock).otherwise(on_half_clock)
+    moment = midnight + F.make_dt_interval(zero, hours, minute, second)
+    return F.when(F.year(moment) <= 9999, moment)

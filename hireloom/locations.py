@@ -37,6 +37,19 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def file_names_below(self, skipped_suffix: str) -> Iterator[str]:
+        """The names of the files at any depth, one by one. Files and folders with the given suffix are passed over."""
+        pending = [self._path]
+        while pending:
+            entries = self._fs.listStatusIterator(pending.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                if not (name := entry.getPath().getName()).endswith(skipped_suffix):
+                    if entry.isDirectory():
+                        pending.append(entry.getPath())
+                    else:
+                        yield name
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

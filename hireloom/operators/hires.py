@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.errors import UnreadableDateError
-from hireloom.functions.dates import date_form, hire_time, mentions_year, time_in_form
+from hireloom.functions.dates import date_form, everyday_fields, everyday_time, hire_time, mentions_year, time_in_form
 from hireloom.operators.shaping import with_columns_once
 
 QUARTERS = (1, 2, 3, 4)
@@ -28,10 +28,16 @@ def with_parsed_time(hires: DataFrame) -> DataFrame:
     return with_columns_once(formed, {"parsed_time": time_in_form(F.col("_text"), F.col("date_form"))}).drop("_text")
 
 
+def with_everyday_time(hires: DataFrame) -> DataFrame:
+    """Add the ``hire_time`` that ``datetime`` means in any everyday form; null if it has none."""
+    split = with_columns_once(hires, {"_fields": everyday_fields(F.col("datetime"))})
+    return with_columns_once(split, {"hire_time": everyday_time(F.col("_fields"))}).drop("_fields")
+
+
 def with_iso_dates(hires: DataFrame) -> DataFrame:
     """Rewrite hand-typed dates such as ``7/4/2021`` as ISO text, so that they count. Unreadable text stays as it is."""
-    rewritten = F.coalesce(F.col("parsed_time").cast("string"), "datetime")
-    return with_parsed_time(hires).withColumn("datetime", rewritten).select(*hires.columns)
+    rewritten = F.coalesce(F.col("hire_time").cast("string"), "datetime")
+    return with_everyday_time(hires).withColumn("datetime", rewritten).select(*hires.columns)
 
 
 def with_unreadable_date(hires: DataFrame) -> DataFrame:

@@ -27,10 +27,11 @@ FILE_COLUMNS = ("object_key", "last_modified", "table_name", "file_fault")
 # Why a whole file gives no records. If several apply, the first one here is reported.
 UNKNOWN_TABLE = "unknown_table"
 CANNOT_OPEN = "cannot_open"
+RECORD_TOO_LONG = "record_too_long"
 INVALID_UTF8 = "invalid_utf8"
 UNCLOSED_QUOTE = "unclosed_quote"
 TOO_MANY_FIELDS = "too_many_fields"
-FILE_FAULTS = (UNKNOWN_TABLE, CANNOT_OPEN, INVALID_UTF8, UNCLOSED_QUOTE, TOO_MANY_FIELDS)
+FILE_FAULTS = (UNKNOWN_TABLE, CANNOT_OPEN, RECORD_TOO_LONG, INVALID_UTF8, UNCLOSED_QUOTE, TOO_MANY_FIELDS)
 
 # Why a record is not well-typed.
 MALFORMED = "malformed"
@@ -81,7 +82,7 @@ def inspect_files(files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES)
     text, width = file_text(), table_width(specs)
     split = files.withColumn("records", F.when(width.isNotNull(), split_until_fault(text, width)))
     fault = (
-        F.when(F.col("checked"), F.col("file_fault"))
+        F.when(F.col("checked") | F.col("file_fault").isNotNull(), F.col("file_fault"))
         .when(F.col("table_name").isNull(), UNKNOWN_TABLE)
         .when(text.isNull(), CANNOT_OPEN)
         .when(~F.is_valid_utf8(text), INVALID_UTF8)

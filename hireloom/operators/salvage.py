@@ -1,6 +1,9 @@
-"""Reading files that are not in the delivery's format: other encodings and delimiters, headers, ragged records."""
+"""Reading files that are not in the delivery's format: other encodings and delimiters, headers, ragged records.
+
+A file arrives as blocks of lines. Its format is settled over all of them before any is split into records, and records
+that cross blocks are joined up again. So the result does not depend on where a file was cut.
+"""
 
-import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +14,20 @@ from hireloom.functions.csv_text import (
     quote,
     quotes_are_closed,
     split_fields,
-    split_records,
+    split_lines,
+    split_until_open,
     unquote,
+    without_byte_order_mark,
 )
 from hireloom.functions.dates import has_iso_layout
+from hireloom.functions.encodings import UTF_8, WINDOWS_1252, decode_lines, ends_inside_character, foreign_lines
 from hireloom.functions.values import looks_like_integer, null_if_marker
+from hireloom.operators.quote_state import with_quote_state
 from hireloom.operators.records import by_table, file_text, inspect_files
 from hireloom.operators.shaping import with_columns_once
 from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
 from hireloom.scratch import stage
+from hireloom.session import shuffle_width
 
 DELIMITERS = (",", ";", "\t", "|")
 
@@ -30,6 +38,8 @@ BAD_FIRST_RECORD = "bad_first_record"
 STRAY_COMMA, EXTRA_FIELDS = "stray_comma", "extra_fields"
 HEADER, CUT_OFF = "header", "cut_off"
 
+_BLOCK = ["object_key", "start"]
+_FILE = ["object_key", "table_name", "failure", "encoding", "delimiter"]
 _LEADING_ID = r'"? *[+-]?\d+(?:\.0*)? *"?'
 _ID_HEADING = r'"? *(?:\w+[ _])?(?i:id|no|number)\.? *"?'
 
@@ -39,72 +49,128 @@ def _starts_like_data(text: Column) -> Column:
     return text.rlike(rf"\A{BYTE_ORDER_MARK}?+\s*+(?:\z|{_LEADING_ID}(?![^,\r\n]))")
 
 
-def _decode(content: bytes | None, file_start: bytes | None) -> tuple[str | None, str]:
-    """The likeliest encoding of a part of a file, and its text. A character that is cut off at the end is left out."""
-    if content is None or file_start is None:
-        return None, ""
-    content = bytes(content).removeprefix(codecs.BOM_UTF8)
-    if file_start == codecs.BOM_UTF16_LE or file_start[1:] == b"\0":
-        candidates = ["utf-16-le"]
-    elif file_start == codecs.BOM_UTF16_BE or file_start[:1] == b"\0":
-        candidates = ["utf-16-be"]
-        # A later part starts at the second byte of a line break.
-        content = content if content.startswith(file_start) else b"\0" + content
-    else:
-        candidates = ["utf-8", "windows-1252"]
-    for encoding in candidates:
-        try:
-            return encoding, codecs.getincrementaldecoder(encoding)().decode(content).removeprefix(BYTE_ORDER_MARK)
-        except UnicodeDecodeError:
-            continue
-    return "latin-1", content.decode("latin-1")
-
-
 def failed_files(files: DataFrame) -> DataFrame:
-    """The data files that are unreadable or do not start like data: their ``failure`` and their first two bytes."""
-    first_parts = inspect_files(files.where(F.col("records_before") == 0))
+    """The first rows of the data files that are unreadable or do not start like data, with their ``failure``."""
+    first_parts = inspect_files(files.where(F.col("records_before") == 0)).drop("records")
     failure = F.coalesce("file_fault", F.when(~_starts_like_data(file_text()), BAD_FIRST_RECORD))
-    judged = first_parts.withColumns({"failure": failure, "file_start": F.substring("content", 1, 2)})
-    return judged.select("object_key", "failure", "file_start").dropna(subset="failure").dropDuplicates(["object_key"])
+    return first_parts.withColumn("failure", failure).dropna(subset="failure")
 
 
-def salvage_records(parts: DataFrame) -> DataFrame:
+def salvage_records(blocks: DataFrame) -> DataFrame:
     """One row per record of failed data files: ``encoding``, ``delimiter``, mended ``fields`` and its ``defect``.
 
-    ``parts`` has the columns of :func:`failed_files` beside its content. A file without records leaves one row.
+    ``blocks`` are the line blocks of :func:`failed_files`. From a record on whose quote is never closed, each line is
+    a record. A file without records leaves one row.
     """
     record = F.col("record")
-    records = _split_parts(parts).repartition("object_key", F.floor(F.col("record_no") / BATCH_SIZE))
+    decoded = stage(_decoded(blocks), "decoded")
+    records = _records(decoded.select(*_BLOCK, "text").join(_block_plans(decoded), _BLOCK))
     closed = _by_delimiter(lambda sign: quotes_are_closed(record, sign))
     fields = _by_delimiter(lambda sign: split_fields(record, sign))
     split = with_columns_once(records, {"closed": closed, "fields": fields})
     diagnosed = with_columns_once(split, {"defect": by_table(HIRING_TABLES, _defect)})
-    return diagnosed.withColumn("fields", by_table(HIRING_TABLES, _mended)).drop("closed")
-
+    return diagnosed.withColumn("fields", by_table(HIRING_TABLES, _mended)).drop("closed", "unended", "torn")
+
+
+def _decoded(blocks: DataFrame) -> DataFrame:
+    """Each block's ``text``, and its evidence about the format of its file."""
+    content, encoding, text, is_first = F.col("content"), F.col("encoding"), F.col("text"), F.col("start") == 0
+    marked = is_first & F.startswith(content, F.lit(BYTE_ORDER_MARK.encode()))
+    unmarked = F.when(marked, F.substr(content, F.lit(4))).otherwise(F.coalesce(content, F.lit(b"")))
+    decoded = with_columns_once(blocks.withColumn("content", unmarked), {"text": decode_lines(content, encoding)})
+    first_field = rf"(?<![^\r\n])(?:{_LEADING_ID}|{_ID_HEADING})"
+    return decoded.withColumn("text", F.when(is_first, without_byte_order_mark(text)).otherwise(text)).select(
+        *_BLOCK,
+        *("table_name", "failure", "file_fault", "encoding", "text"),
+        F.array(*(F.regexp_count(text, F.lit(f"{first_field}[{sign}]")) for sign in DELIMITERS)).alias("votes"),
+        F.when(encoding == UTF_8, foreign_lines(content)).otherwise(0).alias("foreign_lines"),
+        ends_inside_character(content, encoding).alias("torn"),
+        (~F.right(F.rtrim(text, F.lit(" \t")), F.lit(1)).isin("\r", "\n")).alias("unended"),
+    )
 
-def _split_parts(parts: DataFrame) -> DataFrame:
-    """Decode each part and split it at the delimiter that most of its lines have after their leading id.
 
-    Records are counted anew, because the ones that the parts were cut by were read in the wrong format.
-    """
-    decode, text = F.udf(_decode, "encoding string, text string", useArrow=True), F.col("text")
-    first_field = f"(?m)^(?:{_LEADING_ID}|{_ID_HEADING})"
-    votes = [
-        F.struct(F.regexp_count(text, F.lit(f"{first_field}[{sign}]")), F.lit(-rank), F.lit(sign).alias("sign"))
+def _formats(decoded: DataFrame) -> DataFrame:
+    """Per file its encoding, the delimiter that most lines have after their leading id, and how it ends."""
+    votes = (
+        F.struct(F.sum(F.col("votes")[rank]).alias("votes"), F.lit(-rank).alias("rank"), F.lit(sign).alias("sign"))
         for rank, sign in enumerate(DELIMITERS)
-    ]
-    part = ["object_key", "part"]
-    split = (
-        parts.withColumnRenamed("records_before", "part")
-        .select(*part, "table_name", "failure", F.inline(F.array(decode("content", "file_start"))))
-        .withColumn("delimiter", F.greatest(*votes).getField("sign"))
-        .select("*", F.posexplode_outer(_by_delimiter(lambda sign: split_records(text, sign))).alias("index", "record"))
     )
-    records = stage(split.drop("text"), "decoded")
-    before = F.sum("length").over(Window.partitionBy("object_key").orderBy("part")) - F.col("length")
-    offsets = records.groupBy(*part).agg(F.count("index").alias("length")).select(*part, before.alias("before"))
-    numbered = records.join(offsets, part).withColumn("record_no", F.col("before") + F.col("index") + 1)
-    return numbered.drop("part", "before", "index")
+    # A letter of Windows-1252 looks like half a character of UTF-8. It is one if no other line is in that encoding.
+    torn = F.max_by("torn", "start") & (F.sum("foreign_lines") <= 1)
+    encoding = F.when(F.sum("foreign_lines") > torn.cast("int"), WINDOWS_1252).otherwise(F.min("encoding"))
+    return decoded.groupBy("object_key", "table_name").agg(
+        F.coalesce(F.min("file_fault"), F.min("failure")).alias("failure"),
+        encoding.alias("encoding"),
+        F.when(F.count("file_fault") == 0, F.greatest(*votes)["sign"]).alias("delimiter"),
+        torn.alias("torn"),
+        F.max_by("unended", "start").alias("unended"),
+    )
+
+
+def _pieces(text: Column) -> Column:
+    return _by_delimiter(lambda sign: split_until_open(text, sign))
+
+
+def _last(pieces: Column) -> Column:
+    return F.try_element_at(pieces, F.lit(-1))
+
+
+def _block_plans(decoded: DataFrame) -> DataFrame:
+    """How to read each block: its file's format, whether it ``continues`` a record, and the records ``before`` it."""
+
+    def is_open(pieces: str) -> Column:
+        return _by_delimiter(lambda sign: quotes_are_closed(_last(F.col(pieces)), sign)).eqNullSafe(False)
+
+    text, starts_inside = F.col("text"), F.col("starts_inside")
+    readings = {"outside": _pieces(text), "inside": _pieces(F.concat(F.lit('"'), text))}
+    read_both_ways = with_columns_once(decoded.select(*_BLOCK, "text").join(_formats(decoded), "object_key"), readings)
+    open_rest = F.when(F.size("inside") > 1, _last(F.col("inside"))).otherwise(text)
+    summaries = read_both_ways.select(
+        *(*_FILE, "start", "torn", "unended"),
+        is_open("outside").alias("opens"),
+        is_open("inside").alias("stays_open"),
+        F.array(F.size("outside"), F.size(split_lines(_last(F.col("outside"))))).alias("outside"),
+        F.array(F.size("inside"), F.size(split_lines(open_rest))).alias("inside"),
+    )
+
+    pieces, open_lines = (F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))[n] for n in (0, 1))
+    closes_a_record = starts_inside & ((pieces > 1) | ~F.col("stays_open"))
+    later_closings = F.count_if(closes_a_record).over(Window.partitionBy("object_key").orderBy(F.desc("start")))
+    never_closed, continues, begun = F.col("never_closed"), F.col("continues"), F.col("begun")
+    whole_file = Window.partitionBy("object_key")
+    return (
+        with_quote_state(summaries)
+        .withColumn("never_closed", F.col("ends_inside") & (later_closings == closes_a_record.cast("int")))
+        .withColumn("continues", closes_a_record | starts_inside & ~never_closed)
+        .withColumn("begun", pieces - continues.cast("int") + F.when(never_closed, open_lines - 1).otherwise(0))
+        .withColumn("before", F.sum(begun).over(whole_file.orderBy("start")) - begun - continues.cast("int"))
+        .withColumn("last_record", F.sum(begun).over(whole_file))
+    )
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    """Split planned blocks into numbered records, and join up the ones that lie in several."""
+    pieces, starts_inside = F.col("pieces"), F.col("starts_inside")
+    others = F.slice(pieces, 1, F.size(pieces) - 1)
+    without_added_quote = F.array_prepend(F.slice(pieces, 2, F.size(pieces)), F.substr(pieces[0], F.lit(2)))
+    for step in (
+        _pieces(F.concat(F.when(starts_inside, '"').otherwise(""), "text")),
+        F.when(starts_inside, without_added_quote).otherwise(pieces),
+        F.when(F.col("never_closed"), F.concat(others, split_lines(_last(pieces)))).otherwise(pieces),
+    ):
+        blocks = with_columns_once(blocks, {"pieces": step})
+
+    record_no = (F.col("before") + F.col("pos") + 1).alias("record_no")
+    endings = [(F.col(name) & (record_no == F.col("last_record"))).alias(name) for name in ("torn", "unended")]
+    numbered = blocks.select("*", F.posexplode_outer(pieces)).select(*_FILE, record_no, *endings, "start", "col")
+    batched = numbered.withColumn("batch", F.floor(F.col("record_no") / BATCH_SIZE))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "col")))["col"], "")
+    return (
+        batched.repartition(shuffle_width(blocks.sparkSession), "object_key", "batch")
+        .groupBy(*_FILE, "batch", "record_no", "torn", "unended")
+        .agg(F.nullif(joined, F.lit("")).alias("record"))
+        .drop("batch")
+    )
 
 
 def _by_delimiter(value: Callable[[str], Column]) -> Column:
@@ -119,6 +185,7 @@ def _defect(spec: TableSpec) -> Column:
     return (
         F.when(~F.col("closed"), CUT_OFF)
         .when(F.get("fields", 0).rlike(rf"^{_ID_HEADING}\z"), HEADER)
+        .when(F.col("torn") | F.col("unended") & (surplus < 0), CUT_OFF)
         .when(F.coalesce(surplus, F.lit(0)) <= 0, None)
         .when(_fit(spec, F.lit(0)) + only_blanks_follow.cast("int") / 2 > _fit(spec, surplus), EXTRA_FIELDS)
         .otherwise(STRAY_COMMA)

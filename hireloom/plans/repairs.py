@@ -1,30 +1,35 @@
 """Getting back what an import loses: the sound records of stopped files, and files that fail as a whole."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.encodings import UTF_8
 from hireloom.functions.values import differing_fields
 from hireloom.operators.batch_rule import validate_delivery
-from hireloom.operators.record_rule import LOADED, ORIGIN, refused_records, with_verdict
+from hireloom.operators.hires import with_everyday_time
+from hireloom.operators.record_rule import LOADED, refused_records, with_verdict
 from hireloom.operators.records import (
     LOAD_ORDER,
     bind_fields,
     by_table,
     is_record,
     is_well_typed,
+    parse_records,
+    text_of,
     type_records,
     unique_label,
 )
 from hireloom.operators.salvage import failed_files, salvage_records
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key, last_per_key
-from hireloom.schema import HIRES, HIRING_TABLES
-from hireloom.scratch import output_path, stage, stage_for_join
-from hireloom.sinks.csv_files import RECORDS_PER_FILE, csv_record, write_data_files, write_objects
+from hireloom.schema import HIRES, HIRING_TABLES, UPLOADS_TABLE
+from hireloom.scratch import output_path, stage
+from hireloom.sinks.csv_files import csv_record, rewrite_files, write_data_files
 from hireloom.sinks.warehouse import open_target
-from hireloom.sources.delivery import PART_BYTES, data_files_only, read_data_files, read_objects
+from hireloom.sources.delivery import PART_BYTES, data_files_only, read_data_files, read_line_blocks, read_objects
 
 REPAIR_LOG = "repair_log"
+UPLOAD_QUARANTINE = "upload_quarantine"
 
 
 def lost_hire_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -63,47 +68,61 @@ def repair_failed_files(
 ) -> DataFrame:
     """Rewrite the files that fail as a whole so that they load, and report what was done to each.
 
-    A file qualifies if it is unreadable or does not start like data. It is recoded to UTF-8 with commas; a name that a
-    stray comma split is rejoined, and fields beyond the last column are dropped. Header lines, cut-off records and
-    records that would still stop the file are set aside. No value is invented: the table ``repair_log`` in ``target``
-    keeps the original text of every record that was mended or set aside. Files keep their keys below ``output``.
-    A file larger than ``part_bytes`` is repaired by many tasks, part by part.
+    A file qualifies if it is unreadable or does not start like data. It is recoded to UTF-8 with commas, line by line
+    where encodings are mixed. A name that a stray comma split is rejoined, and fields beyond the last column are
+    dropped. Header lines, cut-off records and records that would still stop the file are set aside; a last record is
+    cut off if it has neither all its fields nor a line end. No value is invented: the table ``repair_log`` in
+    ``target`` keeps the original text of every record that was mended or set aside. Files keep their keys below
+    ``output``. A file larger than ``part_bytes`` is repaired by many tasks, with the same result.
     """
     folder = output_path(spark, output, "repaired")
-    failed = stage(failed_files(read_objects(spark, source, select=data_files_only, balance=False)), "failed")
-    parts = read_objects(spark, source, select=lambda files: files.join(failed, "object_key"), part_bytes=part_bytes)
-    typed = type_records(bind_fields(salvage_records(parts)))
-    salvaged = stage(typed.withColumn("unique_label", unique_label()), "salvaged")
-    refused = stage_for_join(refused_records(salvaged, within="object_key").select(*ORIGIN, "verdict"), "refused")
-    records = stack([with_verdict(salvaged, refused), salvaged.where(~is_record())])
+    typed = type_records(bind_fields(salvage_records(read_line_blocks(spark, source, failed_files, part_bytes))))
+    line = by_table(HIRING_TABLES, lambda spec: csv_record([F.col(name) for name in spec.columns])).alias("line")
+    about_file = ["object_key", "table_name", "failure", "encoding", "delimiter"]
+    about_record = ["record_no", "record", "defect", "fault", "id", unique_label().alias("unique_label"), line]
+    salvaged = stage(typed.select(*about_file, *about_record), "salvaged")
+    judged = with_verdict(salvaged, refused_records(salvaged, within="object_key"))
+    records = stage(stack([judged, salvaged.where(~is_record())]), "judged")
     defect, kept = F.col("defect"), F.col("verdict") == LOADED
 
-    write_objects(_rebuilt_files(records.where(kept)), folder)
+    rewrite_files(records.where(kept), F.col("line"), folder)
     touched = records.where(defect.isNotNull() | ~kept)
     log = touched.select(*LOAD_ORDER, F.coalesce(defect, "verdict").alias("problem"), kept.alias("kept"), "record")
     open_target(spark, target).replace({REPAIR_LOG: log})
 
-    encoding, delimiter = _unusual("encoding", "utf-8"), _unusual("delimiter", ",")
-    recoded = [F.when(encoding.isNotNull(), "encoding"), F.when(delimiter.isNotNull(), "delimiter")]
-    return records.groupBy("object_key", "table_name", "failure").agg(
-        F.coalesce(encoding, F.max("encoding")).alias("encoding"),
-        F.coalesce(delimiter, F.max("delimiter")).alias("delimiter"),
+    recoded = [F.when(F.col("encoding") != UTF_8, "encoding"), F.when(F.col("delimiter") != ",", "delimiter")]
+    return records.groupBy(*about_file).agg(
         F.concat_ws(",", *recoded, F.sort_array(F.collect_set(defect))).alias("repairs"),
         F.count_if(kept).alias("records_rescued"),
         F.count_if(~kept).alias("records_set_aside"),
     )
 
 
-def _unusual(column: str, usual: str) -> Column:
-    """A value other than the usual one, if any part of a file has one."""
-    return F.max(F.nullif(F.col(column), F.lit(usual)))
-
+def standardize_upload_dates(
+    spark: SparkSession, source: str, output: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Rewrite hand-made hire files with ISO dates, so that the reports count their hires; return each record's outcome.
 
-def _rebuilt_files(records: DataFrame) -> DataFrame:
-    """Records joined up in their order. A long file continues in numbered subfolders beside its first part."""
-    line = by_table(HIRING_TABLES, lambda spec: csv_record([F.col(name) for name in spec.columns]))
-    lines = F.sort_array(F.collect_list(F.struct("record_no", F.concat(line, F.lit("\n")).alias("line"))))
-    part = F.floor((F.col("record_no") - 1) / RECORDS_PER_FILE)
-    continued = F.regexp_replace("object_key", F.lit(r"[^/]+\z"), F.format_string("part-%05d/$0", part))
-    key = F.when(part == 0, F.col("object_key")).otherwise(continued).alias("object_key")
-    return records.groupBy(key).agg(F.array_join(lines.getField("line"), "").cast("binary").alias("content"))
+    The files are a folder, or are packed as ``hand_uploads.parquet``. Records whose date is ``standardized`` or
+    ``missing`` are written under their file's key below ``output``. Those that are ``bad`` (not well-typed) or have an
+    ``unreadable`` date go to the table ``upload_quarantine`` in ``target``, with their origin and field texts.
+    """
+    folder, outcome = output_path(spark, output, "standardized"), F.col("outcome")
+    files = read_objects(spark, source, [HIRES], data_files_only, packed_as=UPLOADS_TABLE)
+    timed = with_everyday_time(type_records(parse_records(files, [HIRES]), [HIRES]).where(is_record()))
+    verdict = (
+        F.when(~is_well_typed(), "bad")
+        .when(F.col("datetime").isNull(), "missing")
+        .when(F.col("hire_time").isNotNull(), "standardized")
+        .otherwise("unreadable")
+    )
+    hire_time, usable = F.when(outcome == "standardized", F.col("hire_time")), outcome.isin("standardized", "missing")
+    line = csv_record([hire_time if name == "datetime" else F.col(name) for name in HIRES.columns])
+    texts = [F.when(~usable, F.col(text)).alias(text) for text in map(text_of, HIRES.columns)]
+    judged = timed.withColumn("outcome", verdict).select(
+        *LOAD_ORDER, outcome, hire_time.alias("hire_time"), F.when(usable, line).alias("line"), *texts
+    )
+    records = stage(judged, "uploads")
+    rewrite_files(records.where(usable), F.col("line"), folder)
+    open_target(spark, target).replace({UPLOAD_QUARANTINE: records.where(~usable).drop("hire_time", "line")})
+    return records.select(*LOAD_ORDER, outcome, "hire_time")

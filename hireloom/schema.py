@@ -10,7 +10,7 @@ BIGINT, TEXT, TIMESTAMP = LongType(), StringType(), TimestampNTZType()
 # What an import keeps beside the values of a record.
 _RESERVED = {
     *("object_key", "last_modified", "table_name", "file_fault", "batch_no", "record_no"),
-    *("last_in_part", "fault", "unique_label", "kept"),
+    *("last_in_part", "fault", "unique_label", "lost_from", "kept"),
 }
 
 
@@ -80,12 +80,14 @@ FEED_TABLE = "hire_feed"
 FEED_SCHEMA = StructType(columns_of(message_id=BIGINT, received_at=TIMESTAMP, sender=TEXT).fields + HIRES.schema.fields)
 
 OBJECTS_TABLE = "bucket_objects"
+UPLOADS_TABLE = "hand_uploads"
 OBJECTS_SCHEMA = columns_of(object_key=TEXT, last_modified=TIMESTAMP, content=BinaryType())
 
 DECLARED_SCHEMAS = {
     **{spec.name: spec.schema for spec in HIRING_TABLES},
     FEED_TABLE: FEED_SCHEMA,
     OBJECTS_TABLE: OBJECTS_SCHEMA,
+    UPLOADS_TABLE: OBJECTS_SCHEMA,
 }
 
 BATCH_SIZE = 1000

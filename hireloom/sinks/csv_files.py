@@ -1,7 +1,9 @@
 """CSV files in the form that an import reads."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from hireloom.sources.files import list_files, open_folder
 RECORDS_PER_FILE = 200_000
 
 _PART_SUFFIX = ".txt"
+_LINES_PER_WRITE = 1000
 
 
 def csv_record(values: Sequence[Column]) -> Column:
@@ -40,45 +43,52 @@ def write_data_files(
 
     run_together(spark, [partial(write_parts, name, rows) for name, rows in tables.items()])
     parts = list_files(spark, folder).where(F.col("object_key").endswith(_PART_SUFFIX)).select("object_key")
-    _for_each_row(parts.repartition(shuffle_width(spark), "object_key"), folder, _name_part)
+    _in_tasks(parts.repartition(shuffle_width(spark), "object_key"), folder, _name_parts)
 
 
-def _name_part(filesystem: FileSystem, root: str, object_key: str) -> None:
-    home = root + object_key.removesuffix(_PART_SUFFIX)
-    named = f"{home}/{object_key.split('/')[0]}{CSV_SUFFIX}"
-    # A retried task finds some of its parts renamed already.
-    if not filesystem.get_file_info(named).is_file:
-        filesystem.create_dir(home)
-        filesystem.move(root + object_key, named)
-
+def _name_parts(filesystem: FileSystem, root: str, parts: Iterable[tuple[str]]) -> None:
+    for (object_key,) in parts:
+        home = root + object_key.removesuffix(_PART_SUFFIX)
+        named = f"{home}/{object_key.split('/')[0]}{CSV_SUFFIX}"
+        # A retried task finds some of its parts renamed already.
+        if not filesystem.get_file_info(named).is_file:
+            filesystem.create_dir(home)
+            filesystem.move(root + object_key, named)
 
-def write_objects(objects: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` into a new folder under its ``object_key``. A file appears whole or not at all."""
-    spark = objects.sparkSession
-    Location(spark, require_unused(spark, folder)).make_folder()
-    _for_each_row(objects.select("object_key", "content"), folder, _write_file)
 
+def rewrite_files(records: DataFrame, line: Column, folder: str) -> None:
+    """Write each record's ``line`` into a new folder under its ``object_key``, in the order of ``record_no``.
 
-def _write_file(filesystem: FileSystem, root: str, object_key: str, content: bytes) -> None:
-    # Object stores allow these segments in a key. In a path they would collapse, or lead out of the folder.
-    *folders, name = (f"%{segment}" if segment in ("", ".", "..") else segment for segment in object_key.split("/"))
-    home = root + "".join(f"{segment}/" for segment in folders)
-    draft = f"{home}.draft-{uuid4().hex}"
-    filesystem.create_dir(home)
-    with filesystem.open_output_stream(draft) as file:
-        file.write(content)
-    filesystem.move(draft, home + name)
+    A long file continues in numbered subfolders beside its first part. A file appears whole or not at all, and its
+    lines are streamed, so that no task holds it in memory.
+    """
+    Location(records.sparkSession, require_unused(records.sparkSession, folder)).make_folder()
+    part = F.floor((F.col("record_no") - 1) / RECORDS_PER_FILE)
+    continued = F.regexp_replace("object_key", F.lit(r"[^/]+\z"), F.format_string("part-%05d/$0", part))
+    key = F.when(part == 0, F.col("object_key")).otherwise(continued)
+    lines = records.select(key, "record_no", F.concat(line, F.lit("\n")).cast("binary")).toDF("key", "place", "line")
+    _in_tasks(lines.repartition("key").sortWithinPartitions("key", "place").drop("place"), folder, _write_files)
+
+
+def _write_files(filesystem: FileSystem, root: str, lines: Iterable[tuple[str, bytes]]) -> None:
+    for key, own_lines in groupby(lines, itemgetter(0)):
+        # Object stores allow these segments in a key. In a path they would collapse, or lead out of the folder.
+        *folders, name = (f"%{segment}" if segment in ("", ".", "..") else segment for segment in key.split("/"))
+        home = root + "".join(f"{segment}/" for segment in folders)
+        draft = f"{home}.draft-{uuid4().hex}"
+        filesystem.create_dir(home)
+        with filesystem.open_output_stream(draft) as file:
+            for some in batched(own_lines, _LINES_PER_WRITE):
+                file.write(b"".join(line for _, line in some))
+        filesystem.move(draft, home + name)
 
 
-def _for_each_row(rows: DataFrame, folder: str, action: Callable[..., None]) -> None:
-    """Have tasks call ``action`` with the folder's file system, its path there, and each row's values by name."""
+def _in_tasks(rows: DataFrame, folder: str, action: Callable[[FileSystem, str, Iterable[tuple]], None]) -> None:
+    """Have each task call ``action`` with the folder's file system, its path there, and the task's rows."""
     uri = Location(rows.sparkSession, folder).uri
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_folder(uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(filesystem, root, **row)
-            yield batch[:0]
+        action(*open_folder(uri), (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True)))
+        return iter(())
 
     compute(rows.mapInArrow(run, rows.schema))

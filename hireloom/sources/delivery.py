@@ -1,7 +1,8 @@
 """A delivery: the files that an import reads.
 
 A delivery is a folder of files. If the folder holds a table ``bucket_objects.parquet`` with one row per file, that is
-read instead: many small files are far cheaper to scan when they are packed like this.
+read instead: many small files are far cheaper to scan when they are packed like this. A folder that has data files
+beside that table is refused.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,11 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.paths import is_csv
+from hireloom.errors import AmbiguousDeliveryError
+from hireloom.functions.encodings import encoding_by_start, split_at_line_breaks
+from hireloom.functions.paths import CSV_SUFFIX, is_csv
 from hireloom.locations import Location
 from hireloom.operators.records import as_whole_files, route_objects
 from hireloom.operators.shaping import stack
 from hireloom.schema import HIRING_TABLES, OBJECTS_SCHEMA, OBJECTS_TABLE, TableSpec
+from hireloom.session import shuffle_width
 from hireloom.sources.files import list_files, with_content
 from hireloom.sources.large_files import balance_files, cut_into_parts
 from hireloom.sources.tables import table_path
@@ -38,20 +42,27 @@ def data_files_only(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("table_name").isNotNull())
 
 
-def is_packed(spark: SparkSession, source: str) -> bool:
-    """Whether a delivery is a table of files and not a folder of them."""
-    return Location(spark, table_path(source, OBJECTS_TABLE)).exists()
+def is_packed(
+    spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES, packed_as: str = OBJECTS_TABLE
+) -> bool:
+    """Whether a delivery is a table of files and not a folder of them. Raises if it is both."""
+    if not Location(spark, table_path(source, packed_as)).exists():
+        return False
+    for name in Location(spark, source).file_names_below(skipped_suffix=".parquet"):
+        if name.endswith(CSV_SUFFIX) and any(name.replace(CSV_SUFFIX, "") == spec.name for spec in specs):
+            raise AmbiguousDeliveryError(f"{source} holds both the table {packed_as} and data files, such as {name}")
+    return True
 
 
-def _packed_objects(spark: SparkSession, source: str) -> DataFrame:
-    objects = spark.read.schema(OBJECTS_SCHEMA).parquet(table_path(source, OBJECTS_TABLE))
+def _packed_objects(spark: SparkSession, source: str, packed_as: str = OBJECTS_TABLE) -> DataFrame:
+    objects = spark.read.schema(OBJECTS_SCHEMA).parquet(table_path(source, packed_as))
     return objects.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
 def list_objects(spark: SparkSession, source: str, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:
     """One row per object: ``object_key``, ``last_modified``, ``size_bytes``, ``stem`` and ``table_name``."""
-    objects = _packed_objects(spark, source).drop("content") if is_packed(spark, source) else list_files(spark, source)
-    return route_objects(objects, specs)
+    objects = _packed_objects(spark, source) if is_packed(spark, source, specs) else list_files(spark, source)
+    return route_objects(objects.drop("content"), specs)
 
 
 def read_objects(
@@ -61,17 +72,38 @@ def read_objects(
     select: Selection = everything,
     part_bytes: int = PART_BYTES,
     balance: bool = True,
+    packed_as: str = OBJECTS_TABLE,
 ) -> DataFrame:
     """The rows of :func:`list_objects` that ``select`` keeps, with their ``content``, ready to be parsed.
 
     Only selected files with a table are opened. A large one comes as several rows, each with whole records. A job that
     does no work per record should turn ``balance`` off, which leaves packed files whole and where the scan found them.
     """
-    if is_packed(spark, source):
-        objects = _packed_objects(spark, source)
+    if is_packed(spark, source, specs, packed_as):
+        objects = _packed_objects(spark, source, packed_as)
         files = select(route_objects(objects, specs))
         return balance_files(files, objects.rdd.getNumPartitions(), specs) if balance else as_whole_files(files)
-    return open_listed(select(list_objects(spark, source, specs)), source, specs, part_bytes)
+    return open_listed(select(route_objects(list_files(spark, source), specs)), source, specs, part_bytes)
+
+
+def read_line_blocks(spark: SparkSession, source: str, choose: Selection, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Some data files in blocks of whole lines, cut without regard to quotes or delimiters and spread over the cores.
+
+    ``choose`` gets the data files with their content, and keeps some row of each file that it wants. The
+    blocks have that row's columns, their own ``content``, a ``start`` that orders them and the file's ``encoding``.
+    """
+    block_bytes = part_bytes + part_bytes % 2
+    candidates = read_objects(spark, source, select=data_files_only, part_bytes=part_bytes, balance=False)
+    files = as_whole_files(choose(candidates))
+    if is_packed(spark, source):
+        encoding = encoding_by_start(F.col("content"))
+        blocks = F.posexplode(split_at_line_breaks(F.col("content"), encoding, block_bytes)).alias("start", "content")
+        cut = files.select(*files.drop("content").columns, encoding.alias("encoding"), blocks)
+        return cut.repartition(shuffle_width(spark), "object_key", "start")
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes)))
+    ranges = files.drop("content").dropDuplicates(["object_key"]).withColumn("start", starts)
+    blocks = with_content(ranges.withColumn("end", F.col("start") + block_bytes), source, any_encoding=True)
+    return blocks.where(~F.octet_length("content").eqNullSafe(0))
 
 
 def open_listed(listed: DataFrame, source: str, specs: Sequence[TableSpec], part_bytes: int = PART_BYTES) -> DataFrame:

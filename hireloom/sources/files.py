@@ -5,6 +5,7 @@ listing in one process. A delivery must account for every file and may have mill
 """
 
 import re
+import time
 from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import Executor, ThreadPoolExecutor
@@ -14,13 +15,15 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from hireloom.functions.encodings import REST_OF_LINE, UTF_8, UTF_16_STARTS
 from hireloom.locations import Location
+from hireloom.operators.records import CANNOT_OPEN, RECORD_TOO_LONG
 from hireloom.operators.shaping import stack
 from hireloom.scratch import stage
 from hireloom.session import shuffle_width
@@ -29,6 +32,7 @@ FOLDERS_PER_TASK = 1000
 # Most files are small, so on an object store a task mostly waits for answers.
 REQUESTS_PER_TASK = 16
 MAX_VALUE_BYTES = 1 << 30
+PAUSES_BEFORE_RETRY = (0.2, 1.0)
 
 _LISTING = pa.schema(
     {"object_key": pa.string(), "last_modified": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
@@ -36,9 +40,6 @@ _LISTING = pa.schema(
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 _PROBE_BYTES = 64 << 10
-_LINE_BREAK = re.compile(rb"[\r\n]")
-# In UTF-16 the same bytes also occur as halves of other characters.
-_UTF16_LINE_BREAK = re.compile(rb"\0[\r\n](?=\0)")
 _URI = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -54,7 +55,8 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
 def list_files(spark: SparkSession, folder: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
     """Every file at any depth: ``object_key`` (its path from ``folder``), ``last_modified`` (UTC) and ``size_bytes``.
 
-    A task descends into at most ``folders_per_task`` subfolders. Those it does not get to are dealt out again.
+    A task descends into at most ``folders_per_task`` subfolders. Those it does not get to are dealt out again. In a
+    name that is not UTF-8 the stray bytes are spelled like ``\\xe9``; such a file is listed but cannot be opened.
     """
     location = Location(spark, folder)
     if not location.exists():
@@ -72,53 +74,87 @@ def list_files(spark: SparkSession, folder: str, folders_per_task: int = FOLDERS
         pending = unvisited.repartition(shuffle_width(spark), "object_key")
 
 
+def _raw_path(entry: FileInfo) -> bytes:
+    try:
+        return entry.path.encode()
+    except UnicodeDecodeError as failure:
+        return failure.object
+
+
 def _walk(uri: str, budget: int, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
-    queue = deque(root + key for batch in folders for key in batch["object_key"].to_pylist())
+    queue = deque((root + key).rstrip("/") for batch in folders for key in batch["object_key"].to_pylist())
 
     def entries(pool: Executor) -> Iterator[tuple]:
         descents = 0
         while queue:
-            selectors = [FileSelector(queue.popleft().rstrip("/")) for _ in range(min(len(queue), REQUESTS_PER_TASK))]
+            selectors = [FileSelector(queue.popleft()) for _ in range(min(len(queue), REQUESTS_PER_TASK))]
             for entry in chain.from_iterable(pool.map(filesystem.get_file_info, selectors)):
+                raw = _raw_path(entry)
+                key = raw.decode(errors="backslashreplace").removeprefix(root)
                 if entry.type == FileType.File:
-                    yield entry.path.removeprefix(root), entry.mtime_ns // 1000, entry.size, False
-                elif entry.type == FileType.Directory and descents < budget:
+                    yield key, entry.mtime_ns // 1000, entry.size, False
+                elif entry.type == FileType.Directory and (descents < budget or (root + key).encode() != raw):
                     descents += 1
-                    queue.append(entry.path)
+                    queue.append(raw)
                 elif entry.type == FileType.Directory:
-                    yield entry.path.removeprefix(root), None, None, True
+                    yield key, None, None, True
 
     with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
         for rows in batched(entries(pool), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_LISTING)
 
 
-def with_content(ranges: DataFrame, folder: str) -> DataFrame:
+def with_content(ranges: DataFrame, folder: str, any_encoding: bool = False) -> DataFrame:
     """Add the ``content`` of each row's file from byte ``start`` up to ``end``.
 
     Ends that lie inside the file move forward to the next line break, and ``start`` is updated to match. Ranges that
-    tile a file therefore still do, and none cuts a line or a character in two. The content is null if the file has
-    gone or is locked, or if a single record makes it too long for one value.
+    tile a file therefore still do, and none cuts a line or a character in two. With ``any_encoding`` that also holds
+    for even ranges of a file in UTF-16, and the ``encoding`` that the file's first bytes suggest is added.
+
+    If a file keeps failing to read, or one record makes it too long for a value, the content is null and the row's
+    ``file_fault`` says why. The job fails instead if the whole folder is out of reach, or if a part that was
+    ``checked`` before is lost now.
     """
     spark = ranges.sparkSession
-    schema = StructType([*ranges.schema, StructField("content", BinaryType())])
+    schema = StructType(list(ranges.schema)).add("content", "binary").add("encoding", "string").add("failed", "string")
     spread = ranges.repartition(shuffle_width(spark), "object_key", "start")
-    return spread.mapInArrow(partial(_fetch, Location(spark, folder).uri), schema)
+    fetched = spread.mapInArrow(partial(_fetch, Location(spark, folder).uri, any_encoding), schema)
+    judged = fetched.withColumn("file_fault", F.coalesce("file_fault", "failed")).drop("failed")
+    return judged if any_encoding else judged.drop("encoding")
 
 
-def _fetch(uri: str, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(uri: str, any_encoding: bool, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
 
-    def read(row: dict) -> tuple[int, bytes | None]:
-        return _read_lines(filesystem, root + row["object_key"], row["start"], row["end"])
+    def read(row: dict) -> tuple[int, bytes | None, str, str | None]:
+        for pause in (*PAUSES_BEFORE_RETRY, None):
+            try:
+                with filesystem.open_input_file(root + row["object_key"]) as file:
+                    encoding = _encoding_by_start(file) if any_encoding else UTF_8
+                    start, content = _read_lines(file, encoding, row["start"], row["end"])
+                    return start, content, encoding, RECORD_TOO_LONG if content is None else None
+            except OSError:
+                if pause is not None:
+                    time.sleep(pause)
+                elif row["checked"] and not row["file_fault"] or not _is_folder(filesystem, root):
+                    raise
+        return row["start"], None, UTF_8, CANNOT_OPEN
 
     with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
         for rows in chain.from_iterable(map(_in_portions, ranges)):
-            wanted = rows.select(["object_key", "start", "end"]).to_pylist()
-            starts, contents = zip(*pool.map(read, wanted), strict=True)
-            moved = rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
-            yield moved.append_column("content", pa.array(contents, pa.binary()))
+            wanted = rows.select(["object_key", "start", "end", "checked", "file_fault"]).to_pylist()
+            starts, contents, encodings, failures = zip(*pool.map(read, wanted), strict=True)
+            yield (
+                rows.set_column(rows.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
+                .append_column("content", pa.array(contents, pa.binary()))
+                .append_column("encoding", pa.array(encodings, pa.string()))
+                .append_column("failed", pa.array(failures, pa.string()))
+            )
+
+
+def _is_folder(filesystem: FileSystem, path: str) -> bool:
+    return filesystem.get_file_info(path.rstrip("/")).type == FileType.Directory
 
 
 def _in_portions(ranges: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -128,23 +164,24 @@ def _in_portions(ranges: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (ranges[first:end] for first, end in pairwise([*firsts, len(ranges)]))
 
 
-def _read_lines(filesystem: FileSystem, path: str, start: int, end: int) -> tuple[int, bytes | None]:
-    try:
-        with filesystem.open_input_file(path) as file:
-            first = _next_line_break(file, start, end) if start else 0
-            if first >= end:
-                return first, b""
-            length = _next_line_break(file, end, first + MAX_VALUE_BYTES) - first
-            return first, file.read_at(length, first) if length < MAX_VALUE_BYTES else None
-    except (FileNotFoundError, PermissionError):
-        return start, None
+def _encoding_by_start(file: pa.NativeFile) -> str:
+    start = file.read_at(2, 0)
+    return next((name for name, sign in UTF_16_STARTS.items() if re.match(sign.encode(), start)), UTF_8)
+
+
+def _read_lines(file: pa.NativeFile, encoding: str, start: int, end: int) -> tuple[int, bytes | None]:
+    first = _next_line_break(file, encoding, start, end) if start else 0
+    if first >= end:
+        return first, b""
+    length = _next_line_break(file, encoding, end, first + MAX_VALUE_BYTES) - first
+    return first, file.read_at(length, first) if length < MAX_VALUE_BYTES else None
 
 
-def _next_line_break(file: pa.NativeFile, offset: int, limit: int) -> int:
+def _next_line_break(file: pa.NativeFile, encoding: str, offset: int, limit: int) -> int:
     """Where the first line break from ``offset`` on lies, or ``limit`` or the file's end if that comes first."""
     limit = min(limit, file.size())
     for probe in range(offset, limit, _PROBE_BYTES):
-        pattern, context = (_UTF16_LINE_BREAK, 1) if b"\0" in file.read_at(4, 0) else (_LINE_BREAK, 0)
-        if found := pattern.search(file.read_at(_PROBE_BYTES + 2 * context, probe - context)):
-            return min(probe + found.start(), limit)
+        line_rest = re.match(REST_OF_LINE[encoding].encode(), file.read_at(_PROBE_BYTES, probe)).end()
+        if line_rest < _PROBE_BYTES:
+            return min(probe + line_rest, limit)
     return limit

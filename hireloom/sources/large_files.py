@@ -10,51 +10,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.csv_text import ends_in_fault, first_record_length, quotes_are_closed, split_into_runs
+from hireloom.operators.quote_state import with_quote_state
 from hireloom.operators.records import FILE_FAULTS, as_whole_files, file_text, inspect_files, table_width
 from hireloom.schema import TableSpec
 from hireloom.scratch import stage
+from hireloom.session import shuffle_width
 from hireloom.sources.files import with_content
 
 LARGE_VALUE_BYTES = 2 << 20
 RECORDS_PER_PART = 10_000
 
-# A value holds at most 2 GB, which is this many scan splits of the usual size.
-_SPLITS_PER_VALUE = 16
-
 
 def balance_files(files: DataFrame, splits: int, specs: Sequence[TableSpec]) -> DataFrame:
     """Even out routed files that come with their content from a scan of so many ``splits``.
 
-    Large files are cut, and everything is dealt out over the cores. A scan so big that no single value can exceed a
-    core's share is left as it is, so that a large delivery's bytes are never shuffled.
+    Large files are always cut, and their parts dealt out. Small files stay where the scan found them, unless it has
+    fewer splits than there are cores; Spark makes it so only for a few megabytes per core.
     """
-    whole = as_whole_files(files)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if splits >= _SPLITS_PER_VALUE * cores:
-        return whole
-    text = file_text()
-    large = (F.octet_length("content") > LARGE_VALUE_BYTES) & F.col("table_name").isNotNull()
-    runs = F.when(large & F.is_valid_utf8(text), split_into_runs(text, table_width(specs), RECORDS_PER_PART))
-    is_cut = F.col("runs").isNotNull() & ~ends_in_fault(F.col("runs"))
-    pieces = F.when(F.col("checked"), F.col("runs").cast("array<binary>")).otherwise(F.array("content"))
-    before = F.col("pos").cast("bigint") * RECORDS_PER_PART
-    return (
-        whole.withColumn("runs", runs)
-        .withColumn("checked", is_cut)
-        .select("*", F.posexplode(pieces))
-        .withColumns({"content": F.col("col"), "records_before": before})
-        .select(*whole.columns)
-        .repartition(max(cores, splits), "object_key", "records_before")
-    )
+    whole, spark = as_whole_files(files), files.sparkSession
+    large = ((F.octet_length("content") > LARGE_VALUE_BYTES) & F.col("table_name").isNotNull()).eqNullSafe(True)
+    cores = spark.sparkContext.defaultParallelism
+
+    def cut_and_dealt(some: DataFrame, tasks: int) -> DataFrame:
+        text = file_text()
+        runs = F.when(large & F.is_valid_utf8(text), split_into_runs(text, table_width(specs), RECORDS_PER_PART))
+        is_cut = F.col("runs").isNotNull() & ~ends_in_fault(F.col("runs"))
+        pieces = F.when(F.col("checked"), F.col("runs").cast("array<binary>")).otherwise(F.array("content"))
+        return (
+            some.withColumn("runs", runs)
+            .withColumn("checked", is_cut)
+            .select("*", F.posexplode(pieces))
+            .withColumns({"content": F.col("col"), "records_before": F.col("pos").cast("bigint") * RECORDS_PER_PART})
+            .select(*whole.columns)
+            .repartition(tasks, "object_key", "records_before")
+        )
 
+    if splits < cores:
+        return cut_and_dealt(whole, cores)
+    return whole.where(~large).union(cut_and_dealt(whole.where(large), max(cores, shuffle_width(spark))))
 
-def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], part_bytes: int) -> DataFrame:
-    """Byte ranges, ``start`` to ``end``, of about ``part_bytes`` that hold whole records of the listed, routed files.
 
-    A line break may lie inside a quoted field, so a block of lines cannot tell by itself where its first record starts.
-    Each block is therefore read under both assumptions, inside a quote and outside. Chaining those answers along the
-    file, one small row per block, says which of the two holds (compare Ge et al., SIGMOD 2019).
-    """
+def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], part_bytes: int) -> DataFrame:
+    """Byte ranges, ``start`` to ``end``, of about ``part_bytes`` that hold whole records of the listed, routed files."""
     whole_file = Window.partitionBy("object_key")
     along_file = whole_file.orderBy("start")
     starts = _record_boundaries(files, folder, part_bytes)
@@ -85,7 +82,7 @@ def _record_boundaries(files: DataFrame, folder: str, part_bytes: int) -> DataFr
     continued = F.concat(F.lit('"'), raw)
     read_both_ways = (
         with_content(blocks, folder)
-        .where((F.col("start") == 0) | (F.octet_length("content") > 0))
+        .where((F.col("start") == 0) | ~F.octet_length("content").eqNullSafe(0))
         .select(
             *blocks.columns,
             (~quotes_are_closed(text)).alias("opens"),
@@ -94,19 +91,14 @@ def _record_boundaries(files: DataFrame, folder: str, part_bytes: int) -> DataFr
         )
     )
 
-    # A block that ends alike either way fixes the state. After it, each block either keeps or flips the state.
-    along_file = Window.partitionBy("object_key").orderBy("start")
-    stretch = F.count_if(F.col("opens") == F.col("stays_open")).over(along_file)
-    flips = F.count_if("opens").over(Window.partitionBy("object_key", "stretch").orderBy("start"))
-    starts_inside = F.lag("ends_inside", default=False).over(along_file)
-    boundary = F.col("start") + F.when(starts_inside, F.col("rest_of_record")).otherwise(0)
+    boundary = F.col("start") + F.when(F.col("starts_inside"), F.col("rest_of_record")).otherwise(0)
     from_the_end = Window.partitionBy("object_key").orderBy(F.desc("start"))
     never_closed = F.first("ends_inside").over(from_the_end) & (F.count("boundary").over(from_the_end) == 0)
+    unread = F.col("file_fault").isNotNull()
     return (
-        read_both_ways.withColumn("stretch", stretch)
-        .withColumn("ends_inside", flips % 2 == 1)
+        with_quote_state(read_both_ways)
         .withColumn("boundary", boundary)
-        .withColumn("start", F.when(never_closed, F.col("start")).otherwise(F.col("boundary")))
+        .withColumn("start", F.when(never_closed | unread, F.col("start")).otherwise(F.col("boundary")))
         .where(F.col("start").isNotNull())
         .select(*blocks.columns)
     )

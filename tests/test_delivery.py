@@ -5,7 +5,9 @@ from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
+from hireloom.errors import AmbiguousDeliveryError
 from hireloom.operators.records import parse_records, text_of
 from hireloom.plans import audits
 from hireloom.schema import HIRES
@@ -64,7 +66,7 @@ def test_a_record_too_long_for_one_value_fails_only_its_file(spark, tmp_path, mo
     monkeypatch.setattr("hireloom.sources.files.MAX_VALUE_BYTES", 100)
     source = write_files(tmp_path, {"a/jobs.csv": "1,A\n" * 9 + f"2,{'x' * 500}\n3,C\n", "b/jobs.csv": "4,D"})
     records = parse_records(read_data_files(spark, source, part_bytes=10))
-    assert set(rows_of(records, "file_fault", "title_text")) == {("cannot_open", None), (None, "D")}
+    assert set(rows_of(records, "file_fault", "title_text")) == {("record_too_long", None), (None, "D")}
 
 
 def test_large_packed_files_are_cut_too(spark, tmp_path, monkeypatch):
@@ -103,6 +105,45 @@ def test_a_file_that_goes_away_after_listing_is_a_fault_of_its_own(spark, tmp_pa
     assert rows_of(parse_records(files), "object_key", "file_fault", "title_text") == expected
 
 
+def test_any_lasting_error_on_one_file_is_a_fault_of_its_own(spark, tmp_path):
+    files = read_data_files(spark, write_files(tmp_path, {"a/jobs.csv": "1,A", "b/jobs.csv": "2,B"}))
+    (tmp_path / "a/jobs.csv").unlink()
+    (tmp_path / "a/jobs.csv").mkdir()
+    expected = [("a/jobs.csv", "cannot_open", None), ("b/jobs.csv", None, "B")]
+    assert rows_of(parse_records(files), "object_key", "file_fault", "title_text") == expected
+
+
+def test_a_store_that_goes_out_of_reach_fails_the_job(spark, tmp_path):
+    (tmp_path / "mount").symlink_to(write_files(tmp_path / "store", {"a/jobs.csv": "1,A"}))
+    files = read_data_files(spark, str(tmp_path / "mount"))
+    (tmp_path / "mount").unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        files.collect()
+
+
+def test_names_that_are_not_utf8_are_reported_and_stop_nothing(spark, tmp_path):
+    odd = os.fsdecode("résumé".encode("latin-1"))
+    source = write_files(tmp_path, {f"{odd}.txt": "", f"{odd}/a/jobs.csv": "1,A", "jobs.csv": "2,B"})
+    expected = [("jobs.csv", None), ("r\\xe9sum\\xe9/a/jobs.csv", "cannot_open")]
+    assert rows_of(parse_records(read_data_files(spark, source)), "object_key", "file_fault") == expected
+    assert list_files(spark, source, folders_per_task=0).count() == 3
+
+
+def test_a_nul_among_the_first_bytes_does_not_keep_a_file_from_being_cut(spark, tmp_path):
+    files = {"hired_employees.csv": ("1,\0\n" + hire_lines(range(2, 100))).encode()}
+    parts = read_data_files(spark, write_files(tmp_path, files), part_bytes=200)
+    assert max(len(part.content) for part in parts.collect()) < 250
+    assert_parsed_like_brute_force(parts, files)
+
+
+def test_a_folder_with_both_forms_is_refused(spark, tmp_path):
+    source = write_files(tmp_path, {"notes.csv": "no data file"})
+    assert read_data_files(spark, write_packed(tmp_path, {"jobs.csv": "1,A"})).count() == 1
+    write_files(tmp_path, {"a/b/jobs.csv": "2,B"})
+    with pytest.raises(AmbiguousDeliveryError):
+        read_data_files(spark, source)
+
+
 @pytest.mark.parametrize("job", [audits.bucket_manifest, audits.land_csv_records, audits.unreadable_files])
 def test_a_folder_reads_like_the_same_files_packed(spark, tmp_path, odd_tables, job):
     assert rows_of(job(spark, write_files(tmp_path, odd_rows.FILES))) == rows_of(job(spark, odd_tables))

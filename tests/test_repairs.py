@@ -1,5 +1,7 @@
 """Rescuing records and files. The file contents are made up for the test and damaged on purpose."""
 
+from random import Random
+
 import pytest
 
 from hireloom.plans.repairs import REPAIR_LOG, lost_hire_records, repair_failed_files
@@ -22,9 +24,11 @@ DAMAGE = {
     "extra_fields": ('1,"Bo, Zoë €",2021-01-01,1,2,7\n2,Cy,,3,,,\n', "extra_fields"),
     "cut_off": (SOUND + '3,"Di, Z', "cut_off"),
     "cut_in_a_character": ((SOUND + '3,"Zoë').encode()[:-1], "cut_off"),
+    "cut_outside_quotes": ("1;Bo, Zoë €;2021-01-01;1;2\n2;Cy;;3;\n3;Di;2021-0", "delimiter,cut_off"),
+    "cut_in_utf16": ((SOUND + "3,Di,,1,12").encode("utf-16")[:-1], "encoding,cut_off"),
     "open_quote": (SOUND.replace("\n", '\n3,"Di\n', 1), "cut_off"),
     "all_at_once": (
-        "id|name\n1|Bo, Zoë €|2021-01-01|1|2\n1|Twice\nx|Bad id\n2|Cy||3".encode("cp1252"),
+        "id|name\n1|Bo, Zoë €|2021-01-01|1|2\n1|Twice\nx|Bad id\n2|Cy||3\n".encode("cp1252"),
         "encoding,delimiter,header",
     ),
 }
@@ -35,6 +39,8 @@ def repaired(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("repairs")
     files = {f"{name}/hired_employees.csv": content for name, (content, _) in DAMAGE.items()}
     files |= {"sound/hired_employees.csv": SOUND, "junk/jobs.csv": b"\x89PNG"}
+    files |= {"mixed/jobs.csv": "\ufeff1,Zoë\n".encode() + "2,Zoé €\n".encode("cp1252") + "3,上\n".encode()}
+    files |= {"torn/jobs.csv": "1,Zoë\n2,Zoé".encode()[:-1], "halves/jobs.csv": b"1\0,\0\0\xd8a\0\n\0"}
     files |= {"../jobs.csv": "1,Cook, Nights\n2,Porter,\n"}
     report = repair_failed_files(spark, write_packed(folder / "in", files), str(folder / "out"), str(folder / "log"))
     return {row.object_key: row for row in report.collect()}, read_files(folder / "out"), str(folder / "log")
@@ -55,6 +61,15 @@ def test_sound_files_are_left_alone_and_hopeless_ones_are_only_reported(repaired
     assert "junk/jobs.csv" not in files
 
 
+def test_only_the_lines_that_are_not_utf8_are_recoded(repaired):
+    assert repaired[1]["mixed/jobs.csv"].decode() == "1,Zoë\n2,Zoé €\n3,上\n"
+
+
+def test_half_a_character_is_never_taken_for_a_whole_one(repaired):
+    assert repaired[1]["torn/jobs.csv"].decode() == "1,Zoë\n"
+    assert repaired[1]["halves/jobs.csv"].decode() == "1,\ufffda\n"
+
+
 def test_a_key_cannot_lead_out_of_the_output_folder(repaired):
     assert repaired[1]["%../jobs.csv"] == b'1,"Cook, Nights"\n2,Porter\n'
 
@@ -76,10 +91,9 @@ def test_every_repaired_file_loads_in_full(spark, request, tmp_path, tables):
 
 
 def test_a_long_file_is_repaired_whole_and_written_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("hireloom.sources.large_files.LARGE_VALUE_BYTES", 10)
-    monkeypatch.setattr("hireloom.plans.repairs.RECORDS_PER_FILE", 10_000)
+    monkeypatch.setattr("hireloom.sinks.csv_files.RECORDS_PER_FILE", 10_000)
     source = write_packed(tmp_path / "in", {"a/hired_employees.csv": hire_lines(["id", *range(25_000)])})
-    repair_failed_files(spark, source, str(tmp_path / "out"))
+    repair_failed_files(spark, source, str(tmp_path / "out"), part_bytes=100_000)
     assert brute_force.load(read_files(tmp_path / "out"))[1] == {
         "a/hired_employees.csv": 9_999,
         "a/part-00001/hired_employees.csv": 10_000,
@@ -89,17 +103,27 @@ def test_a_long_file_is_repaired_whole_and_written_in_parts(spark, tmp_path, mon
 
 def test_files_repaired_part_by_part_come_out_as_if_repaired_whole(spark, tmp_path):
     # In UTF-16, each of these letters has a byte that reads as a line break.
-    text = "id;name\r\n" + "".join(f"{hire_id};č上\u0a15 {hire_id};2021-01-01;1;2\r\n" for hire_id in range(40))
+    text = "id;name\r\n" + "".join(f'{n};"č上\u0a15\n\n7,a\r\n""{n}""";2021-01-01;1;2\r\n' for n in range(40))
     files = {f"{encoding}/hired_employees.csv": text.encode(encoding) for encoding in ("utf-8", "utf-16", "utf-16-be")}
+    files["tabs/hired_employees.csv"] = text.replace(";", "\t")
     files["windows/hired_employees.csv"] = (hire_lines(range(3, 30)) + SOUND.replace(", ", "\n")).encode("cp1252")
     files["open/hired_employees.csv"] = '99,"Di\n' + hire_lines(range(30))
-    source = write_files(tmp_path / "in", files)
-
-    whole = repair_failed_files(spark, source, str(tmp_path / "whole"))
-    in_parts = repair_failed_files(spark, source, str(tmp_path / "in_parts"), part_bytes=13)
-    assert rows_of(in_parts) == rows_of(whole)
-    assert rows_of(whole, "records_rescued") == [(29,), (30,), (40,), (40,), (40,)]
-    assert read_files(tmp_path / "in_parts") == read_files(tmp_path / "whole")
+    random = Random(1)
+    for number in range(150):
+        pieces = [b'"', b'""', b';"', b'"\n', b"\n", b"\r\n", b" ", b",", b";", b"a", "é".encode(), b"\xe9"]
+        lines = (b"\n%d;%s" % (n, b"".join(random.choices(pieces, k=random.randint(0, 5)))) for n in range(8))
+        files[f"random/{number}/jobs.csv"] = b"".join(lines)
+
+    def repair(name, source, **options):
+        report = repair_failed_files(spark, source, str(tmp_path / name), str(tmp_path / f"{name}_log"), **options)
+        log = Warehouse(spark, str(tmp_path / f"{name}_log")).read(REPAIR_LOG)
+        return rows_of(report), rows_of(log), read_files(tmp_path / name)
+
+    packed = write_packed(tmp_path / "packed", files)
+    whole = repair("whole", packed)
+    assert sorted(row[-2] for row in whole[0] if row[1] == "hired_employees") == [29, 30, 40, 40, 40, 40]
+    assert repair("packed_parts", packed, part_bytes=2) == whole
+    assert repair("plain_parts", write_files(tmp_path / "plain", files), part_bytes=13) == whole
 
 
 def test_lost_hires_load_in_full_after_the_delivery(spark, odd_tables, tmp_path):
