@@ -7,12 +7,14 @@ too much. Only records whose key occurs twice take part, and they are replayed i
 
 import logging
 from itertools import groupby
-from math import ceil
+from math import ceil, inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.locations import Location, join_path
+from hireloom.operators.components import connected_components
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import (
     GROUP_SIZE,
@@ -22,15 +24,14 @@ from hireloom.operators.skew import (
     stage_groups,
     with_group_summary,
 )
-from hireloom.scratch import stage, stage_counted
+from hireloom.scratch import scratch_path, stage, stage_counted
 
 CLAIMS_PER_TASK = 200_000
-MAX_SPAN_GROWTH = 8
 
 _CLAIM_COLUMNS = ("object_key", "batch_no", "record_no", "claim", "refused")
 _VERDICTS = "object_key string, batch_no bigint, record_no bigint, claim string, refused boolean, verdict string"
 _BAD, _LOADED, _OPEN = "bad", "loaded", "open"
-_ALREADY_LOADED = -1
+_FIRST = ("record_no", "claim")
 
 _log = logging.getLogger(__name__)
 
@@ -39,31 +40,88 @@ def settle_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     """Find the batch at which each file stops loading.
 
     ``claims`` has the columns ``object_key``, ``batch_no``, ``record_no``, ``claim`` (the key, as text) and ``refused``
-    (the record is bad whatever the other files do). The result holds one bad claim from the first lost batch of each
-    file that has one.
+    (the record is bad whatever the other files do). The result holds the first bad claim of each file that has one,
+    and does not depend on ``claims_per_task``.
 
-    A pass cuts the open claims into spans of about ``claims_per_task`` and replays each span in its own task. Batches
-    that depend on an earlier span stay open. The first span always settles, and chains within a span cost nothing
-    extra, so there are at most as many passes as there are spans or links in the longest chain, whichever is fewer.
-    What stays open is mostly long chains, so spans double from pass to pass, up to a fixed bound.
+    A pass cuts the open claims into spans of about that many and replays each span in its own task. Batches that
+    depend on an earlier span stay open. Passes go on while each settles at least half of its claims. What remains are
+    long chains, which are replayed once from end to end. So the work grows in proportion to the claims.
     """
-    stops = []
-    open_claims, count = stage_counted(claims.select(*_CLAIM_COLUMNS), "claims")
-    if count > claims_per_task:
-        open_claims, count = stage_counted(_without_redundant(open_claims), "claims")
-    loaded, span_size = open_claims.limit(0), claims_per_task
-    while count > span_size:
+    claims, count = stage_counted(claims.select(*_CLAIM_COLUMNS), "claims")
+    if count <= claims_per_task:
+        return _having(_replay_alone(claims), _BAD)
+
+    stops = [stage(first_per_key(claims.where("refused"), ["object_key"], _FIRST), "stops")]
+    open_claims, count = stage_counted(_without_redundant(_before_stops(claims, stops[0])), "claims")
+    before = inf
+    while claims_per_task < count <= before / 2:
         _log.info("settling %d contested records", count)
-        verdicts = stage(_replay(_in_spans(open_claims, loaded, ceil(count / span_size))), "verdicts")
-        stops.append(_having(verdicts, _BAD))
-        loaded = _having(verdicts, _LOADED)
-        open_claims, count = stage_counted(_before_stops(_having(verdicts, _OPEN), stops[-1]), "claims")
-        span_size = min(2 * span_size, MAX_SPAN_GROWTH * claims_per_task)
+        verdicts = stage(_replay(_with_waiting(_in_spans(open_claims, ceil(count / claims_per_task)))), "verdicts")
+        still_open = _having(verdicts, _OPEN)
+        outbid = join_skewed(still_open, _having(verdicts, _LOADED).select("claim"), ["claim"], _CLAIM_COLUMNS)
+        stops.append(stage(first_per_key(stack([_having(verdicts, _BAD), outbid]), ["object_key"], _FIRST), "stops"))
+        before, (open_claims, count) = count, stage_counted(_before_stops(still_open, stops[-1]), "claims")
+    if count > claims_per_task:
+        stops.append(_settle_chains(open_claims, claims_per_task))
+    else:
+        stops.append(_having(_replay_alone(open_claims), _BAD))
+    return _first_bad_claims(claims, stage(stack(stops), "stops"))
+
+
+def _first_bad_claims(claims: DataFrame, stops: DataFrame) -> DataFrame:
+    """Within the batch at which each file stops, the first claim that is refused or on a key that is taken by then."""
+    lost_from, place = F.col("lost_from"), F.struct("object_key", "record_no")
+    reached = stage(_with_limits(claims, stops).where(lost_from.isNull() | (F.col("batch_no") <= lost_from)), "reached")
+    is_stopping = lost_from.eqNullSafe(F.col("batch_no"))
+    holders = reached.where(~is_stopping).select("claim", place.alias("holder"))
+    stopping = join_skewed(with_use_no(reached.where(is_stopping), up_to=2), holders, ["claim"], ["object_key"], "left")
+    bad = stopping.where(F.col("refused") | (F.col("use_no") > 1) | (F.col("holder") < place))
+    return first_per_key(bad.select(*_CLAIM_COLUMNS), ["object_key"], _FIRST)
+
+
+def _settle_chains(claims: DataFrame, claims_per_task: int) -> DataFrame:
+    """Replay each group of files that share keys apart from the others. Groups too large for a task are swept."""
+    first_file = F.min("object_key").alias("node")
+    linked = stage(with_group_summary(claims, ["claim"], first_file, spread_by=_CLAIM_COLUMNS).drop(GROUP_SIZE), "linked")
+    components = connected_components(linked.select("node", "object_key").toDF("a", "b"))
+    labelled = join_skewed(linked, components, ["node"], _CLAIM_COLUMNS, "left")
+    grouped = labelled.select(*_CLAIM_COLUMNS, F.coalesce("component", "node").alias("component"))
+    sized, count = stage_counted(with_group_summary(grouped, ["component"], spread_by=_CLAIM_COLUMNS), "chains")
+
+    fits = F.col(GROUP_SIZE) <= claims_per_task
+    apart = _replay_alone(sized.where(fits), F.pmod(F.xxhash64("component"), F.lit(ceil(count / claims_per_task))))
+    spans = ceil(sized.where(~fits).count() / claims_per_task)
+    swept = [_sweep(_in_spans(sized.where(~fits).select(*_CLAIM_COLUMNS), spans), spans)] if spans else []
+    return stack([_having(apart, _BAD), *swept])
+
+
+def _sweep(placed: DataFrame, spans: int) -> DataFrame:
+    """Replay the spans one after the other. A step reads its own span and nothing else.
+
+    It then adds to the next span that needs to know each key that is loaded, as a claim that comes before all files,
+    and each file that has stopped, as a claim that is refused. The last stop of each file collects in one more span.
+    """
+    spark, folder = placed.sparkSession, scratch_path(placed.sparkSession, "sweep")
+    for column in ("claim", "object_key"):
+        following = F.lead("span").over(Window.partitionBy(column).orderBy("span")).alias(f"next_span_of_{column}")
+        placed = placed.join(placed.select(column, "span").distinct().select("*", following), [column, "span"])
+    placed.repartition("span").write.partitionBy("span").parquet(folder)
+    schema = placed.drop("span").schema
 
-    if not stops:
-        return _having(_replay(open_claims.withColumns({"span": F.lit(0), "waiting": F.lit(False)})), _BAD)
-    stops.append(_having(_replay(_in_spans(open_claims, loaded, 1)), _BAD))
-    return first_per_key(stack(stops), ["object_key"], ["record_no"])
+    def read(span: int) -> DataFrame:
+        Location(spark, join_path(folder, f"span={span}")).make_folder()
+        return spark.read.schema(schema).parquet(join_path(folder, f"span={span}"))
+
+    def routed(verdicts: DataFrame, claims: DataFrame, column: str) -> DataFrame:
+        return verdicts.join(claims.groupBy(column).agg(F.max(f"next_span_of_{column}").alias("span")), column)
+
+    for claims in map(read, range(spans)):
+        verdicts = _replay_alone(claims)
+        keys = routed(_having(verdicts, _LOADED), claims, "claim").dropna(subset="span")
+        stops = routed(_having(verdicts, _BAD), claims, "object_key").fillna({"span": spans})
+        news = stack([keys.withColumn("object_key", F.lit("")), stops.withColumn("refused", F.lit(True))])
+        news.write.mode("append").partitionBy("span").parquet(folder)
+    return read(spans).select(*_CLAIM_COLUMNS)
 
 
 def _without_redundant(claims: DataFrame) -> DataFrame:
@@ -90,25 +148,33 @@ def _having(verdicts: DataFrame, verdict: str) -> DataFrame:
     return verdicts.where(F.col("verdict") == verdict).drop("verdict")
 
 
-def _in_spans(claims: DataFrame, loaded: DataFrame, spans: int) -> DataFrame:
-    """Give each claim a ``span``, refuse those on loaded keys, and mark those ``waiting`` on an earlier span."""
-    ranged = claims.repartitionByRange(spans, "object_key", "batch_no").withColumn("span", F.spark_partition_id())
-    placed = stack([stage(ranged, "spans"), loaded.select("claim", F.lit(_ALREADY_LOADED).alias("span"))])
+def _in_spans(claims: DataFrame, spans: int) -> DataFrame:
+    """Give each claim the number of its ``span`` in the load order. No batch is split."""
+    ranged = claims.repartitionByRange(spans, "object_key", "batch_no")
+    return stage(ranged.withColumn("span", F.spark_partition_id()), "spans")
+
+
+def _with_waiting(placed: DataFrame) -> DataFrame:
+    """Mark the claims whose key or file an earlier span has too."""
     for column in ("claim", "object_key"):
         first_span = F.min("span").alias(f"first_span_of_{column}")
         placed = with_group_summary(placed, [column], first_span, spread_by=_CLAIM_COLUMNS).drop(GROUP_SIZE)
-    return placed.where(F.col("span") != _ALREADY_LOADED).withColumns(
-        {
-            "refused": F.col("refused") | (F.col("first_span_of_claim") == _ALREADY_LOADED),
-            "waiting": F.least("first_span_of_claim", "first_span_of_object_key") < F.col("span"),
-        }
-    )
+    return placed.withColumn("waiting", F.least("first_span_of_claim", "first_span_of_object_key") < F.col("span"))
 
 
-def _before_stops(claims: DataFrame, stops: DataFrame) -> DataFrame:
+def _with_limits(claims: DataFrame, stops: DataFrame) -> DataFrame:
     limits = stops.groupBy("object_key").agg(F.min("batch_no").alias("lost_from"))
-    limited = join_skewed(claims, limits, ["object_key"], ["record_no"], "left")
-    return limited.where(F.col("lost_from").isNull() | (F.col("batch_no") < F.col("lost_from"))).drop("lost_from")
+    return join_skewed(claims, limits, ["object_key"], ["record_no"], "left")
+
+
+def _before_stops(claims: DataFrame, stops: DataFrame) -> DataFrame:
+    lost_from = F.col("lost_from")
+    return _with_limits(claims, stops).where(lost_from.isNull() | (F.col("batch_no") < lost_from)).drop("lost_from")
+
+
+def _replay_alone(claims: DataFrame, span: Column | int = 0) -> DataFrame:
+    """Replay spans that do not depend on each other."""
+    return _replay(claims.withColumns({"span": F.lit(span), "waiting": F.lit(False)}))
 
 
 def _replay(spans: DataFrame) -> DataFrame:

@@ -54,21 +54,26 @@ def integer(text: str | None) -> int | object | None:
     return int(written[1]) if written and -(2**63) <= int(written[1]) < 2**63 else MALFORMED
 
 
-def load(files: Mapping[str, str | bytes], batch_size: int = 1000) -> tuple[dict[str, list[tuple]], dict[str, int]]:
-    """The rows of each table after an import, and the number of rows that each data file gave."""
+def load(files: Mapping[str, str | bytes], batch_size: int = 1000) -> tuple[dict[str, list[tuple]], dict, dict]:
+    """The rows of each table after an import, the number that each data file gave, and each file's first bad record."""
     tables = {name: [] for name in WIDTHS}
-    taken, rows_loaded = set(), {}
+    taken, rows_loaded, errors = set(), {}, {}
     for key in sorted(filter(table_of, files), key=str.encode):
         table, rows_loaded[key] = table_of(key), 0
         records = parse(as_bytes(files[key]), WIDTHS[table])
         for batch in batched([] if isinstance(records, str) else records, batch_size):
             rows = [tuple(text if place in (1, 2) else integer(text) for place, text in enumerate(r)) for r in batch]
-            claims = [(table, row[0]) for row in rows]
-            claims += [(table, row[1]) for row in rows if len(row) == 2 and row[1] is not None]
-            ill_typed = any(row[0] is None or MALFORMED in row for row in rows)
-            if ill_typed or len(set(claims)) < len(claims) or taken.intersection(claims):
+            claimed = set()
+            for record_no, row in enumerate(rows, rows_loaded[key] + 1):
+                claims = [f"{table} id {row[0]}"] + [f"{table} label {row[1]}"] * (len(row) == 2 and row[1] is not None)
+                problems = ["malformed"] * (MALFORMED in row) + ["null_id"] * (row[0] is None)
+                problems += [f"repeated {claim}" for claim in claims if claim in taken or claim in claimed]
+                if problems:
+                    errors.setdefault(key, f"record {record_no}: {problems[0]}")
+                claimed.update(claims)
+            if key in errors:
                 break
-            taken.update(claims)
+            taken |= claimed
             tables[table] += rows
             rows_loaded[key] += len(rows)
-    return tables, rows_loaded
+    return tables, rows_loaded, errors
