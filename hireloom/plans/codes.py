@@ -120,13 +120,14 @@ def _score_cells(counts: DataFrame) -> DataFrame:
     return scored.withColumns({"surprise": surprise, "least_usual": worst.getField("pair")})
 
 
-def flag_miscoded_hires(spark: SparkSession, tables: str, top: int = 1000) -> DataFrame:
-    """Rank the ``top`` hires whose department, job and date go together least, and so likely have a wrong code.
+def flag_miscoded_hires(spark: SparkSession, tables: str, top: int | None = None) -> DataFrame:
+    """Rank all hires whose department, job and date do not go together, and which so may have a wrong code.
 
     Each pair of the three is compared with how often chance would bring it about. ``surprise`` adds up the bits by
     which the pairs fall short, so a job that is merely rare is not suspect. One department and one job have few hires
     to judge by, so departments with the same usual job are also judged together, against jobs with the same usual
     department. ``least_usual`` names the worst pair, and the two usual codes are the likeliest corrections.
+    With ``top``, only that many of the first are returned.
 
     Null and unknown codes need no model: ``orphan_references`` and ``report_reconciliation`` find those.
     """
@@ -134,9 +135,8 @@ def flag_miscoded_hires(spark: SparkSession, tables: str, top: int = 1000) -> Da
     hires = _with_quarter(stored.hires)
     counts = known(count_hires(hires, *_CELL, name=GROUP_SIZE), department_id=stored.departments, job_id=stored.jobs)
 
-    # Every cell holds a hire, so the top hires are all in the top cells.
-    order = [F.desc("surprise"), *_CELL]
-    suspect_cells = _score_cells(counts).where(F.col("surprise") > 0).orderBy(*order).limit(top)
-    suspects = join_null_safe(hires, F.broadcast(suspect_cells), _CELL).orderBy(*order, "id").limit(top)
+    suspect_cells = stage_groups(_score_cells(counts).where(F.col("surprise") > 0), _CELL)
+    suspects = join_groups(hires, suspect_cells, spread_by=["id"])
     shown = ["id", "department_id", "job_id", "surprise", "least_usual", "usual_department_id", "usual_job_id"]
-    return with_position(suspects, [*order, "id"], "suspect_rank").select("suspect_rank", *shown)
+    ranked = with_position(suspects, [F.desc("surprise"), *_CELL, "id"], "suspect_rank").select("suspect_rank", *shown)
+    return ranked if top is None else ranked.where(F.col("suspect_rank") <= top)

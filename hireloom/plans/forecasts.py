@@ -11,14 +11,18 @@ from hireloom.sources.tables import StoredTables
 # A department's own growth and season weigh as much as the company's once it has this many hires in its history.
 GROWTH_PRIOR_HIRES = 60
 SEASON_PRIOR_HIRES = 30
+# A year counts in full if the company has this share of its busiest year's hires in it.
+FULL_YEAR_SHARE = 0.25
 
 
 def forecast_quarterly_hires(
-    spark: SparkSession, tables: str, year: int = REPORT_YEAR, history_years: int = 4
+    spark: SparkSession, tables: str, year: int = REPORT_YEAR, yearly_decay: float = 0.8
 ) -> DataFrame:
     """Forecast each department's hires per quarter of a year, next to what happened and to the year before.
 
-    The yearly total extends a straight line through the last ``history_years``; past shares split it into quarters.
+    The yearly total extends a straight line through all earlier years; past shares split it into quarters. Each year
+    counts ``yearly_decay`` times as much as the next. It also counts less the fewer hires the whole company has in it,
+    so that a few placeholder dates do not pass for decades without hiring.
     Small departments are mostly noise, so their slope and shares are pulled towards those of the whole company.
     Nothing from ``year`` onwards enters a forecast.
     """
@@ -28,19 +32,23 @@ def forecast_quarterly_hires(
     counts = known(count_hires(hires, "department_id", "age", "hire_quarter"), department_id=stored.departments)
 
     def total(condition: Column, weight: Column | int = 1) -> Column:
-        return F.sum(F.when(condition, F.col("hires") * weight).otherwise(0))
+        return _exact_sum(F.when(condition, F.col("hires") * weight).otherwise(0))
 
-    def per_quarter(condition: Column) -> Column:
-        return F.array(*(total(condition & (F.col("hire_quarter") == quarter)) for quarter in QUARTERS))
+    def per_quarter(condition: Column, weight: Column | int = 1) -> Column:
+        return F.array(*(total(condition & (F.col("hire_quarter") == quarter), weight) for quarter in QUARTERS))
 
-    recent = age.between(1, history_years)
+    counts = checkpoint(counts)
+    weight, past = F.col("weight"), age > 0
+    years = counts.where(past).groupBy("age").agg(F.sum("hires").alias("in_year"))
+    presence = F.least(F.col("in_year") / years.agg(F.max("in_year")).scalar() / FULL_YEAR_SHARE, F.lit(1.0))
+    years = years.select("age", (F.pow(F.lit(yearly_decay), age - 1) * presence**2).alias("weight"))
+    moments = F.struct(*(_exact_sum(weight * age**power).alias(f"power_{power}") for power in range(3)))
     history = F.struct(
-        total(recent).alias("hires"),
-        total(recent, age).alias("summed_age"),
-        per_quarter(recent).alias("seasons"),
-        F.max(F.when(recent, age)).alias("years"),
+        total(past, weight).alias("hires"),
+        total(past, weight * age).alias("summed_age"),
+        per_quarter(past, weight).alias("seasons"),
     )
-    counts = checkpoint(counts)
+    counts = counts.join(years, "age", "left")
     quarters = (
         counts.groupBy("department_id")
         .agg(
@@ -51,25 +59,31 @@ def forecast_quarterly_hires(
         )
         .where(F.col("oldest") > 0)
         .withColumn("company", counts.agg(history).scalar())
+        .withColumn("years", years.agg(moments).scalar())
         .withColumn("hire_quarter", F.explode(F.lit(list(QUARTERS))))
     )
     quarter = F.col("hire_quarter")
     return quarters.select(
         "department_id",
         quarter,
-        F.element_at("actual", quarter).alias("actual_hires"),
-        F.element_at("previous", quarter).alias("previous_year_hires"),
-        _forecast(F.col("own"), F.col("company"), quarter).alias("forecast_hires"),
+        F.element_at("actual", quarter).cast("bigint").alias("actual_hires"),
+        F.element_at("previous", quarter).cast("bigint").alias("previous_year_hires"),
+        _forecast(F.col("own"), F.col("company"), F.col("years"), quarter).alias("forecast_hires"),
     )
 
 
-def _forecast(own: Column, company: Column, quarter: Column) -> Column:
+def _exact_sum(values: Column) -> Column:
+    """Decimals add up alike in any order, so a rerun gives the very same forecasts."""
+    return F.sum(values.cast("decimal(38,20)")).cast("double")
+
+
+def _forecast(own: Column, company: Column, years: Column, quarter: Column) -> Column:
     def per_hire(own_sum: Column, company_sum: Column, prior_hires: int) -> Column:
         return (own_sum + prior_hires * F.try_divide(company_sum, company["hires"])) / (own["hires"] + prior_hires)
 
-    years = company["years"]
+    centre, square = (F.try_divide(years[f"power_{power}"], years["power_0"]) for power in (1, 2))
     mean_age = per_hire(own["summed_age"], company["summed_age"], GROWTH_PRIOR_HIRES)
     season = per_hire(own["seasons"][quarter - 1], company["seasons"][quarter - 1], SEASON_PRIOR_HIRES)
-    # The least-squares line through the yearly totals, read off at age 0, relative to the mean year.
-    growth = 1 + F.coalesce(F.try_divide(6 * ((years + 1) / 2 - mean_age), years - 1), F.lit(0))
-    return F.greatest(own["hires"] / years * growth * season, F.lit(0.0))
+    # The weighted least-squares line through the yearly totals, read off at age 0, relative to the mean year.
+    growth = 1 + F.zeroifnull(F.try_divide(centre * (centre - mean_age), F.round(square - centre**2, 9)))
+    return F.greatest(F.try_divide(own["hires"], years["power_0"]) * growth * season, F.lit(0.0))

@@ -60,7 +60,15 @@ def test_a_forecast_extends_the_trend_and_ignores_the_target_year(spark, tmp_pat
     years = [2018] * 10 + [2019] * 20 + [2020] * 30 + [2021] * 7 + [2022] * 500
     hires = [(hire_id, "Ana", f"{year}-05-01", 1, 1) for hire_id, year in enumerate(years)]
     forecasts = forecast_quarterly_hires(spark, company(tmp_path, [*hires, (-1, "Bo", "1970-01-01", 2, 1)]))
-    assert [row[-1] for row in rows_of(forecasts)] == pytest.approx([0, 40, 0, 0, 0, 0, 0, 0])
+    assert [row[-1] for row in rows_of(forecasts)] == pytest.approx([0, 40, 0, 0, 0, 0, 0, 0], abs=0.02)
+
+
+def test_every_earlier_year_counts_in_a_forecast(spark, tmp_path):
+    hires = [(year * 100 + n, "Ana", f"{year}-05-01", 1, 1) for year in range(2014, 2022) for n in range(40)]
+    hires += [(n, "Bo", "2015-05-01", 2, 1) for n in range(8)]
+    forecasts = forecast_quarterly_hires(spark, company(tmp_path, hires), year=2022).where("hire_quarter = 2")
+    (_, steady), (_, long_ago) = rows_of(forecasts, "department_id", "forecast_hires")
+    assert steady == pytest.approx(40, abs=1) and 0.1 < long_ago < 1
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd", "empty"], indirect=True)
@@ -112,6 +120,13 @@ def test_planted_wrong_codes_are_the_only_suspects(spark, tmp_path):
     assert flag_miscoded_hires(spark, tables, top=3).collect() == suspects[:3]
 
 
+def test_every_suspect_is_ranked_however_many_there_are(spark, tmp_path):
+    planted = [(-1 - place, "Bo", "2021-06-01", place % 12, (place + 1) % 3 * 5 + place % 5) for place in range(1200)]
+    suspects = flag_miscoded_hires(spark, company(tmp_path, hires_in_three_trades(30_000) + planted)).collect()
+    assert [row.suspect_rank for row in suspects] == list(range(1, 1201))
+    assert {row.id for row in suspects} == {hire[0] for hire in planted}
+
+
 def test_a_hire_dated_after_its_department_closed_is_suspected(spark, tmp_path):
     closed = [(10_000 + place, "Bo", "2018-05-01" if place else "2021-05-01", 50, 50) for place in range(400)]
     suspects = flag_miscoded_hires(spark, company(tmp_path, hires_in_three_trades(4000) + closed)).collect()
