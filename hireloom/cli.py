@@ -11,7 +11,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from hireloom.errors import TableNotFoundError, UnreadableDateError
+from hireloom.errors import AmbiguousDeliveryError, TableNotFoundError, UnreadableDateError
 from hireloom.plans import (
     audits,
     breakdowns,
@@ -27,6 +27,7 @@ from hireloom.plans import (
     load_steps,
     peer_groups,
     quality,
+    releases,
     repairs,
     report_steps,
     reports,
@@ -38,6 +39,7 @@ from hireloom.streaming import ingestion, live_reports, monitors, uploads
 
 _JOB_MODULES = (
     imports,
+    releases,
     reports,
     exports,
     copies,
@@ -66,6 +68,8 @@ _LOCATIONS = {
     "tables": "a folder of stored tables, a JDBC URL, or catalog:DATABASE",
 }
 
+_INPUT_ERRORS = (AmbiguousDeliveryError, TableNotFoundError, UnreadableDateError, FileNotFoundError, FileExistsError)
+
 _OPTION_KINDS = {
     str: {},
     int: {"type": int},
@@ -124,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         result = job(spark, **options)
-    except (TableNotFoundError, UnreadableDateError, FileNotFoundError, FileExistsError) as problem:
+    except _INPUT_ERRORS as problem:
         print(f"hireloom: {problem}", file=sys.stderr)
         return 1
     if save:

@@ -24,8 +24,8 @@ from hireloom.operators.records import (
 )
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key
+from hireloom.operators.sparse_join import SparseSide
 from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
-from hireloom.scratch import stage_for_join
 
 FILE_STATUSES = ("loaded", "partial", "rejected", "unreadable", UNKNOWN_TABLE)
 
@@ -44,14 +44,14 @@ class Load:
 
     records: DataFrame
     contested: DataFrame
-    lost_batches: DataFrame
+    lost_batches: SparseSide
     specs: Sequence[TableSpec]
     batch_size: int
 
     def judged_records(self) -> DataFrame:
         """All records, with ``kept`` saying whether they load."""
-        lost = self.lost_batches.select(*_BATCH, F.lit(False).alias("kept"))
-        return self.records.where(is_record()).join(lost, _BATCH, "left").fillna({"kept": True})
+        marked = self.lost_batches.add_to(self.records.where(is_record()), _BATCH, "lost_from")
+        return marked.withColumn("kept", F.col("lost_from").isNull()).drop("lost_from")
 
     def kept_records(self) -> DataFrame:
         """The records that load."""
@@ -73,7 +73,7 @@ class Load:
         )
         problem = F.when(cause.isin(MALFORMED, NULL_ID), cause).otherwise(F.concat(F.lit("repeated "), cause))
         rows_loaded = F.coalesce((lost_from - 1) * self.batch_size, "record_count")
-        stops = self.lost_batches.where(F.col("batch_no") == lost_from)
+        stops = self.lost_batches.rows.where(F.col("batch_no") == lost_from)
         files = count_per_file(self.records).join(stops, "object_key", "left")
         return files.select(
             "object_key",
@@ -122,8 +122,8 @@ def _ill_typed(records: DataFrame) -> DataFrame:
     return faulty.select(*_PLACE, F.col("fault").alias("claim"), F.lit(True).alias("refused"))
 
 
-def _lost_batches(records: DataFrame, stops: DataFrame, batch_size: int) -> DataFrame:
+def _lost_batches(records: DataFrame, stops: DataFrame, batch_size: int) -> SparseSide:
     stops = stops.select(*_PLACE, "claim").toDF("object_key", "lost_from", "bad_record", "cause")
     batches = F.explode(F.sequence("lost_from", F.ceil(F.col("record_count") / batch_size)))
     lost = count_per_file(records).join(stops, "object_key").select(*stops.columns, batches.alias("batch_no"))
-    return stage_for_join(lost, "lost_batches")
+    return SparseSide.stage(lost, "lost_batches")

@@ -7,6 +7,7 @@ from hireloom.operators.keys import maybe_repeated
 from hireloom.operators.records import LOAD_ORDER, is_record, is_well_typed
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import join_groups, summarise_groups
+from hireloom.operators.sparse_join import SparseSide
 
 LOADED, REPEATED_ID, REPEATED_LABEL = "loaded", "repeated_id", "repeated_label"
 
@@ -48,6 +49,6 @@ def refused_records(records: DataFrame, within: str = "table_name") -> DataFrame
 
 
 def with_verdict(records: DataFrame, refused: DataFrame) -> DataFrame:
-    """All records with their ``verdict``, which is ``loaded`` for those that are not among the staged refused ones."""
-    verdicts = refused.select(*ORIGIN, "verdict")
-    return records.where(is_record()).join(verdicts, list(ORIGIN), "left").fillna({"verdict": LOADED})
+    """All records with their ``verdict``, which is ``loaded`` for those that are not among the refused ones."""
+    verdicts = SparseSide.stage(refused.select(*LOAD_ORDER, "verdict"), "verdicts")
+    return verdicts.add_to(records.where(is_record()), LOAD_ORDER, "verdict").fillna({"verdict": LOADED})

@@ -78,7 +78,7 @@ def blocking_files(spark: SparkSession, source: str) -> DataFrame:
     """
     load = validate_delivery(read_data_files(spark, source), keys_only=True)
     batch, lost_from = ["object_key", "batch_no"], F.col("lost_from")
-    claims = load.contested.join(load.lost_batches, batch, "left").select(*batch, "claim", lost_from)
+    claims = load.lost_batches.add_to(load.contested, batch, "lost_from").select(*batch, "claim", lost_from)
     claims = stage(claims.where(lost_from.isNull() | (lost_from == F.col("batch_no"))), "claims")
 
     holders = claims.where(lost_from.isNull()).select("claim", F.col("object_key").alias("blocking_file"))

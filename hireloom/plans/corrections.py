@@ -19,13 +19,13 @@ from hireloom.operators.hires import (
 from hireloom.operators.history import short_version_history, version_history
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import matching, summarise_groups
+from hireloom.plans.imports import APPLIED_MESSAGES
 from hireloom.plans.reports import quarter_counts
 from hireloom.schema import HIRES, REPORT_YEAR
 from hireloom.scratch import stage, stage_counted
 from hireloom.sinks.warehouse import Replace, Upsert, open_target
 from hireloom.sources.tables import StoredTables
 
-APPLIED_MESSAGES = "applied_messages"
 MESSAGES_WITHOUT_ID = "messages_without_id"
 HIRE_VERSIONS = "hire_versions"
 
@@ -35,20 +35,27 @@ def merge_hire_feed(spark: SparkSession, tables: str, target: str | None = None)
 
     A target without the table gets a copy of the stored hires first. Per id the latest message replaces the whole row
     or is inserted; only rows that really change are written. Messages without an id go to ``messages_without_id``.
+    The table ``applied_messages`` remembers each id's latest message, so that an older one in a later run has no effect.
     """
     stored, warehouse = StoredTables(spark, tables), open_target(spark, target)
     if HIRES.name not in warehouse.names:
         warehouse.replace({HIRES.name: stored.hires})
 
     content, before = F.struct(*HIRES.value_columns), F.col("before")
+    latest, ledger = latest_messages(stored.feed), ["id", *MESSAGE_ORDER]
+    newer = not_yet_applied(latest, warehouse.read_or_empty(APPLIED_MESSAGES, latest.select(*ledger).schema))
     current = matching(warehouse.read(HIRES.name), stored.feed, "id").select("id", content.alias("before"))
     outcome = F.when(before.isNull(), "inserted").when(before != content, "updated").alias("outcome")
-    compared = latest_messages(stored.feed).join(current, "id", "left").select(*HIRES.columns, outcome)
-    changes = stage(compared.where(F.col("outcome").isNotNull()), "changes")
+    compared = stage(newer.join(current, "id", "left").select(*latest.columns, outcome), "changes")
+    changes = compared.where(F.col("outcome").isNotNull())
 
     without_id = stored.feed.where(F.col("id").isNull()).distinct()
     warehouse.commit(
-        {HIRES.name: Upsert(changes.drop("outcome"), ["id"]), MESSAGES_WITHOUT_ID: Upsert(without_id, ["message_id"])}
+        {
+            HIRES.name: Upsert(changes.select(*HIRES.columns), ["id"]),
+            APPLIED_MESSAGES: Upsert(compared.select(*ledger), ["id"]),
+            MESSAGES_WITHOUT_ID: Upsert(without_id, ["message_id"]),
+        }
     )
     merged = warehouse.read(HIRES.name).join(changes.select("id", "outcome"), "id", "left")
     return merged.fillna({"outcome": "unchanged"})

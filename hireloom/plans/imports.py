@@ -14,20 +14,30 @@ from pyspark.sql import functions as F
 from hireloom.functions.dates import wall_clock
 from hireloom.operators.batch_rule import FILE_STATUSES, Load, validate_delivery
 from hireloom.operators.record_rule import LOADED, ORIGIN, refused_records, with_verdict
-from hireloom.operators.records import is_well_typed, parse_records, split_by_table, text_of, type_records, unique_label
+from hireloom.operators.records import (
+    count_per_file,
+    is_well_typed,
+    parse_records,
+    split_by_table,
+    text_of,
+    type_records,
+    unique_label,
+)
 from hireloom.operators.shaping import stack
 from hireloom.plans.reports import ROW_POSITION, departments_above_mean, hires_by_quarter
 from hireloom.schema import BATCH_SIZE, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
-from hireloom.scratch import output_path, scratch_scope, stage, stage_for_join, stage_measured
-from hireloom.sinks.database import replace_database_tables
+from hireloom.scratch import output_path, scratch_scope, stage, stage_measured
+from hireloom.sinks.database import declare_keys, replace_database_tables
 from hireloom.sinks.warehouse import Append, Replace, Warehouse, open_target
 from hireloom.sources.database import Database, embedded_database
 from hireloom.sources.delivery import data_files_only, list_objects, read_csv_files, read_data_files, read_objects
 
 LOAD_REPORT = "load_report"
 BATCH_LOG = "batch_log"
+DATABASE_REPORT = "database_report"
 QUARANTINE = "quarantine"
 UNREADABLE_FILES = "unreadable_files"
+APPLIED_MESSAGES = "applied_messages"
 
 BACKFILL_UNTIL = datetime(REPORT_YEAR + 1, 1, 1)
 
@@ -42,17 +52,28 @@ def reload_tables(
     """Replace every declared table, and the table ``load_report``, from a delivery in one commit."""
     with scratch_scope(warehouse.spark):
         load = validate_delivery(read_csv_files(warehouse.spark, source, specs), specs, batch_size=batch_size)
-        _commit_load(warehouse, load, Replace, run_no=1)
+        commit_load(warehouse, load)
 
 
-def _commit_load(warehouse: Warehouse, load: Load, change: type[Replace | Append], run_no: int) -> None:
+def start_over(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Replace tables, and in the same commit empty whatever else tells how their old rows came about."""
+    history = warehouse.names & {LOAD_REPORT, QUARANTINE, UNREADABLE_FILES, APPLIED_MESSAGES}
+    replaced = {**{name: warehouse.read(name).limit(0) for name in history}, **tables}
+    warehouse.commit({name: Replace(rows) for name, rows in replaced.items()}, {_RUN: int(LOAD_REPORT in tables)})
+
+
+def commit_load(warehouse: Warehouse, load: Load, added_by_run: int | None = None, **beside: DataFrame) -> None:
+    """Commit a load's rows and report and the tables ``beside`` them, in place of the old ones or added by a run."""
     outcome = Observation()
     totals = [F.count_if(F.col("status") == status).alias(f"{status}_files") for status in FILE_STATUSES]
     totals += [F.sum(name).alias(name) for name in ("rows_read", "rows_loaded")]
-    report = load.report().withColumn("run_no", F.lit(run_no)).observe(outcome, *totals)
-    tables = {**load.tables(), LOAD_REPORT: report}
-    warehouse.commit({name: change(rows) for name, rows in tables.items()}, {_RUN: run_no})
-    _log.info("import run %d: %s", run_no, outcome.get)
+    report = load.report().withColumn("run_no", F.lit(added_by_run or 1)).observe(outcome, *totals)
+    tables = {**load.tables(), LOAD_REPORT: report, **beside}
+    if added_by_run:
+        warehouse.commit({name: Append(rows) for name, rows in tables.items()}, {_RUN: added_by_run})
+    else:
+        start_over(warehouse, tables)
+    _log.info("import run %d: %s", added_by_run or 1, outcome.get)
 
 
 def import_csv_folder(
@@ -125,17 +146,19 @@ def import_into_database(
     """Reload a relational database from a delivery, and log every batch that went into it.
 
     Validation comes first, so no row of a lost batch ever reaches the database. The tables are dropped and recreated
-    with their primary keys; the log is kept in ``target`` as ``batch_log``. Without ``database``, a local session uses
-    an embedded one.
+    with their keys. ``target`` keeps the log as ``batch_log``, and what became of each file as ``database_report``.
+    Without ``database``, a local session uses an embedded one.
     """
     database, warehouse = database or embedded_database(spark), open_target(spark, target)
     with scratch_scope(spark):
-        kept = validate_delivery(read_data_files(spark, source), batch_size=batch_size).kept_records()
-        replace_database_tables(database, split_by_table(kept), batch_size)
+        load = validate_delivery(read_csv_files(spark, source), batch_size=batch_size)
+        kept = load.kept_records()
+        replace_database_tables(database, load.tables(), batch_size)
+        declare_keys(spark, database, HIRING_TABLES)
         batches = kept.groupBy("object_key", "batch_no", "table_name").agg(
             F.count("*").alias("rows_inserted"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
         )
-        warehouse.replace({BATCH_LOG: batches})
+        warehouse.replace({BATCH_LOG: batches, DATABASE_REPORT: load.report()})
     return warehouse.read(BATCH_LOG)
 
 
@@ -143,7 +166,8 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
     """Reload the tables, setting single bad records aside instead of losing their batches; return each one's verdict.
 
     The table ``quarantine`` keeps the refused records with their origin, field texts and verdict. The table
-    ``unreadable_files`` lists the files that gave no records at all.
+    ``unreadable_files`` lists the files that gave no records at all, and ``load_report`` all data files, so that
+    :func:`import_new_files` can go on from here.
     """
     texts = [text_of(column) for column in merged_columns(HIRING_TABLES)]
     # A well-typed record's values say it all, so field texts are only staged for the others.
@@ -153,15 +177,39 @@ def import_with_quarantine(spark: SparkSession, source: str, target: str | None
 
     fields = [F.coalesce(text_of(name), F.col(name).cast("string")) for name in merged_columns(HIRING_TABLES)]
     refused = refused_records(records).select(*ORIGIN, *fields, "verdict")
-    quarantine = stage_for_join(refused.toDF(*ORIGIN, *texts, "verdict"), "refused")
+    quarantine = stage(refused.toDF(*ORIGIN, *texts, "verdict"), "refused")
     unreadable = records.select("object_key", "table_name", F.col("file_fault").alias("reason")).dropna().distinct()
     judged = with_verdict(records, quarantine)
 
     tables = split_by_table(judged.where(F.col("verdict") == LOADED))
-    open_target(spark, target).replace({**tables, QUARANTINE: quarantine, UNREADABLE_FILES: unreadable})
+    reports = {QUARANTINE: quarantine, UNREADABLE_FILES: unreadable, LOAD_REPORT: _file_outcomes(records, quarantine)}
+    start_over(open_target(spark, target), tables | reports)
     return judged.select(*ORIGIN, "id", "verdict")
 
 
+def _file_outcomes(records: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The ``load_report`` of an import with a quarantine, which has no batches."""
+    files = count_per_file(records).join(quarantine.groupBy("object_key").count(), "object_key", "left")
+    refused = F.col("count")
+    rows_loaded = F.col("record_count") - F.zeroifnull(refused)
+    status = (
+        F.when(F.col("file_fault").isNotNull(), "unreadable")
+        .when(refused.isNull(), "loaded")
+        .when(rows_loaded > 0, "partial")
+        .otherwise("rejected")
+    )
+    return files.select(
+        "object_key",
+        "table_name",
+        status.alias("status"),
+        F.col("record_count").alias("rows_read"),
+        rows_loaded.alias("rows_loaded"),
+        F.lit(None).cast("bigint").alias("batches_loaded"),
+        F.coalesce("file_fault", F.concat(refused.cast("string"), F.lit(" in quarantine"))).alias("error"),
+        F.lit(1).alias("run_no"),
+    )
+
+
 def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetime | None = None) -> None:
     """One incremental run: append the data files that ``load_report`` does not list yet.
 
@@ -187,7 +235,7 @@ def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetim
     stored = {spec.name: warehouse.read(spec.name) for spec in HIRING_TABLES if spec.name in warehouse.names}
     with scratch_scope(spark):
         load = validate_delivery(read_objects(spark, source, select=only_new), stored=stored)
-        _commit_load(warehouse, load, Append, run_no)
+        commit_load(warehouse, load, added_by_run=run_no)
 
 
 def import_new_files(
@@ -199,7 +247,7 @@ def import_new_files(
     that later uploads cannot take keys away from a closed year. Failed files count as handled and are not tried again.
     """
     warehouse = open_target(spark, target)
-    if backfill_until is not None and _RUN not in warehouse.progress:
+    if backfill_until is not None and not warehouse.progress.get(_RUN):
         append_new_files(warehouse, source, backfill_until)
     append_new_files(warehouse, source)
     data_files = warehouse.read(LOAD_REPORT).where(F.col("table_name").isNotNull())

@@ -14,7 +14,6 @@ from hireloom.locations import Location, join_path, require_unused
 from hireloom.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -78,12 +77,6 @@ def stage_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stage_measured(frame, label, F.count("*"))
 
 
-def stage_for_join(frame: DataFrame, label: str) -> DataFrame:
-    """Like :func:`stage`, for a side of a join that compresses so well that its file size would mislead Spark."""
-    staged, rows = stage_counted(frame, label)
-    return staged if rows <= MAX_BROADCAST_ROWS else staged.hint("merge")
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and their row order."""
     context = frame.sparkSession.sparkContext

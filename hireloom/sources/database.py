@@ -16,6 +16,7 @@ from hireloom.session import runs_in_one_process
 JDBC_PREFIX = "jdbc:"
 MIN_ROWS_PER_CONNECTION = 10_000
 
+_RANGE_TYPES = ("smallint", "int", "bigint", "timestamp_ntz")
 # Credentials come from the environment, so that they stay out of process lists and shell histories.
 _CREDENTIALS = {"user": "HIRELOOM_DB_USER", "password": "HIRELOOM_DB_PASSWORD"}
 
@@ -60,15 +61,21 @@ def quoted(connection: JavaObject, column: str) -> str:
 
 
 def read_database_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
-    """All rows of the table with exactly this name, read side by side in ranges of ``id`` that hold equally many."""
+    """All rows of the table with exactly this name, read side by side in ranges that hold equally many.
+
+    The ranges are those of ``id``, or else of the first integer or timestamp column. No key is needed.
+    """
+    properties = {**database.properties, "preferTimestampNTZ": "true"}
     with connect(spark, database) as connection:
-        if name not in (existing := _table_names(connection)):
+        if name not in (existing := table_names(connection)):
             raise TableNotFoundError(name, existing)
-        ranges = _id_ranges(connection, name, database.connections)
-    return spark.read.jdbc(database.url, name, predicates=ranges, properties=dict(database.properties))
+        types = spark.read.jdbc(database.url, name, properties=properties).dtypes
+        ordered = sorted((column for column, kind in types if kind in _RANGE_TYPES), key=lambda column: column != "id")
+        ranges = _ranges(connection, name, ordered[0], database.connections) if ordered else None
+    return spark.read.jdbc(database.url, name, predicates=ranges, properties=properties)
 
 
-def _table_names(connection: JavaObject) -> set[str]:
+def table_names(connection: JavaObject) -> set[str]:
     """The tables of the connection's own schema. A database that folds names to upper case has them folded back."""
     catalog = connection.getMetaData()
     found = catalog.getTables(connection.getCatalog(), connection.getSchema(), "%", None)
@@ -79,23 +86,25 @@ def _table_names(connection: JavaObject) -> set[str]:
     return {name.lower() for name in names} if catalog.storesUpperCaseIdentifiers() else names
 
 
-def _id_ranges(connection: JavaObject, table: str, ranges: int) -> list[str] | None:
-    """Conditions that split a table evenly, found by stepping along its primary key; none if it is small.
+def _ranges(connection: JavaObject, table: str, column: str, ranges: int) -> list[str] | None:
+    """Conditions that split a table evenly, found by stepping along a column; none if it is small.
 
     Spark's own ranges are equally wide, so one large gap in the ids would leave nearly all rows to one task.
     """
-    key = quoted(connection, "id")
-    step = max(_first_number(connection, f"SELECT COUNT(*) FROM {table}") // ranges + 1, MIN_ROWS_PER_CONNECTION)
-    cuts, onwards = [], "1 = 1"
+    key = quoted(connection, column)
+    step = max(int(_first_literal(connection, f"SELECT COUNT(*) FROM {table}")) // ranges + 1, MIN_ROWS_PER_CONNECTION)
+    cuts, onwards = [], f"{key} IS NOT NULL"
     skip = f"ORDER BY {key} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
-    while (cut := _first_number(connection, f"SELECT {key} FROM {table} WHERE {onwards} {skip}")) not in (None, *cuts):
+    while (cut := _first_literal(connection, f"SELECT {key} FROM {table} WHERE {onwards} {skip}")) not in (None, *cuts):
         cuts.append(cut)
         onwards = f"{key} >= {cut}"
     inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
     return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, onwards] if cuts else None
 
 
-def _first_number(connection: JavaObject, query: str) -> int | None:
+def _first_literal(connection: JavaObject, query: str) -> str | None:
+    """The first value of a result, an integer or a timestamp, as it is written in SQL."""
     with closing(connection.createStatement()) as statement:
         found = statement.executeQuery(query)
-        return found.getLong(1) if found.next() else None
+        value = found.getString(1) if found.next() else None
+    return value if value is None or value.lstrip("-").isdigit() else f"'{value}'"

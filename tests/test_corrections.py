@@ -1,5 +1,7 @@
 """Applying the feed in batch more than once."""
 
+from datetime import datetime
+
 import pytest
 
 from hireloom.plans import common_sql, corrections, corrections_sql
@@ -36,3 +38,14 @@ def test_a_restated_report_equals_a_recount(spark, tmp_path):
     assert_matches_sql(moved, tables, corrections_sql.MOVED_CELLS)
     recount = common_sql.quarter_report(common_sql.MERGED_HIRES)
     assert_matches_sql(warehouse.read("quarter_report_2021"), tables, recount)
+
+
+def test_an_older_message_in_a_later_run_changes_nothing(spark, tmp_path):
+    def merge(month, name):
+        feed = [(month, datetime(2021, month, 1), None, hire_id, name, None, None, None) for hire_id in (1, 2)]
+        hires = [(1, "Stored", None, None, None), (2, "Newer", None, None, None)]
+        tables = write_tables(tmp_path / name, hired_employees=hires, hire_feed=feed)
+        return rows_of(corrections.merge_hire_feed(spark, tables, str(tmp_path / "out")), "id", "name", "outcome")
+
+    assert merge(11, "Newer") == [(1, "Newer", "updated"), (2, "Newer", "unchanged")]
+    assert merge(10, "Older") == [(1, "Newer", "unchanged"), (2, "Newer", "unchanged")]

@@ -7,12 +7,12 @@ from random import Random
 import pytest
 
 from hireloom.operators.batch_rule import validate_delivery
-from hireloom.plans import imports
+from hireloom.plans import copies, imports
 from hireloom.schema import BIGINT, HIRING_TABLES, TEXT, TableSpec, columns_of
 from hireloom.sinks.warehouse import Warehouse
 from hireloom.sources.delivery import read_data_files
 from tests import brute_force, odd_rows
-from tests.builders import hire_lines, write_files, write_packed
+from tests.builders import hire_lines, write_files, write_packed, write_tables
 from tests.comparison import in_order, rows_of
 from tests.failures import Stopped, failing_every_first_attempt, stopping_before_commit
 
@@ -96,9 +96,22 @@ def test_key_conflicts_settle_as_in_a_sequential_import(spark, tmp_path, seed, c
     delivery = read_data_files(spark, write_packed(tmp_path, files))
     load = validate_delivery(delivery, batch_size=2, claims_per_task=claims_per_task)
     assert dict(rows_of(load.report(), "object_key", "rows_loaded")) == brute_force.load(files, 2)[1]
+    assert dict(rows_of(load.report().dropna(subset="error"), "object_key", "error")) == brute_force.load(files, 2)[2]
     assert {name: rows_of(rows) for name, rows in load.tables().items()} == expected_rows(files, 2)
 
 
+def test_long_chains_and_reversed_copies_settle_as_in_a_sequential_import(spark, tmp_path):
+    files = {"a/hired_employees.csv": hire_lines(range(-9, 0)), "b/hired_employees.csv": hire_lines(range(-1, -10, -1))}
+    for link in range(150):
+        files[f"{link:03d}/long/hired_employees.csv"] = hire_lines([link, link + 1])
+        files[f"{link:03d}/short/hired_employees.csv"] = hire_lines([1000 + link, 1010 + link])
+    files["070/wide/hired_employees.csv"] = hire_lines([*range(149, 70, -1), 2, *range(3, 60)])
+    load = validate_delivery(read_data_files(spark, write_packed(tmp_path, files)), batch_size=9, claims_per_task=70)
+    _, rows_loaded, errors = brute_force.load(files, 9)
+    expected = in_order((key, count, errors.get(key)) for key, count in rows_loaded.items())
+    assert rows_of(load.report(), "object_key", "rows_loaded", "error") == expected
+
+
 def test_stored_keys_block_like_those_of_earlier_files(spark, tmp_path):
     files = tangled_files(4)
     earlier = {key: content for key, content in files.items() if key < "0.4"}
@@ -164,3 +177,18 @@ def test_an_incremental_run_continues_a_full_reload(spark, tmp_path):
     os.utime(tmp_path / "in/a/jobs.csv", (0, 0))
     expected = [("a/jobs.csv", 2, "jobs", 1), ("z/jobs.csv", 1, "jobs", 1)]
     assert rows_of(imports.import_new_files(spark, source, target)) == expected
+
+
+def test_each_kind_of_reload_resets_what_counts_as_handled(spark, tmp_path):
+    first, target = write_files(tmp_path / "first", {"a/jobs.csv": "1,Cook\n"}), str(tmp_path / "out")
+    second = write_files(tmp_path / "second", {"b/jobs.csv": "2,Usher\n2,Twice\n"})
+    imports.import_csv_folder(spark, first, target)
+    imports.import_with_quarantine(spark, second, target)
+    write_files(tmp_path / "second", {"a/jobs.csv": "1,Cook\n"})
+    handled = rows_of(imports.import_new_files(spark, second, target))
+    assert handled == [("a/jobs.csv", 2, "jobs", 1), ("b/jobs.csv", 1, "jobs", 1)]
+    assert stored_rows(spark, target)["jobs"] == [(1, "Cook"), (2, "Usher")]
+
+    copies.copy_tables(spark, write_tables(tmp_path / "blank", departments=[], jobs=[], hired_employees=[]), target)
+    assert Warehouse(spark, target).read(imports.QUARANTINE).isEmpty()
+    assert rows_of(imports.import_new_files(spark, first, target, None)) == [("a/jobs.csv", 1, "jobs", 1)]
