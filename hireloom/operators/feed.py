@@ -27,10 +27,10 @@ def signed_changes(corrections: DataFrame, stored: DataFrame, applied: DataFrame
     """What corrections do to any count of hires: each new row with ``weight`` 1, each row it replaces with -1.
 
     The replaced row is the id's ``applied`` correction, or else its ``stored`` row. Summing weights updates a report
-    at the cost of the corrected ids alone.
+    at the cost of the corrected ids alone. ``stored`` needs only the rows and columns that the report counts.
     """
     ids = corrections.select("id")
     first_corrected = ids.join(applied, "id", "left_anti")
     replaced = stack([stored.join(first_corrected, "id", "left_semi"), applied.join(ids, "id", "left_semi")])
     weighted = ((corrections, 1), (replaced, -1))
-    return stack(rows.select(*HIRES.columns, F.lit(weight).alias("weight")) for rows, weight in weighted)
+    return stack(rows.select(*stored.columns, F.lit(weight).alias("weight")) for rows, weight in weighted)

@@ -6,6 +6,7 @@ about one row per 64 records, and never more than one per record.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe, sta
 from hireloom.schema import TableSpec
 
 MAX_STRETCHES = 64
+MAX_LISTED_IDS = 10_000
 
 _STRETCH_BITS = 26
 
@@ -73,6 +75,16 @@ def near_ids(table: DataFrame, records: DataFrame) -> DataFrame:
     return table.where(reduce(or_, (F.col("id").between(low, high) for _, low, high in found), F.lit(False)))
 
 
+def around_ids(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like :func:`near_ids`, but for a few scattered rows: their ids form ranges that leave out the widest gaps."""
+    ids = sorted(row.id for row in rows.select("id").dropna().distinct().take(MAX_LISTED_IDS + 1))
+    if not 0 < len(ids) <= MAX_LISTED_IDS:
+        return near_ids(table, rows)
+    widest_gaps = sorted(pairwise(ids), key=lambda gap: gap[0] - gap[1])[: MAX_STRETCHES - 1]
+    edges = sorted([ids[0], ids[-1], *(edge for gap in widest_gaps for edge in gap)])
+    return table.where(reduce(or_, (F.col("id").between(low, high) for low, high in zip(edges[::2], edges[1::2]))))
+
+
 def stored_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], records: DataFrame) -> DataFrame:
     """The ``table_name``, ``id`` and ``unique_label`` of the stored rows that staged records might clash with."""
 

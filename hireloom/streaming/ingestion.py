@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.operators.feed import MESSAGE_ORDER
+from hireloom.operators.keys import around_ids
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, join_groups, matching, stage_groups
 from hireloom.schema import FEED_SCHEMA, FEED_TABLE, HIRES, TEXT, columns_of
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Change, Upsert, Warehouse, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, once_per, run_stream
-from hireloom.streaming.sources import read_stream
+from hireloom.streaming.runner import keep_current, run_stream, sorted_copy
+from hireloom.streaming.sources import once_each, read_feed, read_stream
 
 CURRENT_HIRES = "current_hires"
 ACCEPTED_HIRES = "accepted_hires"
 REFUSED_MESSAGES = "refused_messages"
+STORED_IDS = "stored_hire_ids"
 
 _ACCEPTED = "accepted"
 _JUDGED_SCHEMA = StructType([*FEED_SCHEMA, *columns_of(verdict=TEXT)])
@@ -35,7 +37,7 @@ def stream_upsert_hires(
         no_messages = {"last_message_id": F.lit(None).cast("bigint"), "message_count": F.lit(0).cast("bigint")}
         warehouse.replace({CURRENT_HIRES: StoredTables(spark, tables).hires.withColumns(no_messages)})
 
-    messages = once_per(read_stream(spark, tables, FEED_TABLE).where(F.col("id").isNotNull()), "message_id")
+    messages = once_each(read_feed(spark, tables).where(F.col("id").isNotNull()))
     latest = F.max(F.struct(*MESSAGE_ORDER, *HIRES.value_columns))
     rows = messages.groupBy("id").agg(
         *(latest[name].alias(name) for name in HIRES.value_columns),
@@ -68,11 +70,13 @@ def stream_enforce_hire_key(
     The first message of an id that is not stored goes to ``accepted_hires``, all others to ``refused_messages``. If an
     earlier message turns up late, it displaces the accepted one, which is refused in the same commit.
     """
-    stored = StoredTables(spark, tables).hires
+    warehouse = open_target(spark, target)
+    stored = sorted_copy(warehouse, STORED_IDS, StoredTables(spark, tables).hires.select("id"))
 
     def apply(arrived: DataFrame, current: Warehouse) -> dict[str, Change]:
         rivals = matching(current.read_or_empty(ACCEPTED_HIRES, FEED_SCHEMA), arrived, "id")
-        judged = judge_messages(stage(stack([arrived, rivals]).distinct(), "messages"), stored)
+        messages = stage(stack([arrived, rivals]).distinct(), "messages")
+        judged = judge_messages(messages, around_ids(stored, messages))
         accepted = F.col("verdict") == _ACCEPTED
         return {
             ACCEPTED_HIRES: Upsert(judged.where(accepted).drop("verdict"), ["id"]),
@@ -80,7 +84,7 @@ def stream_enforce_hire_key(
         }
 
     feed = read_stream(spark, tables, FEED_TABLE)
-    finished = run_stream(feed, open_target(spark, target), ACCEPTED_HIRES, apply, interval)
+    finished = run_stream(feed, warehouse, ACCEPTED_HIRES, apply, interval)
     taken = finished.read_or_empty(ACCEPTED_HIRES, FEED_SCHEMA).withColumn("verdict", F.lit(_ACCEPTED))
     refused = finished.read_or_empty(REFUSED_MESSAGES, _JUDGED_SCHEMA)
     return stack([taken, refused]).select("message_id", "id", "verdict")

@@ -14,12 +14,13 @@ from hireloom.operators.hires import (
     with_department,
     with_labels,
 )
+from hireloom.operators.keys import around_ids
 from hireloom.operators.shaping import stack
 from hireloom.schema import FEED_TABLE, HIRES, REPORT_YEAR
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import Change, Replace, Upsert, Warehouse, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, run_stream
+from hireloom.streaming.runner import keep_current, run_stream, sorted_copy
 from hireloom.streaming.sources import read_stream
 
 QUARTER_REPORT = "live_quarter_report"
@@ -58,9 +59,11 @@ def stream_departments_above_mean(
     """Keep the departments above the mean current in ``above_mean_<year>`` while the feed streams in.
 
     The stored hires are counted once. Each micro-batch then moves the counts by what its corrections add and take away.
+    It looks the old rows up in a narrow, sorted copy of that year's hires.
     """
     stored, warehouse = StoredTables(spark, tables), open_target(spark, target)
-    report, counts, ledger = (f"above_mean_{year}{suffix}" for suffix in ("", "_counts", "_messages"))
+    report, counts, ledger, copy = (f"above_mean_{year}{suffix}" for suffix in ("", "_counts", "_messages", "_hires"))
+    counted = sorted_copy(warehouse, copy, hired_in(stored.hires, year).select("id", "datetime", "department_id"))
 
     def published(totals: DataFrame) -> dict[str, Change]:
         totals = stage(totals.where(F.col("total_hired") > 0), "totals")
@@ -72,11 +75,11 @@ def stream_departments_above_mean(
         latest = latest_messages(messages)
         applied = current.read_or_empty(ledger, latest.schema)
         corrections = stage(not_yet_applied(latest, applied), "corrections")
-        moves = hired_in(signed_changes(corrections, stored.hires, applied), year)
+        moves = hired_in(signed_changes(corrections, around_ids(counted, corrections), applied), year)
         summands = stack([current.read(counts), moves.select("department_id", F.col("weight").alias("total_hired"))])
         totals = summands.groupBy("department_id").agg(F.sum("total_hired").alias("total_hired"))
         return {**published(totals), ledger: Upsert(corrections, ["id"])}
 
     if counts not in warehouse.names:
-        warehouse.commit(published(count_hires(hired_in(stored.hires, year), "department_id", name="total_hired")))
+        warehouse.commit(published(count_hires(counted, "department_id", name="total_hired")))
     return run_stream(read_stream(spark, tables, FEED_TABLE), warehouse, report, apply, interval).read(report)

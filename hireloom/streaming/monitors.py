@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import quarter_end
 from hireloom.operators.hires import dated, flag_known, with_hire_time
-from hireloom.schema import FEED_TABLE
 from hireloom.sinks.warehouse import Append, open_target
 from hireloom.sources.tables import StoredTables
-from hireloom.streaming.runner import keep_current, once_per, run_stream
-from hireloom.streaming.sources import read_stream
+from hireloom.streaming.runner import keep_current, run_stream
+from hireloom.streaming.sources import once_each, read_feed
 
 FEED_QUALITY = "feed_quality"
 ALERTS = "closed_quarter_alerts"
@@ -20,7 +19,7 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Count each office's faulty messages per day in ``feed_quality``. A message may have several faults."""
     stored = StoredTables(spark, tables)
-    messages = with_hire_time(read_stream(spark, tables, FEED_TABLE))
+    messages = with_hire_time(read_feed(spark, tables))
     faults = {
         "null_ids": F.col("id").isNull(),
         "undated": F.col("hire_time").isNull(),
@@ -31,7 +30,7 @@ def stream_feed_quality(
     checked = flag_known(messages, department_id=stored.departments, job_id=stored.jobs)
     checked = checked.withColumns({"received_day": F.col("received_at").cast("date"), **faults})
     counts = (
-        once_per(checked.select("message_id", *key, *faults), "message_id")
+        once_each(checked.select("message_id", "lane", *key, *faults))
         .groupBy(*key)
         .agg(
             F.count("*").alias("message_count"),
@@ -47,9 +46,9 @@ def stream_closed_quarter_alerts(
 ) -> DataFrame:
     """Append one alert to ``closed_quarter_alerts`` per message whose quarter had ended when it was received."""
     days_late = F.datediff(F.col("received_at").cast("date"), quarter_end(F.col("hire_day"))).alias("days_late")
-    messages = dated(read_stream(spark, tables, FEED_TABLE))
-    late = messages.select("message_id", "id", "hire_year", "hire_quarter", days_late).where(F.col("days_late") > 0)
-    alerts = once_per(late, "message_id")
+    messages = dated(read_feed(spark, tables))
+    delays = messages.select("message_id", "lane", "id", "hire_year", "hire_quarter", days_late)
+    alerts = once_each(delays.where(F.col("days_late") > 0))
     warehouse = open_target(spark, target)
     finished = run_stream(alerts, warehouse, ALERTS, lambda rows, _: {ALERTS: Append(rows)}, interval, large_state=True)
     return finished.read_or_empty(ALERTS, alerts.schema)

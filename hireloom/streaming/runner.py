@@ -6,8 +6,6 @@ No stream sets a watermark. Records arrive years late and must still count, so n
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.locations import join_path
@@ -25,18 +23,11 @@ _STATE_ON_DISK = {
 }
 
 
-def once_per(stream: DataFrame, key: str) -> DataFrame:
-    """Let each value of a non-null key through once, however often and however late its row is repeated.
-
-    Spark's own deduplication has no map-side step, so a flood of copies of one row would all meet in one task.
-    Dropping the copies within each Arrow batch first leaves about one in ten thousand of them.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+def sorted_copy(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Rows at rest as a table in the order of their ids, written once, so that a batch can scan just a part of it."""
+    if name not in warehouse.names:
+        warehouse.replace({name: rows.orderBy("id")})
+    return warehouse.read(name)
 
 
 def run_stream(

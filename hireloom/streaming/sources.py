@@ -1,12 +1,14 @@
 """Sources for streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireloom.errors import TableNotFoundError
-from hireloom.schema import DECLARED_SCHEMAS
+from hireloom.schema import BIGINT, DECLARED_SCHEMAS, FEED_TABLE, TEXT, TIMESTAMP, columns_of
 from hireloom.sources.tables import plain_table_names, table_path
 
 FILES_PER_BATCH = 10_000
+LANES = 1024
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +21,27 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The hire feed as a stream. A row's ``lane`` comes from its place in its file, and is for :func:`once_each`."""
+    lane = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), F.lit(LANES))
+    return read_stream(spark, folder, FEED_TABLE).withColumn("lane", lane)
+
+
+def once_each(messages: DataFrame) -> DataFrame:
+    """Let each ``message_id`` through once, however often and however late it is repeated.
+
+    Spark's deduplication has no map-side step, so a flood of copies would all meet in one task. An aggregation has
+    one, but no other may follow it in a stream that updates. So each lane first lets only one of its copies through.
+    """
+    return messages.dropDuplicates(["message_id", "lane"]).drop("lane").dropDuplicates(["message_id"])
+
+
+def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files in a folder as a stream of uploads, such as a store's notifications give."""
+    schema = columns_of(object_key=TEXT, last_modified=TIMESTAMP, size_bytes=BIGINT)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder)
+
+
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, for a job that looks for its new input by itself."""
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -8,14 +8,14 @@ from hireloom.operators.batch_rule import validate_files_alone
 from hireloom.operators.keys import flag_suspects, near_ids
 from hireloom.operators.records import route_objects
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import first_per_key, matching
+from hireloom.operators.skew import first_per_key, last_per_key, matching
 from hireloom.schema import HIRES, OBJECTS_TABLE, TEXT, TIMESTAMP, columns_of
 from hireloom.scratch import stage_counted
 from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
 from hireloom.sources.delivery import data_files_only, is_packed, list_objects, open_listed
 from hireloom.sources.large_files import balance_files
 from hireloom.streaming.runner import run_stream
-from hireloom.streaming.sources import read_stream, ticks
+from hireloom.streaming.sources import read_arrivals, read_stream, ticks
 
 IMPORTED_HIRES = "imported_hires"
 FAILED_FILES = "failed_files"
@@ -26,7 +26,11 @@ _IMPORTED_SCHEMA = StructType([*HIRES.schema, *columns_of(object_key=TEXT, last_
 
 
 def stream_import_hire_files(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    arrivals: str | None = None,
 ) -> DataFrame:
     """Load hire files into ``imported_hires`` as they land in a delivery.
 
@@ -34,13 +38,19 @@ def stream_import_hire_files(
     costs no other record. Files that fail wholly or partly are listed in ``failed_files``.
 
     A packed delivery is read as a stream of rows. A plain folder is listed at every trigger and compared with the
-    table ``seen_files``, because Spark's file source would pass over names that start with ``_`` or ``.``.
+    table ``seen_files``, because Spark's file source would pass over names that start with ``_`` or ``.``. To spare
+    a large folder that listing, name as ``arrivals`` a folder that gets Parquet lists of the uploads, with their
+    ``object_key``, ``last_modified`` and ``size_bytes``.
     """
 
     def load_rows(objects: DataFrame, current: Warehouse) -> dict[str, Change]:
         files = data_files_only(route_objects(objects, [HIRES]))
         return _load(balance_files(files, objects.rdd.getNumPartitions(), [HIRES]), current)
 
+    def load_announced(uploads: DataFrame, current: Warehouse) -> dict[str, Change]:
+        listed = data_files_only(route_objects(last_per_key(uploads, ["object_key"], ["last_modified"]), [HIRES]))
+        return _load(open_listed(listed, source, [HIRES]), current)
+
     def load_unseen(_: DataFrame, current: Warehouse) -> dict[str, Change]:
         listed = data_files_only(list_objects(current.spark, source, [HIRES]))
         seen = current.read_or_empty(SEEN_FILES, columns_of(object_key=TEXT))
@@ -50,7 +60,9 @@ def stream_import_hire_files(
         return {**_load(open_listed(unseen, source, [HIRES]), current), SEEN_FILES: Append(unseen.select("object_key"))}
 
     warehouse = open_target(spark, target)
-    if is_packed(spark, source):
+    if arrivals:
+        finished = run_stream(read_arrivals(spark, arrivals), warehouse, IMPORTED_HIRES, load_announced, interval)
+    elif is_packed(spark, source, [HIRES]):
         finished = run_stream(read_stream(spark, source, OBJECTS_TABLE), warehouse, IMPORTED_HIRES, load_rows, interval)
     else:
         finished = run_stream(ticks(spark), warehouse, IMPORTED_HIRES, load_unseen, interval)

@@ -4,14 +4,17 @@ import re
 
 import pytest
 
+from hireloom.operators import sparse_join
 from hireloom.operators.batch_rule import validate_delivery
-from hireloom.operators.keys import MAX_STRETCHES, near_ids
+from hireloom.operators.keys import MAX_STRETCHES, around_ids, near_ids
 from hireloom.operators.records import parse_records, type_records
 from hireloom.plans import breakdowns, quality, report_steps, timelines
 from hireloom.plans.reports import quarter_counts
-from hireloom.scratch import MAX_BROADCAST_ROWS, stage_for_join
+from hireloom.sinks.warehouse import open_target
+from hireloom.sources import large_files
 from hireloom.sources.delivery import read_data_files
 from hireloom.sources.tables import StoredTables
+from hireloom.streaming.runner import sorted_copy
 from tests.builders import hire_lines, write_packed
 
 
@@ -68,10 +71,38 @@ def test_hires_are_read_once_and_counted_before_any_shuffle(spark, odd_tables, f
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
-def test_a_large_packed_delivery_is_parsed_in_one_jvm_stage(spark, sample_tables, configure, final_plan):
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    plan = final_plan(type_records(parse_records(read_data_files(spark, sample_tables))).where("fault IS NOT NULL"))
-    assert all("*(1)" in line or "FileScan" in line for line in plan.splitlines()[1:] if line)
+def measured(frame, operator, metric):
+    """Run a frame, and give one metric for each operator whose name starts so."""
+
+    def below(node):
+        name = node.nodeName()
+        if name.startswith(operator):
+            yield node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def shuffled_rows(frame):
+    return measured(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def test_a_large_packed_delivery_has_its_large_values_cut_and_nothing_else_shuffled(
+    spark, tmp_path, configure, monkeypatch, final_plan
+):
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
+    monkeypatch.setattr(large_files, "LARGE_VALUE_BYTES", 10_000)
+    monkeypatch.setattr(large_files, "RECORDS_PER_PART", 1000)
+    files = {f"{number}/hired_employees.csv": hire_lines(range(50 if number else 7000)) for number in range(100)}
+    parts = read_data_files(spark, write_packed(tmp_path, files))
+    # Seven runs of records, and the line break after the last.
+    assert shuffled_rows(parts) == [8]
+    plan = final_plan(type_records(parse_records(parts)).where("fault IS NOT NULL"))
+    assert not re.search("Python|Arrow|^[ +:-]*(Project|Filter|Generate)", plan, re.MULTILINE)
     assert plan.count("split(") == 1
 
 
@@ -84,10 +115,14 @@ def test_a_small_delivery_narrows_the_scan_of_stored_ids_and_a_scattered_one_mis
     assert near_ids(hires, spark.range(0, (MAX_STRETCHES + 1) << 40, 1 << 40)).count() == hires.count()
 
 
-@pytest.mark.parametrize(("rows", "join"), [(1000, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")])
-def test_a_staged_side_is_broadcast_by_its_rows_and_not_by_its_file_size(spark, final_plan, rows, join):
-    side = stage_for_join(spark.range(rows).selectExpr("-1 - id div 1000 AS id"), "side")
-    assert join in final_plan(spark.range(10).join(side, "id", "left"))
+@pytest.mark.usefixtures("as_on_large_data")
+@pytest.mark.parametrize(("broadcast_rows", "most_shuffled"), [(1000, 0), (0, 500)])
+def test_the_records_of_untouched_files_are_not_shuffled(spark, tmp_path, monkeypatch, broadcast_rows, most_shuffled):
+    monkeypatch.setattr(sparse_join, "MAX_BROADCAST_ROWS", broadcast_rows)
+    files = {"a/hired_employees.csv": hire_lines(range(10_000)), "b/hired_employees.csv": hire_lines(["x"] * 100)}
+    kept = validate_delivery(read_data_files(spark, write_packed(tmp_path, files)), batch_size=10).kept_records()
+    assert sum(shuffled_rows(kept)) <= most_shuffled
+    assert kept.groupBy("object_key").count().collect() == [("a/hired_employees.csv", 10_000)]
 
 
 def test_copies_and_a_placeholder_id_leave_little_to_settle(spark, tmp_path, monkeypatch):
@@ -96,3 +131,10 @@ def test_copies_and_a_placeholder_id_leave_little_to_settle(spark, tmp_path, mon
     monkeypatch.setattr("hireloom.operators.disputes._in_spans", lambda *_: pytest.fail("needed more than one task"))
     load = validate_delivery(read_data_files(spark, write_packed(tmp_path, files)), claims_per_task=100)
     assert load.kept_records().groupBy("object_key").count().collect() == [("copy 0/hired_employees.csv", 20_000)]
+
+
+def test_a_small_micro_batch_reads_only_a_part_of_the_stored_ids(spark):
+    stored = sorted_copy(open_target(spark, None), "ids", spark.range(1_000_000).selectExpr("id * 7 % 1000000 AS id"))
+    narrowed = around_ids(stored, spark.createDataFrame([(3,), (None,), (500_000,), (999_999,)], "id bigint"))
+    assert sum(measured(narrowed, "Scan", "numOutputRows")) <= 100_000
+    assert sorted(row.id for row in narrowed.collect()) == [3, 500_000, 999_999]

@@ -21,7 +21,7 @@ from hireloom.streaming import (
     uploads_sql,
 )
 from tests import odd_rows
-from tests.builders import hire_lines, write_files, write_tables
+from tests.builders import UPLOADED, hire_lines, write_files, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.failures import stopping_after_commit, stopping_before_commit
 
@@ -72,6 +72,16 @@ def test_files_landing_in_a_plain_folder(spark, tmp_path):
     assert rows_of(failed, "object_key", "error") == [("bad/hired_employees.csv", "record 2: malformed")]
 
 
+def test_announced_uploads_load_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "list_objects", lambda *_: pytest.fail("the folder was listed"))
+    files = {"a/hired_employees.csv": hire_lines([1, 2]), "unannounced/hired_employees.csv": hire_lines([3])}
+    announced = [("a/hired_employees.csv", UPLOADED, len(files["a/hired_employees.csv"]))] * 2
+    schema = "object_key string, last_modified timestamp_ntz, size_bytes bigint"
+    spark.createDataFrame(announced, schema).write.parquet(str(tmp_path / "lists"))
+    hires = uploads.stream_import_hire_files(spark, write_files(tmp_path / "in", files), arrivals=f"{tmp_path}/lists")
+    assert rows_of(hires, "id") == [(1,), (2,)]
+
+
 def test_a_plain_folder_with_hidden_names_streams_like_the_same_files_packed(spark, tmp_path):
     objects = [(f"_in/.{key}", uploaded, content) for key, uploaded, content in odd_rows.objects()]
     source, target = str(tmp_path / "in"), str(tmp_path / "out")
