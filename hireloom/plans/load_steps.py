@@ -24,7 +24,7 @@ from hireloom.operators.records import (
     type_records,
 )
 from hireloom.operators.shaping import stack
-from hireloom.schema import HIRES, HIRING_TABLES, LOOKUPS, merged_columns
+from hireloom.schema import HIRING_TABLES, LOOKUPS, merged_columns
 from hireloom.sources.delivery import csv_only, list_objects, read_csv_files, read_data_files
 
 
@@ -61,10 +61,10 @@ def _inspected(files: DataFrame) -> DataFrame:
     return inspect_files(files).groupBy(*FILE_COLUMNS).agg(F.sum(length).alias("record_count"))
 
 
-def hire_file_fields(spark: SparkSession, source: str) -> DataFrame:
-    """Read the hire files with their table's declared columns, as text."""
-    records = parse_records(read_data_files(spark, source, [HIRES]), [HIRES]).where(is_record())
-    return records.select(*LOAD_ORDER, *map(text_of, HIRES.columns))
+def file_fields(spark: SparkSession, source: str) -> DataFrame:
+    """Read each data file with its table's declared columns, as text. Columns of the other tables are null."""
+    records = parse_records(read_data_files(spark, source)).where(is_record())
+    return records.select(*LOAD_ORDER, "table_name", *map(text_of, merged_columns(HIRING_TABLES)))
 
 
 def null_marker_usage(spark: SparkSession, source: str) -> DataFrame:

@@ -22,11 +22,12 @@ RECORDS_PER_TABLE = f"""
     SELECT table_name, count(DISTINCT object_key) AS file_count, count(record_no) AS record_count
     FROM files LEFT JOIN records USING (object_key, table_name) WHERE file_fault IS NULL GROUP BY ALL"""
 
-HIRE_FILE_FIELDS = f"""
+FILE_FIELDS = f"""
     WITH {PARSED_DELIVERY}
-    SELECT object_key, record_no, id_text, name AS name_text, datetime AS datetime_text,
+    SELECT object_key, record_no, table_name, id_text, if(table_name = 'jobs', NULL, name) AS name_text,
+        if(table_name = 'jobs', name, NULL) AS title_text, datetime AS datetime_text,
         department_text AS department_id_text, job_text AS job_id_text
-    FROM records WHERE table_name = 'hired_employees'"""
+    FROM records"""
 
 NULL_MARKER_USAGE = f"""
     WITH {PARSED_DELIVERY}
