@@ -52,7 +52,7 @@ def split_records(text: Column, delimiter: str = ",") -> Column:
 
 
 def split_until_open(text: Column, delimiter: str) -> Column:
-    """The records of some lines of a file. If one of them is not closed there, it is the last, with all that follows."""
+    """The records of some lines of a file. One that is not closed there comes last, with all that follows."""
     return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}({_record(delimiter)}{_RECORD_END}|(?s:.+))"), 1)
 
 

@@ -115,14 +115,15 @@ def everyday_fields(text: Column) -> Column:
     """The fields of a timestamp as people and spreadsheets write it, for :func:`everyday_time`; null for other text.
 
     That is ``epoch``, or a date like ``2021-7-4``, ``2021/7/4``, ``7/4/2021``, ``20210704`` or ``Jul 4, 2021``. A time
-    like ``9:05`` or ``9:05:00.25 PM`` may follow, and then a zone like ``Z``, ``UTC``, ``+05``, ``+0530`` or ``+05:30``.
+    like ``9:05`` or ``9:05:00.25 PM`` may follow, and then ``Z``, ``UTC`` or a zone like ``+05`` or ``+0530``.
     """
     text = F.trim(text)
     month = F.array_position(F.lit(_MONTHS), F.lower(text.substr(1, 3)))
     dashed = F.regexp_replace(text, F.lit(r"^[A-Za-z]{3} (\d\d?), (\d{4})(?![^ ])"), F.format_string("$2-%d-$1", month))
     for form, rewritten in _EVERYDAY_DATES:
         dashed = F.regexp_replace(dashed, form, rewritten)
-    return F.split(F.regexp_replace(F.regexp_substr(dashed, F.lit(_EVERYDAY)), _EVERYDAY, "$1,$2,$3,0$4,0$5,0$6,$7"), ",")
+    recognised = F.regexp_substr(dashed, F.lit(_EVERYDAY))
+    return F.split(F.regexp_replace(recognised, _EVERYDAY, "$1,$2,$3,0$4,0$5,0$6,$7"), ",")
 
 
 def everyday_time(fields: Column) -> Column:

@@ -76,6 +76,6 @@ def _decode_utf16(content: Column, encoding: str) -> Column:
     unit = ".[{}]" if encoding == UTF_16LE else "[{}]."
     single, leading, trailing = map(unit.format, (r"^\xD8-\xDF", r"\xD8-\xDB", r"\xDC-\xDF"))
     sound_then_broken = rf"(?s)\G((?:{single}|{leading}{trailing})*+)..?"
-    replacement = "$1" + "�".encode(encoding).decode(_LATIN_1)
+    replacement = "$1" + "\ufffd".encode(encoding).decode(_LATIN_1)
     mended = F.regexp_replace(F.decode(content, _LATIN_1), sound_then_broken, replacement)
     return F.decode(F.encode(mended, _LATIN_1), encoding)

@@ -82,7 +82,8 @@ def _first_bad_claims(claims: DataFrame, stops: DataFrame) -> DataFrame:
 def _settle_chains(claims: DataFrame, claims_per_task: int) -> DataFrame:
     """Replay each group of files that share keys apart from the others. Groups too large for a task are swept."""
     first_file = F.min("object_key").alias("node")
-    linked = stage(with_group_summary(claims, ["claim"], first_file, spread_by=_CLAIM_COLUMNS).drop(GROUP_SIZE), "linked")
+    linked = with_group_summary(claims, ["claim"], first_file, spread_by=_CLAIM_COLUMNS)
+    linked = stage(linked.drop(GROUP_SIZE), "linked")
     components = connected_components(linked.select("node", "object_key").toDF("a", "b"))
     labelled = join_skewed(linked, components, ["node"], _CLAIM_COLUMNS, "left")
     grouped = labelled.select(*_CLAIM_COLUMNS, F.coalesce("component", "node").alias("component"))

@@ -37,8 +37,9 @@ class SparseSide:
         code = F.xxhash64(*keys)
         word = F.pmod(F.shiftright(code, 6), F.lit(min(self.count, MAX_SIEVE_WORDS)))
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-        sieve = side.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        sifted = many.join(F.broadcast(sieve), word == F.col("_word"), "left")
-        caught = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+        word_name, bits_name = f"_{column}_word", f"_{column}_bits"
+        sieve = side.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
+        sifted = many.join(F.broadcast(sieve), word == F.col(word_name), "left")
+        caught = F.col(bits_name).bitwiseAND(bit).eqNullSafe(bit)
         joined = sifted.where(caught).join(side.hint("merge"), list(keys), "left")
-        return stack([joined, sifted.where(~caught)]).drop("_word", "_bits")
+        return stack([sifted.where(~caught), joined]).drop(word_name, bits_name)

@@ -35,7 +35,7 @@ def merge_hire_feed(spark: SparkSession, tables: str, target: str | None = None)
 
     A target without the table gets a copy of the stored hires first. Per id the latest message replaces the whole row
     or is inserted; only rows that really change are written. Messages without an id go to ``messages_without_id``.
-    The table ``applied_messages`` remembers each id's latest message, so that an older one in a later run has no effect.
+    The table ``applied_messages`` remembers each id's latest message, so an older one in a later run has no effect.
     """
     stored, warehouse = StoredTables(spark, tables), open_target(spark, target)
     if HIRES.name not in warehouse.names:

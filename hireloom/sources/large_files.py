@@ -51,7 +51,7 @@ def balance_files(files: DataFrame, splits: int, specs: Sequence[TableSpec]) ->
 
 
 def cut_into_parts(files: DataFrame, folder: str, specs: Sequence[TableSpec], part_bytes: int) -> DataFrame:
-    """Byte ranges, ``start`` to ``end``, of about ``part_bytes`` that hold whole records of the listed, routed files."""
+    """Byte ranges, ``start`` to ``end``, of about ``part_bytes`` that hold whole records of listed, routed files."""
     whole_file = Window.partitionBy("object_key")
     along_file = whole_file.orderBy("start")
     starts = _record_boundaries(files, folder, part_bytes)
