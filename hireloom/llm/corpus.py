@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.texts import utf8
+from hireloom.operators.sparse_join import SparseSide
 
 ADDRESS = ["rank", "variant"]
 
@@ -46,11 +47,21 @@ class Corpus:
 
     def with_finding(self, one_per_address: DataFrame) -> tuple[DataFrame, str]:
         """Like :meth:`with_findings`, for distinct addresses that are followed by one column."""
-        rank, variant, found = (unused_name(self.documents, stem) for stem in (*ADDRESS, "found"))
-        summaries = one_per_address.toDF(rank, variant, found)
-        addressed = self.documents.withColumns(dict(zip((rank, variant), self._address(), strict=True)))
+        addressed, address, found = self._addressed()
         # A hash join streams the texts past the summaries; a merge join would sort them.
-        return addressed.join(summaries.hint("shuffle_hash"), [rank, variant], "left").drop(rank, variant), found
+        summaries = one_per_address.toDF(*address, found).hint("shuffle_hash")
+        return addressed.join(summaries, address, "left").drop(*address), found
+
+    def without(self, unwanted: DataFrame) -> DataFrame:
+        """The documents whose address is not among some rows. While those are few, the others are not shuffled."""
+        addressed, address, found = self._addressed()
+        marks = SparseSide.stage(unwanted.select(*ADDRESS, F.lit(True)).distinct().toDF(*address, found), "unwanted")
+        return marks.add_to(addressed, address, found).where(F.col(found).isNull()).drop(*address, found)
+
+    def _addressed(self) -> tuple[DataFrame, list[str], str]:
+        """The documents with their address, its column names, and one more name that is free."""
+        *address, free = (unused_name(self.documents, stem) for stem in (*ADDRESS, "found"))
+        return self.documents.withColumns(dict(zip(address, self._address(), strict=True))), address, free
 
     def _address(self) -> tuple[Column, Column]:
         rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK))

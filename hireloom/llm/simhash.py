@@ -84,8 +84,7 @@ def drop_near_duplicates(
     corpus = Corpus.measure(documents)
     prints = corpus.texts().select(*ADDRESS, fingerprint("text", shingle_words).alias("fingerprint"))
     grouped = group_fingerprints(prints, F.struct(*ADDRESS), max_distance)
-    marked, found = corpus.with_findings(grouped.where(F.col("leader") != F.struct(*ADDRESS)), F.count("*"))
-    kept = marked.where(F.col(found).isNull()).drop(found)
+    kept = corpus.without(grouped.where(F.col("leader") != F.struct(*ADDRESS)))
     if corpus.ids_are_unique:
         return kept
     row, whole = unused_name(kept, "row"), F.struct("*")
