@@ -52,13 +52,15 @@ class TemplateIndex:
                 tokens = frozenset(block) - {-1}
                 for template in self._candidates(sorted(tokens), postings):
                     if len(shared := tokens.intersection(self._tokens[template])) >= self._needed[template]:
-                        yield Match(template, start, start + len(block), shared, len(shared) / len(self._tokens[template]))
+                        containment = len(shared) / len(self._tokens[template])
+                        yield Match(template, start, start + len(block), shared, containment)
 
     def _candidates(self, block: list[int], postings: dict[int, list[tuple[int, int]]]) -> set[int]:
         overlap, ruled_out = defaultdict(int), set()
         for place, token in enumerate(block):
             for template, position in postings.get(token, ()):
                 needed = self._needed[template]
+                # Length filter: the block has too few tokens of any template.
                 if len(block) < needed:
                     continue
                 # Positional filter: both sets are in one order, so the shorter rest bounds what can still match.

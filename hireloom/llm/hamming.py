@@ -189,7 +189,9 @@ def near_links(fingerprints: DataFrame, distance: int, rows_per_bucket: int = RO
     return buckets.mapInArrow(partial(_link_buckets, distance=distance), "a bigint, b bigint")
 
 
-def _entries(part: int, probe: bool, fingerprints: np.ndarray, bits: list[int], radius: int) -> Iterator[pa.RecordBatch]:
+def _entries(
+    part: int, probe: bool, fingerprints: np.ndarray, bits: list[int], radius: int
+) -> Iterator[pa.RecordBatch]:
     """Each fingerprint under all values of these bits that lie within ``radius`` of its own."""
     flips, mask = _flips(bits, radius), _signed([sum(1 << bit for bit in bits)])
     step = max(1, _ROWS_PER_STEP // len(flips))

@@ -7,7 +7,6 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.llm.containment import Match, TemplateIndex
 from hireloom.llm.license_texts import PHRASES, TEMPLATES

@@ -93,5 +93,6 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    padded = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(F.rpad(ids, 4 * capacity, pad_id.to_bytes(4, "little")))
+    width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
+    padded = F.rpad(ids, 4 * width, F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.llm.lexicon import NO_TERM, LexiconAutomaton, Term
 from hireloom.llm.texts import code_points, folding_table, in_chunks, map_texts, utf8

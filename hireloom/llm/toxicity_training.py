@@ -93,7 +93,8 @@ def _candidates(words: DataFrame, base_rate: float, limit: int) -> list[tuple[Te
     """The words and stems that are more likely toxic than not, strongest first, each with its clean documents."""
     cuts = words.withColumn("cut", F.explode(F.lit([0, *_STEM_LENGTHS]))).where(F.col("cut") < F.length("word"))
     stem = F.col("cut") > 0
-    counts = cuts.groupBy(F.when(stem, F.left("word", "cut")).otherwise(F.col("word")).alias("form"), stem.alias("stem"))
+    form = F.when(stem, F.left("word", "cut")).otherwise(F.col("word"))
+    counts = cuts.groupBy(form.alias("form"), stem.alias("stem"))
     summed = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words"))
     purity = max(_PURITY, (1 + base_rate) / 2)
     for_it, against_it = log(purity / base_rate), log((1 - purity) / (1 - base_rate))

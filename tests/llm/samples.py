@@ -39,7 +39,8 @@ def patchwork(seed: int, count: int, separators: tuple[str, ...] = (" ",)) -> li
         parts = []
         for _ in range(rng.randint(1, 4)):
             start = rng.randrange(30)
-            parts += rng.choice([words(rng, rng.randint(1, 12)), rng.choice(shared)[start : start + rng.randint(1, 30)]])
+            fresh = words(rng, rng.randint(1, 12))
+            parts += rng.choice([fresh, rng.choice(shared)[start : start + rng.randint(1, 30)]])
         texts.append("".join(word + rng.choice(separators) for word in parts))
     texts += rng.sample(texts, 5)
     return list(zip([-(2**63), 2**63 - 2, *rng.sample(range(-500, 500), len(texts) - 2)], texts, strict=True))

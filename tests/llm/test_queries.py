@@ -45,9 +45,9 @@ def test_page_texts(spark, sample_tables):
 
 def test_packing_plan(spark, sample_tables, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(queries.TOKENIZER_FILE)))
-    ids = {doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc_id, text in texts}
-    filled = Counter()
-    for doc_id, start, length, checksum, doc_tokens, sequence, _ in queries.packing_plan(spark, sample_tables).collect():
+    ids = {key: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for key, text in texts}
+    filled, plan = Counter(), queries.packing_plan(spark, sample_tables)
+    for doc_id, start, length, checksum, doc_tokens, sequence, _ in plan.collect():
         assert (checksum, doc_tokens) == (zlib.crc32(ids[doc_id][start : start + length]), len(ids[doc_id]))
         filled[sequence] += length
     assert max(filled.values()) == 2048
@@ -97,7 +97,8 @@ def test_license_report(spark, sample_tables, texts):
     for doc_id, text in texts:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
         spaced = f" {' '.join(words)} "
-        places = [spaced.count(" ", 0, at.start()) for at in re.finditer(f"(?= ({'|'.join(phrases.values())}) )", spaced)]
+        found = re.finditer(f"(?= ({'|'.join(phrases.values())}) )", spaced)
+        places = [spaced.count(" ", 0, at.start()) for at in found]
         base, labels = (",".join(sorted(n for n in known if f" {known[n]} " in spaced)) for known in (phrases, notices))
         ends = min(places, default=None), max(places, default=None)
         expected.append((doc_id, len(words), len(places), *ends, base, labels, float(bool(labels))))

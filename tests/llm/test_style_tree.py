@@ -41,7 +41,7 @@ def test_entropy_alone_removes_each_sites_own_template(spark, as_on_large_data):
         article = [prose(rng, 4), *(prose(rng, 25) for _ in range(rng.randint(1, 3))), "A line in every article."]
         body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in article[1:])
         html = f"<div><p>{slogans[host]}</p></div><div><div>{body}</div><div>Tell a friend about this page</div></div>"
-        html += f"<div><div>This page was made for you by our machine number {page_id % 2}</div><div>Imprint</div></div>"
+        html += f"<div><div>This page was made for you by our own machine {page_id % 2}</div><div>Imprint</div></div>"
         rows.append((page_id, f"https://{host}/{page_id}", html))
         expected.append((page_id, "\n".join(article)))
     rows.append((99, "http://user@C.example:80/", f"<div><p>{slogans['a.example']}</p></div>"))
@@ -55,8 +55,8 @@ def test_markup_decides_where_entropy_cannot(spark):
         "<aside><article>Teaser</article></aside><section class='user-comments'><article>First!</article></section>"
         "<form>Your name</form><footer>Imprint</footer>"
     )
-    story = "<header><h1>Title</h1></header><p>The story, with <a href=x>a link</a>.</p><div class=ad-1>Buy</div><p>End."
-    text = "Title\nThe story, with a link.\nEnd."
+    story = "<header><h1>Title</h1></header><p>A story, with <a href=x>a link</a>.</p><div class=ad-1>Buy</div><p>End."
+    text = "Title\nA story, with a link.\nEnd."
     links = "<ul><li><a href=a>One place</a><li><a href=b>Another place</a></ul>"
     cases = [
         ("alone", around.format(f"<article>{story}</article><div>Elsewhere</div>"), text),

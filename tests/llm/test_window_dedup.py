@@ -67,7 +67,7 @@ def test_overlapping_line_windows_merge_and_other_lines_stay_as_they_are(spark):
 
 
 def test_only_ascii_white_space_separates_words(spark):
-    rows = [(1, "a b"), (2, "a b"), (3, "a\x1cb"), (4, "A b"), (5, "a\tb")]
+    rows = [(1, "a b"), (2, "a\u00a0b"), (3, "a\x1cb"), (4, "A b"), (5, "a\tb")]
     result = remove_repeated_passages(documents(spark, rows), 2)
     assert rows_of(result.where("passages.n_removed > 0"), "doc_id") == [(5,)]
 
