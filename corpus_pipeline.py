@@ -60,11 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read again."""
+    """Apply all stages to the table ``documents``. Between two, the documents are written to the shared folder."""
     docs = StoredTables(spark, sf_dir).read("documents")
-    for name, apply in STAGES:
+    *filters, (_, finish) = STAGES
+    for name, apply in filters:
         docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    return finish(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
