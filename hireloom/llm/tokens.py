@@ -1,30 +1,23 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, compress, count, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from hireloom.llm.arrays import expand_ranges
+from hireloom.llm.encoders import TextEncoder, WordEncoder
 from hireloom.llm.texts import each_row, in_chunks, utf8
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_TEXT_BYTES_PER_CHUNK = 2_000_000
-# About 250 MB in each Python worker.
-_REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 256
-_DIVIDER = " \x7f "
+_TEXT_BYTES_PER_CHUNK = 400_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -44,77 +37,19 @@ def token_pieces(
     Returns per piece ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and the ``ids``
     as little-endian unsigned 32-bit integers. Other input columns are ignored.
 
-    Set ``word_by_word`` for a tokenizer that drops white space and never merges across it. Each worker then encodes
-    a word only when it first meets it, which gives the same ids several times faster.
+    Set ``word_by_word`` for a tokenizer that :class:`WordEncoder` can serve. It gives the same ids many times faster.
 
     A null or empty text gives the end id alone. Every row is tokenized whole, whether its id is null or repeated.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
-    encoder = (_WordEncoder if word_by_word else _TextEncoder)(Path(tokenizer_file).read_text("utf-8"))
+    encoder = (WordEncoder if word_by_word else TextEncoder)(Path(tokenizer_file).read_text("utf-8"))
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
     cut = partial(_cut_pieces, encoder=shared, end_id=end_id, max_length=max_length)
     return documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
-class _TextEncoder:
-    """Encodes each text as a whole."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4") for encoding in encodings]
-
-
-class _WordEncoder(_TextEncoder):
-    """Encodes each distinct word once, and puts texts together from the ids of their words."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        (self._divider,) = super().encode([_DIVIDER])
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers, self._ids, self._bounds = {}, array("I"), array("q", [0])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._numbers) > _REMEMBERED_WORDS:
-            self._forget()
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        words = split.values.dictionary_encode()
-        numbers = self._numbers_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds = np.frombuffer(self._bounds, np.int64)
-        starts, lengths = bounds[numbers], bounds[numbers + 1] - bounds[numbers] - 1
-        distinct_ids = np.frombuffer(self._ids, np.uint32)[expand_ranges(starts, lengths)]
-        encoded = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), distinct_ids).take(words.indices)
-        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
-
-    def _numbers_of(self, words: list[str]) -> np.ndarray:
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        if new := list(compress(words, (numbers < 0).tolist())):
-            ids, ends = self._encode_divided(new)
-            numbers[numbers < 0] = len(self._numbers) + np.arange(len(new))
-            self._bounds.frombytes((len(self._ids) + ends).tobytes())
-            self._ids.frombytes(ids.tobytes())
-            self._numbers.update(zip(new, count(len(self._numbers))))
-        return numbers
-
-    def _encode_divided(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words with one divider after each, and where each divider ends. Many words share a call."""
-        joined = [_DIVIDER.join(some) + _DIVIDER for some in batched(words, _WORDS_PER_CALL)]
-        ids = np.concatenate(super().encode(joined))
-        if len(self._divider) == 1 and len(dividers := np.flatnonzero(ids == self._divider)) == len(words):
-            return ids, dividers + 1
-        # Some word has the divider's id in it.
-        singly = [np.pad(own, (0, 1)) for own in super().encode(words)]
-        return np.concatenate(singly), np.cumsum(list(map(len, singly)))
-
-
 def _cut_pieces(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, max_length: int
 ) -> Iterator[pa.RecordBatch]:
@@ -123,14 +58,14 @@ def _cut_pieces(
     end = np.array([end_id], "<u4")
 
     def pieces_of(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
-        ids = np.concatenate([ids, end])
+        ids = np.concatenate([ids, end], dtype="<u4")
         for start in range(0, len(ids), max_length):
             piece = ids[start : start + max_length]
             yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
     for rows in in_chunks(each_row(batches), _TEXT_BYTES_PER_CHUNK, lambda row: len(row[-1])):
         doc_ids, texts = zip(*rows, strict=True)
-        encoded = encoder.value.encode([text.decode(errors="replace") for text in texts])
+        encoded = encoder.value.encode(list(texts))
         *numbers, ids = zip(*chain.from_iterable(map(pieces_of, doc_ids, encoded)), strict=True)
         columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(ids, pa.binary())]
         yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])

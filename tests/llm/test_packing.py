@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hireloom.llm import tokens
+from hireloom.llm import encoders, tokens
 from hireloom.llm.packing import TournamentTree, assemble_sequences, group_count, pack_pieces
 from hireloom.llm.tokens import token_pieces, tokenizer_path
 from tests.comparison import rows_of
@@ -18,8 +18,9 @@ from tests.llm.samples import documents, patchwork, prose, with_clashing_columns
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 AWKWARD_TEXTS = [
-    "It's  ÉTÉ é ́x    ΟΔΟΣ 12,5%... <|endoftext|>done <|endof text|>",
+    "It's  ÉTÉ\u00a0e\u0301 \u0301x\u2003 \u2003 ΟΔΟΣ 12,5%... <|endoftext|>done <|endof text|>",
     "\x00 \x1c\x85 😀😀\r\n'S 'll \x7f a\x7f",
+    "J\u030c j\u030c Word., word.'s <|ENDOFTEXT|>. a a\x00 " + " ".join("x" * size for size in (8, 9, 24, 25, 26, 24)),
 ]
 
 
@@ -41,7 +42,8 @@ def test_a_piece_that_cannot_be_placed_is_refused(size):
 
 @pytest.mark.parametrize(("name", "word_by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_pieces_add_up_to_the_tokenizers_own_ids(spark, monkeypatch, name, word_by_word):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 200)
+    monkeypatch.setattr(encoders, "_REMEMBERED_IDS", 2000)
+    monkeypatch.setattr(encoders, "_SLOT_BITS", 8)
     monkeypatch.setattr(tokens, "_TEXT_BYTES_PER_CHUNK", 500)
     rows = [*patchwork(1, 80), *enumerate([*AWKWARD_TEXTS, prose(random.Random(1), 50_000)], 1000)]
     pieces = token_pieces(documents(spark, rows), tokenizer_path(name), 1, 64, word_by_word)
@@ -54,6 +56,11 @@ def test_pieces_add_up_to_the_tokenizers_own_ids(spark, monkeypatch, name, word_
     assert totals == {doc_id: len(own) for doc_id, own in ids.items()}
 
 
+def test_a_tokenizer_that_reads_white_space_is_not_applied_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        token_pieces(documents(spark, []), tokenizer_path("byte_bpe_50k.json"), 1, 64, word_by_word=True)
+
+
 def test_sequences_are_gapless_nearly_full_and_independent_of_partitioning(spark, as_on_large_data):
     rng = random.Random(2)
     rows = [(doc_id, 0, min(512, int(rng.lognormvariate(4.5, 1)) + 1)) for doc_id in range(6000)]
