@@ -32,6 +32,7 @@ SEGMENTS_PER_SLICE = 4096
 _CORE_OFFSETS = 256
 _NARROWING = 16
 _WINDOWS_PER_SCAN = 1 << 16
+_SEGMENTS_PER_BATCH = 8192
 _BYTES_PER_SORT = 2_000_000
 _POSITION_MASK = np.uint64((1 << 20) - 1)
 _CORE_BASE = 0x9E3779B97F4A7C15
@@ -103,8 +104,22 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the segments out of their texts. Each text is shuffled once, however many segments it has."""
     place = F.struct("start", "end", "core", "key", GROUP_SIZE)
     wanted = segments.repartition(*ADDRESS).groupBy(*ADDRESS).agg(F.collect_set(place).alias("places"))
-    filled = F.transform("places", lambda at: at.withField("bytes", F.substring("text", at.start + 1, at.end - at.start)))
-    return texts.join(wanted.hint("shuffle_hash"), ADDRESS).select(*ADDRESS, F.inline(filled))
+    joined = texts.join(wanted.hint("shuffle_hash"), ADDRESS)
+    # Spark's own substring would copy a whole binary text for each of its segments.
+    return joined.mapInArrow(_cut_segments, f"{_PLACES}, {GROUP_SIZE} bigint, bytes binary")
+
+
+def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        rows = batch["places"].value_parent_indices()
+        texts = [memoryview(text.as_buffer()) for text in batch["text"]]
+        for first in range(0, len(rows), _SEGMENTS_PER_BATCH):
+            some, owners = places.slice(first, _SEGMENTS_PER_BATCH), rows.slice(first, _SEGMENTS_PER_BATCH)
+            bounds = zip(*(column.to_numpy().tolist() for column in (owners, some["start"], some["end"])), strict=True)
+            cut = pa.array([texts[row][start:end] for row, start, end in bounds], pa.binary())
+            addresses = batch.select(ADDRESS).take(owners)
+            yield pa.record_batch([*addresses.columns, *some.columns, cut], [*ADDRESS, *some.column_names, "bytes"])
 
 
 def _find_segments(batches: Iterator[pa.RecordBatch], length: int, offsets: int) -> Iterator[pa.RecordBatch]:

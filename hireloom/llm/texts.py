@@ -1,6 +1,7 @@
 """Handing whole texts to Python tasks, and the forms in which the operators read them there."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ def utf8(text: Column | str) -> Column:
 
 
 def each(values: pa.Array) -> Iterator:
-    """The values of an Arrow array as Python objects, of which only a few exist at a time."""
-    for start in range(0, len(values), _ROWS_PER_SLICE):
-        yield from values.slice(start, _ROWS_PER_SLICE).to_pylist()
+    """The values of an Arrow array as Python objects, of which only a few large ones exist at a time."""
+    if pa.types.is_integer(values.type) and not values.null_count:
+        return iter(values.to_numpy().tolist())
+    slices = (values.slice(start, _ROWS_PER_SLICE) for start in range(0, len(values), _ROWS_PER_SLICE))
+    return chain.from_iterable(some.to_pylist() for some in slices)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
