@@ -95,7 +95,7 @@ def _formats(decoded: DataFrame) -> DataFrame:
         F.struct(F.sum(F.col("votes")[rank]).alias("votes"), F.lit(-rank).alias("rank"), F.lit(sign).alias("sign"))
         for rank, sign in enumerate(DELIMITERS)
     )
-    # A letter of Windows-1252 looks like half a character of UTF-8. It is one if no other line is in that encoding.
+    # A letter of Windows-1252 looks like half a character of UTF-8. It is taken so if no other line has any.
     torn = F.max_by("torn", "start") & (F.sum("foreign_lines") <= 1)
     encoding = F.when(F.sum("foreign_lines") > torn.cast("int"), WINDOWS_1252).otherwise(F.min("encoding"))
     return decoded.groupBy("object_key", "table_name").agg(
@@ -123,7 +123,9 @@ def _block_plans(decoded: DataFrame) -> DataFrame:
 
     text, starts_inside = F.col("text"), F.col("starts_inside")
     readings = {"outside": _pieces(text), "inside": _pieces(F.concat(F.lit('"'), text))}
-    read_both_ways = with_columns_once(decoded.select(*_BLOCK, "text").join(_formats(decoded), "object_key"), readings)
+    # Texts are joined block by block, or all those of one file would meet in one task.
+    formats = decoded.select(*_BLOCK).join(_formats(decoded), "object_key")
+    read_both_ways = with_columns_once(decoded.select(*_BLOCK, "text").join(formats, _BLOCK), readings)
     open_rest = F.when(F.size("inside") > 1, _last(F.col("inside"))).otherwise(text)
     summaries = read_both_ways.select(
         *(*_FILE, "start", "torn", "unended"),

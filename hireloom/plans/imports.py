@@ -24,6 +24,7 @@ from hireloom.operators.records import (
     unique_label,
 )
 from hireloom.operators.shaping import stack
+from hireloom.operators.sparse_join import SparseSide
 from hireloom.plans.reports import ROW_POSITION, departments_above_mean, hires_by_quarter
 from hireloom.schema import BATCH_SIZE, HIRES, HIRING_TABLES, JOBS, REPORT_YEAR, TableSpec, merged_columns
 from hireloom.scratch import output_path, scratch_scope, stage, stage_measured
@@ -222,15 +223,16 @@ def append_new_files(warehouse: Warehouse, source: str, uploaded_before: datetim
         waiting = waiting.where(F.col("last_modified") < wall_clock(uploaded_before))
     if LOAD_REPORT in warehouse.names:
         waiting = waiting.join(warehouse.read(LOAD_REPORT), "object_key", "left_anti")
-    earliest = F.min("last_modified").cast("string")
-    waiting, since = stage_measured(waiting.select("object_key", "last_modified"), "new_files", earliest)
+    extent = F.struct(F.min("last_modified").cast("string"), F.count("*"))
+    waiting, (since, count) = stage_measured(waiting.select("object_key", "last_modified"), "new_files", extent)
+    new_files = SparseSide(waiting.withColumn("is_new", F.lit(True)), count)
     if since is None and run_no > 1:
         return
 
     def only_new(objects: DataFrame) -> DataFrame:
         # The time reaches the scan, which then skips the older stretches of a packed delivery unread.
         recent = objects.where(F.col("last_modified") >= F.lit(since).cast("timestamp_ntz"))
-        return recent.join(waiting, "object_key", "left_semi")
+        return new_files.add_to(recent, ["object_key"], "is_new").where("is_new").drop("is_new")
 
     stored = {spec.name: warehouse.read(spec.name) for spec in HIRING_TABLES if spec.name in warehouse.names}
     with scratch_scope(spark):
