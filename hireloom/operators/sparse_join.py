@@ -34,12 +34,15 @@ class SparseSide:
         side = self.rows.select(*keys, column)
         if self.count <= MAX_BROADCAST_ROWS:
             return many.join(F.broadcast(side), list(keys), "left")
+        joined = self.sift(many, keys).join(side.hint("merge"), list(keys), "left")
+        return stack([self.sift(many, keys, caught=False), joined])
+
+    def sift(self, many: DataFrame, keys: Sequence[str], caught: bool = True) -> DataFrame:
+        """Those of the many rows that the sieve of these keys catches, which include all that match; or the others."""
         code = F.xxhash64(*keys)
-        word = F.pmod(F.shiftright(code, 6), F.lit(min(self.count, MAX_SIEVE_WORDS)))
+        word = F.pmod(F.shiftright(code, 6), F.lit(min(self.count // 2 + 1, MAX_SIEVE_WORDS)))
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-        word_name, bits_name = f"_{column}_word", f"_{column}_bits"
-        sieve = side.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
+        word_name, bits_name = f"_{keys[0]}_word", f"_{keys[0]}_bits"
+        sieve = self.rows.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name))
         sifted = many.join(F.broadcast(sieve), word == F.col(word_name), "left")
-        caught = F.col(bits_name).bitwiseAND(bit).eqNullSafe(bit)
-        joined = sifted.where(caught).join(side.hint("merge"), list(keys), "left")
-        return stack([sifted.where(~caught), joined]).drop(word_name, bits_name)
+        return sifted.where(F.col(bits_name).bitwiseAND(bit).eqNullSafe(bit) == caught).drop(word_name, bits_name)
