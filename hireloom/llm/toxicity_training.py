@@ -1,6 +1,6 @@
 """Learning a toxicity lexicon and its score curve from labelled documents.
 
-Words and word beginnings become candidates if nearly all documents that have them are toxic, and too many for chance.
+Words and word beginnings become candidates if most documents that have them are toxic, and too many for chance.
 The strongest come first, and one that only occurs where others already explain the label is left out; this keeps the
 harmless words of a much-copied toxic text out of the lexicon. A term may be misspelled only as far as the clean
 documents allow: its edits stop short of their ordinary words.
@@ -28,8 +28,8 @@ MAX_TERMS = 5000
 _STEM_LENGTHS = range(3, 9)
 # A toxic term is taken to be in toxic documents this often, and one word in so many to be such a term.
 _PURITY, _PRIOR_ODDS = 0.98, 1 / 500
-# A term has the weight 1 if it is in so many toxic documents for each clean one.
-_RATIO_OF_UNIT_WEIGHT = 12
+# In how many toxic documents a term must be for each clean one to count at all, and to have the weight 1.
+_LEAST_RATIO, _RATIO_OF_UNIT_WEIGHT = 4, 20
 _HITS_TO_EXPLAIN = 3
 _TEXT_BYTES_PER_CHUNK = 8_000_000
 _NEWTON_STEPS = 50
@@ -99,10 +99,10 @@ def _candidates(words: DataFrame, base_rate: float, limit: int) -> list[tuple[Te
     purity = max(_PURITY, (1 + base_rate) / 2)
     for_it, against_it = log(purity / base_rate), log((1 - purity) / (1 - base_rate))
     odds = log(_PRIOR_ODDS) + for_it * F.col("toxic") + against_it * F.col("clean")
-    mostly_toxic = F.col("toxic") >= 9 * F.col("clean")
+    mostly_toxic = F.col("toxic") >= _LEAST_RATIO * F.col("clean")
     likely = summed.where((odds > 0) & mostly_toxic & (~F.col("stem") | (F.col("words") > 2)))
     rows = likely.orderBy(odds.desc(), "stem", F.length("form").desc(), "form").limit(limit).collect()
-    weights = (log((row.toxic + 1) / (row.clean + 1), _RATIO_OF_UNIT_WEIGHT) for row in rows)
+    weights = (log((row.toxic + 0.5) / (row.clean + 0.5), _RATIO_OF_UNIT_WEIGHT) for row in rows)
     return [(Term(row.form, weight, 0, row.stem), row.clean) for row, weight in zip(rows, weights, strict=True)]
 
 
@@ -145,7 +145,8 @@ def _with_safe_edits(words: DataFrame, terms: list[Term]) -> list[Term]:
 
     nearest = map_texts(lambda: partial(nearest_terms, LexiconAutomaton(widest, folding_table())), "array<int>", "word")
     matched = words.withColumn("nearest", nearest).where(f"nearest[0] > 0 AND nearest[1] <> {NO_TERM}")
-    unsafe = matched.groupBy("nearest").agg(F.sum(F.col("clean") - F.col("toxic") / 4).alias("harm")).where("harm > 0")
+    harm = F.sum(_LEAST_RATIO * F.col("clean") - F.col("toxic")).alias("harm")
+    unsafe = matched.groupBy("nearest").agg(harm).where("harm > 0")
     for (edits, number), _ in unsafe.collect():
         widest[number] = widest[number]._replace(edits=min(widest[number].edits, edits - 1))
     return widest
