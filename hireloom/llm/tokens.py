@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.encoders import TextEncoder, WordEncoder
+from hireloom.llm.sharing import share
 from hireloom.llm.texts import each_row, in_chunks, utf8
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -45,7 +46,7 @@ def token_pieces(
         raise ValueError("max_length must be at least 1")
     encoder = (WordEncoder if word_by_word else TextEncoder)(Path(tokenizer_file).read_text("utf-8"))
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(documents.sparkSession, encoder)
     cut = partial(_cut_pieces, encoder=shared, end_id=end_id, max_length=max_length)
     return documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
