@@ -34,7 +34,7 @@ _FURNITURE_NAMES = set(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
     "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu "
     "menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 _CONTENT_NAMES = {"article", "articlebody", "main"}
 # Classes that start like this describe an element or its topic instead of naming it, as in "has-sidebar".
@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are already too many for a character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -100,7 +102,7 @@ class Page:
         self._open = [("", 0, False, False)]
         self._open_tags, self._labels = Counter(), Counter()
         self._text, self._link_characters, self._in_link = [], 0, False
-        for text, slash, tag, attributes in _tokens(html.removeprefix("﻿")):
+        for text, slash, tag, attributes in _tokens(_LONG_REFERENCE.sub(r"&#0\1", html.removeprefix("\ufeff"))):
             if text and not self._open[-1][2]:
                 self._text.append(unescape(text))
                 self._link_characters += len(text.strip()) if self._in_link else 0

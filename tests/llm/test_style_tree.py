@@ -25,6 +25,7 @@ def pages(spark, rows):
         ("<table><tr><td>a<td>b<tr><td>c</table><select><option>no</select>", ["a", "b", "c"]),
         ("text<script>never closed <p>no", ["text"]),
         ("text<!-- never closed <p>no", ["text"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
         ("text<a href='cut off", ["text"]),
     ],
 )
