@@ -25,6 +25,7 @@ from hireloom.llm.corpus import ADDRESS, Corpus
 from hireloom.llm.suffix_sort import sort_suffixes
 from hireloom.llm.texts import each_row, in_chunks, map_texts, utf8
 from hireloom.operators.skew import GROUP_SIZE, join_groups, summarise_groups
+from hireloom.operators.sparse_join import SparseSide
 from hireloom.scratch import stage
 
 SEGMENTS_PER_SLICE = 4096
@@ -101,10 +102,11 @@ def _narrowed(offsets: int) -> int:
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut the segments out of their texts. Each text is shuffled once, however many segments it has."""
+    """Cut the segments out of their texts. A text is shuffled once if it has any, however many they are."""
     place = F.struct("start", "end", "core", "key", GROUP_SIZE)
     wanted = segments.repartition(*ADDRESS).groupBy(*ADDRESS).agg(F.collect_set(place).alias("places"))
-    joined = texts.join(wanted.hint("shuffle_hash"), ADDRESS)
+    staged = SparseSide.stage(wanted, "wanted")
+    joined = staged.sift(texts, ADDRESS).join(staged.rows.hint("shuffle_hash"), ADDRESS)
     # Spark's own substring would copy a whole binary text for each of its segments.
     return joined.mapInArrow(_cut_segments, f"{_PLACES}, {GROUP_SIZE} bigint, bytes binary")
 
