@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, in a k-means tree whose leaves are a table.
 
-Only the tree's centres and a bounded number of calibration queries are broadcast. Leaves are stored in shards, and
-blocks of queries are joined to the shards that they visit, so neither side has to fit into one machine.
+Only the tree's centres and a bounded number of calibration queries are broadcast. The leaves are laid out one after the
+other and cut into cells of equal size, so a large leaf spans many cells and small siblings share one. Blocks of queries
+are joined to the cells that they visit; neither side has to fit into one machine.
 """
 
 import logging
@@ -9,19 +10,22 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.values import large_literal
 from hireloom.llm.arrays import expand_ranges, run_heads, runs
 from hireloom.llm.kmeans_tree import KMeansTree
 from hireloom.llm.sampling import bounded_sample
+from hireloom.llm.sharing import share
 from hireloom.llm.texts import in_chunks
 from hireloom.scratch import stage, stage_measured
+from hireloom.session import shuffle_width
 
 TARGET_RECALL = 0.95
 SAMPLE_VALUES = 4_000_000
@@ -29,6 +33,7 @@ CALIBRATION_QUERIES = 512
 
 _VALUES_PER_BLOCK = 1 << 16
 _MAX_BLOCK_ROWS = 1024
+_BLOCKS_PER_CELL = 32
 _MATCHES_PER_MERGE = 500_000
 # Wider than the rounding of a matrix product, which only chooses the pairs whose cosine is worth computing exactly.
 _ROUNDING = 1e-9
@@ -53,12 +58,29 @@ def nearest_neighbours(
     return index.search(queries, k, index.calibrate(queries, k, target_recall))
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A tree, and per leaf that has rows their number and the place of the first."""
+
+    tree: KMeansTree
+    sizes: dict[int, int]
+    firsts: dict[int, int]
+    cell_rows: int
+
+    def leaves(self, query: np.ndarray) -> Iterator[int]:
+        return filter(self.sizes.get, self.tree.best_bin_first(query))
+
+    def cells(self, leaf: int) -> range:
+        first = self.firsts[leaf]
+        return range(first // self.cell_rows, (first + self.sizes[leaf] - 1) // self.cell_rows + 1)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``shards`` of all leaves as a table, and as a broadcast the tree with each leaf's number of rows."""
+    """The ``cells`` as a table, each with its ``shards`` of leaves, and their :class:`Layout` as a broadcast."""
 
-    shards: DataFrame
-    shared: Broadcast
+    cells: DataFrame
+    layout: Broadcast
     dimensions: int
 
     @classmethod
@@ -69,15 +91,29 @@ class VectorIndex:
         rows, dimensions = stage_measured(_usable(vectors), "vectors", F.coalesce(F.max(F.size("vector")), F.lit(1)))
         _, sample = _sample(rows, max(1, sample_values // dimensions), dimensions)
         tree = KMeansTree.fit(_unit(sample).astype(np.float32), branching, leaf_size)
-        context = vectors.sparkSession.sparkContext
-        assign = partial(_assign_leaves, tree=context.broadcast(tree), dimensions=dimensions)
+        spark = vectors.sparkSession
+        assign = partial(_assign_leaves, tree=share(spark, tree), dimensions=dimensions)
         placed = rows.mapInArrow(assign, "id bigint, vector array<double>, leaf int")
-        sizes = dict(placed.groupBy("leaf").count().collect())
-        counts = [_shard_count(sizes.get(leaf, 1), dimensions) for leaf in range(max(sizes, default=0) + 1)]
-        shard = F.pmod(F.hash("id", "vector"), large_literal(counts, "array<int>")[F.col("leaf")])
-        members = F.collect_list(F.struct("id", "vector")).alias("members")
-        shards = placed.groupBy("leaf", shard.alias("shard")).agg(members)
-        return cls(stage(shards, "index"), context.broadcast((tree, sizes)), dimensions)
+        sizes = dict(sorted(placed.groupBy("leaf").count().collect()))
+        firsts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+        cell_rows = min(_BLOCKS_PER_CELL * _block_rows(dimensions), sum(sizes.values()) // shuffle_width(spark) + 1)
+
+        def of_leaf(values: dict[int, int]) -> Column:
+            listed = [values.get(leaf, 1) for leaf in range(max(values, default=0) + 1)]
+            return large_literal(listed, "array<bigint>")[F.col("leaf")]
+
+        place = F.col("place")
+        dealt = placed.withColumn("place", of_leaf(firsts) + F.pmod(F.xxhash64("id", "vector"), of_leaf(sizes)))
+        cells = (
+            dealt.withColumn("cell", F.floor(place / cell_rows))
+            .repartition("cell")
+            .groupBy("cell", "leaf", F.floor(place / _block_rows(dimensions)))
+            .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+            .groupBy("cell")
+            .agg(F.collect_list(F.struct("leaf", "members")).alias("shards"))
+        )
+        layout = share(spark, Layout(tree, sizes, firsts, cell_rows))
+        return cls(stage(cells, "index"), layout, dimensions)
 
     def calibrate(
         self, queries: DataFrame, k: int, target_recall: float, sample_queries: int = CALIBRATION_QUERIES
@@ -87,31 +123,31 @@ class VectorIndex:
         The true neighbours come from comparing the sample with every indexed vector.
         """
         ids, sample = _sample(_usable(queries), sample_queries, self.dimensions)
-        scan = partial(_scan_shards, queries=self.shards.sparkSession.sparkContext.broadcast((ids, sample)), k=k)
+        scan = partial(_scan_cells, queries=share(self.cells.sparkSession, (ids, sample)), k=k)
         true_leaves = defaultdict(list)
-        for row in _top(self.shards.mapInArrow(scan, f"{_MATCHES}, leaf bigint"), k).collect():
+        for row in _top(self.cells.mapInArrow(scan, f"{_MATCHES}, leaf bigint"), k).collect():
             true_leaves[row.query_id].append(row.leaf)
 
-        tree, sizes = self.shared.value
-        found_at = np.zeros(len(sizes) + 2)
+        layout = self.layout.value
+        found_at = np.zeros(len(layout.sizes) + 2)
         for query_id, query in zip(ids, sample[:, : self.dimensions], strict=True):
-            visit = {leaf: number for number, leaf in enumerate(filter(sizes.get, tree.best_bin_first(query)), 1)}
+            visit = {leaf: number for number, leaf in enumerate(layout.leaves(query), 1)}
             np.add.at(found_at, [visit[leaf] for leaf in true_leaves[query_id]], 1)
         recall = found_at.cumsum() / found_at.sum() if found_at.any() else np.ones(2)
         visits = 1
         while recall[visits] < min(target_recall, 1):
             visits += 1
-        log.info("visiting %d of %d leaves gives a recall of %.3f", visits, len(sizes), recall[visits])
+        log.info("visiting %d of %d leaves gives a recall of %.3f", visits, len(layout.sizes), recall[visits])
         return visits
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The nearest vectors in each query's first ``visits`` leaves, or in as many more as hold ``k`` others."""
         queries = _usable(queries)
         blocks = queries.repartition(max(1, -(-queries.count() // _block_rows(self.dimensions))), "id")
-        plan = partial(_plan_visits, shared=self.shared, dimensions=self.dimensions, visits=visits, k=k)
-        visitors = blocks.mapInArrow(plan, f"leaf int, shard int, visitors {_ROWS}")
-        meetings = visitors.join(self.shards.hint("merge"), ["leaf", "shard"])
-        matches = meetings.mapInArrow(partial(_search_shards, k=k), _MATCHES)
+        plan = partial(_plan_visits, layout=self.layout, dimensions=self.dimensions, visits=visits, k=k)
+        visitors = blocks.mapInArrow(plan, f"cell bigint, visitors {_ROWS}, routes map<int, array<int>>")
+        meetings = visitors.join(self.cells.hint("merge"), "cell")
+        matches = meetings.mapInArrow(partial(_search_cells, k=k), _MATCHES)
         best = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return _top(best, k).select("query_id", "rank", "vec_id", "score")
 
@@ -136,10 +172,6 @@ def _block_rows(dimensions: int) -> int:
     return max(1, min(_MAX_BLOCK_ROWS, _VALUES_PER_BLOCK // dimensions))
 
 
-def _shard_count(rows: int, dimensions: int) -> int:
-    return -(-rows // _block_rows(dimensions))
-
-
 def _matrix(vectors: pa.ListArray, dimensions: int = 1) -> np.ndarray:
     """Vectors as rows. Each is scaled by a power of two, which changes no cosine and keeps its squares finite."""
     lengths = vectors.value_lengths().to_numpy()
@@ -163,39 +195,47 @@ def _assign_leaves(batches: Iterator[pa.RecordBatch], tree: Broadcast, dimension
 
 
 def _plan_visits(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, dimensions: int, visits: int, k: int
+    batches: Iterator[pa.RecordBatch], layout: Broadcast, dimensions: int, visits: int, k: int
 ) -> Iterator[pa.RecordBatch]:
-    tree, sizes = shared.value
-    for batch in batches:
-        visitors = defaultdict(list)
-        for row, query in enumerate(_matrix(batch["vector"], dimensions)[:, :dimensions]):
+    """Per block of queries and cell, the queries that go there, and which of them visit each leaf."""
+    block_rows, route_type = _block_rows(dimensions), pa.map_(pa.int32(), pa.list_(pa.int32()))
+    for block in (batch.slice(first, block_rows) for batch in batches for first in range(0, len(batch), block_rows)):
+        visitors, leaves_by_cell = defaultdict(list), defaultdict(list)
+        for row, query in enumerate(_matrix(block["vector"], dimensions)[:, :dimensions]):
             seen = 0
-            for visit, leaf in enumerate(filter(sizes.get, tree.best_bin_first(query)), 1):
+            for visit, leaf in enumerate(layout.value.leaves(query), 1):
                 visitors[leaf].append(row)
-                seen += sizes[leaf]
+                seen += layout.value.sizes[leaf]
                 if visit >= visits and seen > k:
                     break
-        stops = ((leaf, shard) for leaf in visitors for shard in range(_shard_count(sizes[leaf], dimensions)))
-        for some in in_chunks(stops, 8 * _block_rows(dimensions), lambda stop: len(visitors[stop[0]])):
-            rows = pa.array([visitors[leaf] for leaf, _ in some])
-            blocks = pa.ListArray.from_arrays(rows.offsets, batch.to_struct_array().take(rows.values))
-            yield pa.record_batch([*np.array(some, np.int32).T, blocks], ["leaf", "shard", "visitors"])
+        for leaf in visitors:
+            for cell in layout.value.cells(leaf):
+                leaves_by_cell[cell].append(leaf)
+        for cell, leaves in leaves_by_cell.items():
+            rows = np.unique(np.concatenate([visitors[leaf] for leaf in leaves]))
+            sent = pa.ListArray.from_arrays([0, len(rows)], block.take(rows).to_struct_array())
+            routes = [(leaf, np.searchsorted(rows, visitors[leaf]).tolist()) for leaf in leaves]
+            yield pa.record_batch({"cell": [cell], "visitors": sent, "routes": pa.array([routes], route_type)})
 
 
-def _scan_shards(batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+def _scan_cells(batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     def matches() -> Iterator[list[np.ndarray]]:
-        for batch in batches:
-            for leaf, members in zip(batch["leaf"].to_pylist(), batch["members"], strict=True):
-                found = _compare(*queries.value, *_unpack(members), k)
-                yield [*found, np.full(len(found[0]), leaf)]
+        for shard in (shard for batch in batches for shard in batch["shards"].flatten()):
+            found = _compare(*queries.value, *_unpack(shard["members"]), k)
+            yield [*found, np.full(len(found[0]), shard["leaf"].as_py())]
 
     return _merged(matches(), ["query_id", "vec_id", "score", "leaf"], k)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    meetings = (meeting for batch in batches for meeting in zip(batch["visitors"], batch["members"], strict=True))
-    matches = (_compare(*_unpack(visitors), *_unpack(members), k) for visitors, members in meetings)
-    return _merged(matches, ["query_id", "vec_id", "score"], k)
+def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    def matches() -> Iterator[list[np.ndarray]]:
+        for meeting in (meeting for batch in batches for meeting in batch.to_struct_array()):
+            (ids, queries), routes = _unpack(meeting["visitors"]), dict(meeting["routes"].as_py())
+            for shard in meeting["shards"].values:
+                if rows := routes.get(shard["leaf"].as_py()):
+                    yield _compare(ids[rows], queries[rows], *_unpack(shard["members"]), k)
+
+    return _merged(matches(), ["query_id", "vec_id", "score"], k)
 
 
 def _merged(matches: Iterator[list[np.ndarray]], names: list[str], k: int) -> Iterator[pa.RecordBatch]:

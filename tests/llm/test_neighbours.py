@@ -38,7 +38,7 @@ def test_recall_carries_over_from_the_calibration_sample(spark, as_on_large_data
 
     cosines = unit(vectors) @ unit(vectors).T
     truth = {(query, other) for query in range(0, 4000, 10) for other in np.argsort(-cosines[query])[1:6]}
-    _, leaf_sizes = index.shared.value
+    leaf_sizes = index.layout.value.sizes
     assert sum(leaf_sizes.values()) == 4000 and visits < len(leaf_sizes) / 3
     assert len(found) == len(truth)
     assert len(truth & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(truth)
