@@ -7,17 +7,18 @@ table and is built by aggregation, so a host may have any number of pages. For a
 - Its *content* importance is 1 less the mean entropy with which its text features spread over those pages. That is
   0 for text that is the same everywhere, and 1 for text that is never repeated.
 
+Beyond ``ENTROPY_BASE`` pages the base stays at that number, so importance goes by shares and not by a host's size.
 Pages with the same nodes share a *layout*. Importance is passed up the branches of each layout once, and all of its
 pages lose the branches that fall short.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,6 +29,7 @@ from hireloom.scratch import stage
 
 THRESHOLD = 0.3
 PRESENTATION_WEIGHT = 0.2
+ENTROPY_BASE = 1000
 
 # Shorter blocks count word by word, so that a changing date or name does not make a standing phrase look new.
 _WORD_FEATURES_BELOW = 80
@@ -93,7 +95,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 characters[node] += box.characters
                 links[node] += box.link_characters
                 styles[node, " ".join(box.style)] += 1
-            features.update({(layout[box][0], feature) for box, text in page.blocks for feature in _features(text)})
+            # What is furniture by its markup has no importance whatever its text, so that need not be counted.
+            furniture = _within(((parent, role) for _, parent, role in layout), FURNITURE)
+            blocks = ((layout[box][0], text) for box, text in page.blocks if not furniture[box])
+            features.update({(node, feature) for node, text in blocks for feature in _features(text)})
         tallies = [(None, "layout", _hash(repr(layout)), count, 0, 0, layout) for layout, count in layouts.items()]
         tallies += [(node, "node", 0, count, characters[node], links[node], None) for node, count in nodes.items()]
         for kind, counts in (("style", styles), ("feature", features)):
@@ -110,20 +115,20 @@ def _site_trees(tallies: DataFrame) -> DataFrame:
     amounts = ("pages", "characters", "link_characters")
     values = tallies.where(F.col("kind") != "layout").groupBy("node", "kind", "value")
     counted = values.agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    # Only how many values are on how many pages matters, which leaves a node few rows.
+    histogram = counted.groupBy("node", "kind", F.col("pages").alias("on_pages"))
+    histogram = histogram.agg(*(F.sum(amount).alias(amount) for amount in amounts))
 
-    def total(kind: str, amount: Column) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, amount))
-
-    pages = F.col("pages")
-    node_pages = total("node", pages)
+    pages, node_pages = F.col("pages"), F.max("on_pages").over(Window.partitionBy("node"))
+    surprise = F.try_divide(F.ln(node_pages / F.col("on_pages")), F.ln(F.least(node_pages, F.lit(ENTROPY_BASE))))
 
     def diversity(kind: str) -> Column:
-        # Something that is on n of m pages spreads over them with the entropy log n / log m.
-        entropy = F.try_divide(total(kind, pages * F.ln(pages)), total(kind, pages) * F.ln(node_pages))
-        return F.round(1 - F.zeroifnull(entropy), 9)
+        own = F.when(F.col("kind") == kind, pages)
+        return F.coalesce(F.round(F.sum(own * F.col("surprise")) / F.sum(own), 9), F.lit(1.0))
 
     importance = diversity("style").alias("presentation"), diversity("feature").alias("content")
-    return counted.groupBy("node").agg(*importance, *((F.sum(name) / node_pages).alias(name) for name in amounts[1:]))
+    means = ((F.sum(amount) / F.max("on_pages")).alias(amount) for amount in amounts[1:])
+    return histogram.withColumn("surprise", F.least(surprise, F.lit(1.0))).groupBy("node").agg(*importance, *means)
 
 
 def _judge_layouts(tallies: DataFrame, threshold: float) -> DataFrame:
@@ -140,11 +145,12 @@ def _judge_layouts(tallies: DataFrame, threshold: float) -> DataFrame:
 
 def _important_boxes(boxes: list[dict], threshold: float) -> list[bool]:
     """Whether the text directly in each box of a layout is main text."""
-    numbers, priors = range(len(boxes)), _priors(boxes)
+    tree = [(box["parent"], box["role"]) for box in boxes]
+    numbers, declared = range(len(boxes)), _within(tree, CONTENT)
+    priors = _priors(boxes, _within(tree, FURNITURE), declared)
     sizes = [box["characters"] if prior else 0 for box, prior in zip(boxes, priors, strict=True)]
     own = [prior * _blend(box, box["content"]) for box, prior in zip(boxes, priors, strict=True)]
     # Copies of one article repeat like a template does, so a declared article is taken by its size alone.
-    declared = _within(boxes, CONTENT)
     body = max(numbers, key=lambda number: sizes[number] * (1 if declared[number] else own[number]))
     bar = threshold * own[body]
 
@@ -167,17 +173,20 @@ def _blend(box: dict, content: float) -> float:
     return PRESENTATION_WEIGHT * box["presentation"] + (1 - PRESENTATION_WEIGHT) * content
 
 
-def _within(boxes: list[dict], role: str) -> list[bool]:
-    inside = [False]
-    for box in boxes[1:]:
-        inside.append(box["role"] == role or inside[box["parent"]])
+def _within(parents_and_roles: Iterable[tuple[int, str]], wanted: str) -> list[bool]:
+    """Whether each box has a role, or lies in one that has it."""
+    inside = []
+    for parent, role in parents_and_roles:
+        inside.append(role == wanted or parent >= 0 and inside[parent])
     return inside
 
 
-def _priors(boxes: list[dict]) -> list[float]:
-    """What the markup alone says about each box, from 0 for certain noise to 1."""
-    furniture, declared = _within(boxes, FURNITURE), _within(boxes, CONTENT)
+def _priors(boxes: list[dict], furniture: list[bool], declared: list[bool]) -> list[float]:
+    """What the markup alone says about each box, from 0 for certain noise to 1.
+
+    A declared article is believed if it has at least a third of the page's prose; a smaller one may be a teaser.
+    """
     prose = [0 if noise else box["characters"] - box["link_characters"] for box, noise in zip(boxes, furniture)]
-    if 0 < sum(prose) <= 3 * sum(size for size, inside in zip(prose, declared, strict=True) if inside):
-        return [float(inside and not noise) for inside, noise in zip(declared, furniture, strict=True)]
-    return [size and size / box["characters"] for box, size in zip(boxes, prose, strict=True)]
+    in_article = [size * inside for size, inside in zip(prose, declared, strict=True)]
+    believed = in_article if 3 * sum(in_article) >= sum(prose) else prose
+    return [size and size / box["characters"] for box, size in zip(boxes, believed, strict=True)]
