@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 from hireloom.llm.arrays import expand_ranges
 from hireloom.llm.merges import MergeTable
 
-# The words that a worker remembers take 64 MB, and their ids at most as much.
-_SLOT_BITS = 21
-_REMEMBERED_IDS = 16_000_000
+# The words that a worker remembers take 32 MB, and their ids at most as much.
+_SLOT_BITS = 20
+_REMEMBERED_IDS = 8_000_000
 _KEY_LANES = 3
 _WORDS_PER_CALL = 64
 _DIVIDER = b" \x7f "

@@ -1,12 +1,11 @@
 """Packing pieces of documents into training sequences by first-fit decreasing."""
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from hireloom.llm.texts import map_texts
 
 DOCUMENTS_PER_GROUP = 4096
 
@@ -64,25 +63,26 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) ->
     """
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups))
     dealt = pieces.drop("sequence_id", "offset").select(group.alias("group"), F.struct("*").alias("piece"))
-    piece = dealt.schema["piece"]
-    hashable = [F.col("piece")[field.name] for field in piece.dataType if "map<" not in field.simpleString()]
+    fields = dealt.schema["piece"].dataType
+    hashable = [F.col("piece")[field.name] for field in fields if "map<" not in field.simpleString()]
     order = ["group", F.desc("piece.length"), "piece.doc_id", "piece.start", F.xxhash64(*hashable)]
-    ordered = dealt.repartition("group").sortWithinPartitions(*order)
-    placed = StructType([piece]).add("sequence_id", "long").add("offset", "long")
-    return ordered.mapInArrow(partial(_first_fit, capacity=capacity), placed).select("piece.*", "sequence_id", "offset")
-
-
-def _first_fit(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    current, tree = None, None
-    for groups, pieces in (batch.columns for batch in batches):
-        sequences, offsets = [], []
-        for group, length in zip(groups.to_pylist(), pieces.field("length").to_pylist(), strict=True):
-            if group != current:
-                current, tree = group, TournamentTree(capacity)
-            sequence, offset = tree.place(length)
-            sequences.append(group << _SEQUENCE_BITS | sequence)
-            offsets.append(offset)
-        yield pa.record_batch({"piece": pieces, "sequence_id": sequences, "offset": offsets})
+    # Only the lengths go to Python. The pieces wait in the JVM, which can spill them.
+    place = map_texts(lambda: _FirstFit(capacity).places, "sequence_id bigint, offset bigint", "group", "piece.length")
+    return dealt.repartition("group").sortWithinPartitions(*order).withColumn("at", place).select("piece.*", "at.*")
+
+
+class _FirstFit:
+    """Places the sorted pieces of one task, group after group."""
+
+    def __init__(self, capacity: int):
+        self._capacity, self._group, self._tree = capacity, None, None
+
+    def places(self, groups: Iterable[int], lengths: Iterable[int]) -> Iterator[tuple[int, int]]:
+        for group, length in zip(groups, lengths, strict=True):
+            if group != self._group:
+                self._group, self._tree = group, TournamentTree(self._capacity)
+            sequence, offset = self._tree.place(length)
+            yield group << _SEQUENCE_BITS | sequence, offset
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
