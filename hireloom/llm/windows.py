@@ -3,12 +3,19 @@
 Every window gets a 64-bit Rabin-Karp hash, and a bucket from a second such hash. A task first settles the repeats
 within a chunk of its documents, so it sends a hash only once per chunk however common the passage is. The rest goes
 to the buckets as packed arrays, at about ten bytes a window. There are more buckets for more text, so a bucket's size
-and a window's chance of meeting another one with its hash, below 1e-12, are the same for any corpus. The repeats
-found are packed again and sent to their documents' buckets, where they merge into maximal ranges.
+is the same for any corpus. The repeats found are packed again and sent to their documents' buckets, where they merge
+into maximal ranges.
+
+A chunk is dealt to at most ``MAX_FAN_OUT`` buckets, or its parcels would shrink to single windows. Where the text
+needs more, a relay gathers each bucket's parcels in chunks, settles the repeats within those, and deals the rest to
+that bucket's branches. A window's chance of meeting a different one with its hash is below 1e-12 without a relay, and
+below 1e-10 in 100 TB.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +31,8 @@ from hireloom.session import shuffle_width
 
 TEXT_BYTES_PER_BUCKET = 6_000_000
 TEXT_BYTES_PER_CHUNK = 4_000_000
+WINDOWS_PER_RELAY_CHUNK = 1_000_000
+MAX_FAN_OUT = 16_384
 
 Split = Callable[[bytes], Sequence[bytes]]
 Cut = Callable[[bytes, list[tuple[int, int]]], bytes]
@@ -82,9 +91,11 @@ def remove_later_windows(documents: DataFrame, split: Split, cut: Cut, width: in
     if width < 1:
         raise ValueError("a window needs at least one unit")
     corpus, tasks = Corpus.measure(documents), shuffle_width(documents.sparkSession)
-    buckets = tasks * (corpus.text_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1)
+    needed = tasks * (corpus.text_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1)
+    buckets, branches = min(needed, MAX_FAN_OUT), -(-needed // MAX_FAN_OUT)
 
     def by_bucket(parcels: DataFrame) -> GroupedData:
+        parcels = _relayed(parcels, buckets, branches) if branches > 1 else parcels
         return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
 
     sent = corpus.texts().mapInArrow(partial(_send_windows, split=split, width=width, buckets=buckets), _PARCELS)
@@ -140,10 +151,13 @@ def _repeat_parcels(repeats: _Windows, buckets: int) -> pa.RecordBatch:
 
 
 def _opened(parcels: pa.Table) -> _Windows:
-    sizes = parcels["size"].to_pylist()
+    return _unpacked(parcels["size"].to_pylist(), (packed.as_py() for packed in parcels["windows"]))
+
+
+def _unpacked(sizes: Sequence[int], contents: Iterable[bytes]) -> _Windows:
     columns, filled = np.empty((4, sum(sizes)), np.int64), 0
-    for size, packed in zip(sizes, parcels["windows"], strict=True):
-        columns[:, filled : filled + size] = _Windows.unpack(size, packed.as_py())
+    for size, packed in zip(sizes, contents, strict=True):
+        columns[:, filled : filled + size] = _Windows.unpack(size, packed)
         filled += size
     return _Windows(*columns)
 
@@ -158,6 +172,25 @@ def _send_windows(
         yield _parcels(windows.take(~later), bucket[~later], settled=False)
 
 
+def _relayed(parcels: DataFrame, buckets: int, branches: int) -> DataFrame:
+    """Repack parcels for ``branches`` times as many buckets. Each bucket is shared by as many lanes of senders."""
+    lanes = parcels.repartition("bucket", F.spark_partition_id() % branches)
+    # In a total order, a task that is run again forms the same chunks, and so sends each window the same way.
+    ordered = lanes.sortWithinPartitions("bucket", "settled", "size", "windows")
+    return ordered.mapInArrow(partial(_relay_windows, buckets=buckets, branches=branches), _PARCELS)
+
+
+def _relay_windows(batches: Iterator[pa.RecordBatch], buckets: int, branches: int) -> Iterator[pa.RecordBatch]:
+    for (bucket, settled), parcels in groupby(each_row(batches), itemgetter(0, 1)):
+        for chunk in in_chunks(parcels, WINDOWS_PER_RELAY_CHUNK, itemgetter(2)):
+            *_, sizes, contents = zip(*chunk, strict=True)
+            windows = _unpacked(sizes, contents)
+            later = np.ones(sum(sizes), bool) if settled else windows.are_later()
+            firsts = windows.take(~later)
+            yield _repeat_parcels(windows.take(later), buckets * branches)
+            yield _parcels(firsts, bucket + buckets * ((firsts.hash >> 32) % branches), settled=False)
+
+
 def _find_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
     settled = parcels["settled"].to_numpy()
     windows = _opened(parcels.filter(~settled))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hireloom.llm import windows
@@ -47,6 +48,28 @@ def test_passages_match_brute_force(spark, as_on_large_data, monkeypatch, width,
         assert (report.n_units, report.n_removed) == (len(words[doc_id]), len(words[doc_id]) - len(expected[doc_id]))
 
 
+@pytest.mark.parametrize(("fan_out", "relay_windows"), [(1, 40), (5, 10**6)])
+def test_a_relay_changes_no_result(spark, as_on_large_data, monkeypatch, fan_out, relay_windows):
+    monkeypatch.setattr(windows, "TEXT_BYTES_PER_CHUNK", 300)
+    monkeypatch.setattr(windows, "TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(windows, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(windows, "WINDOWS_PER_RELAY_CHUNK", relay_windows)
+    rows = patchwork(fan_out, 120)
+    expected = kept_units({doc_id: (text or "").split() for doc_id, text in rows}, 5)
+    result = remove_repeated_passages(documents(spark, rows), 5).collect()
+    assert {row.doc_id: (row.text or "").split() for row in result} == expected
+
+
+def test_a_relay_passes_a_common_passage_on_once_and_spreads_its_repeats():
+    passage, copies, branches = prose(random.Random(1), 404).encode(), 400, 4
+    chunks = (pa.record_batch({"rank": [rank], "variant": [0], "text": [passage]}) for rank in range(copies))
+    sent = [batch for chunk in chunks for batch in windows._send_windows([chunk], bytes.split, width=5, buckets=1)]
+    relayed = pa.Table.from_batches(windows._relay_windows(sent, buckets=1, branches=branches)).to_pylist()
+    for settled, total in ((False, 400), (True, 400 * (copies - 1))):
+        sizes = [parcel["size"] for parcel in relayed if parcel["settled"] == settled]
+        assert (len(sizes), sum(sizes)) == (branches, total) and max(sizes) < 1.5 * total / branches
+
+
 def test_lines_match_brute_force(spark, as_on_large_data):
     rows = patchwork(7, 150, separators=("\n", "\n", " \r\n", "\n\n"))
     lines = {doc_id: list(filter(None, map(str.strip, (text or "").split("\n")))) for doc_id, text in rows}
