@@ -1,29 +1,28 @@
 """Learning a toxicity lexicon and its score curve from labelled documents.
 
 Words and word beginnings become candidates if most documents that have them are toxic, and too many for chance.
-The strongest come first, and one that only occurs where others already explain the label is left out; this keeps the
-harmless words of a much-copied toxic text out of the lexicon. A term may be misspelled only as far as the clean
-documents allow: its edits stop short of their ordinary words.
+Near copies count as one document, which keeps the harmless words of a much-copied toxic text out of the lexicon. All
+candidates are judged, the strongest first, and one that only occurs where others already explain the label is left
+out. A term may be misspelled only as far as the clean documents allow: its edits stop short of their ordinary words.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from math import log
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hireloom.llm.lexicon import NO_TERM, LexiconAutomaton, Term
+from hireloom.llm.near_copies import with_copy_groups
 from hireloom.llm.sampling import bounded_sample
-from hireloom.llm.texts import code_points, each_row, folding_table, in_chunks, map_texts, utf8
+from hireloom.llm.texts import code_points, folding_table, in_chunks, map_texts, utf8
 from hireloom.llm.toxicity import ToxicityModel, logistic
-from hireloom.scratch import stage_measured
+from hireloom.scratch import stage, stage_measured
 
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 5000
 
 _STEM_LENGTHS = range(3, 9)
 # A toxic term is taken to be in toxic documents this often, and one word in so many to be such a term.
@@ -31,7 +30,7 @@ _PURITY, _PRIOR_ODDS = 0.98, 1 / 500
 # In how many toxic documents a term must be for each clean one to count at all, and to have the weight 1.
 _LEAST_RATIO, _RATIO_OF_UNIT_WEIGHT = 4, 20
 _HITS_TO_EXPLAIN = 3
-_TEXT_BYTES_PER_CHUNK = 8_000_000
+_CANDIDATES_PER_PAGE, _PLACES_PER_PAGE = 5000, 200_000
 _NEWTON_STEPS = 50
 
 
@@ -40,28 +39,33 @@ def train_toxicity(
     labels: DataFrame,
     known_terms: Sequence[Term] = (),
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their id, and at most ``max_terms`` terms are learned
-    beside the ``known_terms``. Those bounds also limit what is broadcast and collected.
+    At most ``max_examples`` labels are used, chosen by a hash of their id. Every term that they call for is learned
+    beside the ``known_terms``; an example cannot call for more than three.
 
-    Labels with a null id or value are ignored, and an id with both values is toxic. Equal texts count once. Without
-    labels of both kinds, the model has only the known terms and the default curve.
+    Labels with a null id or value are ignored, and an id with both values is toxic. Equal texts count once, and so do
+    near copies with the same label, with the words of them all. Without labels of both kinds, the model has only the
+    known terms and the default curve.
     """
     examples, toxic_share = stage_measured(_examples(documents, labels, max_examples), "examples", F.avg("toxic"))
     if toxic_share in (None, 0, 1):
         return ToxicityModel(tuple(known_terms))
-    counted = examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+    examples = with_copy_groups(examples, "toxic")
+    own_words = map_texts(lambda: partial(map, partial(_distinct_words, folding_table())), "array<string>", "text")
+    uses = stage(examples.select("example", "group", "toxic", F.explode(own_words).alias("word")), "uses")
+    counted = uses.select("group", "word", "toxic").distinct().withColumn("clean", 1 - F.col("toxic"))
     totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words, (toxic, clean) = stage_measured(counted.groupBy("word").agg(*totals), "words", F.array(*totals))
     base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)
-    terms = _needed_terms(examples, _candidates(words, base_rate, max_terms))
+    terms = _needed_terms(uses.where("toxic = 1").drop("toxic"), stage(_candidates(words, base_rate), "candidates"))
     model = ToxicityModel((*known_terms, *_with_safe_edits(words, terms)))
-    rows = examples.select(model.features("text"), "toxic").collect()
-    features, outcomes = map(np.array, zip(*sorted(map(tuple, rows)), strict=True))
-    return ToxicityModel(model.terms, _fit_curve(features, outcomes, np.array(model.coefficients)))
+    rows = examples.select(model.features("text"), "toxic", "group").collect()
+    copies = Counter(row.group for row in rows)
+    weighted = sorted((features, toxic, 1 / copies[group]) for features, toxic, group in rows)
+    features, outcomes, shares = map(np.array, zip(*weighted, strict=True))
+    return ToxicityModel(model.terms, _fit_curve(features, outcomes, shares, np.array(model.coefficients)))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -69,71 +73,78 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(verdicts, "doc_id", limit, population=usable.count())
     texts = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return distinct.withColumn("example", F.monotonically_increasing_id())
 
 
-def _distinct_words(text: bytes, folding: np.ndarray) -> set[str]:
+def _distinct_words(folding: np.ndarray, text: bytes) -> list[str]:
     letters = folding.take(code_points(text.decode(errors="replace")))
-    return set(letters.tobytes().decode("utf-32-le").split("\0")) - {""}
+    return list(set(letters.tobytes().decode("utf-32-le").split("\0")) - {""})
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folding = folding_table()
-    for rows in in_chunks(each_row(batches), _TEXT_BYTES_PER_CHUNK, lambda row: len(row[0])):
-        anywhere, in_toxic = Counter(), Counter()
-        for text, toxic in rows:
-            anywhere.update(words := _distinct_words(text, folding))
-            in_toxic.update(words if toxic else ())
-        toxic = np.array([in_toxic.get(word, 0) for word in anywhere], np.int64)
-        clean = np.fromiter(anywhere.values(), np.int64) - toxic
-        yield pa.record_batch({"word": pa.array(list(anywhere), pa.string()), "toxic": toxic, "clean": clean})
-
-
-def _candidates(words: DataFrame, base_rate: float, limit: int) -> list[tuple[Term, int]]:
-    """The words and stems that are more likely toxic than not, strongest first, each with its clean documents."""
+def _with_forms(words: DataFrame) -> DataFrame:
+    """Each row once for every ``form`` that stands for its ``word``: the word itself, and each ``stem`` of it."""
     cuts = words.withColumn("cut", F.explode(F.lit([0, *_STEM_LENGTHS]))).where(F.col("cut") < F.length("word"))
     stem = F.col("cut") > 0
-    form = F.when(stem, F.left("word", "cut")).otherwise(F.col("word"))
-    counts = cuts.groupBy(form.alias("form"), stem.alias("stem"))
+    return cuts.withColumns({"form": F.when(stem, F.left("word", "cut")).otherwise(F.col("word")), "stem": stem})
+
+
+def _candidates(words: DataFrame, base_rate: float) -> DataFrame:
+    """The words and stems that are more likely toxic than not, with their ``odds`` and their documents of each kind."""
+    counts = _with_forms(words).groupBy("form", "stem")
     summed = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words"))
     purity = max(_PURITY, (1 + base_rate) / 2)
     for_it, against_it = log(purity / base_rate), log((1 - purity) / (1 - base_rate))
     odds = log(_PRIOR_ODDS) + for_it * F.col("toxic") + against_it * F.col("clean")
     mostly_toxic = F.col("toxic") >= _LEAST_RATIO * F.col("clean")
     likely = summed.where((odds > 0) & mostly_toxic & (~F.col("stem") | (F.col("words") > 2)))
-    rows = likely.orderBy(odds.desc(), "stem", F.length("form").desc(), "form").limit(limit).collect()
-    weights = (log((row.toxic + 0.5) / (row.clean + 0.5), _RATIO_OF_UNIT_WEIGHT) for row in rows)
-    return [(Term(row.form, weight, 0, row.stem), row.clean) for row, weight in zip(rows, weights, strict=True)]
-
-
-def _needed_terms(examples: DataFrame, candidates: list[tuple[Term, int]]) -> list[Term]:
-    numbers = {(term.word, term.stem): number for number, (term, _) in enumerate(candidates)}
-
-    def candidates_for(word: str) -> list[int]:
-        forms = [(word, False), *((word[:length], True) for length in _STEM_LENGTHS if length < len(word))]
-        return sorted(numbers[form] for form in forms if form in numbers)
-
-    def candidates_by_word(folding: np.ndarray, text: bytes) -> list[list[int]]:
-        return sorted(filter(None, map(candidates_for, _distinct_words(text, folding))))
-
-    hits = map_texts(lambda: partial(map, partial(candidates_by_word, folding_table())), "array<array<int>>", "text")
-    # Candidates are judged in order, so a document's strongest words decide whether it needs the others.
-    strongest = examples.where("toxic = 1").select(F.slice(hits, 1, 16 * _HITS_TO_EXPLAIN)).collect()
-    places, explained = defaultdict(list), defaultdict(set)
-    for document, (words,) in enumerate(strongest):
-        for word, matching in enumerate(words):
-            for number in matching:
-                places[number].append((document, word))
-    needed = []
-    for number, (term, clean) in enumerate(candidates):
-        new = {document for document, word in places[number] if word not in explained[document]}
-        if sum(len(explained[document]) < _HITS_TO_EXPLAIN for document in new) > clean:
-            needed.append(term)
-            for document, word in places[number]:
-                explained[document].add(word)
+    return likely.select("form", "stem", "toxic", "clean", odds.alias("odds"))
+
+
+def _needed_terms(uses: DataFrame, candidates: DataFrame) -> list[Term]:
+    """The candidates, strongest first, that help to explain more groups of toxic examples than they have clean ones.
+
+    They are judged a page at a time until none is left. A place (an example's word) that is explained stays so, which
+    lets Spark drop between pages the candidates that can no longer be needed. The size of a page changes no result.
+    """
+    spark = uses.sparkSession
+    places = open_places = stage(_with_forms(uses).join(candidates, ["form", "stem"]), "places")
+    needed, explained = [], defaultdict(set)
+    while page := _strongest_candidates(open_places):
+        for row, own in page:
+            new = [(example, group, word) for example, group, word in own if _is_open(word, explained[example])]
+            if len({group for _, group, _ in new}) > row.clean:
+                weight = log((row.toxic + 0.5) / (row.clean + 0.5), _RATIO_OF_UNIT_WEIGHT)
+                needed.append(Term(row.form, weight, 0, row.stem))
+                for example, _, word in new:
+                    explained[example].add(word)
+        known = [(example, list(words)) for example, words in explained.items()]
+        hits = spark.createDataFrame(known, "example bigint, hits array<string>")
+        is_open = F.isnull("hits") | (F.size("hits") < _HITS_TO_EXPLAIN) & ~F.array_contains("hits", F.col("word"))
+        open_places = places.join(F.broadcast(hits), "example", "left").where(is_open)
     return needed
 
 
+def _is_open(word: str, hits: set[str]) -> bool:
+    return len(hits) < _HITS_TO_EXPLAIN and word not in hits
+
+
+def _strongest_candidates(places: DataFrame) -> list[tuple[Row, list[tuple[int, int, str]]]]:
+    """A page of the candidates with enough places to be needed, in order, each with its examples, groups and words."""
+    support = F.count_distinct("group").alias("groups"), F.count("*").alias("places")
+    viable = places.groupBy("form", "stem", "toxic", "clean", "odds").agg(*support).where("groups > clean")
+    ranked = viable.orderBy(F.desc("odds"), "stem", F.length("form").desc(), "form").take(_CANDIDATES_PER_PAGE)
+    if not ranked:
+        return []
+    page = next(in_chunks(ranked, _PLACES_PER_PAGE, lambda row: row.places))
+    own = {(row.form, row.stem): [] for row in page}
+    forms = places.sparkSession.createDataFrame(list(own), "form string, stem boolean")
+    found = places.join(F.broadcast(forms), forms.columns).select("form", "stem", "example", "group", "word")
+    for row in found.collect():
+        own[row[:2]].append(row[2:])
+    return list(zip(page, own.values(), strict=True))
+
+
 def _with_safe_edits(words: DataFrame, terms: list[Term]) -> list[Term]:
     """Allow one edit from five letters on and two from nine, unless the words so reached are mostly in clean texts."""
     widest = [term._replace(edits=min(2, (len(term.word) - 1) // 4)) for term in terms]
@@ -152,13 +163,13 @@ def _with_safe_edits(words: DataFrame, terms: list[Term]) -> list[Term]:
     return widest
 
 
-def _fit_curve(features: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+def _fit_curve(features: np.ndarray, outcomes: np.ndarray, shares: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, drawn towards ``prior`` so that a few labels cannot mislead it."""
     coefficients = prior
     for _ in range(_NEWTON_STEPS):
         scores = logistic(features @ coefficients)
-        gradient = features.T @ (scores - outcomes) + coefficients - prior
-        curvature = features.T * (scores * (1 - scores)) @ features + np.eye(len(prior))
+        gradient = features.T @ (shares * (scores - outcomes)) + coefficients - prior
+        curvature = features.T * (shares * scores * (1 - scores)) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         coefficients = coefficients - step / max(1, np.abs(step).max())
     return tuple(coefficients.tolist())

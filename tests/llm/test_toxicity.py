@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hireloom.llm import toxicity_training
 from hireloom.llm.lexicon import NO_TERM, LexiconAutomaton, Term
 from hireloom.llm.texts import code_points, folding_table
 from hireloom.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic
@@ -21,6 +23,16 @@ def labels(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id bigint, toxic int")
 
 
+def trained_on(spark, toxic, clean):
+    marks = [1] * len(toxic) + [0] * len(clean)
+    return train_toxicity(documents(spark, enumerate(toxic + clean)), labels(spark, enumerate(marks)))
+
+
+def verdicts(spark, model, texts):
+    scores = rows_of(documents(spark, enumerate(texts)).select("doc_id", model.score("text")))
+    return [score >= THRESHOLD for _, score in scores]
+
+
 def distance_to(term, word):
     row = list(range(len(word) + 1))
     for letter in term.word + "?" * term.stem:
@@ -78,6 +90,28 @@ def test_training_finds_the_terms_and_is_right_on_held_out_rows(spark):
     assert kept == [(doc_id,) for doc_id, _, toxic in rows[600:] if not toxic]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    rng = random.Random(2)
+    rare = [f"{rng.getrandbits(40):010x}" for _ in range(6000)]
+    copies = [" ".join(word for word in rare if rng.random() > 0.01) + " blorp" for _ in range(200)]
+    toxic = [f"{prose(rng, 40)} blorp snarfhead zonk" for _ in range(40)]
+    model = trained_on(spark, copies + toxic, [prose(rng, 40) for _ in range(200)])
+    assert {term.word for term in model.terms if not term.stem} == {"blorp", "snarfhead", "zonk"}
+    assert verdicts(spark, model, [f"{prose(rng, 40)} zonk snarfhead zonk", " ".join(rare[:40])]) == [True, False]
+
+
+def test_the_size_of_a_page_of_candidates_changes_nothing(spark, monkeypatch):
+    rng = random.Random(3)
+    insults = ["blorp", "snarfhead", "zonk", "quib", "wump"]
+    toxic = [" ".join([prose(rng, 20), *rng.sample(insults, 3)]) for _ in range(30)]
+    clean = [prose(rng, 20) for _ in range(200)]
+    whole = trained_on(spark, toxic, clean)
+    monkeypatch.setattr(toxicity_training, "_CANDIDATES_PER_PAGE", 2)
+    paged = trained_on(spark, toxic, clean)
+    assert {term.word for term in paged.terms} == set(insults)
+    assert (paged.terms, paged.coefficients) == (whole.terms, pytest.approx(whole.coefficients))
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(None, None), (1, ""), (2, "fine"), (2, "fine"), (2, "you blorp"), (None, "you blorp")]
     table = with_clashing_columns(documents(spark, rows))
