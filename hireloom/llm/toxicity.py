@@ -12,8 +12,8 @@ from hireloom.llm.texts import code_points, folding_table, in_chunks, map_texts,
 
 THRESHOLD = 0.7
 CONTEXT_WORDS = 5
-# Evidence beyond this is beyond doubt.
-FULL_EVIDENCE = 6.0
+# Evidence is summed over a sliding window of so many words, and its rate in the whole text is given per so many.
+WINDOW_WORDS, RATE_WORDS = 50, 1000
 
 # What a term's weight is multiplied by for each edit, and in each kind of context.
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.9, 0.25, 0.5, 2.0
@@ -31,14 +31,19 @@ _TEXT_BYTES_PER_CHUNK = 500_000
 class ToxicityModel:
     """A lexicon, and the logistic curve that turns a text's evidence into a score.
 
-    With the default ``coefficients``, one term addressed to the reader or two in neutral prose reach the threshold.
+    With the default ``coefficients``, one term addressed to the reader reaches the threshold. So do two in neutral
+    prose, if they share a window or the text has two per ``RATE_WORDS``.
     """
 
     terms: Sequence[Term]
-    coefficients: tuple[float, float, float] = (-3.0, 2.5, 0.0)
+    coefficients: tuple[float, float, float] = (-3.0, 2.5, 1.0)
 
     def features(self, text: Column | str) -> Column:
-        """An array of 1, the text's evidence, and the logarithm of its length, since long texts have chance hits."""
+        """An array of 1, the most evidence in any ``WINDOW_WORDS`` words, and all evidence per ``RATE_WORDS`` words.
+
+        So chance hits do not add up in a long text, and an abusive passage is not lost in it. A text shorter than
+        ``RATE_WORDS`` counts as that long, since one hit in a few words says little about a rate.
+        """
         terms = self.terms
         return map_texts(lambda: _Weigher(terms).features, "array<double>", utf8(text))
 
@@ -82,13 +87,16 @@ class _Weigher:
 
             first_word = np.searchsorted(words[:, 0], bounds)
             first_hit = np.searchsorted(hits, first_word)
-            evidence = np.zeros(len(chunk))
+            peak, total = np.zeros((2, len(chunk)))
             for row in np.flatnonzero(np.diff(first_hit)):
                 own = slice(first_hit[row], first_hit[row + 1])
                 spans = words[first_word[row] : first_word[row + 1]] - bounds[row]
-                evidence[row] = strength[own] @ list(_context_factors(decoded[row], spans, hits[own] - first_word[row]))
-            length = np.log1p(np.diff(first_word) / 1000)
-            yield from np.column_stack([np.ones(len(chunk)), np.minimum(evidence, FULL_EVIDENCE), length]).tolist()
+                evidence = strength[own] * list(_context_factors(decoded[row], spans, hits[own] - first_word[row]))
+                before = np.append(0, np.cumsum(evidence))
+                window_ends = np.searchsorted(hits[own], hits[own] + WINDOW_WORDS)
+                peak[row], total[row] = (before[window_ends] - before[:-1]).max(), before[-1]
+            rate = total / np.maximum(np.diff(first_word) / RATE_WORDS, 1)
+            yield from np.column_stack([np.ones(len(chunk)), peak, rate]).tolist()
 
 
 def _context_factors(text: str, words: np.ndarray, hits: np.ndarray) -> Iterator[float]:

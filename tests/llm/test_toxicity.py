@@ -112,6 +112,20 @@ def test_the_size_of_a_page_of_candidates_changes_nothing(spark, monkeypatch):
     assert (paged.terms, paged.coefficients) == (whole.terms, pytest.approx(whole.coefficients))
 
 
+def test_long_texts_are_judged_by_their_abuse_and_not_by_their_length(spark):
+    rng = random.Random(4)
+
+    def text(length, term, every):
+        # "tu" is French for "you", and would turn a chance hit beside it into an insult aimed at the reader.
+        return " ".join(f"{prose(rng, every - 1).replace('tu', 'ta')} {term}" for _ in range(length // every))
+
+    toxic = [text(60, "blorp", 20) for _ in range(60)]
+    model = trained_on(spark, toxic, [text(1000, "blorp", 1000)] + [text(60, "", 60) for _ in range(300)])
+    for length in (20_000, 200_000):
+        clean, abusive = text(length, "blorp", 2000), text(length, "blorp", 100)
+        assert verdicts(spark, model, [clean, abusive, f"{clean} {toxic[0]}"]) == [False, True, True]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(None, None), (1, ""), (2, "fine"), (2, "fine"), (2, "you blorp"), (None, "you blorp")]
     table = with_clashing_columns(documents(spark, rows))
