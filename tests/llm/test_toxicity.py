@@ -126,6 +126,16 @@ def test_long_texts_are_judged_by_their_abuse_and_not_by_their_length(spark):
         assert verdicts(spark, model, [clean, abusive, f"{clean} {toxic[0]}"]) == [False, True, True]
 
 
+def test_a_term_is_supported_by_texts_with_many_stronger_candidates(spark):
+    rng = random.Random(5)
+    redundant = " ".join(f"{rng.getrandbits(40):010x}" for _ in range(60))
+    insults = "blorpblorpblorp snarfheadedness zonkzonkzonk"
+    toxic = [f"{prose(rng, 100)} {insults} {redundant if number < 30 else ''}" for number in range(50)]
+    toxic += [f"{prose(rng, 100)} {insults} wump" for _ in range(10)] + [f"{prose(rng, 100)} {redundant} wump"]
+    clean = [f"{prose(rng, 100)} {redundant if number < 2 else ''}" for number in range(400)]
+    assert {term.word for term in trained_on(spark, toxic, clean).terms} == {*insults.split(), "wump"}
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(None, None), (1, ""), (2, "fine"), (2, "fine"), (2, "you blorp"), (None, "you blorp")]
     table = with_clashing_columns(documents(spark, rows))
