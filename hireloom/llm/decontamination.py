@@ -32,6 +32,11 @@ _TEXT_BYTES_PER_CHUNK = 1_000_000
 _CHARACTERS_PER_SCAN = 1 << 20
 _HITS_PER_CHECK = 8192
 _LETTER_CLASSES = 64
+# Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana and the Chinese characters.
+_UNSPACED = np.ravel(
+    [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3000, 0x3130), (0x31F0, 0xA000), (0xF900, 0xFB00)]
+    + [(0xFF66, 0xFFA0), (0x20000, 0x40000)]
+)
 _LEAKS = "array<struct<item_id:bigint, distance:int>>"
 
 
@@ -46,9 +51,10 @@ def find_leaks(
     """Add to each document the items of ``benchmark`` (``item_id``, ``text``) that its ``text`` contains.
 
     Only letters and digits are compared, in lower case. An item of n such characters may have ``error_rate`` times n
-    edits, rounded down. Items with fewer than ``min_length`` of them, null ones too, say nothing about a leak and take
-    no part. The column ``report`` lists each distinct ``item_id`` found with its smallest edit ``distance``, in
-    order, and replaces a column of that name.
+    edits, rounded down. An item with fewer than ``min_length`` of them must occur unedited and as whole words; in
+    scripts without spaces, any character may begin or end a word. Items with none, null ones too, match nothing. The
+    column ``report`` lists each distinct ``item_id`` found with its smallest edit ``distance``, in order, and
+    replaces a column of that name.
 
     The items are broadcast in blocks of about ``item_bytes_per_block``, with one scan of the documents for each.
     Null and empty texts have no leaks, long ones are read whole, and every row is judged by its text alone.
@@ -61,7 +67,7 @@ def find_leaks(
     def leaks_of(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = documents.sparkSession.sparkContext.broadcast([(item_id, bytes(text)) for item_id, text in rows])
-        return map_texts(partial(_searcher, shared, error_rate, max(min_length, 1)), _LEAKS, utf8("text"))
+        return map_texts(partial(_searcher, shared, error_rate, min_length), _LEAKS, utf8("text"))
 
     if blocks == 1:
         return documents.withColumn(report, _closest_per_item(leaks_of(0)))
@@ -98,9 +104,12 @@ class PieceIndex:
         self._folding = folding_table()
         ids_by_text = defaultdict(list)
         for item_id, text in items:
-            if len(letters := self._letters(text)) >= min_length:
+            if len(letters := self._letters(text)):
                 ids_by_text[letters.tobytes().decode("utf-32-le")].append(item_id)
-        self._items = [(text, int(error_rate * len(text)), ids) for text, ids in ids_by_text.items()]
+        self._lengths = np.array(list(map(len, ids_by_text)), np.int64)
+        self._short = self._lengths < min_length
+        budgets = np.where(self._short, 0, error_rate * self._lengths).astype(int).tolist()
+        self._items = list(zip(ids_by_text, budgets, ids_by_text.values(), strict=True))
 
         uses, span_bits = defaultdict(list), [np.zeros(_LETTER_CLASSES, np.uint64)]
         for item, (text, budget, _) in enumerate(self._items):
@@ -125,8 +134,9 @@ class PieceIndex:
             bounds = np.cumsum([0, *map(len, folded)])
             letters = np.concatenate(folded)
             joined = letters.tobytes().decode("utf-32-le")
+            edges = np.concatenate([*map(self._word_starts, chunk), [True]]) if self._short.any() else None
             leaks = [[] for _ in chunk]
-            for (row, item), starts in self._likely_starts(joined, letters, bounds).items():
+            for (row, item), starts in self._likely_starts(joined, letters, bounds, edges).items():
                 pattern, budget, ids = self._items[item]
                 starts = np.array(list(starts))
                 regions = np.clip([starts - budget, starts + len(pattern) + budget], bounds[row], bounds[row + 1])
@@ -139,6 +149,12 @@ class PieceIndex:
         folded = self._folding.take(code_points(text.decode(errors="replace")))
         return folded.compress(folded != 0)
 
+    def _word_starts(self, text: bytes) -> np.ndarray:
+        """Whether a word may begin at each letter of a text, and so end before it."""
+        folded = self._folding.take(code_points(text.decode(errors="replace")))
+        joins = (folded != 0) & (np.searchsorted(_UNSPACED, folded, "right") % 2 == 0)
+        return ~(joins & np.append(False, joins)[:-1]).compress(folded != 0)
+
     def _piece_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where pieces end in the text, once for each of their uses, a bounded number at a time."""
         for start in range(0, len(text) if self._items else 0, _CHARACTERS_PER_SCAN):
@@ -150,8 +166,13 @@ class PieceIndex:
                 uses = self._uses[expand_ranges(self._first_use[piece[hits]], counts[hits])]
                 yield np.repeat(start + last[hits] + 1, counts[hits]), uses
 
-    def _likely_starts(self, text: str, letters: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """Per row and item, where the item would start according to each hit whose whole span is near enough."""
+    def _likely_starts(
+        self, text: str, letters: np.ndarray, bounds: np.ndarray, edges: np.ndarray | None
+    ) -> dict[tuple[int, int], set[int]]:
+        """Per row and item, where the item would start according to each hit whose whole span is near enough.
+
+        Short items, if there are any, must also start and end at the ``edges`` of words.
+        """
         classes = (letters % _LETTER_CLASSES).astype(np.uint8)
         starts = defaultdict(set)
         for hit_end, uses in self._piece_hits(text):
@@ -160,8 +181,11 @@ class PieceIndex:
             steps = range((length + 2 * errors).max())
             columns = (self._span_bits[table + classes.take(begin + step, mode="clip")] for step in steps)
             near = best_match(columns, length.astype(np.uint64)) <= errors
+            first = hit_end - end_in_item
+            if edges is not None:
+                near &= ~self._short[item] | edges.take([first, first + self._lengths[item]], mode="clip").all(axis=0)
             rows = np.searchsorted(bounds, hit_end[near]) - 1
-            for row, number, start in np.array([rows, item[near], (hit_end - end_in_item)[near]]).T.tolist():
+            for row, number, start in np.array([rows, item[near], first[near]]).T.tolist():
                 starts[row, number].add(start)
         return starts
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hireloom.llm.decontamination import PieceIndex, drop_contaminated, find_leaks
+from hireloom.llm.decontamination import ERROR_RATE, MIN_ITEM_LENGTH, PieceIndex, drop_contaminated, find_leaks
 from hireloom.llm.myers import best_match, position_bits
 from tests.comparison import rows_of
 from tests.llm.samples import documents, prose, with_clashing_columns
@@ -61,6 +61,23 @@ def test_the_filters_lose_no_match(error_rate):
         assert sorted(found) == [(number, d) for number, d in distances if d <= int(error_rate * len(items[number]))]
 
 
+def test_short_items_are_found_unedited_and_as_whole_words():
+    # The questions and their misspelled copies are made up for the test.
+    items = ["Who wrote Hamlet?", "谁写了哈姆雷特？", "art", "?!", ""]
+    cases = [
+        ("Who wrote Hamlet?", [0]),
+        ("", []),
+        ("Quiz: WHO  wrote\nHamlet, a work of art", [0, 2]),
+        ("请问谁写了哈姆雷特这本书", [1]),
+        ("Who wrote Hamlets? Who wrote Hamlot? Smart artists party?!", []),
+        ("Who wrote", []),
+        ("Hamlet", []),
+    ]
+    index = PieceIndex([(number, item.encode()) for number, item in enumerate(items)], ERROR_RATE, MIN_ITEM_LENGTH)
+    found = index.search(text.encode() for text, _ in cases)
+    assert list(map(sorted, found)) == [[(number, 0) for number in numbers] for _, numbers in cases]
+
+
 @pytest.mark.parametrize("item_bytes_per_block", [10**6, 120])
 def test_leaks_per_document(spark, item_bytes_per_block):
     rng = random.Random(6)
@@ -75,7 +92,7 @@ def test_leaks_per_document(spark, item_bytes_per_block):
     ]
     result = find_leaks(documents(spark, rows), benchmark(spark, items), item_bytes_per_block=item_bytes_per_block)
     found = [(row.doc_id, list(map(tuple, row.leaks))) for row in result.collect()]
-    expected = [(1, [(1, 0)]), (2, [(None, 0), (1, 4)]), (2, []), (None, [(1, 0)]), (3, []), (4, [])]
+    expected = [(1, [(1, 0), (4, 0)]), (2, [(None, 0), (1, 4)]), (2, []), (None, [(1, 0), (4, 0)]), (3, []), (4, [])]
     assert sorted(found, key=str) == sorted(expected + [(5, [(None, 0)])] * 2, key=str)
 
 
