@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
 
 CONTENT, FURNITURE, NEUTRAL = "content", "furniture", "neutral"
 
@@ -18,6 +19,7 @@ _BLOCKS = _HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure hgroup legend li ol p pre summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+_PASSAGES = set("dl ol p pre table ul".split())
 # Elements whose end tag may be left out: the ones that each closes, and the ones that shield those from it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -93,13 +95,16 @@ def _read_attributes(attributes: str) -> tuple[list[str], set[str], bool]:
 class Page:
     """The ``boxes`` of a page, parents first, and its text ``blocks`` in order, each with the number of its box.
 
+    ``passages`` has a number for each block. The blocks of one paragraph, list or table share theirs.
+
     Any text is accepted. Unclosed elements end with their parent, and stray end tags are ignored.
     """
 
     def __init__(self, html: str):
         self.boxes = [Box(-1, "", NEUTRAL)]
         self.blocks: list[tuple[int, str]] = []
-        self._open = [("", 0, False, False)]
+        self.passages: list[int] = []
+        self._open, self._passage_numbers = [("", 0, False, False, 0)], count(1)
         self._open_tags, self._labels = Counter(), Counter()
         self._text, self._link_characters, self._in_link = [], 0, False
         for text, slash, tag, attributes in _tokens(_LONG_REFERENCE.sub(r"&#0\1", html.removeprefix("\ufeff"))):
@@ -126,7 +131,7 @@ class Page:
             return
         self._end_block()
         self._close_implied(tag)
-        _, box, within_hidden, within_content = self._open[-1]
+        _, box, within_hidden, within_content, _ = self._open[-1]
         self.boxes[box].style.append(tag)
         self.boxes[box].has_headline |= tag in ("h1", "main")
         role = _role(tag, names, roles, within_content)
@@ -138,7 +143,8 @@ class Page:
         self._push(tag, box, hidden or within_hidden, within_content or role == CONTENT)
 
     def _push(self, tag: str, box: int, hidden: bool, within_content: bool) -> None:
-        self._open.append((tag, box, hidden, within_content))
+        passage = next(self._passage_numbers) if tag in _PASSAGES else self._open[-1][4]
+        self._open.append((tag, box, hidden, within_content, passage))
         self._open_tags[tag] += 1
 
     def _close_implied(self, tag: str) -> None:
@@ -164,6 +170,7 @@ class Page:
         if text := " ".join("".join(self._text).split()):
             number = self._open[-1][1]
             self.blocks.append((number, text))
+            self.passages.append(self._open[-1][4] or next(self._passage_numbers))
             self.boxes[number].characters += len(text)
             self.boxes[number].link_characters += min(self._link_characters, len(text))
             self._in_link = False

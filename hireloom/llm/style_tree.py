@@ -10,10 +10,13 @@ table and is built by aggregation, so a host may have any number of pages. For a
 Beyond ``ENTROPY_BASE`` pages the base stays at that number, so importance goes by shares and not by a host's size.
 Pages with the same nodes share a *layout*. Importance is passed up the branches of each layout once, and all of its
 pages lose the branches that fall short.
+
+The leaves are *passages*: the paragraphs, lists, tables and other blocks of text in a box. They are identified by their
+text, because their place changes with the length of each article.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -39,7 +42,7 @@ _TALLIES = (
     "node bigint, kind string, value bigint, pages bigint, characters bigint, link_characters bigint, "
     "boxes array<struct<node:bigint, parent:int, role:string>>"
 )
-_PARSED = "layout bigint, blocks array<struct<box:int, text:string>>"
+_PARSED = "layout bigint, blocks array<struct<box:int, text:string, passage:bigint>>"
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -50,6 +53,10 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     also lowered for links, for boxes that call themselves menu, advert, comments and the like, and for text outside
     a declared article. The blocks that stay are decoded, spaced singly, trimmed and joined by line feeds.
 
+    Within a box that stays, a passage goes if it stands on most of the box's pages and falls as far short of the box's
+    importance. Copies of one article repeat in the same way, so such passages stay where they are most of the box's
+    text on the host, or all that a page has.
+
     Null or empty HTML gives an empty text, and long or broken HTML is read to its end. Pages without a URL form one
     host. Ids may be null or repeat; each row counts as a page. Other input columns are ignored.
     """
@@ -58,8 +65,10 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     parse = map_texts(lambda: partial(map, _layout_and_blocks), _PARSED, utf8("url"), utf8("html"))
     parsed = pages.select("page_id", "url", parse.alias("page")).select("page_id", "url", "page.*")
     kept = F.filter("blocks", lambda block: F.col("keep")[block.box])
+    own = F.filter(kept, lambda block: ~F.array_contains("standing", block.passage))
+    main = F.when(F.size("standing") == 0, kept).when(F.size(own) > 0, own).otherwise(kept)
     judged = join_groups(parsed, layouts, spread_by=["page_id", "url"])
-    return judged.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
+    return judged.select("page_id", "url", F.array_join(main["text"], "\n").alias("text"))
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -77,16 +86,26 @@ def _read_page(url: bytes, html: bytes) -> tuple[Page, tuple[tuple[int, int, str
 
 def _layout_and_blocks(url: bytes, html: bytes) -> tuple:
     page, layout = _read_page(url, html)
-    return _hash(repr(layout)), page.blocks
+    hashes = {(box, number): _hash(text, layout[box][0]) for (box, number), text in _passages(page).items()}
+    numbered = zip(page.blocks, page.passages, strict=True)
+    return _hash(repr(layout)), [(box, text, hashes[box, number]) for (box, text), number in numbered]
+
+
+def _passages(page: Page) -> dict[tuple[int, int], str]:
+    """The text of each passage, by its box and its number."""
+    blocks = defaultdict(list)
+    for (box, text), number in zip(page.blocks, page.passages, strict=True):
+        blocks[box, number].append(text)
+    return {passage: "\n".join(texts) for passage, texts in blocks.items()}
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a chunk's pages per layout, per node, and per style and text feature of a node."""
+    """Count a chunk's pages per layout, per node, and per style, text feature and passage of a node."""
     boxes = pa.list_(pa.struct({"node": pa.int64(), "parent": pa.int32(), "role": pa.string()}))
     numbers = dict.fromkeys(["value", "pages", "characters", "link_characters"], pa.int64())
     row_type = pa.struct({"node": pa.int64(), "kind": pa.string(), **numbers, "boxes": boxes})
     for rows in in_chunks(each_row(batches), _HTML_BYTES_PER_CHUNK, lambda row: len(row[-1]) + 256):
-        layouts, nodes, styles, features, characters, links = (Counter() for _ in range(6))
+        layouts, nodes, styles, features, passages, characters, links = (Counter() for _ in range(7))
         for url, html in rows:
             page, layout = _read_page(url, html)
             layouts[layout] += 1
@@ -99,8 +118,11 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             furniture = _within(((parent, role) for _, parent, role in layout), FURNITURE)
             blocks = ((layout[box][0], text) for box, text in page.blocks if not furniture[box])
             features.update({(node, feature) for node, text in blocks for feature in _features(text)})
+            texts = ((layout[box][0], text) for (box, _), text in _passages(page).items() if not furniture[box])
+            passages.update({(node, _hash(text, node), len(text) - text.count("\n")) for node, text in texts})
         tallies = [(None, "layout", _hash(repr(layout)), count, 0, 0, layout) for layout, count in layouts.items()]
         tallies += [(node, "node", 0, count, characters[node], links[node], None) for node, count in nodes.items()]
+        tallies += [(node, "passage", key, on, on * size, 0, None) for (node, key, size), on in passages.items()]
         for kind, counts in (("style", styles), ("feature", features)):
             tallies += [(node, kind, _hash(value), count, 0, 0, None) for (node, value), count in counts.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(tallies, row_type))
@@ -113,14 +135,13 @@ def _features(block: str) -> list[str]:
 def _site_trees(tallies: DataFrame) -> DataFrame:
     """Per node, its two kinds of importance and its mean amount of text."""
     amounts = ("pages", "characters", "link_characters")
-    values = tallies.where(F.col("kind") != "layout").groupBy("node", "kind", "value")
+    values = tallies.where(~F.col("kind").isin("layout", "passage")).groupBy("node", "kind", "value")
     counted = values.agg(*(F.sum(amount).alias(amount) for amount in amounts))
     # Only how many values are on how many pages matters, which leaves a node few rows.
     histogram = counted.groupBy("node", "kind", F.col("pages").alias("on_pages"))
     histogram = histogram.agg(*(F.sum(amount).alias(amount) for amount in amounts))
 
-    pages, node_pages = F.col("pages"), F.max("on_pages").over(Window.partitionBy("node"))
-    surprise = F.try_divide(F.ln(node_pages / F.col("on_pages")), F.ln(F.least(node_pages, F.lit(ENTROPY_BASE))))
+    pages, surprise = F.col("pages"), _surprise(F.max("on_pages").over(Window.partitionBy("node")))
 
     def diversity(kind: str) -> Column:
         own = F.when(F.col("kind") == kind, pages)
@@ -131,16 +152,37 @@ def _site_trees(tallies: DataFrame) -> DataFrame:
     return histogram.withColumn("surprise", F.least(surprise, F.lit(1.0))).groupBy("node").agg(*importance, *means)
 
 
+def _with_standing_passages(trees: DataFrame, tallies: DataFrame, threshold: float) -> DataFrame:
+    """Add to each node the passages that are ``standing`` parts of its template."""
+    amounts = F.sum("pages"), F.sum("characters")
+    nodes = tallies.where(F.col("kind") == "node").groupBy("node").agg(*amounts).toDF("node", "node_pages", "node_size")
+    passages = tallies.where(F.col("kind") == "passage").groupBy("node", "value").agg(*amounts)
+    repeated = stage(passages.toDF("node", "value", "on_pages", "size").where("on_pages > 1"), "passages")
+    common = join_skewed(repeated, nodes, ["node"], spread_by=["value"]).where("2 * on_pages > node_pages")
+    passage = F.struct("value", _surprise(F.col("node_pages")).alias("surprise"))
+    listed = common.groupBy("node", "node_size").agg(F.collect_list(passage).alias("all"), F.sum("size").alias("size"))
+    beside_articles = listed.where("2 * size < node_size").select("node", "all")
+    dull = F.filter("all", lambda passage: passage.surprise < threshold * F.col("content"))["value"]
+    standing = F.coalesce(dull, F.array().cast("array<bigint>"))
+    return trees.join(beside_articles, "node", "left").withColumn("standing", standing).drop("all")
+
+
+def _surprise(node_pages: Column) -> Column:
+    return F.try_divide(F.ln(node_pages / F.col("on_pages")), F.ln(F.least(node_pages, F.lit(ENTROPY_BASE))))
+
+
 def _judge_layouts(tallies: DataFrame, threshold: float) -> DataFrame:
-    """Per layout, its number of pages and whether to ``keep`` the text of each box."""
+    """Per layout, its number of pages, whether to ``keep`` the text of each box, and its ``standing`` passages."""
     layouts = tallies.where(F.col("kind") == "layout").groupBy(F.col("value").alias("layout"))
     distinct = layouts.agg(F.sum("pages").alias("pages"), F.any_value("boxes").alias("boxes"))
     boxes = distinct.select("layout", "pages", F.posexplode("boxes")).select("layout", "pages", "pos", "col.*")
-    measured = join_skewed(boxes, _site_trees(tallies), ["node"], spread_by=["layout"])
+    nodes = _with_standing_passages(_site_trees(tallies), tallies, threshold)
+    measured = join_skewed(boxes, nodes, ["node"], spread_by=["layout"])
     box = F.struct("pos", "parent", "role", "presentation", "content", "characters", "link_characters")
-    trees = measured.groupBy("layout", "pages").agg(F.sort_array(F.collect_list(box)).alias("boxes"))
+    standing = F.flatten(F.collect_list("standing")).alias("standing")
+    trees = measured.groupBy("layout", "pages").agg(F.sort_array(F.collect_list(box)).alias("boxes"), standing)
     keep = map_texts(lambda: partial(map, partial(_important_boxes, threshold=threshold)), "array<boolean>", "boxes")
-    return trees.select("layout", F.col("pages").alias(GROUP_SIZE), keep.alias("keep"))
+    return trees.select("layout", F.col("pages").alias(GROUP_SIZE), keep.alias("keep"), "standing")
 
 
 def _important_boxes(boxes: list[dict], threshold: float) -> list[bool]:

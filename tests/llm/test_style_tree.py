@@ -44,12 +44,32 @@ def test_entropy_alone_removes_each_sites_own_template(spark, as_on_large_data):
         html = f"<div><p>{slogans[host]}</p></div><div><div>{body}</div><div>Tell a friend about this page</div></div>"
         html += f"<div><div>This page was made for you by our own machine {page_id % 2}</div><div>Imprint</div></div>"
         rows.append((page_id, f"https://{host}/{page_id}", html))
-        expected.append((page_id, "\n".join(article)))
+        expected.append((page_id, "\n".join(article[:-1])))
     rows.append((99, "http://user@C.example:80/", f"<div><p>{slogans['a.example']}</p></div>"))
     result = extract_main_text(pages(spark, rows))
     assert rows_of(result, "page_id", "text") == [*expected, (99, slogans["a.example"])]
 
 
+def test_standing_passages_within_an_article_go_and_copied_articles_stay(spark):
+    rng = random.Random(2)
+    standing = "<p>Our view only.</p><ul><li><a href=a>Shop</a><li>Tea</ul><table><tr><td>Open<td>Daily</table>"
+    copied = [prose(rng, 30) for _ in range(3)]
+    cases = []
+    for number in range(20):
+        fresh = [prose(rng, 30) for _ in range(rng.randint(1, 4))]
+        cases += [
+            ("news", fresh, f"<ul><li>Tea<li>{number} cups</ul>{standing}", ["Tea", f"{number} cups"]),
+            ("near-copies", [*copied, prose(rng, 10)], "", []),
+            ("mostly-copies", ["A short story."] if number > 3 else fresh, standing, []),
+        ]
+    rows = [
+        (page_id, f"http://{host}.example/", f"<article><p>{'<p>'.join(article)}</p>{rest}</article>")
+        for page_id, (host, article, rest, _) in enumerate(cases)
+    ]
+    expected = ["\n".join(article + kept) for _, article, _, kept in cases]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(expected))
+
+
 def test_markup_decides_where_entropy_cannot(spark):
     around = (
         "<header>Site</header><nav><a href=/>Home</a></nav><div id=cookieNotice>We use cookies</div>{}"
