@@ -1,67 +1,152 @@
 """Linking names that are one edit apart and close in time, without comparing pairs.
 
 Two different texts are one edit apart exactly if both fit a pattern "head, at most one character, tail". A text of
-length n fits n patterns of width n (the gap is one of its characters) and n + 1 of width n + 1 (the gap is empty).
-All texts of one pattern are within one edit of each other, so it is enough to link each to its neighbour in time.
+length n fits 2n + 1 patterns, numbered by their gap: gap 2i is the empty place before character i, and gap 2i + 1 is
+that character. All texts of one pattern are within one edit of each other, so it is enough to link each to its
+neighbour in time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.operators.skew import GROUP_SIZE, with_group_summary
-from hireloom.scratch import stage
+from hireloom.operators.skew import GROUP_SIZE
+from hireloom.scratch import stage, stage_measured
+
+# A task hashes the patterns of a block at once, with about 30 bytes of memory for each.
+MAX_BLOCK_PATTERNS = 8_000_000
+PATTERNS_PER_TASK = 16_000_000
+PATTERNS_PER_SORT = 200_000
 
 # Patterns from this length on travel as their SHA-256 digest, so a pasted note costs no more per pattern than a name.
 _DIGEST_LENGTH = 64
+_HASH_BASE = 0x9E3779B97F4A7C15
+_GAP_MARK = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def find_candidates(entries: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
-    """The entries that may have a near name with equal keys within ``max_days``, with the gaps that are worth trying.
+    """The entries that may have a near name with equal keys within ``max_days``, with the ``gaps`` worth trying.
 
     ``entries`` is staged and has ``id``, ``name`` and ``day`` beside its keys. Equal ones become one ``node``, named
-    after their smallest id, with their ``group_size``. A gap is worth trying if it leaves a half of the pattern intact
-    that a nearby entry has too. Testing that costs about four hashes per name, not two patterns per character.
+    after their smallest id, with their ``group_size``.
+
+    The entries of equal keys and one period form a block. They are shuffled once, and their task finds the patterns
+    that a nearby entry has too, so names that merely begin or end alike cost nothing more. A block that is too large
+    for one task is never gathered: all its gaps are tried, which :func:`link_candidates` spreads by pattern.
     """
-    spelling = F.xxhash64("name")
-    names_differ = (F.min(spelling) != F.max(spelling)).alias("names_differ")
-    shared = with_group_summary(_halves(entries, keys, max_days), ["half"], names_differ, spread_by=["id"], min_size=2)
-    # Any one pattern links equal names.
-    last_gap = F.when(F.col("names_differ"), F.col("last_gap")).otherwise(F.col("first_gap")).alias("last_gap")
-    nodes = shared.groupBy(*keys, "name", "day", "period", "width", "first_gap", last_gap)
-    return stage(nodes.agg(F.min("id").alias("node"), F.count("*").alias(GROUP_SIZE)), "candidates")
+
+    def nodes_of(rows: DataFrame) -> DataFrame:
+        equal = rows.groupBy("block", *keys, "period", "name", "day")
+        return equal.agg(F.min("id").alias("node"), F.count("*").alias(GROUP_SIZE))
+
+    placed, last_gap = _in_blocks(entries, keys, max_days), 2 * F.length("name")
+    sizes = placed.groupBy("block").agg(F.sum(last_gap + 1).alias("patterns"))
+    sizes, patterns = stage_measured(sizes, "blocks", F.sum("patterns"))
+    crowded = F.broadcast(sizes.where(F.col("patterns") > MAX_BLOCK_PATTERNS).select("block"))
+    unsifted = nodes_of(placed.join(crowded, "block", "left_semi")).withColumn("gaps", F.sequence(F.lit(0), last_gap))
+
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, (patterns or 0) // PATTERNS_PER_TASK)
+    gathered = nodes_of(placed.join(crowded, "block", "left_anti").repartition(tasks, "block"))
+    schema = gathered.withColumn("gaps", F.lit(None).cast("array<int>")).schema
+    sifted = gathered.sortWithinPartitions("block", "day").mapInArrow(partial(_sift, max_days=max_days), schema)
+    return stage(sifted.union(unsifted), "candidates")
 
 
 def link_candidates(candidates: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with equal keys, near names and at most ``max_days`` between them."""
-    name, gap, width = F.col("name"), F.col("gap"), F.col("width")
-    head_and_tail = F.concat(F.left(name, gap), F.right(name, width - gap - 1))
-    rest = F.when(width < _DIGEST_LENGTH, head_and_tail).otherwise(F.sha2(head_and_tail, 256))
-    patterns = candidates.withColumn("gap", F.explode(F.sequence("first_gap", "last_gap"))).withColumn("rest", rest)
+    name, gap = F.col("name"), F.col("gap")
+    head, tail = F.shiftright(gap, 1), F.length(name) - F.shiftright(gap + 1, 1)
+    head_and_tail = F.concat(F.left(name, head), F.right(name, tail))
+    rest = F.when(head + tail < _DIGEST_LENGTH, head_and_tail).otherwise(F.sha2(head_and_tail, 256))
+    patterns = candidates.withColumn("gap", F.explode("gaps")).withColumns({"head": head, "rest": rest})
 
-    in_time = Window.partitionBy(*keys, "period", "gap", "rest").orderBy("day", "node")
+    in_time = Window.partitionBy(*keys, "period", "head", "rest").orderBy("day", "node")
     neighbour = F.when(F.datediff("day", F.lag("day").over(in_time)) <= max_days, F.lag("node").over(in_time))
     return patterns.select(F.col("node").alias("a"), neighbour.alias("b")).where(F.col("b").isNotNull())
 
 
-def _halves(entries: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
-    """Per entry, period that it reaches into, pattern width and intact ``half``: the gaps in the other half."""
-    name, width, gap_in_front = F.col("name"), F.col("width"), F.col("gap_in_front")
-    middle = F.floor(width / 2).cast("int")
-    intact = F.when(gap_in_front, F.right(name, width - middle)).otherwise(F.left(name, middle))
+def _in_blocks(entries: DataFrame, keys: Sequence[str], max_days: int) -> DataFrame:
+    """Each entry once per ``period`` that it reaches into, with a hash of that and its keys as ``block``."""
     period_days = 8 * (max_days + 1)
     first_period, last_period = (F.floor((F.unix_date("day") + ahead) / period_days) for ahead in (0, max_days))
-    return (
-        entries.withColumn("period", F.explode(F.sequence(first_period, last_period)))
-        .withColumn("width", F.explode(F.array(F.length(name), F.length(name) + 1)))
-        .withColumn("gap_in_front", F.explode(F.lit([True, False])))
-        .withColumns(
-            {
-                "half": F.xxhash64(*keys, "period", width, gap_in_front, intact),
-                "first_gap": F.when(gap_in_front, 0).otherwise(middle),
-                "last_gap": F.when(gap_in_front, middle).otherwise(width) - 1,
-            }
-        )
-        .where(F.col("first_gap") <= F.col("last_gap"))
-    )
+    periods = entries.withColumn("period", F.explode(F.sequence(first_period, last_period)))
+    return periods.withColumn("block", F.xxhash64(*keys, "period"))
+
+
+def _sift(batches: Iterator[pa.RecordBatch], max_days: int) -> Iterator[pa.RecordBatch]:
+    """Of nodes in order of block and day, those that have several entries or share a pattern, with its gaps."""
+    for nodes in _whole_blocks(batches):
+        owners, gaps = _shared_gaps(nodes, max_days)
+        counts = np.bincount(owners, minlength=len(nodes))
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), gaps.astype(np.int32))
+        wanted = (counts > 0) | (nodes[GROUP_SIZE].to_numpy() > 1)
+        yield from nodes.append_column("gaps", lists).filter(wanted).to_batches()
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted nodes into short runs of whole blocks, in batches of about ``PATTERNS_PER_SORT`` patterns."""
+    held = []
+    for batch in filter(len, batches):
+        portions = np.cumsum(_pattern_counts(batch)) // PATTERNS_PER_SORT
+        for start, size in zip(*np.unique(portions, return_index=True, return_counts=True)[1:], strict=True):
+            nodes = batch.slice(start, size)
+            blocks = nodes["block"].to_numpy()
+            last_start = np.searchsorted(blocks, blocks[-1])
+            if last_start or (held and held[-1]["block"][-1].as_py() != blocks[-1]):
+                yield pa.Table.from_batches([*held, nodes.slice(0, last_start)])
+                held = []
+            held.append(nodes.slice(last_start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pattern_counts(nodes: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return 2 * np.asarray(pc.utf8_length(nodes["name"]), np.int64) + 1
+
+
+def _shared_gaps(nodes: pa.Table, max_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and gaps of the patterns that recur within ``max_days``. Hashes that clash can only add some."""
+    hashes = np.concatenate([_pattern_hashes(batch) for batch in nodes.to_batches() if len(batch)])
+    # With its position in its lowest bits, one sort puts each pattern among its equals, in order of time.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    hashes &= ~low_bits
+    hashes |= np.arange(len(hashes), dtype=np.uint64)
+    hashes.sort()
+    same = (hashes[1:] ^ hashes[:-1]) <= low_bits
+    follows = np.append(False, same)
+    recurs = follows | np.append(same, False)
+    positions, follows = (hashes[recurs] & low_bits).view(np.int64), follows[recurs]
+
+    starts = np.append(0, np.cumsum(_pattern_counts(nodes)))
+    owners = np.searchsorted(starts, positions, "right") - 1
+    follows[1:] &= np.diff(nodes["day"].cast(pa.int32()).to_numpy()[owners]) <= max_days
+    spellings = nodes["name"].combine_chunks().dictionary_encode().indices.to_numpy()[owners]
+    run = np.cumsum(~follows) - 1
+    names_differ = np.bincount(run, spellings != spellings[~follows][run]) > 0
+    # Any one pattern links equal names.
+    first_gap_recurs = (np.bincount(run) > 1)[run] & (positions == starts[owners])
+    positions = np.sort(positions[names_differ[run] | first_gap_recurs])
+    owners = np.searchsorted(starts, positions, "right") - 1
+    return owners, positions - starts[owners]
+
+
+def _pattern_hashes(nodes: pa.RecordBatch) -> np.ndarray:
+    """Per node and gap, a polynomial hash of the name with a mark in that gap, salted with the block."""
+    # Each name gets a closing zero, which stands for the empty gap at its end.
+    text = "\0".join([*nodes["name"].to_numpy(zero_copy_only=False), ""])
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    lengths = _pattern_counts(nodes) // 2 + 1
+    ends = np.cumsum(lengths)
+    base = np.uint64(_HASH_BASE)
+    weights = np.cumprod(np.full(lengths.max(), base))[np.arange(len(points)) - np.repeat(ends - lengths, lengths)]
+    sums = np.append(np.uint64(0), np.cumsum(points * weights))
+    salts = nodes["block"].to_numpy().view(np.uint64)
+    marked_heads = sums[:-1] + np.repeat(salts - sums[ends - lengths], lengths) + _GAP_MARK * weights
+    totals = np.repeat(sums[ends], lengths)
+    inserted, replaced = marked_heads + (totals - sums[:-1]) * base, marked_heads + (totals - sums[1:])
+    return np.delete(np.column_stack([inserted, replaced]).ravel(), 2 * ends - 1)

@@ -9,6 +9,7 @@ from hireloom.operators.hires import dated
 from hireloom.operators.near_names import find_candidates, link_candidates
 from hireloom.operators.shaping import stack, with_columns_once
 from hireloom.operators.skew import GROUP_SIZE, join_groups, stage_groups, with_group_summary
+from hireloom.operators.sparse_join import SparseSide
 from hireloom.plans.quality import lookup_label_variants
 from hireloom.schema import HIRES, LOOKUP_OF
 from hireloom.scratch import stage
@@ -62,7 +63,8 @@ def near_duplicates(hires: DataFrame, max_days: int = 7) -> DataFrame:
     totals = [F.min("node").alias("group_id"), F.sum("hires").alias("members")]
     grouped = with_group_summary(members, ["component"], *totals, spread_by=["node"])
     by_entry = stage_groups(grouped.select(*_ENTRY, F.col("hires").alias(GROUP_SIZE), "group_id", "members"), _ENTRY)
-    return join_groups(entries, by_entry, spread_by=["id"]).select("id", "group_id", F.col("members").alias(GROUP_SIZE))
+    likely = SparseSide(by_entry.summaries, by_entry.summaries.count()).sift(entries, _ENTRY)
+    return join_groups(likely, by_entry, spread_by=["id"]).select("id", "group_id", F.col("members").alias(GROUP_SIZE))
 
 
 def near_duplicate_hire_groups(spark: SparkSession, tables: str, max_days: int = 7) -> DataFrame:

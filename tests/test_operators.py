@@ -2,14 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from math import ceil
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.operators import skew
+from hireloom.operators import near_names, skew
 from hireloom.operators.components import connected_components
 from hireloom.operators.gaps import integer_gaps
 from hireloom.operators.history import version_history
@@ -152,3 +152,34 @@ def test_near_duplicates_against_comparing_all_pairs(spark):
     hires = [(hire_id, name, str(start + timedelta(day)), 1, job) for hire_id, name, day, job in people]
     expected = [(hire_id, min(group), len(group)) for group in groups_of(links) for hire_id in group]
     assert rows_of(near_duplicates(spark.createDataFrame(hires, HIRES.schema))) == in_order(expected)
+
+
+def test_names_that_only_begin_or_end_alike_are_no_candidates(spark):
+    words, day = [letter * 6 for letter in "abcdefghijklmnopqrst"], datetime(2021, 5, 5).date()
+    names = ["aaaaaa aaaxaa", *map(" ".join, product(words, words))]
+    rows = [(hire_id, 1, name, day) for hire_id, name in enumerate(names)]
+    entries = spark.createDataFrame(rows, "id long, job_id long, name string, day date")
+    candidates = near_names.find_candidates(entries, ["job_id"], 7)
+    assert rows_of(candidates, "node") == [(0,), (1,)]
+    assert rows_of(candidates, "gaps") == [([21],), ([21],)]
+    assert rows_of(near_names.link_candidates(candidates, ["job_id"], 7)) == [(1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"), [("MAX_BLOCK_PATTERNS", 2500), ("PATTERNS_PER_SORT", 100), ("_HASH_BASE", 1)]
+)
+def test_crowded_blocks_short_batches_and_clashing_hashes_lose_no_link(spark, configure, monkeypatch, setting, value):
+    monkeypatch.setattr(near_names, setting, value)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
+    random, start = Random(6), datetime(1969, 10, 1)
+
+    def any_name():
+        return random.choice(["", "", "x" * 61]) + "".join(random.choices("a\0é😀", k=random.randint(1, 5)))
+
+    entries = [(any_name(), random.randint(0, 200), random.choice([1, 1, 1, 2, 3])) for _ in range(600)]
+    people = [(hire_id, *entry) for hire_id, entry in enumerate(entries + entries[::20])]
+    close = [(a, b) for a in people for b in people if a[3] == b[3] and abs(a[2] - b[2]) <= 7]
+    links = [(a[0], b[0]) for a, b in close if one_edit_apart(a[1], b[1])]
+    hires = [(hire_id, name, str(start + timedelta(day)), 1, job) for hire_id, name, day, job in people]
+    expected = [(hire_id, min(group), len(group)) for group in groups_of(links) for hire_id in group]
+    assert rows_of(near_duplicates(spark.createDataFrame(hires, HIRES.schema))) == in_order(expected)
