@@ -26,6 +26,7 @@ from hireloom.operators.records import (
 )
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import GROUP_SIZE, with_group_summary
+from hireloom.operators.tally import count_equal_rows
 from hireloom.schema import HIRES, HIRING_TABLES, TableSpec
 from hireloom.scratch import stage
 from hireloom.sinks.warehouse import open_target
@@ -125,21 +126,23 @@ def malformed_fields(spark: SparkSession, source: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each declared column over all records: missing, malformed, distinct and longest field texts."""
+    columns = [(spec, name) for spec in HIRING_TABLES for name in spec.columns]
 
     def cells(spec: TableSpec) -> Column:
         return F.array(*(F.col(text_of(column)) for column in spec.columns))
 
     records = parse_records(read_data_files(spark, source)).where(is_record())
-    fields = records.select("table_name", F.posexplode(by_table(HIRING_TABLES, cells)).alias("position", "text"))
+    first_column = by_table(HIRING_TABLES, lambda spec: columns.index((spec, spec.columns[0]))).alias("first_column")
+    fields = records.select(first_column, F.posexplode(by_table(HIRING_TABLES, cells)).alias("position", "text"))
+    fields = fields.select((F.col("first_column") + F.col("position")).alias("column_no"), "text")
+    (size_bytes,) = data_files_only(list_objects(spark, source)).agg(F.sum("size_bytes")).first()
+
     text, count = F.col("text"), F.col("count")
-    must_be_integer = by_table(
-        HIRING_TABLES, lambda spec: F.col("position").isin([spec.columns.index(name) for name in spec.integer_columns])
-    )
-    malformed = must_be_integer & text.isNotNull() & to_integer(text).isNull()
+    integers = [number for number, (spec, name) in enumerate(columns) if name in spec.integer_columns]
+    malformed = F.col("column_no").isin(integers) & text.isNotNull() & to_integer(text).isNull()
     profile = (
-        fields.groupBy("table_name", "position", "text")
-        .count()
-        .groupBy("table_name", "position")
+        count_equal_rows(fields, size_bytes or 0)
+        .groupBy("column_no")
         .agg(
             F.sum(count).alias("record_count"),
             F.sum(F.when(text.isNull(), count)).alias("null_count"),
@@ -148,14 +151,13 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
             F.max(F.length(text)).cast("bigint").alias("max_length"),
         )
     )
-    declared = stack(
-        spark.range(1, numPartitions=1).select(
-            F.lit(spec.name).alias("table_name"), F.posexplode(F.lit(spec.columns)).alias("position", "column_name")
-        )
-        for spec in HIRING_TABLES
+    declared = spark.range(1, numPartitions=1).select(
+        F.inline(
+            F.array(*(F.struct(*map(F.lit, (number, spec.name, name))) for number, (spec, name) in enumerate(columns)))
+        ).alias("column_no", "table_name", "column_name")
     )
     counts = ["record_count", "null_count", "malformed_count", "distinct_count"]
-    return declared.join(profile, ["table_name", "position"], "left").drop("position").fillna(0, counts)
+    return declared.join(profile, "column_no", "left").drop("column_no").fillna(0, counts)
 
 
 def delivery_scorecard(spark: SparkSession, source: str, depth: int = 2) -> DataFrame:

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from hireloom.operators import sparse_join
+from hireloom.operators import sparse_join, tally
 from hireloom.operators.batch_rule import validate_delivery
 from hireloom.operators.keys import MAX_STRETCHES, around_ids, near_ids
 from hireloom.operators.records import parse_records, type_records
-from hireloom.plans import breakdowns, quality, report_steps, timelines
+from hireloom.plans import audits, audits_sql, breakdowns, quality, report_steps, timelines
 from hireloom.plans.reports import quarter_counts
 from hireloom.sinks.warehouse import open_target
 from hireloom.sources import large_files
@@ -16,6 +16,7 @@ from hireloom.sources.delivery import read_data_files
 from hireloom.sources.tables import StoredTables
 from hireloom.streaming.runner import sorted_copy
 from tests.builders import hire_lines, write_packed
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -138,3 +139,24 @@ def test_a_small_micro_batch_reads_only_a_part_of_the_stored_ids(spark):
     narrowed = around_ids(stored, spark.createDataFrame([(3,), (None,), (500_000,), (999_999,)], "id bigint"))
     assert sum(measured(narrowed, "Scan", "numOutputRows")) <= 100_000
     assert sorted(row.id for row in narrowed.collect()) == [3, 500_000, 999_999]
+
+
+def test_the_profile_holds_no_table_of_values_where_it_parses(spark, odd_tables, final_plan):
+    plan = final_plan(audits.raw_column_profile(spark, odd_tables))
+    assert "Aggregate" not in plan[: plan.index("split(")].rpartition("Exchange")[2]
+
+
+def test_the_profile_counts_a_larger_delivery_in_more_tasks_and_shuffles_few_repeats(spark, tmp_path, monkeypatch):
+    records = hire_lines(range(10_000, 20_000))
+    monkeypatch.setattr(tally, "BYTES_PER_TASK", len(records) // 10)
+    for copies in (1, 3):
+        files = {f"{number}/hired_employees.csv": records for number in range(copies)}
+        profile = audits.raw_column_profile(spark, write_packed(tmp_path / str(copies), files))
+        assert max(measured(profile, "Exchange", "numPartitions")) == 10 * copies + 1
+        assert max(shuffled_rows(profile)) <= 10_004 * copies
+
+
+def test_the_profile_adds_up_values_across_chunks(spark, odd_tables, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(tally, "BYTES_PER_CHUNK", 2000)
+    assert_matches_sql(audits.raw_column_profile(spark, odd_tables), odd_tables, audits_sql.RAW_COLUMN_PROFILE)
