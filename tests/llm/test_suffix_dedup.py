@@ -82,6 +82,50 @@ def test_exactly_the_minimum_counts_even_deep_in_a_very_long_text(spark):
     ]
 
 
+def test_spans_that_touch_nest_or_end_inside_a_character(spark):
+    rows = [(1, "abcdefUVWXYZ"), (2, "abcdef-UVWXYZ"), (3, "é12345ä"), (4, "ũ12345ö"), (5, "<mnopqrstuv>")]
+    rows += [(6, "mnopqrstuv"), (7, "(opqrst)")]
+    assert rows_of(remove_repeated_bytes(documents(spark, rows), 6)) == in_order(brute_force(rows, 6))
+
+
+def test_python_tasks_get_only_a_few_megabytes_of_text_at_a_time(spark, monkeypatch):
+    batches_seen, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def note(batch):
+        batches_seen.add(1)
+        oversized.add(int(batch.nbytes > 3_000_000))
+        return batch
+
+    def watched(step):
+        return lambda batches, **options: step(map(note, batches), **options)
+
+    for name in ("_find_segments", "_cut_segments", "_sort_buckets"):
+        monkeypatch.setattr(suffix_dedup, name, watched(getattr(suffix_dedup, name)))
+    rng = random.Random(5)
+    footer = rng.randbytes(250).hex()
+    rows = [(doc_id, rng.randbytes(50_000).hex() + chr(doc_id + 32) + footer) for doc_id in range(80)]
+    result = remove_repeated_bytes(documents(spark, rows).coalesce(1))
+    assert rows_of(result, "spans") == [([(100_001, 100_501)],)] * 80
+    assert batches_seen.value > 0
+    assert oversized.value == 0
+
+
+def test_texts_are_cut_without_another_pass_through_python(spark, capsys):
+    remove_repeated_bytes(documents(spark, [(1, "once and once more")]), 4).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan
+    assert "EvalPython" not in plan
+    assert "MapInArrow" not in plan
+
+
+@pytest.mark.parametrize("chosen", [None, "16m"])
+def test_the_batch_size_of_the_session_is_left_as_it_was(spark, configure, chosen):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: chosen} if chosen else {})
+    remove_repeated_bytes(documents(spark, [(1, "once and once more")]), 4)
+    assert spark.conf.get(setting, None) == chosen
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, "twice the same row"), (1, "twice the same row"), (1, "other words here"), (None, "the same row!")]
     rows += [(None, None), (2, "")]
