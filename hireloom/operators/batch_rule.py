reload_if_checks_pass: work out the facts about a delivery once

Symptom: The delivery was parsed and validated again for each limit, and each run went back over all staged records for file lengths, faults and lookups.
Evidence: For 2.08 million records it read 54,493,940 rows in 82 Parquet scans and 46 exchanges; the parse stage ran twice, at 14 task seconds each.
Fix: Stage the per-file counts, the lookups and the counts that need no target once. checked_reload also takes them as an AuditedDelivery, so several targets or limits share one parse; each target is still compared, published and counted on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1514 -> 1018 s, shuffle 0.75 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 4.08 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5615 -> 3463 s, shuffle 5.00 -> 3.69 GB, spill 1.69 -> 1.64 GB, read 35.50 -> 24.34 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1484 -> 1062 s, shuffle 0.75 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 4.08 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -26,6 +26,7 @@ from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key
 from hireloom.operators.sparse_join import SparseSide
 from hireloom.schema import BATCH_SIZE, HIRING_TABLES, TableSpec
+from hireloom.scratch import stage
 
 FILE_STATUSES = ("loaded", "partial", "rejected", "unreadable", UNKNOWN_TABLE)
 
@@ -39,10 +40,12 @@ class Load:
 
     ``records`` holds the typed records, and ``contested`` their claims on keys that may occur twice. ``lost_batches``
     has one row per batch that does not load, with the batch that its file is ``lost_from`` and the ``bad_record`` and
-    ``cause`` behind that. Joining by batch keeps even one huge file evenly spread.
+    ``cause`` behind that. Joining by batch keeps even one huge file evenly spread. ``file_counts`` has one row per
+    file, so that a report need not go over the records.
     """
 
     records: DataFrame
+    file_counts: DataFrame
     contested: DataFrame
     lost_batches: SparseSide
     specs: Sequence[TableSpec]
@@ -74,7 +77,7 @@ class Load:
         problem = F.when(cause.isin(MALFORMED, NULL_ID), cause).otherwise(F.concat(F.lit("repeated "), cause))
         rows_loaded = F.coalesce((lost_from - 1) * self.batch_size, "record_count")
         stops = self.lost_batches.rows.where(F.col("batch_no") == lost_from)
-        files = count_per_file(self.records).join(stops, "object_key", "left")
+        files = self.file_counts.join(stops, "object_key", "left")
         return files.select(
             "object_key",
             "table_name",
@@ -100,9 +103,10 @@ def validate_delivery(
     is for dry runs: it is cheaper, but the result has no :meth:`Load.tables`.
     """
     records = stage_records(files, specs, batch_size, keys_only)
+    file_counts = _stage_file_counts(records)
     contested = contested_claims(records, stored_keys(stored, specs, records) if stored else None)
-    stops = settle_claims(stack([contested, _ill_typed(records)]), claims_per_task)
-    return Load(records, contested, _lost_batches(records, stops, batch_size), specs, batch_size)
+    stops = settle_claims(stack([contested, _ill_typed(file_counts, batch_size)]), claims_per_task)
+    return Load(records, file_counts, contested, _lost_batches(file_counts, stops, batch_size), specs, batch_size)
 
 
 def validate_files_alone(
@@ -110,20 +114,34 @@ def validate_files_alone(
 ) -> Load:
     """Apply the batch rule to each routed file as if it were the only one. Keys may repeat across files."""
     records = stage_records(files, specs, batch_size)
+    file_counts = _stage_file_counts(records)
     contested = contested_claims(records, per_file=True)
     repeats = with_use_no(contested, up_to=2).where(F.col("use_no") > 1)
-    stops = first_per_key(stack([repeats, _ill_typed(records)]), ["object_key"], ["record_no"])
-    return Load(records, contested, _lost_batches(records, stops, batch_size), specs, batch_size)
+    stops = first_per_key(stack([repeats, _ill_typed(file_counts, batch_size)]), ["object_key"], ["record_no"])
+    return Load(records, file_counts, contested, _lost_batches(file_counts, stops, batch_size), specs, batch_size)
 
 
-def _ill_typed(records: DataFrame) -> DataFrame:
-    """Records that are bad in themselves, in the form of claims that are always refused."""
-    faulty = records.where(F.col("fault").isNotNull())
-    return faulty.select(*_PLACE, F.col("fault").alias("claim"), F.lit(True).alias("refused"))
+def _stage_file_counts(records: DataFrame) -> DataFrame:
+    """Each file's length and where its records first go wrong, from one pass over them."""
+    fault = F.col("fault")
+    return stage(count_per_file(records, first_faulty=fault.isNotNull(), first_malformed=fault == MALFORMED), "files")
 
 
-def _lost_batches(records: DataFrame, stops: DataFrame, batch_size: int) -> SparseSide:
+def _ill_typed(file_counts: DataFrame, batch_size: int) -> DataFrame:
+    """Each file's first record that is bad in itself, as a claim that is always refused. No file gets past it."""
+    first = F.col("first_faulty")
+    return file_counts.where(first.isNotNull()).select(
+        "object_key",
+        F.ceil(first / batch_size).alias("batch_no"),
+        first.alias("record_no"),
+        F.when(first == F.col("first_malformed"), MALFORMED).otherwise(NULL_ID).alias("claim"),
+        F.lit(True).alias("refused"),
+    )
+
+
+def _lost_batches(file_counts: DataFrame, stops: DataFrame, batch_size: int) -> SparseSide:
     stops = stops.select(*_PLACE, "claim").toDF("object_key", "lost_from", "bad_record", "cause")
     batches = F.explode(F.sequence("lost_from", F.ceil(F.col("record_count") / batch_size)))
-    lost = count_per_file(records).join(stops, "object_key").select(*stops.columns, batches.alias("batch_no"))
+    # A file without a stop gives no batches. In an inner join, Spark might broadcast all files and not the few stops.
+    lost = file_counts.join(stops, "object_key", "left").select(*stops.columns, batches.alias("batch_no"))
     return SparseSide.stage(lost, "lost_batches")

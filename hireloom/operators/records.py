@@ -118,10 +118,15 @@ def number_records(
     )
 
 
-def count_per_file(records: DataFrame) -> DataFrame:
-    """One row per file of some numbered records, with its ``FILE_COLUMNS`` and its ``record_count``."""
+def count_per_file(records: DataFrame, **conditions: Column) -> DataFrame:
+    """One row per file of some numbered records, with its ``FILE_COLUMNS`` and its ``record_count``.
+
+    Each named condition adds a column with the number of the file's first record that meets it, if any.
+    """
     length = F.coalesce(F.max("record_no"), F.lit(0))
-    return records.where("last_in_part").groupBy(*FILE_COLUMNS).agg(length.alias("record_count"))
+    firsts = [F.min(F.when(is_met, F.col("record_no"))).alias(name) for name, is_met in conditions.items()]
+    needed = reduce(or_, conditions.values(), F.col("last_in_part"))
+    return records.where(needed).groupBy(*FILE_COLUMNS).agg(length.alias("record_count"), *firsts)
 
 
 def bind_fields(numbered: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES) -> DataFrame:

@@ -1,9 +1,11 @@
 """Fixtures: one Spark session, the sample tables, and small tables that the tests build."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hireloom.session import build_session
 from tests import odd_rows
@@ -47,6 +49,21 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def staged_scans(configure, monkeypatch):
+    """A list that gets the label of a staged frame each time that the plan of a write scans it."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    labels, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        labels.extend(re.findall(r"FileScan .*/([a-z_]+)-[0-9a-f]{12}\]", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return labels
+
+
 @pytest.fixture(scope="session")
 def large_data_settings():
     """Have Spark plan small inputs like large ones: several partitions per shuffle, and no broadcast by size."""

@@ -78,6 +78,17 @@ def test_other_tables_can_be_declared(spark, tmp_path):
     assert rows_of(Warehouse(spark, str(tmp_path / "out")).read("sites")) == [("N", 10, 1), ("S", None, 2)]
 
 
+def test_a_file_stops_at_the_first_of_its_ill_typed_or_repeated_records(spark, tmp_path):
+    ids = {"a": [1, 2, 3, "", "x"], "b": [4, 5, "x", "", 6], "c": [7, 8, 7, "x"], "d": ["", 9, 9]}
+    source = write_packed(tmp_path, {f"{name}/hired_employees.csv": hire_lines(own) for name, own in ids.items()})
+    assert rows_of(imports.import_csv_folder(spark, source, batch_size=2), "rows_read", "rows_loaded", "error") == [
+        (3, 0, "record 1: null_id"),
+        (4, 2, "record 3: repeated hired_employees id 7"),
+        (5, 2, "record 3: malformed"),
+        (5, 2, "record 4: null_id"),
+    ]
+
+
 def tangled_files(seed):
     """Short files that overlap at random, a chain in which each file decides the next, and one id in many files."""
     random, files = Random(seed), {}

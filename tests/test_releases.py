@@ -6,7 +6,7 @@ import pytest
 
 from hireloom.operators.hires import with_everyday_time, with_hire_time, with_iso_dates
 from hireloom.plans.copies import copy_tables
-from hireloom.plans.releases import checked_reload
+from hireloom.plans.releases import AuditedDelivery, checked_reload
 from hireloom.plans.repairs import UPLOAD_QUARANTINE, standardize_upload_dates
 from hireloom.sinks.warehouse import Warehouse
 from tests.builders import UPLOADED, hire_lines, read_files, write_packed, write_tables
@@ -70,3 +70,43 @@ def test_a_reload_is_published_only_up_to_the_limit(spark, tmp_path, limit_perce
     ]
     assert set(rows_of(checks, "published", "hires_after")) == {(published, hires_after)}
     assert rows_of(Warehouse(spark, str(tmp_path / "live")).read("jobs")) == [(1, "New" if published else "Old")]
+
+
+def test_a_reload_does_not_go_over_the_records_for_every_check(spark, tmp_path, staged_scans):
+    files = {"departments.csv": "1,New", "jobs.csv": "1,New", "hired_employees.csv": hire_lines([1, 2])}
+    stored = write_tables(tmp_path / "stored", departments=[(1, "Old")], jobs=[], hired_employees=[])
+    copy_tables(spark, stored, str(tmp_path / "live"))
+    assert checked_reload(spark, write_packed(tmp_path / "in", files), str(tmp_path / "live")).first().published
+    # Three passes validate, two count the hires for their checks, and each table takes one.
+    assert staged_scans.count("records") == 8
+
+
+def test_one_audit_serves_targets_with_null_repeated_or_no_ids(spark, tmp_path, staged_scans):
+    files = {"departments.csv": "1,", "jobs.csv": "2,New", "empty/jobs.csv": "", "latin/jobs.csv": b"3,R\xe9gie"}
+    source = write_packed(tmp_path / "in", files | {"hired_employees.csv": "1,,2021-05-05,1,2\n2,Bo,,,\n"})
+    hires = [(hire_id, None, None, None, None) for hire_id in (1, 1, 9, 9, None)]
+    stored = write_tables(tmp_path / "stored", departments=[(1, None)] * 2, jobs=[(1, "Old")], hired_employees=hires)
+    copy_tables(spark, stored, str(tmp_path / "live"))
+    delivery = AuditedDelivery.read(spark, source)
+    staged_scans.clear()
+
+    for target, limit_percent, removed, outcome in [
+        ("blank", 100, (0, 0), (False, 0)),
+        ("live", 49, (4, 8), (False, 5)),
+        ("live", 50, (4, 8), (True, 2)),
+    ]:
+        checks = checked_reload(spark, delivery, str(tmp_path / target), limit_percent)
+        assert rows_of(checks, "check_name", "faulty", "total") == [
+            ("failed_files", 1, 5),
+            ("lost_records", 0, 4),
+            ("removed_rows", *removed),
+            ("unreportable_hires", 1, 2),
+        ]
+        assert set(rows_of(checks, "published", "hires_after")) == {outcome}
+    assert rows_of(Warehouse(spark, str(tmp_path / "live")).read("departments")) == [(1, None)]
+    # The hires are compared with the stored ones twice, and published once.
+    assert staged_scans.count("records") == 3
+
+
+def test_an_empty_delivery_passes_no_check(spark, empty_tables):
+    assert rows_of(checked_reload(spark, empty_tables), "faulty", "total", "published") == [(0, 0, False)] * 4
