@@ -110,10 +110,12 @@ def validate_delivery(
 
 
 def validate_files_alone(
-    files: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES, batch_size: int = BATCH_SIZE
+    records: DataFrame, specs: Sequence[TableSpec] = HIRING_TABLES, batch_size: int = BATCH_SIZE
 ) -> Load:
-    """Apply the batch rule to each routed file as if it were the only one. Keys may repeat across files."""
-    records = stage_records(files, specs, batch_size)
+    """Apply the batch rule to each file as if it were the only one. Keys may repeat across files.
+
+    It takes the files' staged records, or just their shortlist, which loses the same batches and gives the same report.
+    """
     file_counts = _stage_file_counts(records)
     contested = contested_claims(records, per_file=True)
     repeats = with_use_no(contested, up_to=2).where(F.col("use_no") > 1)

@@ -5,38 +5,40 @@ about one row per 64 records, and never more than one per record.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hireloom.operators.records import LOAD_ORDER, is_well_typed, unique_label
 from hireloom.operators.shaping import stack
-from hireloom.operators.skew import GROUP_SIZE, join_groups, join_null_safe, stage_groups
+from hireloom.operators.skew import GROUP_SIZE, Groups, join_groups, join_null_safe, stage_groups
+from hireloom.operators.sparse_join import MAX_BROADCAST_ROWS
 from hireloom.schema import TableSpec
 
 MAX_STRETCHES = 64
 MAX_LISTED_IDS = 10_000
+# Writing the suspects out to spare passes over all records only pays while they are a clear minority.
+MAX_SUSPECT_SHARE = 1 / 3
 
 _STRETCH_BITS = 26
 
 
-def maybe_repeated(records: DataFrame, within: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
-    """The records that :func:`flag_suspects` suspects, each with its flag ``is_taken``."""
-    return flag_suspects(records, within, taken).where("is_suspect").drop("is_suspect")
+@dataclass(frozen=True)
+class Suspects:
+    """The staged ``words`` with suspect ids. If they ``are_few``, they are broadcast and leave most records clear."""
 
+    words: Groups
+    are_few: bool
 
-def flag_suspects(records: DataFrame, within: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
-    """Flag as ``is_suspect`` each record whose non-null ``id`` occurs again ``within`` the same values of some columns.
 
-    An id that occurs three times or more may cast suspicion on the others of its word, so an exact check has to follow.
-    Records whose id is among the ``taken`` rows are suspects too, and exactly those are also flagged ``is_taken``.
-    """
+def find_suspects(records: DataFrame, within: Sequence[str], taken: DataFrame | None = None) -> Suspects:
+    """Count the ids for :func:`flag_suspects`, in one pass over the records."""
     word = [*within, "_word"]
-    records = _with_bits(records)
-    holders = records.select(*word, "_bit", F.lit(0).alias("_taken"))
+    holders = _with_bits(records).select(*word, "_bit", F.lit(0).alias("_taken"))
     if taken is not None:
         rivals = join_null_safe(_with_bits(taken), holders.select(*word).distinct(), word, "left_semi")
         holders = stack([holders, rivals.select(*word, "_bit", F.col("_bit").alias("_taken"))])
@@ -46,15 +48,56 @@ def flag_suspects(records: DataFrame, within: Sequence[str], taken: DataFrame |
     even = seen.bitwiseXOR(F.bit_xor("_bit"))
     suspects = F.when(size == F.bit_count(seen) + F.bit_count(even), even).otherwise(seen)
     words = holders.groupBy(*word).agg(
-        size.alias(GROUP_SIZE), suspects.alias("_suspects"), F.bit_or("_taken").alias("_taken")
+        size.alias(GROUP_SIZE),
+        suspects.alias("_suspects"),
+        F.bit_or("_taken").alias("_taken"),
+        (F.bit_count(seen) - F.bit_count(suspects)).alias("_clear"),
     )
+
+    totals, has_suspects = Observation(), F.col("_suspects") != 0
+    mostly_clear = F.sum("_clear") >= (1 - MAX_SUSPECT_SHARE) * F.sum(GROUP_SIZE)
+    are_few = (mostly_clear & (F.count_if(has_suspects) <= MAX_BROADCAST_ROWS)).alias("are_few")
+    staged = stage_groups(words.observe(totals, are_few).where(has_suspects).drop("_clear"), word)
+    if totals.get["are_few"]:
+        return Suspects(replace(staged, summaries=F.broadcast(staged.summaries)), are_few=True)
+    return Suspects(staged, are_few=False)
+
+
+def maybe_repeated(
+    records: DataFrame, within: Sequence[str], taken: DataFrame | None = None, suspects: Suspects | None = None
+) -> DataFrame:
+    """The records that :func:`flag_suspects` suspects, each with its flag ``is_taken``."""
+    return flag_suspects(records, within, taken, suspects).where("is_suspect").drop("is_suspect")
+
+
+def flag_suspects(
+    records: DataFrame, within: Sequence[str], taken: DataFrame | None = None, suspects: Suspects | None = None
+) -> DataFrame:
+    """Flag as ``is_suspect`` each record whose non-null ``id`` occurs again ``within`` the same values of some columns.
+
+    An id that occurs three times or more may cast suspicion on the others of its word, so an exact check has to follow.
+    Records whose id is among the ``taken`` rows are suspects too, and exactly those are also flagged ``is_taken``.
+    Given the ``suspects`` that were found among these records and perhaps more, nothing is counted again.
+    """
+    suspects = suspects or find_suspects(records, within, taken)
     return (
-        join_groups(records, stage_groups(words.where(F.col("_suspects") != 0), word), LOAD_ORDER, "left")
+        join_groups(_with_bits(records), suspects.words, LOAD_ORDER, "left")
         .withColumns({"is_suspect": _has_bit("_suspects"), "is_taken": _has_bit("_taken")})
         .drop("_word", "_bit", "_suspects", "_taken", GROUP_SIZE)
     )
 
 
+def split_off_shortlist(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those records from :func:`flag_suspects` that decide what loads, and all others.
+
+    The shortlist has the suspects, the records with a fault or a label, and those that tell each file's length. The
+    others are well-typed and share no key with any record, so they need only be read again to be written.
+    """
+    has_fault_or_label = F.col("fault").isNotNull() | F.col("unique_label").isNotNull()
+    is_listed = F.col("is_suspect") | has_fault_or_label | F.col("last_in_part")
+    return flagged.where(is_listed).drop("is_suspect"), flagged.where(~is_listed).drop("is_suspect")
+
+
 def _with_bits(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"_word": F.shiftright("id", 6), "_bit": F.expr("shiftleft(1L, CAST(id & 63 AS INT))")})
 

@@ -1,16 +1,18 @@
 """Loading hire files as they are uploaded. The result depends on upload times and never on the order of arrival."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.operators.batch_rule import validate_files_alone
-from hireloom.operators.keys import flag_suspects, near_ids
-from hireloom.operators.records import route_objects
+from hireloom.operators.keys import find_suspects, flag_suspects, near_ids, split_off_shortlist
+from hireloom.operators.records import is_well_typed, route_objects, stage_records
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import first_per_key, last_per_key, matching
 from hireloom.schema import HIRES, OBJECTS_TABLE, TEXT, TIMESTAMP, columns_of
-from hireloom.scratch import stage_counted
+from hireloom.scratch import cached_on_disk, stage, stage_counted
 from hireloom.sinks.warehouse import Append, Change, Upsert, Warehouse, open_target
 from hireloom.sources.delivery import data_files_only, is_packed, list_objects, open_listed
 from hireloom.sources.large_files import balance_files
@@ -70,19 +72,35 @@ def stream_import_hire_files(
 
 
 def _load(files: DataFrame, current: Warehouse) -> dict[str, Change]:
-    load = validate_files_alone(files, [HIRES])
+    records = stage_records(files, [HIRES])
     imported = current.read_or_empty(IMPORTED_HIRES, _IMPORTED_SCHEMA)
-    if IMPORTED_HIRES in current.names:
-        imported = near_ids(imported, load.records)
+    if has_imported := IMPORTED_HIRES in current.names:
+        imported = near_ids(imported, records)
+    # An id that repeats within its file repeats among all files too, so one shortlist serves both rules.
+    suspects = find_suspects(records.where(is_well_typed()), within=[], taken=imported)
+    if suspects.are_few:
+        shortlist, clear = split_off_shortlist(flag_suspects(records, within=[], suspects=suspects))
+        with cached_on_disk(shortlist):
+            load = validate_files_alone(shortlist, [HIRES])
+            kept = load.kept_records()
+            taken = kept.where("is_taken") if has_imported else None
+            settled = stage(_earliest_uploads(kept, imported, taken), "settled")
+        hires = stack([settled, replace(load, records=clear).kept_records().select(*imported.columns)])
+    else:
+        load = validate_files_alone(records, [HIRES])
+        hires = _earliest_uploads(load.kept_records(), imported, taken=imported)
     return {
-        IMPORTED_HIRES: Upsert(_earliest_uploads(load.kept_records(), imported), ["id"]),
+        IMPORTED_HIRES: Upsert(hires, ["id"]),
         FAILED_FILES: Append(load.report().where(F.col("error").isNotNull())),
     }
 
 
-def _earliest_uploads(arrived: DataFrame, imported: DataFrame) -> DataFrame:
-    """The winning row of each id that has arrived. Only ids that may have a rival are shuffled."""
-    flagged = flag_suspects(arrived, within=[], taken=imported)
+def _earliest_uploads(arrived: DataFrame, imported: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The winning row of each id that has arrived. Only ids that may have a rival are shuffled.
+
+    ``taken`` has at least those arrived ids that are imported already.
+    """
+    flagged = flag_suspects(arrived, within=[], taken=taken)
     suspects = flagged.where("is_suspect").select(*imported.columns)
     winners = first_per_key(stack([suspects, matching(imported, suspects, "id")]), ["id"], _UPLOAD_ORDER)
     return stack([flagged.where(~F.col("is_suspect")).select(*imported.columns), winners])

@@ -50,17 +50,27 @@ def configure(spark):
 
 
 @pytest.fixture
-def staged_scans(configure, monkeypatch):
-    """A list that gets the label of a staged frame each time that the plan of a write scans it."""
+def staged_scans(spark, configure, monkeypatch):
+    """A list that gets the label of a staged frame each time that a write or the filling of a cache scans it."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    labels, write = [], DataFrameWriter.parquet
+    frame_type = type(spark.range(0))
+    labels, write, persist = [], DataFrameWriter.parquet, frame_type.persist
+
+    def note(frame):
+        leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            labels.extend(re.findall(r"^FileScan .*/([a-z_]+)-[0-9a-f]{12}\]", leaf.toString()))
 
     def note_and_write(writer, path):
-        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
-        labels.extend(re.findall(r"FileScan .*/([a-z_]+)-[0-9a-f]{12}\]", plan))
+        note(writer._df)
         write(writer, path)
 
+    def note_and_persist(frame, level):
+        note(frame)
+        return persist(frame, level)
+
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(frame_type, "persist", note_and_persist)
     return labels
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hireloom.errors import TableNotFoundError
+from hireloom.operators import keys
 from hireloom.sinks.warehouse import Warehouse
 from hireloom.streaming import (
     ingestion,
@@ -21,7 +22,7 @@ from hireloom.streaming import (
     uploads_sql,
 )
 from tests import odd_rows
-from tests.builders import UPLOADED, hire_lines, write_files, write_tables
+from tests.builders import UPLOADED, hire_lines, write_files, write_packed, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.failures import stopping_after_commit, stopping_before_commit
 
@@ -72,6 +73,37 @@ def test_files_landing_in_a_plain_folder(spark, tmp_path):
     assert rows_of(failed, "object_key", "error") == [("bad/hired_employees.csv", "record 2: malformed")]
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+@pytest.mark.parametrize(("broadcast_rows", "passes"), [(1000, 3), (0, 7)])
+def test_odd_uploads_load_in_few_passes_over_their_records(
+    spark, tmp_path, monkeypatch, staged_scans, broadcast_rows, passes
+):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", broadcast_rows)
+    # The files are made up for the test, and some are damaged on purpose.
+    contents = {
+        "b": hire_lines([*range(1, 1200), 1]),
+        "c": hire_lines([7, 1100, 5000]) + "5001,,,,",
+        "d": hire_lines([6000, "", "x"]),
+        "e": hire_lines([7000] * 3),
+        "empty": "",
+        "latin": b"8000,Zo\xeb",
+    }
+    source = write_packed(tmp_path / "in", {f"{name}/hired_employees.csv": text for name, text in contents.items()})
+    target = str(tmp_path / "out")
+    assert_matches_sql(uploads.stream_import_hire_files(spark, source, target), source, uploads_sql.IMPORTED_HIRES)
+    assert rows_of(Warehouse(spark, target).read(uploads.FAILED_FILES), "rows_read", "rows_loaded", "error") == [
+        (0, 0, "invalid_utf8"),
+        (3, 0, "record 2: null_id"),
+        (3, 0, "record 2: repeated hired_employees id 7000"),
+        (1200, 1000, "record 1200: repeated hired_employees id 1"),
+    ]
+    assert staged_scans.count("records") == passes
+
+    later = {"a/hired_employees.csv": hire_lines([8, *range(9000, 9020)]), "z/hired_employees.csv": hire_lines([9])}
+    write_packed(tmp_path / "in", later)
+    assert_matches_sql(uploads.stream_import_hire_files(spark, source, target), source, uploads_sql.IMPORTED_HIRES)
+
+
 def test_announced_uploads_load_without_a_listing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(uploads, "list_objects", lambda *_: pytest.fail("the folder was listed"))
     files = {"a/hired_employees.csv": hire_lines([1, 2]), "unannounced/hired_employees.csv": hire_lines([3])}
