import_with_quarantine: find refusals and reports on a shortlist

Symptom: Each kind of refusal and each report went over all staged records, and every record was joined with the repeated ids, a full shuffle once those are too many to broadcast.
Evidence: It read 17,315,560 rows for 2,079,356 staged records; one stage read 4,011,544 rows to find the 50,099 refused ones.
Fix: Pick the records with a suspect id, a fault or a label, and each file's last, in one pass. The quarantine and both file reports come from that shortlist, and the other records load without joining the repeated ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 808 -> 790 s, shuffle 0.26 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.19 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2982 -> 2443 s, shuffle 10.07 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 24.09 -> 18.87 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 830 -> 778 s, shuffle 0.26 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.19 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.keys import maybe_repeated
+from hireloom.operators.keys import Suspects, maybe_repeated
 from hireloom.operators.records import LOAD_ORDER, is_record, is_well_typed
 from hireloom.operators.shaping import stack
 from hireloom.operators.skew import join_groups, summarise_groups
@@ -22,10 +22,11 @@ def _flag_repeats(records: DataFrame, candidates: DataFrame, key: list[str], nam
     return join_groups(records, firsts, LOAD_ORDER, "left").select(*records.columns, repeat.alias(name))
 
 
-def flag_repeated_ids(records: DataFrame, within: str = "table_name") -> DataFrame:
+def flag_repeated_ids(records: DataFrame, within: str = "table_name", suspects: Suspects | None = None) -> DataFrame:
     """The staged, well-typed records, flagged if an earlier one ``within`` their table or file has the same id."""
     well_typed = records.where(is_well_typed())
-    return _flag_repeats(well_typed, maybe_repeated(well_typed, [within]), [within, "id"], REPEATED_ID)
+    candidates = maybe_repeated(well_typed, [within], suspects=suspects)
+    return _flag_repeats(well_typed, candidates, [within, "id"], REPEATED_ID)
 
 
 def repeated_labels(records: DataFrame, within: str = "table_name") -> DataFrame:
@@ -34,12 +35,13 @@ def repeated_labels(records: DataFrame, within: str = "table_name") -> DataFrame
     return _flag_repeats(labelled, labelled, [within, "unique_label"], REPEATED_LABEL).where(REPEATED_LABEL)
 
 
-def refused_records(records: DataFrame, within: str = "table_name") -> DataFrame:
+def refused_records(records: DataFrame, within: str = "table_name", suspects: Suspects | None = None) -> DataFrame:
     """The staged records that cannot load, with a ``verdict``: their fault, ``repeated_id`` or ``repeated_label``.
 
-    Any earlier well-typed record takes up an id, but only a loaded one takes up a label.
+    Any earlier well-typed record takes up an id, but only a loaded one takes up a label. If the ``suspects`` are
+    known already, the shortlist of the records is enough.
     """
-    by_id = flag_repeated_ids(records, within)
+    by_id = flag_repeated_ids(records, within, suspects)
     refusals = [
         (records.where(F.col("fault").isNotNull()), F.col("fault")),
         (by_id.where(REPEATED_ID), F.lit(REPEATED_ID)),
